@@ -1,15 +1,15 @@
 """Where the taxis are: trips under way, the drift between zones, and the wait for the next fare."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.trips import all_present
+from curbline.functions.numeric import floor_quotient
+from curbline.functions.trips import all_present, start_and_end
 from curbline.schema import DROPOFF_TIME, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, ROUTE, ZONE_ID
 
-MAX_WAIT_SECONDS = clock.SECONDS_PER_HOUR
-
-_SWEEP_SLOT_SECONDS = 600
+_SLOTS_PER_DAY = 144
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
@@ -19,48 +19,44 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     The running count is taken in two levels, so that no task sweeps a whole date: first within
     each ten-minute slot, then over the net changes of the date's slots.
     """
-    keys = [
-        F.col("moment").cast("date").alias("service_date"),
-        clock.time_slot(F.col("moment"), _SWEEP_SLOT_SECONDS).alias("slot"),
-    ]
-    in_slot = Window.partitionBy("service_date", "slot").orderBy("moment")
+    in_slot = Window.partitionBy("slot").orderBy("moment").rowsBetween(*_SO_FAR)
     slots = (
         _changes_in_progress(trips)
-        .select("*", *keys)
+        .withColumn("slot", floor_quotient(F.col("moment"), clock.MICROS_PER_DAY // _SLOTS_PER_DAY))
         .withColumn("rise", F.sum("change").over(in_slot))
-        .groupBy("service_date", "slot")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            F.min_by("moment", F.struct(-F.col("rise"), "moment")).alias("moment"),
-        )
+        .groupBy("slot")
+        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), _first_high("rise"))
     )
-    in_date = Window.partitionBy("service_date").orderBy("slot")
-    at_slot_start = F.sum("change").over(in_date) - F.col("change")
+    in_day = Window.partitionBy("day").orderBy("slot").rowsBetween(*_SO_FAR)
+    at_slot_start = F.sum("change").over(in_day) - F.col("change")
+    peak_at = clock.from_epoch_micros(F.col("moment"))
     return (
-        slots.withColumn("peak", at_slot_start + F.col("rise"))
-        .groupBy("service_date")
-        .agg(
-            F.max("peak").alias("peak_trips"),
-            F.min_by("moment", F.struct(-F.col("peak"), "moment")).alias("peak_at"),
-        )
+        slots.withColumn("day", floor_quotient(F.col("slot"), _SLOTS_PER_DAY))
+        .withColumn("peak", at_slot_start + F.col("rise"))
+        .groupBy("day")
+        .agg(F.max("peak").alias("peak_trips"), _first_high("peak"))
         .where(F.col("peak_trips") > 0)
+        .select(peak_at.cast("date").alias("service_date"), "peak_trips", peak_at.alias("peak_at"))
     )
 
 
+def _first_high(level: str) -> Column:
+    """The earliest ``moment`` at which ``level`` is at its greatest."""
+    return F.min_by("moment", F.struct(-F.col(level), "moment")).alias("moment")
+
+
 def _changes_in_progress(trips: DataFrame) -> DataFrame:
     """The net ``change`` at each ``moment``, counted so that every date starts from zero."""
-    pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    one_day = clock.seconds(clock.HOURS_PER_DAY * clock.SECONDS_PER_HOUR)
-    midnight = clock.midnight(dropoff)
-    carried_over = F.when(midnight > pickup, midnight)
-    events = [pickup, F.lit(1), carried_over, F.lit(1), dropoff, F.lit(-1)]
+    start, end = F.col("start"), F.col("end")
+    midnight = end - F.pmod(end, F.lit(clock.MICROS_PER_DAY))
+    # The first moment lowers the count. The others raise it: the pickup, and a midnight on the way.
+    moments = F.when(midnight > start, F.array(end, start, midnight)).otherwise(F.array(end, start))
+    in_progress = (end - start).between(1, clock.MICROS_PER_DAY)
     return (
-        trips.where((dropoff > pickup) & (dropoff - pickup <= one_day))
-        .select(F.stack(F.lit(3), *events).alias("moment", "change"))
-        .where(F.isnotnull("moment"))
+        trips.select(*start_and_end())
+        .select(F.posexplode(F.when(in_progress, moments)).alias("place", "moment"))
         .groupBy("moment")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.sum(F.when(F.col("place") == 0, -1).otherwise(1)).alias("change"))
     )
 
 
@@ -102,29 +98,28 @@ def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
     busy zone spreads over many tasks. A pickup that is in reach lies in the same hour or the next,
     so each hour also gets the first pickup of the next one.
     """
-    pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    pickup_slot = clock.time_slot(pickup, MAX_WAIT_SECONDS)
-    dropoff_slot = clock.time_slot(dropoff, MAX_WAIT_SECONDS)
-    nothing = F.lit(None)
+    start, end, nothing = F.col("start"), F.col("end"), F.lit(None)
+    start_hour, end_hour = (floor_quotient(time, clock.MICROS_PER_HOUR) for time in (start, end))
     events = F.stack(
         F.lit(3),
-        *(F.col(DROPOFF_ZONE), dropoff_slot, dropoff, nothing),
-        *(F.col(PICKUP_ZONE), pickup_slot, pickup, pickup),
-        *(F.col(PICKUP_ZONE), pickup_slot - 1, nothing, pickup),
+        *(F.col(DROPOFF_ZONE), end_hour, end, nothing),
+        *(F.col(PICKUP_ZONE), start_hour, start, start),
+        *(F.col(PICKUP_ZONE), start_hour - 1, nothing, start),
     )
     timeline = (
-        trips.where(all_present(*ROUTE) & (dropoff > pickup))
+        trips.where(all_present(*ROUTE) & (F.col(DROPOFF_TIME) > F.col(PICKUP_TIME)))
+        .select(*ROUTE, *start_and_end())
         .select(events.alias(ZONE_ID, "slot", "moment", "pickup"))
         .groupBy(ZONE_ID, "slot", "moment")
         .agg(F.count_if(F.isnull("pickup")).alias("arrivals"), F.min("pickup").alias("pickup"))
     )
     backwards = Window.partitionBy(ZONE_ID, "slot").orderBy(F.desc_nulls_first("moment"))
-    wait = clock.micros_between(F.col("moment"), F.min("pickup").over(backwards))
-    served = F.when(F.col("wait") <= MAX_WAIT_SECONDS, F.col("arrivals"))
+    next_pickup = F.min("pickup").over(backwards.rowsBetween(*_SO_FAR))
+    served = F.when(F.col("wait") <= clock.SECONDS_PER_HOUR, F.col("arrivals"))
     return (
-        timeline.withColumn("wait", wait / clock.MICROS_PER_SECOND)
+        timeline.withColumn("wait", (next_pickup - F.col("moment")) / clock.MICROS_PER_SECOND)
         .where(F.col("arrivals") > 0)
-        .groupBy(ZONE_ID, F.hour("moment").alias("hour"))
+        .groupBy(ZONE_ID, F.pmod("slot", F.lit(clock.HOURS_PER_DAY)).cast("int").alias("hour"))
         .agg(
             F.sum("arrivals").alias("dropoffs"),
             F.zeroifnull(F.sum(served)).alias("served"),

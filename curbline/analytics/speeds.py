@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.numeric import is_finite, truncated_quotient
-from curbline.functions.trips import duration_seconds, pickup_hour, speed
+from curbline.functions.numeric import floor_quotient, is_finite
+from curbline.functions.trips import duration_seconds, pickup_hour, speed, start_and_end
 from curbline.operators.clipping import sigma_clip
 from curbline.operators.validation import plausible_trips
-from curbline.schema import DISTANCE, DROPOFF_TIME, DURATION, PICKUP_TIME
+from curbline.schema import DISTANCE, DURATION
 
 SPEED_QUANTILES = {"p10_speed": 0.1, "p50_speed": 0.5, "p90_speed": 0.9}
 
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
-_MICROS_PER_HOUR = clock.SECONDS_PER_HOUR * clock.MICROS_PER_SECOND
 
 
 def _trip_speed() -> Column:
@@ -27,18 +26,15 @@ def speed_by_hour_driven(trips: DataFrame) -> DataFrame:
     Each plausible trip is cut at the full hours, into four pieces at most, and its distance is
     shared among them by their lengths.
     """
-    pickup, hour_length = F.col(PICKUP_TIME), F.lit(_MICROS_PER_HOUR)
-    start, end, hour = F.col("start"), F.col("end"), F.col("hours_since_midnight")
-    spans = plausible_trips(trips).select(
-        DISTANCE,
-        clock.micros_between(clock.midnight(pickup), pickup).alias("start"),
-        clock.micros_between(clock.midnight(pickup), F.col(DROPOFF_TIME)).alias("end"),
-    )
-    hours = F.sequence(*(truncated_quotient(time, hour_length) for time in (start, end - 1)))
+    hour_length = clock.MICROS_PER_HOUR
+    start, end, hour = F.col("start"), F.col("end"), F.col("epoch_hour")
+    hours = F.sequence(floor_quotient(start, hour_length), floor_quotient(end - 1, hour_length))
     length = F.least(end, (hour + 1) * hour_length) - F.greatest(start, hour * hour_length)
     return (
-        spans.withColumn("hours_since_midnight", F.explode(hours))
-        .groupBy((hour % clock.HOURS_PER_DAY).cast("int").alias("hour"))
+        plausible_trips(trips)
+        .select(DISTANCE, *start_and_end())
+        .withColumn("epoch_hour", F.explode(hours))
+        .groupBy(F.pmod(hour, F.lit(clock.HOURS_PER_DAY)).cast("int").alias("hour"))
         .agg(
             F.count("*").alias("trip_count"),
             F.sum(length / hour_length).alias("driven_hours"),

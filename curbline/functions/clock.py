@@ -13,6 +13,8 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
+MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
 
 # The month labels of the reports, in calendar order.
 MONTH_NAMES = [
@@ -70,11 +72,6 @@ def _yyyymmdd(date: Column) -> Column:
     return F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
-def midnight(time: Column) -> Column:
-    """The midnight that opens the day of a time or date."""
-    return time.cast("date").cast("timestamp_ntz")
-
-
 def month_start(time: Column) -> Column:
     """The first day of the calendar month of ``time``."""
     return F.trunc(time.cast("date"), "month")
@@ -105,13 +102,11 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(_epoch(), time)
 
 
-def time_slot(time: Column, slot_seconds: int) -> Column:
-    """The number of the slot that holds ``time`` when the clock is cut into equal slots."""
-    width = F.lit(slot_seconds * MICROS_PER_SECOND)
-    micros = epoch_micros(time)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return _epoch() + micros * _microsecond()
 
 
 def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC showed at ``instant``."""
-    return _epoch() + F.unix_micros(instant) * _microsecond()
+    return from_epoch_micros(F.unix_micros(instant))

@@ -17,6 +17,11 @@ def truncated_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.nullifzero(divisor))
 
 
+def floor_quotient(dividend: Column, divisor: int) -> Column:
+    """64-bit integer division toward minus infinity, by a positive constant."""
+    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+
+
 def ieee_divide(dividend: Column, divisor: Column) -> Column:
     """Floating-point division in which x/0 is a signed infinity and 0/0 is NaN."""
     return F.when(divisor == 0, dividend * math.inf).otherwise(dividend / divisor)

@@ -41,6 +41,12 @@ def duration_seconds() -> Column:
     return clock.seconds_between(F.col(PICKUP_TIME), F.col(DROPOFF_TIME))
 
 
+def start_and_end() -> list[Column]:
+    """The columns ``start`` and ``end``: both times as microseconds, for cheap exact arithmetic."""
+    times = {"start": PICKUP_TIME, "end": DROPOFF_TIME}
+    return [clock.epoch_micros(F.col(time)).alias(name) for name, time in times.items()]
+
+
 def speed(miles: Column, seconds: Column) -> Column:
     """Miles per hour; a signed infinity for no time, and NaN if there is no distance either."""
     return ieee_divide(miles, seconds / clock.SECONDS_PER_HOUR)
@@ -61,16 +67,11 @@ def first_missing_column() -> Column:
     return F.coalesce(*(F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS))
 
 
-def has_plausible_duration() -> Column:
-    """Whether the trip lasted from a minute to three hours."""
-    return duration_seconds().between(MIN_PLAUSIBLE_SECONDS, MAX_PLAUSIBLE_SECONDS)
+def is_plausible_duration(seconds: Column) -> Column:
+    """Whether a trip lasted from a minute to three hours."""
+    return seconds.between(MIN_PLAUSIBLE_SECONDS, MAX_PLAUSIBLE_SECONDS)
 
 
-def has_plausible_distance() -> Column:
+def is_plausible_distance(miles: Column) -> Column:
     """Whether the taxi moved, and by no more than 100 miles."""
-    return (F.col(DISTANCE) > 0) & (F.col(DISTANCE) <= MAX_PLAUSIBLE_MILES)
-
-
-def is_plausible() -> Column:
-    """Whether both the distance and the duration could come from a working meter."""
-    return has_plausible_distance() & has_plausible_duration()
+    return (miles > 0) & (miles <= MAX_PLAUSIBLE_MILES)

@@ -25,7 +25,6 @@ _CONTEXTS = {
     "tip": [["payment_type"]],
     "total": [],
 }
-_QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 _MIN_EXAMPLES = 20
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
@@ -37,7 +36,8 @@ _MIN_SPREAD = 0.1
 
 def fit_anomaly_model(trips: DataFrame) -> BackoffModel:
     """Learn the usual range of every signal in every situation, in one scan."""
-    estimates = {name: quantile(share) for name, share in _QUARTILES.items()}
+    spread = F.greatest((quantile(0.75) - quantile(0.25)) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    estimates = {"median": quantile(0.5), "spread": spread}
     return BackoffModel.fit(_with_signals(trips), _CONTEXTS, estimates, _MIN_EXAMPLES)
 
 
@@ -65,8 +65,7 @@ def score_anomalies(model: BackoffModel, trips: DataFrame) -> DataFrame:
 
 
 def _deviation(signal: str) -> Column:
-    lower, median, upper = (F.col(f"{signal}_{name}") for name in _QUARTILES)
-    spread = F.greatest((upper - lower) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    median, spread = F.col(f"{signal}_median"), F.col(f"{signal}_spread")
     return F.zeroifnull(F.abs(F.col(signal) - median) / spread)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators.lookup import Lookup
 
-Contexts = Sequence[Sequence[str]]
+Contexts = Mapping[str, Sequence[Sequence[str]]]
 
 
 def most_frequent() -> Column:
@@ -28,16 +28,18 @@ def quantile(share: float) -> Column:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """Estimates of one or more targets for every context that had enough examples."""
+    """Estimates of one or more targets: ``table`` has them by context, ``overall`` without one."""
 
-    contexts: Mapping[str, Contexts]
+    contexts: Contexts
+    estimates: Sequence[str]
     table: Lookup
+    overall: Mapping[str, Mapping[str, object]]
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
-        contexts: Mapping[str, Contexts],
+        contexts: Contexts,
         estimates: Mapping[str, Column],
         min_examples: int,
     ) -> "BackoffModel":
@@ -46,54 +48,65 @@ class BackoffModel:
         ``contexts`` lists each target's sets of feature columns, the most specific first. Targets
         must share a type and take few distinct values, such as labels or numbers on a grid.
         """
-        depth = 1 + max(map(len, contexts.values()))
-        key_names = [f"key_{level}" for level in range(depth)]
-        cells = []
-        for target, levels in contexts.items():
-            keys = _keys(target, levels)
-            cells += [F.col(target), *[F.lit(None).cast("long")] * (depth - len(keys)), *keys]
-
-        # Values are counted under all their keys at once, and only the counts fan out to the levels.
-        counts = (
-            examples.select(F.stack(F.lit(len(contexts)), *cells).alias("value", *key_names))
-            .where(F.isnotnull("value"))
-            .groupBy("value", *key_names)
-            .count()
-            .select("value", "count", F.posexplode(F.array(*key_names)).alias("level", "_context"))
-            .where(F.isnotnull("_context"))
-            .groupBy("level", "_context", "value")
-            .agg(F.sum("count").alias("examples"))
-        )
-        table = (
-            counts.groupBy("level", "_context")
+        is_overall = F.isnull("_context")
+        table = Lookup.of(
+            _count_values(examples, contexts)
+            .groupBy("_target", "_context")
             .agg(
                 F.sum("examples").alias("support"),
                 *(estimate.alias(name) for name, estimate in estimates.items()),
             )
-            .where((F.col("support") >= min_examples) | (F.col("level") == depth - 1))
-            .select("_context", *estimates)
+            .where((F.col("support") >= min_examples) | is_overall)
+            .drop("support")
         )
-        return cls(contexts, Lookup.of(table))
+        targets = list(contexts)
+        overall = {
+            targets[row["_target"]]: row.asDict() for row in table.rows.where(is_overall).collect()
+        }
+        return cls(contexts, list(estimates), table, overall)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the columns ``<target>_<estimate>``. They are null if there was nothing to learn."""
-        estimates = self.table.rows.drop("_context").columns
         answered, predictions = rows, []
         for target, levels in self.contexts.items():
-            keys = _keys(target, levels)
-            for level, key in enumerate(keys):
-                table = self.table.renamed({name: f"_{target}_{name}_{level}" for name in estimates})
-                answered = table.join_to(answered.withColumn("_context", key), ["_context"], "left")
-            for name in estimates:
-                answers = [f"_{target}_{name}_{level}" for level in range(len(keys))]
-                predictions.append(F.coalesce(*answers).alias(f"{target}_{name}"))
+            for level, key in enumerate(_keys(target, levels)):
+                names = {name: f"_{target}_{name}_{level}" for name in self.estimates}
+                keyed = answered.withColumn("_context", key)
+                answered = self.table.renamed(names).join_to(keyed, ["_context"], "left")
+            for name in self.estimates:
+                answers = [f"_{target}_{name}_{level}" for level in range(len(levels))]
+                fallback = F.lit(self.overall.get(target, {}).get(name))
+                fallback = fallback.cast(self.table.rows.schema[name].dataType)
+                predictions.append(F.coalesce(*answers, fallback).alias(f"{target}_{name}"))
         return answered.select(*rows.columns, *predictions)
 
 
-def _keys(target: str, levels: Contexts) -> list[Column]:
-    """A row's 64-bit key in each context, ending with the context that all rows share."""
+def _count_values(examples: DataFrame, contexts: Contexts) -> DataFrame:
+    """The ``examples`` of each ``value`` by target and context; the null context holds them all."""
+    key_names = [f"key_{level}" for level in range(max(map(len, contexts.values())))]
+    no_key = F.lit(None).cast("long")
+    cells = []
+    for number, (target, levels) in enumerate(contexts.items()):
+        padding = [no_key] * (len(key_names) - len(levels))
+        cells += [F.lit(number), F.col(target), *_keys(target, levels), *padding]
+
+    # Values are counted under all their keys at once, and only the counts fan out to the contexts.
+    all_contexts = F.array_append(F.array_compact(F.array(no_key, *key_names)), no_key)
+    return (
+        examples.select(F.stack(F.lit(len(contexts)), *cells).alias("_target", "value", *key_names))
+        .where(F.isnotnull("value"))
+        .groupBy("_target", "value", *key_names)
+        .count()
+        .withColumn("_context", F.explode(all_contexts))
+        .groupBy("_target", "_context", "value")
+        .agg(F.sum("count").alias("examples"))
+    )
+
+
+def _keys(target: str, levels: Sequence[Sequence[str]]) -> list[Column]:
+    """A row's 64-bit key in each context of a target."""
     # The hash skips nulls, so which features are null goes into it as well.
     return [
         F.xxhash64(F.xxhash64(F.lit(f"{target} {level}")), *features, *map(F.isnull, features))
-        for level, features in enumerate([*levels, []])
+        for level, features in enumerate(levels)
     ]

@@ -12,30 +12,46 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import HOURS_PER_DAY
 from curbline.functions.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS
-from curbline.models.features import is_weekend
-from curbline.schema import DISTANCE, DROPOFF_ZONE, DURATION, PICKUP_TIME, PICKUP_ZONE
+from curbline.models.features import is_weekend, log_band
+from curbline.schema import DISTANCE, DURATION, PICKUP_TIME, ROUTE
+from curbline.workspace import materialize
 
 # The penalty weighs as much as this many trips without any effect, which tames rare zones.
 _PRIOR_TRIPS = 5
 
 _NUMBERS = ["log_miles", "log_miles_squared"]
-_CATEGORIES = ["time_of_week", "origin", "destination"]
+_CATEGORIES = ["time_of_week", *ROUTE]
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
-    """Learn from plausible trips; ``None`` if there are none. The model can be saved and loaded."""
-    examples = trips.count()
+    """Learn from plausible trips; ``None`` if there are none. The model can be saved and loaded.
+
+    The trips are scanned once, to average those of equal route, time of week and band of distance.
+    The regression weighs these cells, whose number stops growing as trips are added.
+    """
+    cells = materialize(
+        _with_features(trips)
+        .groupBy(*_CATEGORIES, log_band(F.col(DISTANCE), per_doubling=2).alias("band"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.avg(F.log(DURATION)).alias("label"),
+            *(F.avg(name).alias(name) for name in _NUMBERS),
+        ),
+        "duration-cells",
+    )
+    examples = cells.agg(F.sum("trip_count")).first()[0]
     if not examples:
         return None
     indexes = [f"{name}_index" for name in _CATEGORIES]
     flags = [f"{name}_flags" for name in _CATEGORIES]
+    penalty = _PRIOR_TRIPS / examples
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        OneHotEncoder(inputCols=indexes, outputCols=flags, handleInvalid="keep"),
         VectorAssembler(inputCols=_NUMBERS + flags, outputCol="features"),
-        LinearRegression(regParam=_PRIOR_TRIPS / examples, standardization=False),
+        LinearRegression(weightCol="trip_count", regParam=penalty, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(_with_features(trips).withColumn("label", F.log(DURATION)))
+    return Pipeline(stages=stages).fit(cells)
 
 
 def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
@@ -55,9 +71,5 @@ def _with_features(trips: DataFrame) -> DataFrame:
             "log_miles": log_miles,
             "log_miles_squared": log_miles * log_miles,
             "time_of_week": F.hour(PICKUP_TIME) + is_weekend().cast("int") * HOURS_PER_DAY,
-            "origin": F.col(PICKUP_ZONE),
-            "destination": F.col(DROPOFF_ZONE),
         }
-    ).withColumns(
-        {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in _CATEGORIES}
     )

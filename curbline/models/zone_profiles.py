@@ -1,6 +1,7 @@
 """Group zones by their daily rhythm of pickups, such as commuter, office and nightlife zones."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     A cluster is named after its smallest zone. ``centre_distance`` tells how typical a zone is.
     """
-    profiles = checkpoint(profiles)
+    profiles = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
     clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
         assigned = profiles.withColumns({"cluster": F.lit(0), "centre_distance": F.lit(0.0)})
@@ -61,7 +62,7 @@ def _best_split(profiles: DataFrame, clusters: int) -> KMeansModel:
 
     def fit(seed: int) -> KMeansModel:
         search = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS)
-        return search.setFeaturesCol("profile").setPredictionCol("cluster").fit(profiles)
+        return search.setPredictionCol("cluster").fit(profiles)
 
     def is_complete(model: KMeansModel) -> bool:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.network.iteration import GraphLoop
 from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE, ZONE_ID
-from curbline.workspace import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_SCALINGS_PER_PLAN = 10
 _TARGETS = {PICKUP_ZONE: "pickups", DROPOFF_ZONE: "dropoffs"}
 
 
@@ -24,12 +24,12 @@ def balance_routes(routes: DataFrame, targets: DataFrame, iterations: int = 20)
     matrix = matrix.withColumn("balanced_trips", F.col("base_count").cast("double"))
 
     scalings = [_scaled(zone, target) for zone, target in _TARGETS.items()]
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            matrix = checkpoint(matrix)
-        for scaled in scalings:
-            matrix = matrix.withColumn("balanced_trips", scaled)
-    return matrix.select(*ROUTE, "base_count", "balanced_trips")
+
+    def scale(matrix: DataFrame, number: int) -> DataFrame:
+        return matrix.withColumn("balanced_trips", scalings[number % 2])
+
+    loop = GraphLoop(routes.count(), _SCALINGS_PER_PLAN, max_steps=2 * iterations)
+    return loop.run(matrix, PICKUP_ZONE, scale).select(*ROUTE, "base_count", "balanced_trips")
 
 
 def _scaled(zone: str, target: str) -> Column:

@@ -5,19 +5,23 @@ neighbouring community that raises modularity most; when that settles, each comm
 node and the process repeats. Every step is a join and an aggregate over the edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.network.iteration import GraphLoop
 from curbline.network.routes import between_zones, zone_traffic
 from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ZONE_ID
 from curbline.workspace import materialize
 
 # If all nodes moved at once, neighbours would swap places forever; so some sit out each sweep.
 _PERCENT_MOVING = 75
-_MAX_SWEEPS = 50
+_MAX_SWEEPS = 48
+_SWEEPS_PER_CHECK = 4
 
 
-def find_communities(routes: DataFrame, resolution: float = 1.0, min_gain: float = 1e-4) -> DataFrame:
+def find_communities(
+    routes: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3
+) -> DataFrame:
     """One row per zone with its community, named after the smallest id in it.
 
     ``inside_share`` is the share of the community's trip ends whose other end lies in it too. A
@@ -37,7 +41,7 @@ def find_communities(routes: DataFrame, resolution: float = 1.0, min_gain: float
         F.sum(F.col("pickups") + F.col("dropoffs")).alias("trip_ends"),
     )
     links = _contract(_undirected(routes), zones.select(F.col(ZONE_ID).alias("node"), "community"))
-    inside = links.where(F.col("node") == F.col("neighbour"))
+    inside = links.where(_is_loop()).groupBy("node").agg(F.sum("weight").alias("weight"))
     return (
         zones.join(communities, "community")
         .join(inside, F.col("community") == F.col("node"), "left")
@@ -52,6 +56,10 @@ def find_communities(routes: DataFrame, resolution: float = 1.0, min_gain: float
     )
 
 
+def _is_loop() -> Column:
+    return F.col("node") == F.col("neighbour")
+
+
 def _undirected(routes: DataFrame) -> DataFrame:
     """Each route as two edges of ``node``, ``neighbour`` and ``weight``."""
     there = routes.select(PICKUP_ZONE, DROPOFF_ZONE, "trip_count")
@@ -60,65 +68,80 @@ def _undirected(routes: DataFrame) -> DataFrame:
 
 
 def _louvain(edges: DataFrame, resolution: float, min_gain: float) -> DataFrame:
+    """The ``community`` of each zone that has an edge, merged until no tie exceeds chance."""
     zones = edges.select(F.col("node").alias(ZONE_ID), "node").distinct()
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    while total_weight:
-        nodes = _settle(edges, total_weight, resolution, min_gain).select("node", "community")
-        zones = zones.join(nodes, "node").select(ZONE_ID, F.col("community").alias("node"))
-        if nodes.agg(F.count_distinct("community") == F.count("*")).first()[0]:
+    nodes_before = None
+    while True:
+        graph = materialize(_with_degrees(edges), "community-graph")
+        edge_count, node_count, total_weight, strongest_tie = graph.agg(
+            F.count("*"),
+            F.count_if(_is_loop()),
+            F.sum("weight"),
+            F.max(F.when(~_is_loop(), F.col("weight") / F.col("degree") / F.col("other_degree"))),
+        ).first()
+        if node_count == nodes_before or (strongest_tie or 0) * (total_weight or 0) <= resolution:
             break
-        edges = materialize(_contract(edges, nodes), "community-links")
+        loop = GraphLoop(edge_count, _SWEEPS_PER_CHECK, _MAX_SWEEPS)
+        nodes = _settle(graph, loop, resolution / total_weight, min_gain * total_weight / 2)
+        zones = zones.join(nodes, "node").select(ZONE_ID, F.col("community").alias("node"))
+        edges, nodes_before = _contract(graph, nodes), node_count
     return zones.withColumnRenamed("node", "community")
 
 
 def _contract(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges between the communities of ``nodes``."""
+    """The edges with both ends replaced by their communities."""
     return (
         edges.join(nodes, "node")
         .join(nodes.toDF("neighbour", "other"), "neighbour")
-        .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
-        .agg(F.sum("weight").alias("weight"))
+        .select(F.col("community").alias("node"), F.col("other").alias("neighbour"), "weight")
     )
 
 
-def _settle(edges: DataFrame, total_weight: int, resolution: float, min_gain: float) -> DataFrame:
-    """Start with every node on its own and move nodes while that pays."""
-    nodes = (
-        edges.groupBy("node")
-        .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("community", F.col("node"))
-    )
-    for sweep in range(_MAX_SWEEPS):
-        choices = _best_moves(edges, nodes, resolution / total_weight)
-        has_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _PERCENT_MOVING
-        community = F.when(has_turn & (F.col("gain") > 0), F.col("best")).otherwise(F.col("community"))
-        moved = materialize(choices.withColumn("community", community), "community-moves")
-        nodes = moved.select("node", "degree", "community")
-        if 2 * moved.agg(F.sum("gain")).first()[0] / total_weight < min_gain:
-            break
-    return nodes
-
-
-def _best_moves(edges: DataFrame, nodes: DataFrame, chance_factor: float) -> DataFrame:
-    """Add each node's ``best`` community and the ``gain`` in weight beyond chance of going there."""
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = nodes.join(volumes, "community").select("node", "community", "volume")
-    staying = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    ties = (
-        edges.where(F.col("node") != F.col("neighbour"))
-        .union(staying)
-        .join(offers.toDF("neighbour", "option", "volume"), "neighbour")
-        .groupBy("node", "option", "volume")
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """One edge per pair with the degrees of both its ends, and a loop on every node."""
+    loops = edges.select("node", "node", F.lit(0))
+    return (
+        edges.union(loops)
+        .groupBy("node", "neighbour")
         .agg(F.sum("weight").alias("weight"))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node")))
+        .withColumn("other_degree", F.sum("weight").over(Window.partitionBy("neighbour")))
     )
-    is_home = F.col("option") == F.col("community")
-    others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    pull = F.col("weight") - chance_factor * F.col("degree") * others_volume
-    return (
-        ties.join(nodes, "node")
-        .groupBy(*nodes.columns)
-        .agg(
-            F.min_by("option", F.struct(-pull, "option")).alias("best"),
-            (F.max(pull) - F.max(F.when(is_home, pull))).alias("gain"),
+
+
+def _settle(graph: DataFrame, loop: GraphLoop, chance: float, min_gain: float) -> DataFrame:
+    """Start with every ``node`` in a ``community`` of its own, and move nodes while that pays.
+
+    In a sweep each node offers its community to its neighbours, and by its loop to itself. An
+    offer's pull is the weight that ties the node to it, less what ``chance`` would give.
+    """
+    by_neighbour = loop.partition(graph, "neighbour")
+    is_loop, is_home = _is_loop(), F.col("is_home")
+    volume = F.sum("degree").over(Window.partitionBy("community")).alias("volume")
+    ties = [F.sum(F.when(~is_loop, F.col("weight"))).alias("tie"), F.max(is_loop).alias("is_home")]
+    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    pull = F.zeroifnull("tie") - chance * F.col("degree") * others
+    choices = [
+        F.max(F.when(is_home, F.col("community"))).alias("home"),
+        F.min_by("community", F.struct(-pull, "community")).alias("best"),
+        (F.max(pull) - F.max(F.when(is_home, pull))).alias("gain"),
+    ]
+
+    def sweep(nodes: DataFrame, number: int) -> DataFrame:
+        has_turn = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _PERCENT_MOVING
+        community = F.when(has_turn & (F.col("gain") > 0), F.col("best")).otherwise(F.col("home"))
+        return (
+            nodes.select(F.col("node").alias("neighbour"), "community", volume)
+            .join(by_neighbour, "neighbour")
+            .groupBy("node", "degree", "community", "volume")
+            .agg(*ties)
+            .groupBy("node", "degree")
+            .agg(*choices)
+            .select("node", "degree", community.alias("community"), "gain")
         )
-    )
+
+    def has_settled(nodes: DataFrame) -> bool:
+        return nodes.agg(F.sum("gain")).first()[0] <= min_gain
+
+    alone = graph.where(is_loop).select("node", "degree", F.col("node").alias("community"))
+    return loop.run(alone, "community", sweep, has_settled).select("node", "community")

@@ -5,14 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.network.iteration import GraphLoop
 from curbline.network.routes import zone_traffic
 from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ZONE_ID
 from curbline.workspace import checkpoint, materialize
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 10
 
 
-def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each zone's traffic and ``score``, its probability in the walk's stationary distribution.
 
     The walk follows a trip out of its zone with probability ``damping``. Otherwise, and always in
@@ -22,21 +23,28 @@ def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     zones = checkpoint(zone_traffic(routes))
     moves = materialize(_moves(routes, zones, damping), "walk")
 
+    # Each step shrinks the movement at least by the damping, which bounds the steps needed.
+    loop = GraphLoop(moves.count(), _STEPS_PER_CHECK, math.ceil(math.log(tolerance / 2, damping)))
+    by_source = loop.partition(moves, "source")
+
     # The walk starts in the hub. ``earlier`` runs one step behind, so the check needs no join.
-    walk = moves.where(F.isnull("source")).select(
+    start = moves.where(F.isnull("source")).select(
         F.col("target").alias(ZONE_ID),
         F.col("probability").alias("mass"),
         F.isnull("target").cast("double").alias("earlier"),
     )
-    steps_at_worst = math.ceil(math.log(tolerance / 2, damping))
-    for _ in range(0, steps_at_worst, _STEPS_PER_CHECK):
-        for _ in range(_STEPS_PER_CHECK):
-            walk = _step(walk, moves)
-        walk = checkpoint(walk)
-        moved = walk.agg(F.sum(F.abs(F.col("mass") - F.col("earlier")))).first()[0]
-        if moved < tolerance:
-            break
+    leaves, target = F.col(ZONE_ID).eqNullSafe(F.col("source")), F.col("target").alias(ZONE_ID)
+    arrivals = [
+        F.sum(F.col(name) * F.col("probability")).alias(name) for name in ("mass", "earlier")
+    ]
+
+    def step(walk: DataFrame, _number: int) -> DataFrame:
+        return walk.join(by_source, leaves).groupBy(target).agg(*arrivals)
+
+    def has_settled(walk: DataFrame) -> bool:
+        return walk.agg(F.sum(F.abs(F.col("mass") - F.col("earlier")))).first()[0] < tolerance
 
+    walk = loop.run(start, ZONE_ID, step, has_settled)
     mass_in_zones = walk.where(F.isnotnull(ZONE_ID)).agg(F.sum("mass")).scalar()
     score = (F.col("mass") / mass_in_zones).alias("score")
     return zones.join(walk, ZONE_ID).select(*zones.columns, score)
@@ -59,11 +67,3 @@ def _moves(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
     rest = routes.sparkSession.range(0, 1, numPartitions=1).select(hub, hub, F.lit(1 - damping))
     moves = rides.union(to_hub).union(from_hub).union(rest)
     return moves.toDF("source", "target", "probability")
-
-
-def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
-    return (
-        walk.join(moves, F.col(ZONE_ID).eqNullSafe(F.col("source")))
-        .groupBy(F.col("target").alias(ZONE_ID))
-        .agg(*(F.sum(F.col(name) * F.col("probability")).alias(name) for name in ("mass", "earlier")))
-    )

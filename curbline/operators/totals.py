@@ -26,14 +26,14 @@ MEASURES = list(_MERGE_FUNCTIONS)
 
 
 def trip_measures() -> list[Column]:
-    """The aggregates that turn trips into totals."""
+    """The measures of a single trip."""
     return [
-        F.count("*").alias("trip_count"),
-        F.sum(DISTANCE).alias("miles"),
-        F.sum(duration_seconds()).alias("seconds"),
-        F.sum(TIP).alias("tips"),
-        F.min(PICKUP_TIME).alias("first_pickup"),
-        F.max(PICKUP_TIME).alias("last_pickup"),
+        F.lit(1).alias("trip_count"),
+        F.col(DISTANCE).alias("miles"),
+        duration_seconds().alias("seconds"),
+        F.col(TIP).alias("tips"),
+        F.col(PICKUP_TIME).alias("first_pickup"),
+        F.col(PICKUP_TIME).alias("last_pickup"),
     ]
 
 
@@ -49,7 +49,7 @@ def running_measures(window: WindowSpec) -> list[Column]:
 
 def totals_by(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """The totals of ``trips`` for each value of the keys."""
-    return trips.groupBy(*keys).agg(*trip_measures())
+    return merge_totals(trips.select("*", *trip_measures()), *keys)
 
 
 def merge_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:

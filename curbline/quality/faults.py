@@ -7,9 +7,8 @@ from curbline.functions.numeric import percent_difference
 from curbline.functions.trips import (
     all_present,
     duration_seconds,
-    has_plausible_distance,
-    has_plausible_duration,
-    is_plausible,
+    is_plausible_distance,
+    is_plausible_duration,
     pickup_hour,
     speed,
     sum_of_amounts,
@@ -37,8 +36,8 @@ def faults_per_file(trips: DataFrame) -> DataFrame:
         "unusable": ~all_present(*REQUIRED_COLUMNS),
         "before_month": picked_up_on < F.col(FILE_MONTH),
         "after_month": picked_up_on > F.last_day(FILE_MONTH),
-        "bad_duration": ~has_plausible_duration(),
-        "bad_distance": ~has_plausible_distance(),
+        "bad_duration": ~is_plausible_duration(duration_seconds()),
+        "bad_distance": ~is_plausible_distance(F.col(DISTANCE)),
         "negative_tip": F.col(TIP) < 0,
         "wrong_total": F.abs(F.col(TOTAL) - billed) > TOTAL_TOLERANCE,
     }
@@ -50,17 +49,17 @@ def faults_per_file(trips: DataFrame) -> DataFrame:
 
 def raw_and_clean_speeds(trips: DataFrame) -> DataFrame:
     """The hourly speed of all usable trips beside that of the plausible ones."""
-    clean = F.col("clean")
-    measured = trips.select(
-        pickup_hour(), DISTANCE, duration_seconds().alias("seconds"), is_plausible().alias("clean")
-    )
-    speeds = measured.groupBy("hour").agg(
-        F.count("*").alias("raw_count"),
-        F.count_if(clean).alias("clean_count"),
-        speed(F.sum(DISTANCE), F.sum("seconds")).alias("raw_speed"),
-        speed(
-            F.sum(F.when(clean, F.col(DISTANCE))), F.sum(F.when(clean, F.col("seconds")))
-        ).alias("clean_speed"),
+    miles, seconds = F.col(DISTANCE), F.col("seconds")
+    clean = is_plausible_distance(miles) & is_plausible_duration(seconds)
+    speeds = (
+        trips.withColumn("seconds", duration_seconds())
+        .groupBy(pickup_hour())
+        .agg(
+            F.count("*").alias("raw_count"),
+            F.count_if(clean).alias("clean_count"),
+            speed(F.sum(miles), F.sum(seconds)).alias("raw_speed"),
+            speed(F.sum(F.when(clean, miles)), F.sum(F.when(clean, seconds))).alias("clean_speed"),
+        )
     )
     distortion = percent_difference(F.col("raw_speed"), F.col("clean_speed"))
     return speeds.withColumn("pct_diff", distortion)

@@ -1,5 +1,6 @@
 """What each declared column holds in each file layout, and what its conversion loses."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,40 +11,54 @@ from curbline.operators.conform import conversions, union_all
 from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.trip_files import SOURCE_TABLE
 
-# One slot per declared type, so that no value is bent to fit a common one.
-_SLOTS = {"time": T.TimestampNTZType(), "integer": T.LongType(), "real": T.DoubleType()}
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, failed conversions, exact distinct values and extremes by table and column.
 
-    Each table is scanned once. Cells are first counted by value, which spreads the exact distinct
-    count of even the largest column over all tasks.
+    Cells are first counted by value, which spreads the exact distinct count of even the largest
+    column over all tasks. Columns of one type share that work, and each column is read once.
     """
-    cells = union_all(_cells(name, table) for name, table in tables.items())
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+    converted = union_all(
+        _converted(table, name).withColumn("table", F.lit(number))
+        for number, (name, table) in enumerate(tables.items())
+    )
+    columns_of_type = defaultdict(list)
+    for field in DECLARED_SCHEMA:
+        columns_of_type[field.dataType].append(field.name)
+    profiles = union_all(_profile(converted, *group) for group in columns_of_type.items())
+    source = F.get(F.lit(list(tables)), F.col("table")).alias(SOURCE_TABLE)
+    return profiles.select(source, "*").drop("table")
+
+
+def _converted(table: DataFrame, name: str) -> DataFrame:
+    """Each declared column after conversion, and whether it was null before."""
+    values = conversions(table.schema, DECLARED_SCHEMA, name)
+    return table.select(
+        *(value.alias(column) for column, value in values.items()),
+        *(F.isnull(column).alias(f"{column}_was_null") for column in values),
+    )
 
-    rows, was_null = F.col("rows"), F.col("was_null")
-    converted = F.isnotnull("time") | F.isnotnull("integer") | F.isnotnull("real")
-    number = F.coalesce(F.col("integer").cast("double"), F.when(~F.isnan("real"), F.col("real")))
-    return values.groupBy(SOURCE_TABLE, "column_name").agg(
+
+def _profile(converted: DataFrame, kind: T.DataType, columns: list[str]) -> DataFrame:
+    were_null = F.array(*(f"{column}_was_null" for column in columns))
+    values = (
+        converted.select("*", F.posexplode(F.array(*columns)).alias("column", "value"))
+        .groupBy("table", "column", F.get(were_null, F.col("column")).alias("was_null"), "value")
+        .count()
+    )
+    rows, value, was_null = F.col("count"), F.col("value"), F.col("was_null")
+    if isinstance(kind, T.TimestampNTZType):
+        time, number = value, F.lit(None).cast("double")
+    else:
+        time, number = F.lit(None).cast("timestamp_ntz"), F.nanvl(value.cast("double"), F.lit(None))
+    column_name = F.get(F.lit(columns), F.col("column")).alias("column_name")
+    return values.groupBy("table", column_name).agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(was_null, rows).otherwise(0)).alias("null_count"),
-        F.sum(F.when(~was_null & ~converted, rows).otherwise(0)).alias("failed_count"),
-        F.count_if(converted).alias("distinct_count"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+        F.sum(F.when(~was_null & value.isNull(), rows).otherwise(0)).alias("failed_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
         F.min(number).alias("min_number"),
         F.max(number).alias("max_number"),
     )
-
-
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """One row for each declared column of each row."""
-    blanks = {kind: F.lit(None).cast(kind) for kind in _SLOTS.values()}
-    fields = []
-    for column, value in conversions(table.schema, DECLARED_SCHEMA, name).items():
-        slots = {**blanks, DECLARED_SCHEMA[column].dataType: value}
-        fields += [F.lit(column), F.isnull(column), *slots.values()]
-    cells = F.stack(F.lit(len(DECLARED_SCHEMA)), *fields).alias("column_name", "was_null", *_SLOTS)
-    return table.select(F.lit(name).alias(SOURCE_TABLE), cells)

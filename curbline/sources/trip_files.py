@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,9 +77,14 @@ def _declared_part(schema: T.StructType) -> T.StructType:
 
 
 def _read_layout(spark: SparkSession, layout: T.StructType, paths: list[str]) -> DataFrame:
-    depth = len([part for part in paths[0].split("/") if part])
-    escaped_name = F.element_at(F.split("_metadata.file_path", "/+"), depth)
-    name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
     files = spark.read.schema(layout).parquet(*paths, recursiveFileLookup=True)
-    sourced = files.withColumn(SOURCE_TABLE, F.regexp_replace(name, r"\.parquet\z", ""))
+    sourced = files.withColumn(SOURCE_TABLE, _source_name(depth=paths[0].count("/") + 1))
     return conform(sourced, _SOURCED_SCHEMA, origin=paths[0])
+
+
+def _source_name(depth: int) -> Column:
+    """The part of a row's file URI at the given depth, unescaped and without its extension."""
+    part = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+    name = F.substring_index(part, ".parquet", 1)
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), unescaped).otherwise(name)

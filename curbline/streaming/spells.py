@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions import clock
+from curbline.functions.numeric import floor_quotient
 from curbline.functions.trips import all_present
 from curbline.operators.totals import totals_by
 from curbline.schema import PICKUP_TIME, PICKUP_ZONE, struct_of
@@ -64,7 +65,8 @@ def _current(versions: DataFrame) -> DataFrame:
 
 
 def _fragments(pickups: DataFrame) -> DataFrame:
-    quarter = clock.time_slot(F.col(PICKUP_TIME), MAX_GAP_SECONDS)
+    micros = clock.epoch_micros(F.col(PICKUP_TIME))
+    quarter = floor_quotient(micros, MAX_GAP_SECONDS * clock.MICROS_PER_SECOND)
     return totals_by(pickups, PICKUP_ZONE, quarter).select(*_SPELL_SCHEMA.names)
 
 

@@ -15,8 +15,11 @@ _FOLDERS = ["pickup_month", FILE_MONTH]
 def add_to_archive(trips: DataFrame, archive_path: str) -> DataFrame:
     """Add whole monthly files to the archive, and return the archive."""
     rows = trips.select("*", pickup_month())
-    # Rebalancing gathers the scattered late rows into few files and splits the large months.
-    replace_partitions(rows.hint("rebalance", *_FOLDERS), archive_path, _FOLDERS)
+    # Nearly all rows lie in their file's month and are written from where they are read. Only the
+    # others are shuffled, or every task would leave a tiny file in each month that it strays into.
+    on_time = F.col("pickup_month").eqNullSafe(F.col(FILE_MONTH))
+    strays = rows.where(~on_time).hint("rebalance", *_FOLDERS)
+    replace_partitions(rows.where(on_time).union(strays), archive_path, _FOLDERS)
     return read_stored(trips.sparkSession, archive_path, rows.schema)
 
 
