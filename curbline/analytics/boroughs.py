@@ -28,11 +28,12 @@ def month_hour_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     totals, not trips.
     """
     flags = {"by_borough": "borough", "by_month": "month_number", "by_hour": "hour"}
+    grouped_on = [(F.grouping(key) == 0).alias(flag) for flag, key in flags.items()]
     totals = totals_by(trips, PICKUP_ZONE, pickup_month_number(), pickup_hour())
     return (
         with_borough(totals, zones, PICKUP_ZONE, how="left")
         .cube(*flags.values())
-        .agg(*((F.grouping(key) == 0).alias(flag) for flag, key in flags.items()), *merged_measures())
+        .agg(*grouped_on, *merged_measures())
         .select(*flags, *flags.values(), "trip_count", average_speed(), average_tip())
     )
 

@@ -1,38 +1,42 @@
 """Where the taxis are: trips under way, the drift between zones, and the wait for the next fare."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.numeric import floor_quotient
 from curbline.functions.trips import all_present, start_and_end
+from curbline.operators.as_of import match_next_target
+from curbline.operators.lookup import Lookup
 from curbline.schema import DROPOFF_TIME, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, ROUTE, ZONE_ID
 
-_SLOTS_PER_DAY = 144
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+MAX_WAIT_SECONDS = clock.SECONDS_PER_HOUR
+
+_MINUTES_PER_DAY = clock.MICROS_PER_DAY // clock.MICROS_PER_MINUTE
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """The most trips under way at once on each date, and the first moment with that many.
 
     A trip of at most 24 hours is under way from its pickup, included, to its drop-off, excluded.
-    The running count is taken in two levels, so that no task sweeps a whole date: first within
-    each ten-minute slot, then over the net changes of the date's slots.
+    Counts per minute rule out most of a date, so only the few minutes that can hold its peak are
+    put in order. They are swept second by second, which bounds a task's share of any burst.
     """
-    in_slot = Window.partitionBy("slot").orderBy("moment").rowsBetween(*_SO_FAR)
-    slots = (
-        _changes_in_progress(trips)
-        .withColumn("slot", floor_quotient(F.col("moment"), clock.MICROS_PER_DAY // _SLOTS_PER_DAY))
-        .withColumn("rise", F.sum("change").over(in_slot))
-        .groupBy("slot")
+    changes = _changes_in_progress(trips)
+    contenders = Lookup.of(_contending_minutes(changes))
+    seconds = (
+        contenders.join_to(changes, ["minute"])
+        .groupBy("day", "minute", "opening", "moment")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("second", floor_quotient(F.col("moment"), clock.MICROS_PER_SECOND))
+        .withColumn("rise", F.sum("change").over(_so_far("second", "moment")))
+        .groupBy("day", "minute", "opening", "second")
         .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), _first_high("rise"))
     )
-    in_day = Window.partitionBy("day").orderBy("slot").rowsBetween(*_SO_FAR)
-    at_slot_start = F.sum("change").over(in_day) - F.col("change")
+    earlier_seconds = F.sum("change").over(_so_far("minute", "second")) - F.col("change")
     peak_at = clock.from_epoch_micros(F.col("moment"))
     return (
-        slots.withColumn("day", floor_quotient(F.col("slot"), _SLOTS_PER_DAY))
-        .withColumn("peak", at_slot_start + F.col("rise"))
+        seconds.withColumn("peak", F.col("opening") + earlier_seconds + F.col("rise"))
         .groupBy("day")
         .agg(F.max("peak").alias("peak_trips"), _first_high("peak"))
         .where(F.col("peak_trips") > 0)
@@ -40,23 +44,50 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     )
 
 
+def _so_far(group: str, order: str) -> WindowSpec:
+    ordered = Window.partitionBy(group).orderBy(order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _first_high(level: str) -> Column:
     """The earliest ``moment`` at which ``level`` is at its greatest."""
     return F.min_by("moment", F.struct(-F.col(level), "moment")).alias("moment")
 
 
 def _changes_in_progress(trips: DataFrame) -> DataFrame:
-    """The net ``change`` at each ``moment``, counted so that every date starts from zero."""
+    """Each ``change`` of the count by one, made so that every date starts from zero."""
     start, end = F.col("start"), F.col("end")
     midnight = end - F.pmod(end, F.lit(clock.MICROS_PER_DAY))
-    # The first moment lowers the count. The others raise it: the pickup, and a midnight on the way.
+    # The first moment lowers the count. The pickup and a midnight on the way raise it.
     moments = F.when(midnight > start, F.array(end, start, midnight)).otherwise(F.array(end, start))
     in_progress = (end - start).between(1, clock.MICROS_PER_DAY)
     return (
         trips.select(*start_and_end())
         .select(F.posexplode(F.when(in_progress, moments)).alias("place", "moment"))
-        .groupBy("moment")
-        .agg(F.sum(F.when(F.col("place") == 0, -1).otherwise(1)).alias("change"))
+        .select(
+            "moment",
+            floor_quotient(F.col("moment"), clock.MICROS_PER_MINUTE).alias("minute"),
+            F.when(F.col("place") == 0, -1).otherwise(1).alias("change"),
+        )
+    )
+
+
+def _contending_minutes(changes: DataFrame) -> DataFrame:
+    """The minutes that can hold their date's peak, each with the count at its ``opening``.
+
+    A minute cannot if its opening count and all its rises together stay below the count with
+    which another minute of the date closes.
+    """
+    opening, rises = F.col("opening"), F.col("rises")
+    return (
+        changes.groupBy("minute")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("rises"))
+        .withColumn("day", floor_quotient(F.col("minute"), _MINUTES_PER_DAY))
+        .withColumn("closing", F.sum("change").over(_so_far("day", "minute")))
+        .withColumn("opening", F.col("closing") - F.col("change"))
+        .withColumn("reached", F.max("closing").over(Window.partitionBy("day")))
+        .where((rises > 0) & (opening + rises >= F.col("reached")))
+        .select("day", "minute", "opening")
     )
 
 
@@ -85,44 +116,31 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(clock.hours_of_day()))
         .withColumns({name: F.zeroifnull(flow[name]) for name in ("pickups", "dropoffs")})
         .withColumn("net_flow", F.col("dropoffs") - F.col("pickups"))
-        .withColumn("running_net", F.sum("net_flow").over(Window.partitionBy(ZONE_ID).orderBy("hour")))
+        .withColumn("running_net", F.sum("net_flow").over(_so_far(ZONE_ID, "hour")))
         .drop("day")
     )
 
 
 def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
-    """By zone and drop-off hour, how many drop-offs see a pickup within an hour, and how soon.
-
-    This is an as-of join without pairs: drop-offs and pickups share one timeline, which is swept
-    backwards while remembering the earliest pickup seen. The timeline is cut into hours so that a
-    busy zone spreads over many tasks. A pickup that is in reach lies in the same hour or the next,
-    so each hour also gets the first pickup of the next one.
-    """
-    start, end, nothing = F.col("start"), F.col("end"), F.lit(None)
-    start_hour, end_hour = (floor_quotient(time, clock.MICROS_PER_HOUR) for time in (start, end))
-    events = F.stack(
-        F.lit(3),
-        *(F.col(DROPOFF_ZONE), end_hour, end, nothing),
-        *(F.col(PICKUP_ZONE), start_hour, start, start),
-        *(F.col(PICKUP_ZONE), start_hour - 1, nothing, start),
+    """By zone and drop-off hour, how many drop-offs see a pickup within an hour, and how soon."""
+    ends = F.stack(
+        F.lit(2),
+        *(F.col(PICKUP_ZONE), F.col("start"), F.lit(True)),
+        *(F.col(DROPOFF_ZONE), F.col("end"), F.lit(False)),
     )
-    timeline = (
+    events = (
         trips.where(all_present(*ROUTE) & (F.col(DROPOFF_TIME) > F.col(PICKUP_TIME)))
         .select(*ROUTE, *start_and_end())
-        .select(events.alias(ZONE_ID, "slot", "moment", "pickup"))
-        .groupBy(ZONE_ID, "slot", "moment")
-        .agg(F.count_if(F.isnull("pickup")).alias("arrivals"), F.min("pickup").alias("pickup"))
+        .select(ends.alias(ZONE_ID, "moment", "is_target"))
     )
-    backwards = Window.partitionBy(ZONE_ID, "slot").orderBy(F.desc_nulls_first("moment"))
-    next_pickup = F.min("pickup").over(backwards.rowsBetween(*_SO_FAR))
-    served = F.when(F.col("wait") <= clock.SECONDS_PER_HOUR, F.col("arrivals"))
+    wait = (F.col("next_target") - F.col("moment")) / clock.MICROS_PER_SECOND
+    served = F.when(wait <= MAX_WAIT_SECONDS, F.col("copies"))
     return (
-        timeline.withColumn("wait", (next_pickup - F.col("moment")) / clock.MICROS_PER_SECOND)
-        .where(F.col("arrivals") > 0)
-        .groupBy(ZONE_ID, F.pmod("slot", F.lit(clock.HOURS_PER_DAY)).cast("int").alias("hour"))
+        match_next_target(events, ZONE_ID)
+        .groupBy(ZONE_ID, clock.hour_of_day(F.col("moment")).alias("hour"))
         .agg(
-            F.sum("arrivals").alias("dropoffs"),
+            F.sum("copies").alias("dropoffs"),
             F.zeroifnull(F.sum(served)).alias("served"),
-            (F.sum(served * F.col("wait")) / F.sum(served)).alias("avg_wait_seconds"),
+            (F.sum(served * wait) / F.sum(served)).alias("avg_wait_seconds"),
         )
     )

@@ -105,7 +105,9 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.frequent_routes(read_trips(spark, data_dir))
 
 
-def sampled_hourly_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampled_hourly_counts(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A preview of hourly demand from a 10% sample, with error margins."""
     return previews.estimated_hourly_counts(read_trips(spark, data_dir), seed)
 

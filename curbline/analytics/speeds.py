@@ -34,7 +34,7 @@ def speed_by_hour_driven(trips: DataFrame) -> DataFrame:
         plausible_trips(trips)
         .select(DISTANCE, *start_and_end())
         .withColumn("epoch_hour", F.explode(hours))
-        .groupBy(F.pmod(hour, F.lit(clock.HOURS_PER_DAY)).cast("int").alias("hour"))
+        .groupBy(clock.hour_of_day(hour * hour_length).alias("hour"))
         .agg(
             F.count("*").alias("trip_count"),
             F.sum(length / hour_length).alias("driven_hours"),

@@ -76,7 +76,8 @@ def daily_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     past_weeks = [
-        F.lag(count, weeks * clock.DAYS_PER_WEEK).over(series) for weeks in range(1, USUAL_WEEKS + 1)
+        F.lag(count, weeks * clock.DAYS_PER_WEEK).over(series)
+        for weeks in range(1, USUAL_WEEKS + 1)
     ]
     return gapless.withColumns(
         {

@@ -7,12 +7,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.functions.numeric import truncated_quotient
+from curbline.functions.numeric import floor_quotient, truncated_quotient
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
 
@@ -107,6 +108,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return _epoch() + micros * _microsecond()
 
 
+def hour_of_day(micros: Column) -> Column:
+    """The hour, 0 to 23, of a time given in epoch microseconds."""
+    return F.pmod(floor_quotient(micros, MICROS_PER_HOUR), F.lit(HOURS_PER_DAY)).cast("int")
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC showed at ``instant``."""
     return from_epoch_micros(F.unix_micros(instant))

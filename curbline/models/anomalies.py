@@ -51,7 +51,7 @@ def score_anomalies(model: BackoffModel, trips: DataFrame) -> DataFrame:
     columns = [F.col(name) for name in deviations]
     score = F.sqrt(functools.reduce(operator.add, (column * column for column in columns)))
     largest = F.nullifzero(F.greatest(*columns))
-    main = F.coalesce(*(F.when(column == largest, name) for name, column in zip(_CONTEXTS, columns)))
+    main = F.coalesce(*(F.when(value == largest, name) for name, value in zip(_CONTEXTS, columns)))
     return (
         model.predict(_with_signals(trips))
         .withColumns(deviations)
@@ -82,7 +82,8 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         "total": (F.col(TOTAL) - bill - F.col(TIP)) / 0.1,
     }
     return (
-        trips.withColumns({"seconds": duration_seconds(), "bill": sum_of_amounts([FARE, *SURCHARGES])})
+        trips.withColumn("seconds", duration_seconds())
+        .withColumn("bill", sum_of_amounts([FARE, *SURCHARGES]))
         .withColumns({name: F.asinh(value) for name, value in in_units.items()})
         .withColumns({name: on_grid(F.col(name), step=0.02, limit=20.0) for name in in_units})
         .withColumns(

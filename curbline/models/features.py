@@ -16,7 +16,7 @@ def is_weekend() -> Column:
 
 
 def log_band(value: Column, per_doubling: int) -> Column:
-    """The number of a value's band on a logarithmic scale; null unless it is finite and positive."""
+    """A value's band on a logarithmic scale; null unless the value is finite and positive."""
     return F.when((value > 0) & is_finite(value), F.floor(F.log2(value) * per_doubling))
 
 

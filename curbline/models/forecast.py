@@ -30,7 +30,9 @@ _PRIOR_TRIPS = 200
 _MIN_COVERAGE = 0.9
 
 
-def forecast_pickups(trips: DataFrame, cutoff: date | None, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_pickups(
+    trips: DataFrame, cutoff: date | None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecast ``horizon`` dates from ``cutoff`` on, beside the pickups that really happened.
 
     Only pickups before the cutoff shape the forecast, and only zones that have any get one.

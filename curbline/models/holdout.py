@@ -9,6 +9,6 @@ HELD_OUT_FILES = 3
 
 
 def held_out(trips: DataFrame, files: int = HELD_OUT_FILES) -> Column:
-    """A filter for the rows of the latest monthly files. It reaches the scan, as does its negation."""
+    """A filter for the latest monthly files. It reaches the scan, and so does its negation."""
     latest = trips.select(FILE_MONTH).distinct().orderBy(F.desc(FILE_MONTH)).take(files)
     return F.col(FILE_MONTH) >= latest[-1][0] if latest else F.lit(False)

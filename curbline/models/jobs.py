@@ -72,4 +72,6 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip for odd combinations of route, time, distance and charges."""
     trips = read_trips(spark, data_dir)
     scored = anomalies.score_anomalies(anomalies.fit_anomaly_model(trips), trips)
-    return scored.select(FILE_MONTH, *DECLARED_COLUMNS, "anomaly_score", "is_anomaly", "main_signal")
+    return scored.select(
+        FILE_MONTH, *DECLARED_COLUMNS, "anomaly_score", "is_anomaly", "main_signal"
+    )

@@ -58,7 +58,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _best_split(profiles: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several k-means runs, leaving out any that lost a cluster or never settled."""
+    """The tightest of several k-means runs, except those that lost a cluster or never settled."""
 
     def fit(seed: int) -> KMeansModel:
         search = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS)

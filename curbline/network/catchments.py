@@ -18,7 +18,7 @@ def find_catchments(routes: DataFrame) -> DataFrame:
 
 def _main_destinations(routes: DataFrame) -> DataFrame:
     """The most frequent destination of each zone at either end; ties go to the smaller id."""
-    only_reached = routes.select(F.col(DROPOFF_ZONE).alias(PICKUP_ZONE), F.lit(0).alias("trip_count"))
+    only_reached = routes.select(DROPOFF_ZONE, F.lit(0)).toDF(PICKUP_ZONE, "trip_count")
     busiest = F.min_by(DROPOFF_ZONE, F.struct(-F.col("trip_count"), DROPOFF_ZONE))
     return (
         routes.unionByName(only_reached, allowMissingColumns=True)
@@ -45,6 +45,6 @@ def _find_anchors(links: DataFrame) -> DataFrame:
             .drop("further")
         )
         anchors = zones.select(ZONE_ID, "anchor").toDF("main_destination", "linked_anchor")
-        torn = zones.join(anchors, "main_destination").where(F.col("anchor") != F.col("linked_anchor"))
-        if torn.isEmpty():
+        linked = zones.join(anchors, "main_destination")
+        if linked.where(F.col("anchor") != F.col("linked_anchor")).isEmpty():
             return zones.select(ZONE_ID, "main_destination", "anchor")

@@ -34,7 +34,7 @@ class GraphLoop:
         step: Callable[[DataFrame, int], DataFrame],
         has_settled: Callable[[DataFrame], bool] | None = None,
     ) -> DataFrame:
-        """Apply ``step`` to the state and the step's number until it settles or the steps run out."""
+        """Apply ``step`` to the state and its own number until it settles or the steps run out."""
         for first in range(0, self.max_steps, self.steps_per_plan):
             state = self.partition(state, key)
             for number in range(first, min(first + self.steps_per_plan, self.max_steps)):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbline.network.routes import between_zones
 from curbline.operators.percentiles import exact_percentiles
 from curbline.operators.validation import plausible_trips
-from curbline.schema import DROPOFF_ZONE, DURATION, PICKUP_ZONE, ROUTE
+from curbline.schema import DURATION, ROUTE
 from curbline.workspace import checkpoint, materialize
 
 # A chain's cost holds its seconds above its number of legs, so that costs add up and the least
@@ -19,9 +19,8 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The median ``direct_seconds`` between two zones that enough plausible trips connect."""
     driven = plausible_trips(between_zones(trips))
     medians = exact_percentiles(driven, ROUTE, DURATION, {"direct_seconds": 50})
-    return medians.where(F.col("row_count") >= min_trips).select(
-        F.col(PICKUP_ZONE).alias("from_zone"), F.col(DROPOFF_ZONE).alias("to_zone"), "direct_seconds"
-    )
+    legs = medians.where(F.col("row_count") >= min_trips).drop("row_count")
+    return legs.withColumnsRenamed(dict(zip(ROUTE, _ENDS)))
 
 
 def fastest_paths(legs: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ BROADCAST_LIMIT_SETTING = "spark.curbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 32
 
+# The joins that judge each fact on its own, and so allow the lookup to be copied.
+_JOIN_TYPES = ("inner", "left", "left_anti")
+
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
 
@@ -50,8 +53,8 @@ class Lookup:
         A small lookup is broadcast and the facts stay where they are. A large one is copied once
         per salt, and each key's facts are dealt out over the copies.
         """
-        if how not in ("inner", "left"):
-            raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+        if how not in _JOIN_TYPES:
+            raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), on, how, where)
         # The partition number also separates identical rows, and a retried task repeats it.

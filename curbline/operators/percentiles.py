@@ -55,7 +55,8 @@ def _rank_within_bands(
     counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     bands = counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_rows"))
-    bands = _accumulate(bands, keys, "_band").withColumn("_below", F.col("_through") - F.col("_rows"))
+    bands = _accumulate(bands, keys, "_band")
+    bands = bands.withColumn("_below", F.col("_through") - F.col("_rows"))
     holds_position = [
         _position(percent).between(F.col("_below") + 1, F.col("_through"))
         for percent in percents.values()

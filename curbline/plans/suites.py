@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from curbline.functions import clock
 from curbline.functions.trips import pickup_hour, pickup_month_number
 from curbline.operators.conform import union_all
-from curbline.operators.totals import MEASURES, merge_totals, trip_measures
+from curbline.operators.totals import MEASURES, merged_measures, trip_measures
 from curbline.operators.zones import unique_labels
 from curbline.plans import reports
-from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, struct_of
+from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE, struct_of
 from curbline.workspace import checkpoint
 
 
@@ -59,7 +59,7 @@ OPTIMIZED_REPORTS = [BOROUGH_DEMAND, HOURLY_FUSED, MONTHLY_DEMAND, BOROUGH_TIPS]
 Suite = dict[Report, DataFrame]
 Summary = dict[str, DataFrame]
 
-_DIMENSIONS = {"hour": "int", "month_number": "int", PICKUP_ZONE: "long", DROPOFF_ZONE: "long"}
+_DIMENSIONS = ["hour", "month_number", *ROUTE]
 
 
 def reports_of(optimized: bool) -> list[Report]:
@@ -72,14 +72,13 @@ def summarize(trips: DataFrame) -> Summary:
 
     The few hundred rows of totals are checkpointed, so no report goes back to the trips.
     """
-    keys = F.array(pickup_hour(), pickup_month_number(), PICKUP_ZONE, DROPOFF_ZONE)
-    measured = trips.select(keys.alias("keys"), *trip_measures())
-    keyed = measured.select(F.posexplode("keys").alias("dimension", "key"), *MEASURES)
-    totals = checkpoint(merge_totals(keyed, "dimension", "key"))
-    return {
-        name: totals.where(F.col("dimension") == number).withColumn(name, F.col("key").cast(kind))
-        for number, (name, kind) in enumerate(_DIMENSIONS.items())
-    }
+    totals = checkpoint(
+        trips.select(pickup_hour(), pickup_month_number(), *ROUTE, *trip_measures())
+        .groupingSets([[name] for name in _DIMENSIONS], *_DIMENSIONS)
+        .agg(*merged_measures())
+    )
+    # A usable trip has no null in any dimension, so the nulls tell the grouping sets apart.
+    return {name: totals.where(F.isnotnull(name)).select(name, *MEASURES) for name in _DIMENSIONS}
 
 
 def build_suite(summary: Summary, zones: DataFrame, optimized: bool = False) -> Suite:

@@ -35,8 +35,10 @@ def compare_suites(baseline: Suite, other: Suite) -> DataFrame:
     """
     verdicts = []
     for report, rows in baseline.items():
-        comparable = same_columns(rows, other[report])
-        verdict = _compare(report, rows, other[report]) if comparable else _unpaired(rows, other[report])
+        if same_columns(rows, other[report]):
+            verdict = _compare(report, rows, other[report])
+        else:
+            verdict = _unpaired(rows, other[report])
         verdicts.append(verdict.select(F.lit(report.name).alias("report"), "*"))
     return union_all(verdicts)
 

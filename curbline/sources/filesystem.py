@@ -17,11 +17,13 @@ class Storage:
 
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = self._hadoop("Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(path).getFileSystem(self._settings)
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -32,7 +34,7 @@ class Storage:
         """The full paths of the direct children of ``folder`` whose names match a glob, sorted."""
         if not self.is_folder(folder):
             return []
-        children = self._fs.listStatus(self._path(folder), self._hadoop.GlobFilter(pattern))
+        children = self._fs.listStatus(self._path(folder), self._hadoop("GlobFilter")(pattern))
         return sorted(child.getPath().toString() for child in children)
 
     def promote(self, staging: str, pattern: str, target: str) -> None:
@@ -54,8 +56,8 @@ class Storage:
         self._fs.delete(source.getParent(), True)
 
     def _rename_over(self, source, destination) -> None:
-        option = getattr(self._hadoop, "Options$Rename")
+        option = self._hadoop("Options$Rename")
         options = self._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._settings)
         context.rename(source, destination, options)

@@ -33,18 +33,28 @@ def start_ingest(trips: DataFrame, output_dir: str, every: str | None = None) ->
     def ingest(batch: DataFrame, batch_id: int) -> None:
         accepted = _accepted(batch.sparkSession, output_dir)
         arrived = usable_trips(batch).select("*", pickup_month())
-        new = arrived.distinct()
-        if batch_id > 0:
-            months = [month for (month,) in arrived.select("pickup_month").distinct().collect()]
-            stored = accepted.read(before=batch_id).where(F.col("pickup_month").isin(months))
-            same_record = [new[name].eqNullSafe(stored[name]) for name in DECLARED_COLUMNS]
-            new = new.join(stored, same_record, "left_anti")
+        new = _unseen(arrived, accepted.read(before=batch_id)) if batch_id else arrived.distinct()
         accepted.write(new, batch_id, partition_by=["pickup_month"])
         _quarantine(batch.sparkSession, output_dir).write(rejected_trips(batch), batch_id)
 
     return start(trips.writeStream.foreachBatch(ingest), output_dir, every)
 
 
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct records of a batch that the table does not hold yet."""
+    months = [month for (month,) in arrived.select("pickup_month").distinct().collect()]
+    records = arrived.distinct()
+    # Late trips make a batch touch many months. Looking for the repeats first lets Spark filter
+    # those months in their scan whenever the batch is small enough to broadcast.
+    repeats = _match(stored.where(F.col("pickup_month").isin(months)), records, "left_semi")
+    return _match(records, repeats, "left_anti")
+
+
+def _match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    same_record = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in DECLARED_COLUMNS]
+    return left.alias("l").join(right.alias("r"), same_record, how)
+
+
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records accepted so far."""
     return _accepted(spark, output_dir).read().select(*DECLARED_COLUMNS)

@@ -34,7 +34,9 @@ def _spells(spark: SparkSession, output_dir: str) -> BatchTable:
     return BatchTable(spark, join_path(output_dir, "spells"), _SPELL_SCHEMA)
 
 
-def start_busy_spells(trips: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_busy_spells(
+    trips: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each zone's spells in ``spells``.
 
     A batch writes the spells that it opened or extended. When a late pickup makes a stored spell

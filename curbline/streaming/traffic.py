@@ -61,7 +61,8 @@ def start_sliding_speed(
         .withColumn("window_start", F.col("window.start"))
     )
     table = _windows(trips.sparkSession, output_dir)
-    return start(windows.writeStream.outputMode("update").foreachBatch(table.write), output_dir, every)
+    writer = windows.writeStream.outputMode("update").foreachBatch(table.write)
+    return start(writer, output_dir, every)
 
 
 def read_sliding_speed(spark: SparkSession, output_dir: str) -> DataFrame:

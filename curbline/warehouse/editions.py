@@ -41,7 +41,8 @@ def _editions(file_totals: DataFrame) -> DataFrame:
     # An hour that a file lacks still belongs to its edition if an earlier file had it.
     every_hour = file_totals.select(FILE_MONTH, F.explode(clock.hours_of_day()).alias("hour"))
     usable = file_totals.where(F.isnotnull("hour"))
-    dense = merge_totals(usable.unionByName(every_hour, allowMissingColumns=True), FILE_MONTH, "hour")
+    padded = usable.unionByName(every_hour, allowMissingColumns=True)
+    dense = merge_totals(padded, FILE_MONTH, "hour")
     so_far = Window.partitionBy("hour").orderBy(FILE_MONTH)
     return (
         dense.select(F.col(FILE_MONTH).alias("as_of_month"), "hour", *running_measures(so_far))

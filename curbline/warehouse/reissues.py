@@ -43,13 +43,14 @@ def rows_of_issues(issues: DataFrame, wanted: dict[date, int]) -> DataFrame:
 def apply_issues(issues: DataFrame, table_path: str) -> DataFrame:
     """Upsert whole months into a table partitioned by month, and return the table.
 
-    An issue below the stored one is ignored, so the order of arrival does not matter. An equal one
-    is written again, which completes a replacement that was stopped halfway.
+    An issue below a stored reissue is ignored, so the order of arrival does not matter. An equal
+    one is written again, which completes a replacement that was stopped halfway.
     """
     spark = issues.sparkSession
     offered = highest_issues(issues)
     table = read_stored(spark, table_path, issues.schema)
-    stored = highest_issues(table.where(F.col(FILE_MONTH).isin(list(offered))))
+    reissued = F.col(FILE_MONTH).isin(list(offered)) & (F.col(ISSUE) != FIRST_ISSUE)
+    stored = highest_issues(table.where(reissued))
     due = {month: issue for month, issue in offered.items() if issue >= stored.get(month, issue)}
     replace_partitions(rows_of_issues(issues, due), table_path, [FILE_MONTH])
     return read_stored(spark, table_path, issues.schema)

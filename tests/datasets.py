@@ -105,7 +105,7 @@ def write_data_dir(folder: Path, **tables: list[dict]) -> str:
 def hostile_tables() -> dict[str, list[dict]]:
     """Tables in which every kind of oddity is common, and one record fills a third of the trips."""
     rng = random.Random(11)
-    months = [date(2023, 2, 1), date(2023, 3, 1), date(2023, 11, 1), date(2024, 2, 1), date(2024, 3, 1)]
+    months = [date(*month, 1) for month in ((2023, 2), (2023, 3), (2023, 11), (2024, 2), (2024, 3))]
     trips = [_odd_trip(rng, rng.choice(months)) for _ in range(1500)] + _edge_trips()
     trips += [dict(row, **{TOTAL: -(row[TOTAL] or 0)}) for row in rng.choices(trips, k=120)]
     trips += [dict(row, **{FILE_MONTH: rng.choice(months)}) for row in rng.choices(trips, k=120)]
@@ -129,15 +129,17 @@ def _odd_trip(rng: random.Random, month: date) -> dict:
         minutes=15 * rng.randrange(88) - 60,
         microseconds=rng.choice([0, 0, 0, 1, 500_000]),
     )
-    seconds = rng.choice([-1.5, 0, 59.9, 60, 900, 3600, 10800.9, 86400, *rng.sample(range(2000), 16)])
-    route = rng.choices([1, 2, 3, 4, 5, 6, 7, 8, 0, -1, 99], [12, 5, 3, 2, 2, 1, 1, 1, 1, 1, 1], k=2)
+    limits = [-1.5, 0, 59.9, 60, 900, 3600, 10800.9, 86400]
+    seconds = rng.choice([*limits, *rng.sample(range(2000), 16)])
+    route = rng.choices([1, 2, 3, 4, 5, 6, 7, 8, 0, -1, 99], [12, 5, 3, 2, 2, *[1] * 6], k=2)
     miles = rng.choice([0.0, -3.0, 100.0, 5000.0, *(rng.randrange(1, 60) / 4 for _ in range(30))])
     fare, tip = rng.choice([0, 2, 300, *rng.sample(range(8, 30), 12)]), rng.randrange(-1, 24) / 4
     amounts = {FARE: fare, "extra": 0.5, TOTAL: fare + tip + rng.choice([0.5, 0.5, 0.5, 3])}
     codes = {"payment_type": rng.choice([1, 1, 2, None]), "ratecodeid": rng.choice([1, 1, 2, None])}
     row = trip(start, seconds, miles, route, tip, **amounts, **codes, file_month=month)
     if start.hour == 4:
-        row[rng.choice([DISTANCE, FARE, TOTAL, "extra"])] = rng.choice([math.nan, math.inf, -math.inf])
+        not_finite = rng.choice([math.nan, math.inf, -math.inf])
+        row[rng.choice([DISTANCE, FARE, TOTAL, "extra"])] = not_finite
     if rng.random() < 0.1:
         row[rng.choice([*schema.DECLARED_COLUMNS, "extra"])] = None
     return row
