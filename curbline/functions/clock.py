@@ -79,8 +79,8 @@ def month_start(time: Column) -> Column:
 
 
 def month_name(number: Column) -> Column:
-    """The label of month 1 to 12."""
-    return F.element_at(F.lit(MONTH_NAMES), number)
+    """The label of month 1 to 12, null for any other number."""
+    return F.get(F.lit(MONTH_NAMES), number - 1)
 
 
 def month_number(name: Column) -> Column:

@@ -5,6 +5,12 @@ This is the only module that calls Hadoop through the JVM gateway. No rows pass
 
 from pyspark.sql import SparkSession
 
+# Spark ships with Hive's variant of the local file system, which refuses to rename over a file.
+_PLAIN_LOCAL_DISK = {
+    "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder or URI; an empty folder is the working directory."""
@@ -19,6 +25,8 @@ class Storage:
         self._gateway = spark.sparkContext._gateway
         self._path = self._hadoop("Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in _PLAIN_LOCAL_DISK.items():
+            self._settings.set(name, value)
         self._fs = self._path(path).getFileSystem(self._settings)
 
     def _hadoop(self, class_name: str):

@@ -1,5 +1,7 @@
 """Compare Spark results with what DuckDB computes from the same Parquet files."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text, with the columns and filters of each scan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same names, types and rows in any order; doubles may differ in their last digits."""
     found = actual.toArrow()

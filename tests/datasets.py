@@ -67,6 +67,16 @@ def trip(pickup="2024-01-10 08:00", seconds=600, miles=2.0, route=(1, 2), tip=1.
     }
 
 
+def in_text_layout(row: dict) -> dict:
+    """A trip as a row of ``trips_early``."""
+    return row | {name: row[name] and f"{row[name]:%Y-%m-%d %H:%M:%S}" for name in TIMES}
+
+
+def in_new_layout(row: dict) -> dict:
+    """A trip as a row of ``trips_recent``."""
+    return row | {name: row[name] and row[name].replace(tzinfo=timezone.utc) for name in TIMES}
+
+
 def zone(zone_id, borough, name=None, service=None):
     """A row of the zone lookup."""
     return dict(zip(schema.ZONE_SCHEMA.names, (zone_id, borough, name, service)))
@@ -113,8 +123,8 @@ def hostile_tables() -> dict[str, list[dict]]:
     rng.shuffle(trips)
     return {
         "trips": trips,
-        "trips_early": [_in_old_layout(rng, _odd_trip(rng, date(2022, 11, 1))) for _ in range(400)],
-        "trips_recent": [_in_new_layout(_odd_trip(rng, date(2025, 3, 1))) for _ in range(400)],
+        "trips_early": [_early_trip(rng) for _ in range(400)],
+        "trips_recent": [in_new_layout(_odd_trip(rng, date(2025, 3, 1))) for _ in range(400)],
         "trip_reissues": _reissues(rng, trips),
         "zones": _ZONES,
         "zone_csv_lines": [{"line_no": n, "line_text": text} for n, text in enumerate(_ZONE_LINES)],
@@ -159,7 +169,7 @@ def _edge_trips() -> list[dict]:
     ]
 
 
-def _in_old_layout(rng: random.Random, row: dict) -> dict:
+def _early_trip(rng: random.Random) -> dict:
     broken_times = [
         "",
         "2022-02-30 10:00:00",
@@ -173,8 +183,9 @@ def _in_old_layout(rng: random.Random, row: dict) -> dict:
         "11/01/2022 10:00",
         "fault " * 1000,
     ]
+    row = in_text_layout(_odd_trip(rng, date(2022, 11, 1)))
     for name in TIMES:
-        text = row[name] and rng.choice(["{}", " {}  "]).format(f"{row[name]:%Y-%m-%d %H:%M:%S}")
+        text = row[name] and rng.choice(["{}", " {}  "]).format(row[name])
         row[name] = rng.choice(broken_times) if rng.random() < 0.15 else text
     if rng.random() < 0.2:
         row[rng.choice(ROUTE)] = rng.choice([1.9, -1.9, math.nan, math.inf, 2.0**63, -1e30])
@@ -182,10 +193,6 @@ def _in_old_layout(rng: random.Random, row: dict) -> dict:
     return row
 
 
-def _in_new_layout(row: dict) -> dict:
-    return row | {name: row[name] and row[name].replace(tzinfo=timezone.utc) for name in TIMES}
-
-
 def _reissues(rng: random.Random, trips: list[dict]) -> list[dict]:
     rows = []
     for month, issue in ((date(2024, 2, 1), 3), (date(2024, 2, 1), 2), (date(2022, 11, 1), 2)):
