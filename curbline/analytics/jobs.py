@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analytics import boroughs, fleet, previews, routes, speeds, trends
+from curbline.analytics import boroughs, congestion, fleet, previews, routes, speeds, trends
 from curbline.operators.sampling import stratified_sample
 from curbline.operators.validation import usable_trips
 from curbline.schema import DECLARED_COLUMNS, FILE_MONTH
@@ -80,6 +80,21 @@ def clipped_speed_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.clipped_speeds(read_trips(spark, data_dir))
 
 
+def hourly_speed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed by pickup hour with error margins, to tell real differences from chance."""
+    return speeds.speed_margins(read_trips(spark, data_dir))
+
+
+def congestion_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time lost in traffic by borough and hour, against the same routes at night."""
+    return congestion.delay_by_hour(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
+def pace_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's yearly change in pace, split into slower traffic and different routes."""
+    return congestion.yearly_pace_change(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes out of each borough in each year."""
     return routes.busiest_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))

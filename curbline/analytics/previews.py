@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
+from curbline.functions.numeric import Z_95
 from curbline.functions.trips import pickup_hour
 from curbline.operators.sampling import bernoulli_sample
 from curbline.schema import PICKUP_TIME
 
-_Z_95 = 1.96
-
 
 def estimated_hourly_counts(trips: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
     """Pickups for all 24 hours, estimated from a sample, with the half-width of a 95% interval."""
@@ -22,5 +21,5 @@ def estimated_hourly_counts(trips: DataFrame, seed: int, one_in: int = 10) -> Da
         .groupBy("hour")
         .agg(F.count_if("drawn").alias("sampled"))
         .withColumn("est_count", sampled * one_in)
-        .withColumn("margin", _Z_95 * F.sqrt(sampled * one_in * (one_in - 1)))
+        .withColumn("margin", Z_95 * F.sqrt(sampled * one_in * (one_in - 1)))
     )

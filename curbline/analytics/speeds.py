@@ -1,12 +1,19 @@
 """Views of traffic speed that go beyond total miles over total hours by pickup hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.numeric import floor_quotient, is_finite
-from curbline.functions.trips import duration_seconds, pickup_hour, speed, start_and_end
+from curbline.functions.numeric import Z_95, floor_quotient, is_finite
+from curbline.functions.trips import (
+    duration_seconds,
+    pickup_date,
+    pickup_hour,
+    speed,
+    start_and_end,
+)
 from curbline.operators.clipping import sigma_clip
+from curbline.operators.totals import totals_by
 from curbline.operators.validation import plausible_trips
 from curbline.schema import DISTANCE, DURATION
 
@@ -59,6 +66,29 @@ def speed_quantiles(trips: DataFrame) -> DataFrame:
     )
 
 
+def speed_margins(trips: DataFrame) -> DataFrame:
+    """Plausible trips' speed by pickup hour, with the half-width of its 95% interval.
+
+    Trips of one date share its weather and road works, so a date counts as one observation. The
+    margin is that of a ratio of sums, and null for an hour that was seen on a single date.
+    """
+    hour = Window.partitionBy("hour")
+    miles, seconds = F.col("miles"), F.col("seconds")
+    extra_miles = miles - seconds * F.sum(miles).over(hour) / F.sum(seconds).over(hour)
+    error_in_miles = F.stddev_samp("extra_miles") * F.sqrt(F.count("*"))
+    return (
+        totals_by(plausible_trips(trips), pickup_hour(), pickup_date())
+        .withColumn("extra_miles", extra_miles)
+        .groupBy("hour")
+        .agg(
+            F.sum("trip_count").alias("trip_count"),
+            F.count("*").alias("date_count"),
+            speed(F.sum(miles), F.sum(seconds)).alias("avg_speed"),
+            speed(Z_95 * error_in_miles, F.sum(seconds)).alias("margin"),
+        )
+    )
+
+
 def clipped_speeds(trips: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Speed by pickup hour once outlying trips are gone, without any fixed speed limit."""
     miles, seconds = F.col(DISTANCE), F.col(DURATION)

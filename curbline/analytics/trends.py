@@ -99,8 +99,8 @@ def revenue_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
             *(F.sum(amount).alias(name) for name, amount in amounts.items()),
         )
     )
-    month_index = F.year("pickup_month") * 12 + F.month("pickup_month")
-    year_before = Window.partitionBy("borough").orderBy(month_index).rangeBetween(-12, -12)
+    month = clock.month_index(F.col("pickup_month"))
+    year_before = Window.partitionBy("borough").orderBy(month).rangeBetween(-12, -12)
     prior = F.col("prior_takings")
     return (
         with_borough(by_zone, zones, PICKUP_ZONE)

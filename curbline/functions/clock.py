@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from curbline.functions.numeric import floor_quotient, truncated_quotient
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = SECONDS_PER_MINUTE * MICROS_PER_SECOND
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
 
@@ -78,6 +79,11 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_index(time: Column) -> Column:
+    """A number for the calendar month of ``time`` that grows by one each month."""
+    return F.year(time) * len(MONTH_NAMES) + F.month(time)
+
+
 def month_name(number: Column) -> Column:
     """The label of month 1 to 12, null for any other number."""
     return F.get(F.lit(MONTH_NAMES), number - 1)

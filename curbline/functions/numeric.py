@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The half-width of a normal 95% interval, in standard errors.
+Z_95 = 1.96
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""

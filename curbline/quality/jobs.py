@@ -7,7 +7,15 @@ from curbline.functions.clock import month_start
 from curbline.functions.numeric import percent_difference
 from curbline.operators.comparison import Comparison
 from curbline.operators.validation import usable_trips
-from curbline.quality import duplicates, faults, profiling, reissue_impact, zone_coverage
+from curbline.quality import (
+    drift,
+    duplicates,
+    faults,
+    lateness,
+    profiling,
+    reissue_impact,
+    zone_coverage,
+)
 from curbline.sources.tables import TRIP_LAYOUTS, read_table, read_trips, read_zones
 
 
@@ -27,6 +35,16 @@ def profile_drifted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(layouts)
 
 
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly file's times, zones and amounts have moved since the file before."""
+    return drift.drift_between_files(read_trips(spark, data_dir))
+
+
+def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trips so far, and those to expect once its late records have arrived."""
+    return lateness.expected_monthly_trips(read_trips(spark, data_dir))
+
+
 def unique_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One borough per zone id, and the trips that each repeated id touches."""
     return zone_coverage.lookup_usage(read_zones(spark, data_dir), read_trips(spark, data_dir))
@@ -53,6 +71,11 @@ def reissue_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue_impact.changed_records(read_trips(spark, data_dir), reissues)
 
 
+def reissue_corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each reissued file corrects, and in how many trips."""
+    return reissue_impact.corrected_fields(reissue_trip_changes(spark, data_dir))
+
+
 def _before_and_after_reissues(spark: SparkSession, data_dir: str) -> Comparison:
     reissues = read_table(spark, data_dir, "trip_reissues")
     return reissue_impact.compare_daily_figures(read_trips(spark, data_dir), reissues)

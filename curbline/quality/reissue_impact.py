@@ -5,17 +5,30 @@ from pyspark.sql import functions as F
 
 from curbline.functions.trips import duration_seconds, pickup_date
 from curbline.operators.comparison import Comparison
-from curbline.schema import DECLARED_COLUMNS, FILE_MONTH, PICKUP_ZONE, TIP
-from curbline.warehouse.reissues import highest_issues, rows_of_issues
+from curbline.schema import (
+    AMOUNTS,
+    DECLARED_COLUMNS,
+    DISTANCE,
+    DROPOFF_TIME,
+    DROPOFF_ZONE,
+    FILE_MONTH,
+    PICKUP_TIME,
+    PICKUP_ZONE,
+    TIP,
+)
+from curbline.warehouse.reissues import plan_replacement
 
 _DAILY_KEYS = ["pickup_date", PICKUP_ZONE]
 
-
-def _split(trips: DataFrame, reissues: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The trips that stay, those that reissues withdraw, and those that take their place."""
-    current = highest_issues(reissues)
-    reissued = F.col(FILE_MONTH).isin(list(current))
-    return trips.where(~reissued), trips.where(reissued), rows_of_issues(reissues, current)
+# What a correction can change. A new fare or tip changes the total too, so the amounts are one.
+_FIELDS = {
+    "pickup_time": [PICKUP_TIME],
+    "dropoff_time": [DROPOFF_TIME],
+    "distance": [DISTANCE],
+    "pickup_zone": [PICKUP_ZONE],
+    "dropoff_zone": [DROPOFF_ZONE],
+    "amounts": AMOUNTS,
+}
 
 
 def changed_records(trips: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -23,7 +36,7 @@ def changed_records(trips: DataFrame, reissues: DataFrame) -> DataFrame:
 
     Trips have no id, so a corrected trip shows as one record withdrawn and one added.
     """
-    _, old, new = _split(trips, reissues)
+    _, old, new = plan_replacement(trips, reissues)
     record = [FILE_MONTH, *DECLARED_COLUMNS]
     is_new = F.col("is_new")
     return (
@@ -35,12 +48,40 @@ def changed_records(trips: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
+def corrected_fields(changes: DataFrame) -> DataFrame:
+    """For each month and field, how many of the changed records are corrections of that field.
+
+    A withdrawn and an added row make a correction if they agree in everything else. Counting both
+    kinds under a key without the field pairs them one to one, with no join. Each field is judged
+    on its own, and ``withdrawn`` and ``added`` are the month's totals.
+    """
+    other_fields = [
+        F.when(F.col("field") != field, F.col(name))
+        for field, names in _FIELDS.items()
+        for name in names
+    ]
+    surplus = F.col("new_copies") - F.col("old_copies")
+    return (
+        changes.withColumn("field", F.explode(F.lit(list(_FIELDS))))
+        .groupBy(FILE_MONTH, "field", *other_fields)
+        .agg(
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("withdrawn"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
+        )
+        .groupBy(FILE_MONTH, "field")
+        .agg(
+            F.sum(F.least("withdrawn", "added")).alias("corrected"),
+            *(F.sum(name).alias(name) for name in ("withdrawn", "added")),
+        )
+    )
+
+
 def compare_daily_figures(trips: DataFrame, reissues: DataFrame) -> Comparison:
     """The figures of each date and pickup zone before the reissues, against those after them.
 
     Both sides share the figures of the untouched months, so those trips are aggregated once.
     """
-    untouched, old, new = map(_daily_figures, _split(trips, reissues))
+    untouched, old, new = map(_daily_figures, plan_replacement(trips, reissues))
     return Comparison(_merged(untouched, old), _merged(untouched, new), _DAILY_KEYS)
 
 

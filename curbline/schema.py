@@ -20,6 +20,7 @@ ZONE_ID = "locationid"
 DURATION = "duration_seconds"
 
 ROUTE = [PICKUP_ZONE, DROPOFF_ZONE]
+AMOUNTS = [FARE, TIP, TOTAL]
 
 # The reports cannot use a trip in which one of these is null.
 REQUIRED_COLUMNS = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, PICKUP_ZONE, DROPOFF_ZONE, TIP]
@@ -64,8 +65,9 @@ _METER_FIELDS = {
 }
 
 # The eight columns that every layout of trip file has.
-DECLARED_COLUMNS = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, *ROUTE, FARE, TIP, TOTAL]
+DECLARED_COLUMNS = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, *ROUTE, *AMOUNTS]
 DECLARED_SCHEMA = struct_of({name: _METER_FIELDS[name] for name in DECLARED_COLUMNS})
+FILED_SCHEMA = struct_of({name: _METER_FIELDS[name] for name in (FILE_MONTH, *DECLARED_COLUMNS)})
 
 TRIP_SCHEMA = struct_of(_METER_FIELDS)
 REISSUE_SCHEMA = struct_of({**_METER_FIELDS, ISSUE: T.IntegerType()})

@@ -6,13 +6,21 @@ Each writes under ``output_dir``, or else under a fresh folder in the shared wor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.operators.conform import conform, union_all
 from curbline.operators.zones import amended_zones, label_trips
-from curbline.schema import DECLARED_COLUMNS, FILE_MONTH, ISSUE
+from curbline.schema import DECLARED_COLUMNS, FILE_MONTH, FILED_SCHEMA, ISSUE
 from curbline.sources.filesystem import join_path
-from curbline.sources.tables import read_table, read_trips, read_zones, replace_table, table_path
+from curbline.sources.tables import (
+    TRIP_LAYOUTS,
+    read_table,
+    read_trips,
+    read_zones,
+    replace_table,
+    table_path,
+)
 from curbline.sources.trip_files import read_declared_trips, read_drifted_trips
 from curbline.sources.zone_files import publish_zone_csv
-from curbline.warehouse import archive, editions, loading, reissues
+from curbline.warehouse import archive, curation, editions, loading, reissues
 from curbline.workspace import fresh_folder
 
 _TRIP_TABLE_PATTERN = "{trips_early,trips,trips_recent}.parquet"
@@ -80,6 +88,19 @@ def apply_reissued_files(
     return reissues.apply_issues(corrections.select(*columns), table)
 
 
+def curate_trip_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one clean table of all layouts and current issues, without repeats or reversals."""
+    folder = output_dir or fresh_folder(spark, "curated-trips")
+    history = union_all(
+        conform(read_table(spark, data_dir, name), FILED_SCHEMA, name) for name in TRIP_LAYOUTS
+    )
+    replacement = reissues.plan_replacement(history, read_table(spark, data_dir, "trip_reissues"))
+    current = replacement.untouched.unionByName(replacement.reissued)
+    return replace_table(curation.standing_trips(current), join_path(folder, "curated_trips"))
+
+
 def archive_by_pickup_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

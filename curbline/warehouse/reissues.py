@@ -4,6 +4,7 @@ import functools
 import operator
 from collections import defaultdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,22 @@ def rows_of_issues(issues: DataFrame, wanted: dict[date, int]) -> DataFrame:
     return issues.where(functools.reduce(operator.or_, matches, F.lit(False)))
 
 
+class Replacement(NamedTuple):
+    """The trips that stay, those that reissues withdraw, and those that take their place."""
+
+    untouched: DataFrame
+    withdrawn: DataFrame
+    reissued: DataFrame
+
+
+def plan_replacement(trips: DataFrame, reissues: DataFrame) -> Replacement:
+    """Split the trips by whether their month was reissued, and pick each month's highest issue."""
+    current = highest_issues(reissues)
+    replaced = F.col(FILE_MONTH).isin(list(current))
+    new_rows = rows_of_issues(reissues, current).select(*trips.columns)
+    return Replacement(trips.where(~replaced), trips.where(replaced), new_rows)
+
+
 def apply_issues(issues: DataFrame, table_path: str) -> DataFrame:
     """Upsert whole months into a table partitioned by month, and return the table.
 

@@ -23,6 +23,8 @@ SINGLE_SCAN_JOBS = [
     "daily_borough_trend",
     "top_routes_per_borough",
     "trip_quality_audit",
+    "monthly_file_drift",
+    "congestion_delay_by_hour",
     "fit_fare_tariff",
 ]
 
