@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE
-from curbline.functions.trips import pickup_hour
+from curbline.functions.trips import pickup_hour, pickup_year
 from curbline.operators.totals import merged_measures, totals_by
 from curbline.operators.validation import plausible_trips, routed_trips
 from curbline.operators.zones import with_borough
-from curbline.schema import PICKUP_TIME, PICKUP_ZONE, ROUTE
+from curbline.schema import PICKUP_ZONE, ROUTE
 
 NIGHT_ENDS_AT = 6
 
@@ -58,8 +58,7 @@ def yearly_pace_change(trips: DataFrame, zones: DataFrame) -> DataFrame:
         year_before = Window.partitionBy(*keys).orderBy("pickup_year").rangeBetween(-1, -1)
         return pace - F.max(pace).over(year_before)
 
-    year = F.year(PICKUP_TIME).alias("pickup_year")
-    by_route = totals_by(plausible_trips(routed_trips(trips)), *ROUTE, year).withColumn(
+    by_route = totals_by(plausible_trips(routed_trips(trips)), *ROUTE, pickup_year()).withColumn(
         "minutes_lost", F.zeroifnull(F.col("miles") * change_within(*ROUTE))
     )
     traffic_effect = F.col("minutes_lost") / F.col("miles")

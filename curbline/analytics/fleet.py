@@ -95,8 +95,8 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Drop-offs minus pickups for each zone and all 24 hours, and their running sum."""
     ends = F.stack(
         F.lit(2),
-        *(F.col(PICKUP_ZONE), F.hour(PICKUP_TIME), F.lit(True)),
-        *(F.col(DROPOFF_ZONE), F.hour(DROPOFF_TIME), F.lit(False)),
+        *(F.col(PICKUP_ZONE), clock.hour_of(F.col(PICKUP_TIME)), F.lit(True)),
+        *(F.col(DROPOFF_ZONE), clock.hour_of(F.col(DROPOFF_TIME)), F.lit(False)),
     )
     busy_hours = (
         trips.where(all_present(PICKUP_TIME, DROPOFF_TIME, *ROUTE))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import month_start
 from curbline.functions.numeric import is_finite
-from curbline.functions.trips import all_present, pickup_date
+from curbline.functions.trips import all_present, pickup_date, pickup_year
 from curbline.operators.lookup import Lookup
 from curbline.operators.percentiles import exact_percentiles
 from curbline.operators.totals import count_trips
@@ -22,7 +22,7 @@ _FARE_BANDS_PER_DOUBLING = 32
 def busiest_routes(trips: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` routes out of each borough in each year; ties go to the smaller zone ids."""
     dated = routed_trips(trips).where(F.isnotnull(PICKUP_TIME))
-    counts = count_trips(dated, F.year(PICKUP_TIME).alias("pickup_year"), *ROUTE)
+    counts = count_trips(dated, pickup_year(), *ROUTE)
     ranking = Window.partitionBy("borough", "pickup_year").orderBy(F.desc("trip_count"), *ROUTE)
     return (
         with_borough(counts, zones, PICKUP_ZONE)

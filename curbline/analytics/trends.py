@@ -19,7 +19,7 @@ def typical_week(trips: DataFrame) -> DataFrame:
 
     The average divides by all dates of that weekday in the observed period, quiet ones included.
     """
-    weekday = clock.day_of_week(F.col(PICKUP_TIME)).alias("day_of_week")
+    weekday = clock.day_of_week(pickup_date()).alias("day_of_week")
     counts = checkpoint(
         trips.where(all_present(PICKUP_TIME, PICKUP_ZONE))
         .groupBy(PICKUP_ZONE, weekday, pickup_hour())

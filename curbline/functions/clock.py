@@ -1,13 +1,14 @@
 """Arithmetic on wall-clock times that ignores daylight saving and the session's time zone.
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session's zone even for
-``timestamp_ntz`` values, so everything here is built on interval arithmetic and dates instead.
+``timestamp_ntz`` values, and ``hour`` or a subtraction each cost as much as reading the row.
+Everything here is integer arithmetic on microseconds instead.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.functions.numeric import floor_quotient, truncated_quotient
+from curbline.functions.numeric import floor_quotient
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_MINUTE = 60
@@ -34,13 +35,24 @@ MONTH_NAMES = [
     "DECEMBER",
 ]
 
+# Given a format, ``to_timestamp_ltz`` and ``to_timestamp_ntz`` relabel a timestamp of the other
+# kind and keep its microseconds. Without one they would shift it by the session's zone.
+_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def epoch_micros(time: Column) -> Column:
+    """The microseconds on the wall clock since the start of 1970."""
+    return F.unix_micros(F.to_timestamp_ltz(time, F.lit(_FORMAT)))
 
 
-def _microsecond() -> Column:
-    return F.expr("INTERVAL '0.000001' SECOND")
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return utc_wall_clock(F.timestamp_micros(micros))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC showed at ``instant``."""
+    return F.to_timestamp_ntz(instant, F.lit(_FORMAT))
 
 
 def seconds(count: int) -> Column:
@@ -50,38 +62,57 @@ def seconds(count: int) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """The signed microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, _microsecond())
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The signed whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return (end - start).cast("long")
+    return _whole(micros_between(start, end), MICROS_PER_SECOND)
 
 
 def days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour periods: from 23:00 on the 1st to 01:00 on the 3rd is one day."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '1' DAY"))
+    return _whole(micros_between(start, end), MICROS_PER_DAY)
 
 
 def years_between(start: Column, end: Column) -> Column:
     """Whole calendar years, time of day included: 29 February to the next 28 February is 0."""
     first = start.cast("date")
     last = F.date_add(first, days_between(start, end).cast("int"))
-    return truncated_quotient(_yyyymmdd(last) - _yyyymmdd(first), F.lit(10_000))
+    return _whole(_yyyymmdd(last) - _yyyymmdd(first), 10_000)
+
+
+def _whole(amount: Column, unit: int) -> Column:
+    return F.call_function("div", amount, F.lit(unit))
 
 
 def _yyyymmdd(date: Column) -> Column:
     return F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
-def month_start(time: Column) -> Column:
-    """The first day of the calendar month of ``time``."""
-    return F.trunc(time.cast("date"), "month")
+def hour_of_day(micros: Column) -> Column:
+    """The hour, 0 to 23, of a time given in epoch microseconds."""
+    return _whole(F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR).cast("int")
+
+
+def hour_of(time: Column) -> Column:
+    """The hour, 0 to 23, of ``time``."""
+    return hour_of_day(epoch_micros(time))
+
+
+def date_of(time: Column) -> Column:
+    """The calendar date of ``time``."""
+    return F.date_from_unix_date(floor_quotient(epoch_micros(time), MICROS_PER_DAY).cast("int"))
+
 
+def month_start(date: Column) -> Column:
+    """The first day of the calendar month of ``date``."""
+    return F.trunc(date, "month")
 
-def month_index(time: Column) -> Column:
-    """A number for the calendar month of ``time`` that grows by one each month."""
-    return F.year(time) * len(MONTH_NAMES) + F.month(time)
+
+def month_index(date: Column) -> Column:
+    """A number for the calendar month of ``date`` that grows by one each month."""
+    return F.year(date) * len(MONTH_NAMES) + F.month(date)
 
 
 def month_name(number: Column) -> Column:
@@ -94,31 +125,11 @@ def month_number(name: Column) -> Column:
     return F.nullifzero(F.array_position(F.lit(MONTH_NAMES), name)).cast("int")
 
 
-def day_of_week(time: Column) -> Column:
+def day_of_week(date: Column) -> Column:
     """Monday is 1 and Sunday is 7."""
-    return F.weekday(time) + 1
+    return F.weekday(date) + 1
 
 
 def hours_of_day() -> Column:
     """The array of the hours 0 to 23."""
     return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
-
-
-def epoch_micros(time: Column) -> Column:
-    """The microseconds on the wall clock since the start of 1970."""
-    return micros_between(_epoch(), time)
-
-
-def from_epoch_micros(micros: Column) -> Column:
-    """The inverse of ``epoch_micros``."""
-    return _epoch() + micros * _microsecond()
-
-
-def hour_of_day(micros: Column) -> Column:
-    """The hour, 0 to 23, of a time given in epoch microseconds."""
-    return F.pmod(floor_quotient(micros, MICROS_PER_HOUR), F.lit(HOURS_PER_DAY)).cast("int")
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """What a clock in UTC showed at ``instant``."""
-    return from_epoch_micros(F.unix_micros(instant))

@@ -18,22 +18,27 @@ MAX_PLAUSIBLE_MILES = 100
 
 def pickup_hour() -> Column:
     """The column ``hour``: 0 to 23."""
-    return F.hour(PICKUP_TIME).alias("hour")
+    return clock.hour_of(F.col(PICKUP_TIME)).alias("hour")
 
 
 def pickup_date() -> Column:
     """The column ``pickup_date``."""
-    return F.col(PICKUP_TIME).cast("date").alias("pickup_date")
+    return clock.date_of(F.col(PICKUP_TIME)).alias("pickup_date")
 
 
 def pickup_month() -> Column:
     """The column ``pickup_month``: the first day of the calendar month."""
-    return clock.month_start(F.col(PICKUP_TIME)).alias("pickup_month")
+    return clock.month_start(pickup_date()).alias("pickup_month")
 
 
 def pickup_month_number() -> Column:
     """The column ``month_number``: 1 to 12."""
-    return F.month(PICKUP_TIME).alias("month_number")
+    return F.month(pickup_date()).alias("month_number")
+
+
+def pickup_year() -> Column:
+    """The column ``pickup_year``."""
+    return F.year(pickup_date()).alias("pickup_year")
 
 
 def duration_seconds() -> Column:

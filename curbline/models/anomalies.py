@@ -11,10 +11,10 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.trips import duration_seconds, sum_of_amounts
+from curbline.functions.trips import duration_seconds, pickup_hour
 from curbline.models.backoff import BackoffModel, quantile
 from curbline.models.features import is_weekend, log_band, on_grid
-from curbline.schema import DISTANCE, FARE, PICKUP_TIME, PICKUP_ZONE, ROUTE, SURCHARGES, TIP, TOTAL
+from curbline.schema import DISTANCE, FARE, PICKUP_ZONE, ROUTE, SURCHARGES, TIP, TOTAL
 
 ANOMALY_THRESHOLD = 6.0
 
@@ -26,6 +26,8 @@ _CONTEXTS = {
     "total": [],
 }
 _MIN_EXAMPLES = 20
+_GRID_STEP = 0.025
+_MAX_SIGNAL = 20.0
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_RANGE = 1.349
@@ -36,62 +38,62 @@ _MIN_SPREAD = 0.1
 
 def fit_anomaly_model(trips: DataFrame) -> BackoffModel:
     """Learn the usual range of every signal in every situation, in one scan."""
-    spread = F.greatest((quantile(0.75) - quantile(0.25)) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
-    estimates = {"median": quantile(0.5), "spread": spread}
-    return BackoffModel.fit(_with_signals(trips), _CONTEXTS, estimates, _MIN_EXAMPLES)
+    quartiles = quantile([0.25, 0.5, 0.75])
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    estimates = {"median": quartiles[1], "spread": spread}
+    on_the_grid = {name: on_grid(F.col(name), _GRID_STEP, _MAX_SIGNAL) for name in _CONTEXTS}
+    examples = _with_signals(trips).withColumns(on_the_grid)
+    return BackoffModel.fit(examples, _CONTEXTS, estimates, _MIN_EXAMPLES)
 
 
 def score_anomalies(model: BackoffModel, trips: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly`` and the ``main_signal`` behind the score.
 
     The score is the Euclidean length of the signals' deviations, each in robust standard
-    deviations. A signal that is null adds nothing.
+    deviations. A signal that rests on an unreported value adds nothing.
     """
     deviations = {f"{signal}_deviation": _deviation(signal) for signal in _CONTEXTS}
-    columns = [F.col(name) for name in deviations]
-    score = F.sqrt(functools.reduce(operator.add, (column * column for column in columns)))
-    largest = F.nullifzero(F.greatest(*columns))
-    main = F.coalesce(*(F.when(value == largest, name) for name, value in zip(_CONTEXTS, columns)))
+    columns, score = [F.col(name) for name in deviations], F.col("anomaly_score")
+    length = F.sqrt(functools.reduce(operator.add, (column * column for column in columns)))
+    place = F.array_position(F.array(*columns), F.greatest(*columns)).cast("int")
     return (
         model.predict(_with_signals(trips))
         .withColumns(deviations)
+        .withColumn("anomaly_score", length)
         .select(
             *trips.columns,
-            score.alias("anomaly_score"),
+            score,
             (score > ANOMALY_THRESHOLD).alias("is_anomaly"),
-            main.alias("main_signal"),
+            F.when(score > 0, F.element_at(F.lit(list(_CONTEXTS)), place)).alias("main_signal"),
         )
     )
 
 
 def _deviation(signal: str) -> Column:
     median, spread = F.col(f"{signal}_median"), F.col(f"{signal}_spread")
-    return F.zeroifnull(F.abs(F.col(signal) - median) / spread)
+    deviation = F.zeroifnull(F.try_divide(F.abs(F.col(signal) - median), spread))
+    # Spark orders NaN above every number, so the cap catches it as well as infinity.
+    return F.least(deviation, F.lit(_MAX_SIGNAL / _MIN_SPREAD))
 
 
 def _with_signals(trips: DataFrame) -> DataFrame:
     """Add the signals and the features that describe a trip's situation."""
-    miles, seconds, bill = F.col(DISTANCE), F.col("seconds"), F.col("bill")
+    miles, seconds, fare, tip = map(F.col, (DISTANCE, "seconds", FARE, TIP))
     # In units below which differences stop mattering. Above them asinh acts as a logarithm, and
     # unlike one it keeps zero and negative values, far out where they belong.
     in_units = {
-        "distance": miles / 0.01,
-        "duration": seconds / 1.0,
-        "fare": F.col(FARE) / 0.1,
-        "tip": F.try_divide(TIP, bill),
-        "total": (F.col(TOTAL) - bill - F.col(TIP)) / 0.1,
+        "distance": miles * 100,
+        "duration": seconds,
+        "fare": fare * 10,
+        "tip": F.try_divide(tip, F.col(TOTAL) - tip),
+        "total": functools.reduce(operator.sub, map(F.col, [TOTAL, FARE, *SURCHARGES, TIP])) * 10,
     }
-    return (
-        trips.withColumn("seconds", duration_seconds())
-        .withColumn("bill", sum_of_amounts([FARE, *SURCHARGES]))
-        .withColumns({name: F.asinh(value) for name, value in in_units.items()})
-        .withColumns({name: on_grid(F.col(name), step=0.02, limit=20.0) for name in in_units})
-        .withColumns(
-            {
-                "hour": F.hour(PICKUP_TIME),
-                "weekend": is_weekend(),
-                "distance_band": log_band(miles, per_doubling=4),
-                "duration_band": log_band(seconds, per_doubling=2),
-            }
-        )
+    return trips.withColumn("seconds", duration_seconds().cast("double")).withColumns(
+        {
+            **{name: F.asinh(value) for name, value in in_units.items()},
+            "hour": pickup_hour(),
+            "weekend": is_weekend(),
+            "distance_band": log_band(miles, per_doubling=4),
+            "duration_band": log_band(seconds, per_doubling=2),
+        }
     )

@@ -15,14 +15,17 @@ from curbline.operators.lookup import Lookup
 
 Contexts = Mapping[str, Sequence[Sequence[str]]]
 
+# The key of the context that holds all examples.
+_OVERALL = 0
+
 
 def most_frequent() -> Column:
     """The estimate that picks a context's most frequent value; ties go to the greater."""
     return F.max_by("value", F.struct("examples", "value"))
 
 
-def quantile(share: float) -> Column:
-    """The estimate that picks a quantile of a context's values."""
+def quantile(share: float | list[float]) -> Column:
+    """The estimate that picks a quantile of a context's values, or an array of several."""
     return F.percentile("value", share, F.col("examples"))
 
 
@@ -48,7 +51,7 @@ class BackoffModel:
         ``contexts`` lists each target's sets of feature columns, the most specific first. Targets
         must share a type and take few distinct values, such as labels or numbers on a grid.
         """
-        is_overall = F.isnull("_context")
+        is_overall = F.col("_context") == _OVERALL
         table = Lookup.of(
             _count_values(examples, contexts)
             .groupBy("_target", "_context")
@@ -82,16 +85,16 @@ class BackoffModel:
 
 
 def _count_values(examples: DataFrame, contexts: Contexts) -> DataFrame:
-    """The ``examples`` of each ``value`` by target and context; the null context holds them all."""
+    """The ``examples`` of each ``value`` by target and context."""
     key_names = [f"key_{level}" for level in range(max(map(len, contexts.values())))]
-    no_key = F.lit(None).cast("long")
+    no_key = F.lit(_OVERALL).cast("long")
     cells = []
     for number, (target, levels) in enumerate(contexts.items()):
         padding = [no_key] * (len(key_names) - len(levels))
         cells += [F.lit(number), F.col(target), *_keys(target, levels), *padding]
 
     # Values are counted under all their keys at once, and only the counts fan out to the contexts.
-    all_contexts = F.array_append(F.array_compact(F.array(no_key, *key_names)), no_key)
+    all_contexts = F.array_distinct(F.array(no_key, *key_names))
     return (
         examples.select(F.stack(F.lit(len(contexts)), *cells).alias("_target", "value", *key_names))
         .where(F.isnotnull("value"))

@@ -1,75 +1,37 @@
 """Predict how long a trip takes from what is known at its start: distance, zones and time.
 
-Congestion multiplies travel time, so the model is a ridge regression on the logarithm of the
-duration. Undoing the logarithm gives a median, which is what keeps the absolute error low.
+Congestion multiplies travel time, so the model adds up effects on the logarithm of the seconds
+per mile. Undoing the logarithm gives a median, which is what keeps the absolute error low.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import HOURS_PER_DAY
-from curbline.functions.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS
+from curbline.functions.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS, pickup_hour
+from curbline.models.additive import AdditiveModel
 from curbline.models.features import is_weekend, log_band
-from curbline.schema import DISTANCE, DURATION, PICKUP_TIME, ROUTE
-from curbline.workspace import materialize
+from curbline.schema import DISTANCE, DURATION, ROUTE
 
 # The penalty weighs as much as this many trips without any effect, which tames rare zones.
 _PRIOR_TRIPS = 5
 
-_NUMBERS = ["log_miles", "log_miles_squared"]
-_CATEGORIES = ["time_of_week", *ROUTE]
 
+def fit_duration_model(trips: DataFrame) -> AdditiveModel | None:
+    """Learn from plausible trips, in one scan; ``None`` if there are none."""
+    log_pace = F.ln(DURATION) - F.ln(DISTANCE)
+    return AdditiveModel.fit(trips, _features(), log_pace, _PRIOR_TRIPS)
 
-def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
-    """Learn from plausible trips; ``None`` if there are none. The model can be saved and loaded.
 
-    The trips are scanned once, to average those of equal route, time of week and band of distance.
-    The regression weighs these cells, whose number stops growing as trips are added.
-    """
-    cells = materialize(
-        _with_features(trips)
-        .groupBy(*_CATEGORIES, log_band(F.col(DISTANCE), per_doubling=2).alias("band"))
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.avg(F.log(DURATION)).alias("label"),
-            *(F.avg(name).alias(name) for name in _NUMBERS),
-        ),
-        "duration-cells",
-    )
-    examples = cells.agg(F.sum("trip_count")).first()[0]
-    if not examples:
-        return None
-    indexes = [f"{name}_index" for name in _CATEGORIES]
-    flags = [f"{name}_flags" for name in _CATEGORIES]
-    penalty = _PRIOR_TRIPS / examples
-    stages = [
-        StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags, handleInvalid="keep"),
-        VectorAssembler(inputCols=_NUMBERS + flags, outputCol="features"),
-        LinearRegression(weightCol="trip_count", regParam=penalty, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(cells)
-
-
-def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+def predict_durations(model: AdditiveModel | None, trips: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to trips with a positive distance. No model gives no rows."""
     if model is None:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double")).where(F.lit(False))
-    seconds = F.greatest(F.exp("prediction"), F.lit(MIN_PLAUSIBLE_SECONDS))
-    seconds = F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS))
-    predicted = model.transform(_with_features(trips))
-    return predicted.select(*trips.columns, seconds.alias("predicted_seconds"))
+    seconds = F.exp(model.predict(_features())) * F.col(DISTANCE)
+    seconds = F.greatest(seconds, F.lit(MIN_PLAUSIBLE_SECONDS))
+    return trips.withColumn("predicted_seconds", F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS)))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    log_miles = F.log(DISTANCE)
-    return trips.withColumns(
-        {
-            "log_miles": log_miles,
-            "log_miles_squared": log_miles * log_miles,
-            "time_of_week": F.hour(PICKUP_TIME) + is_weekend().cast("int") * HOURS_PER_DAY,
-        }
-    )
+def _features() -> list[Column]:
+    time_of_week = pickup_hour() + is_weekend().cast("int") * HOURS_PER_DAY
+    return [log_band(F.col(DISTANCE), per_doubling=4), time_of_week, *map(F.col, ROUTE)]

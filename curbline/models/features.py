@@ -1,23 +1,24 @@
 """Features that several models share."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import day_of_week
-from curbline.functions.numeric import is_finite
-from curbline.schema import PICKUP_TIME
+from curbline.functions.trips import pickup_date
 
 _SATURDAY = 6
 
 
 def is_weekend() -> Column:
     """Whether the pickup was on a Saturday or Sunday."""
-    return day_of_week(F.col(PICKUP_TIME)) >= _SATURDAY
+    return day_of_week(pickup_date()) >= _SATURDAY
 
 
 def log_band(value: Column, per_doubling: int) -> Column:
-    """A value's band on a logarithmic scale; null unless the value is finite and positive."""
-    return F.when((value > 0) & is_finite(value), F.floor(F.log2(value) * per_doubling))
+    """A value's band on a logarithmic scale; null unless the value is positive."""
+    return F.floor(F.ln(F.nanvl(value, F.lit(0.0))) * (per_doubling / math.log(2)))
 
 
 def on_grid(value: Column, step: float, limit: float) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import DAYS_PER_WEEK
-from curbline.functions.trips import all_present
+from curbline.functions.trips import all_present, pickup_date
 from curbline.operators.totals import count_trips
 from curbline.schema import PICKUP_TIME, PICKUP_ZONE
 from curbline.workspace import checkpoint
@@ -38,7 +38,7 @@ def forecast_pickups(
     Only pickups before the cutoff shape the forecast, and only zones that have any get one.
     """
     start = F.lit(cutoff).cast("date")
-    day = F.datediff(PICKUP_TIME, start).alias("day")
+    day = F.datediff(pickup_date(), start).alias("day")
     pickups = trips.where(all_present(PICKUP_TIME, PICKUP_ZONE))
     daily = checkpoint(count_trips(pickups, PICKUP_ZONE, day))
     history = daily.where(F.col("day") < 0)

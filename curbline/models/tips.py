@@ -37,7 +37,7 @@ def fit_tip_model(trips: DataFrame) -> BackoffModel:
 
 def predict_tips(model: BackoffModel, trips: DataFrame) -> DataFrame:
     """Add ``predicted_tip`` to card trips. A model that learned nothing gives no rows."""
-    tip = F.least(F.round(F.col("rate_median") * F.col("bill"), 2), F.lit(MAX_AMOUNT))
+    tip = F.least(F.rint(F.col("rate_median") * F.col("bill") * 100) / 100, F.lit(MAX_AMOUNT))
     predicted = model.predict(_with_features(trips)).where(F.isnotnull("rate_median"))
     return predicted.select(*trips.columns, tip.alias("predicted_tip"))
 

@@ -33,6 +33,11 @@ def conversions(found: T.StructType, target: T.StructType, origin: str) -> dict[
 def conform(df: DataFrame, target: T.StructType, origin: str = "The table") -> DataFrame:
     """Keep the columns of ``target``, converted to its types; values that fail become null."""
     columns = conversions(df.schema, target, origin)
+    texts = {name.lower() for name, kind in df.dtypes if kind == "string"}
+    for field in target:
+        if field.name.lower() in texts and not isinstance(field.dataType, T.StringType):
+            # Spark would parse a plain column again in each filter on it, a generated one once.
+            columns[field.name] = F.explode(F.array(columns[field.name]))
     return df.select(*(column.alias(name) for name, column in columns.items()))
 
 

@@ -40,13 +40,8 @@ def rejected_trips(trips: DataFrame) -> DataFrame:
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """The trips whose distance and duration are plausible, with ``duration_seconds`` added."""
-    # Subtracting times costs more than reading them. Spark would copy a plain column's expression
-    # into both bounds of the filter; it evaluates a generated one once, in half the total time.
-    return (
-        trips.where(is_plausible_distance(F.col(DISTANCE)))
-        .withColumn(DURATION, F.explode(F.array(duration_seconds())))
-        .where(is_plausible_duration(F.col(DURATION)))
-    )
+    plausible = is_plausible_distance(F.col(DISTANCE)) & is_plausible_duration(F.col(DURATION))
+    return trips.withColumn(DURATION, duration_seconds()).where(plausible)
 
 
 def routed_trips(trips: DataFrame) -> DataFrame:

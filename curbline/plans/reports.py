@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.trips import all_present, duration_seconds, pickup_month, speed
+from curbline.functions.trips import (
+    all_present,
+    duration_seconds,
+    pickup_hour,
+    pickup_month,
+    pickup_month_number,
+    speed,
+)
 from curbline.operators.totals import (
     average_speed,
     average_tip,
@@ -96,14 +103,14 @@ def observation_spans(trips: DataFrame) -> DataFrame:
 
 def time_features(trips: DataFrame) -> DataFrame:
     """The hour, month, duration and speed of each trip that has both times."""
-    seconds = duration_seconds()
+    seconds, month = duration_seconds(), pickup_month_number()
     return trips.where(all_present(PICKUP_TIME, DROPOFF_TIME)).select(
         PICKUP_TIME,
         DROPOFF_TIME,
         DISTANCE,
-        F.hour(PICKUP_TIME).alias("pickup_hour"),
-        F.month(PICKUP_TIME).alias("month_number"),
-        clock.month_name(F.month(PICKUP_TIME)).alias("month_name"),
+        pickup_hour().alias("pickup_hour"),
+        month,
+        clock.month_name(month).alias("month_name"),
         seconds.alias(DURATION),
         (seconds / clock.SECONDS_PER_HOUR).alias("duration_hours"),
         speed(F.col(DISTANCE), seconds).alias("speed"),

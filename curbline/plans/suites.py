@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from curbline.functions import clock
 from curbline.functions.trips import pickup_hour, pickup_month_number
 from curbline.operators.conform import union_all
-from curbline.operators.totals import MEASURES, merged_measures, trip_measures
+from curbline.operators.totals import MEASURES, merge_totals, trip_measures
 from curbline.operators.zones import unique_labels
 from curbline.plans import reports
 from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE, struct_of
@@ -59,7 +59,7 @@ OPTIMIZED_REPORTS = [BOROUGH_DEMAND, HOURLY_FUSED, MONTHLY_DEMAND, BOROUGH_TIPS]
 Suite = dict[Report, DataFrame]
 Summary = dict[str, DataFrame]
 
-_DIMENSIONS = ["hour", "month_number", *ROUTE]
+_DIMENSIONS = {"hour": "int", "month_number": "int", PICKUP_ZONE: "long", DROPOFF_ZONE: "long"}
 
 
 def reports_of(optimized: bool) -> list[Report]:
@@ -70,15 +70,18 @@ def reports_of(optimized: bool) -> list[Report]:
 def summarize(trips: DataFrame) -> Summary:
     """Scan usable trips once for their totals by hour, month, pickup zone and drop-off zone.
 
-    The few hundred rows of totals are checkpointed, so no report goes back to the trips.
+    The few hundred rows of totals are checkpointed, so no report goes back to the trips. Grouping
+    sets would give the same, but their null keys bypass the fast path of Spark's aggregation.
     """
-    totals = checkpoint(
-        trips.select(pickup_hour(), pickup_month_number(), *ROUTE, *trip_measures())
-        .groupingSets([[name] for name in _DIMENSIONS], *_DIMENSIONS)
-        .agg(*merged_measures())
-    )
-    # A usable trip has no null in any dimension, so the nulls tell the grouping sets apart.
-    return {name: totals.where(F.isnotnull(name)).select(name, *MEASURES) for name in _DIMENSIONS}
+    keys = F.array(pickup_hour(), pickup_month_number(), *ROUTE)
+    keyed = trips.select(F.posexplode(keys).alias("dimension", "key"), *trip_measures())
+    totals = checkpoint(merge_totals(keyed, "dimension", "key"))
+    return {
+        name: totals.where(F.col("dimension") == number).select(
+            F.col("key").cast(kind).alias(name), *MEASURES
+        )
+        for number, (name, kind) in enumerate(_DIMENSIONS.items())
+    }
 
 
 def build_suite(summary: Summary, zones: DataFrame, optimized: bool = False) -> Suite:

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.trips import duration_seconds
-from curbline.schema import DISTANCE, FARE, FILE_MONTH, PICKUP_TIME, PICKUP_ZONE, TIP
+from curbline.functions.trips import duration_seconds, pickup_hour
+from curbline.schema import DISTANCE, FARE, FILE_MONTH, PICKUP_ZONE, TIP
 
 _TOP_BAND = 40
 
@@ -19,7 +19,7 @@ def drift_between_files(trips: DataFrame) -> DataFrame:
     files of these sizes would show without any real change. A null is a band of its own.
     """
     bands = {
-        "pickup_hour": F.hour(PICKUP_TIME).cast("long"),
+        "pickup_hour": pickup_hour().cast("long"),
         "pickup_zone": F.col(PICKUP_ZONE),
         "distance": _band(F.col(DISTANCE), width=0.5),
         "duration": _band(F.col("seconds"), width=120),

@@ -9,20 +9,12 @@ from curbline.functions.trips import (
     duration_seconds,
     is_plausible_distance,
     is_plausible_duration,
+    pickup_date,
     pickup_hour,
     speed,
     sum_of_amounts,
 )
-from curbline.schema import (
-    DISTANCE,
-    FARE,
-    FILE_MONTH,
-    PICKUP_TIME,
-    REQUIRED_COLUMNS,
-    SURCHARGES,
-    TIP,
-    TOTAL,
-)
+from curbline.schema import DISTANCE, FARE, FILE_MONTH, REQUIRED_COLUMNS, SURCHARGES, TIP, TOTAL
 
 # Half a cent: amounts are doubles, so a correct total is only close to the sum of its parts.
 TOTAL_TOLERANCE = 0.005
@@ -30,7 +22,7 @@ TOTAL_TOLERANCE = 0.005
 
 def faults_per_file(trips: DataFrame) -> DataFrame:
     """Count each kind of fault in each monthly file. A row can have several; a null has none."""
-    picked_up_on = F.col(PICKUP_TIME).cast("date")
+    picked_up_on = pickup_date()
     billed = sum_of_amounts([FARE, *SURCHARGES, TIP])
     faults = {
         "unusable": ~all_present(*REQUIRED_COLUMNS),

@@ -25,7 +25,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns_of_type = defaultdict(list)
     for field in DECLARED_SCHEMA:
         columns_of_type[field.dataType].append(field.name)
-    profiles = union_all(_profile(converted, *group) for group in columns_of_type.items())
+    profiles = union_all(
+        _profile(converted, len(tables), kind, names) for kind, names in columns_of_type.items()
+    )
     source = F.get(F.lit(list(tables)), F.col("table")).alias(SOURCE_TABLE)
     return profiles.select(source, "*").drop("table")
 
@@ -39,12 +41,19 @@ def _converted(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _profile(converted: DataFrame, kind: T.DataType, columns: list[str]) -> DataFrame:
+def _profile(converted: DataFrame, tables: int, kind: T.DataType, columns: list[str]) -> DataFrame:
     were_null = F.array(*(f"{column}_was_null" for column in columns))
+    # A count of nothing gives each column of an empty table its row as well.
+    nothing = converted.sparkSession.range(0, tables, numPartitions=1).select(
+        F.col("id").cast("int").alias("table"),
+        F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).alias("column"),
+        F.lit(0).alias("count"),
+    )
     values = (
         converted.select("*", F.posexplode(F.array(*columns)).alias("column", "value"))
         .groupBy("table", "column", F.get(were_null, F.col("column")).alias("was_null"), "value")
         .count()
+        .unionByName(nothing, allowMissingColumns=True)
     )
     rows, value, was_null = F.col("count"), F.col("value"), F.col("was_null")
     if isinstance(kind, T.TimestampNTZType):

@@ -44,12 +44,19 @@ cells AS (
            unnest([NULL, NULL, NULL, NULL, trip_distance, fare_amount, tip_amount, total_amount])
                AS amount
     FROM converted
+),
+every_column AS (
+    SELECT source_table,
+           unnest(['tpep_pickup_datetime', 'tpep_dropoff_datetime', 'pulocationid', 'dolocationid',
+                   'trip_distance', 'fare_amount', 'tip_amount', 'total_amount']) AS column_name
+    FROM (VALUES ('trips_early'), ('trips'), ('trips_recent')) AS layouts (source_table)
 )
-SELECT source_table, column_name, count(*) AS row_count, count(*) FILTER (was_null) AS null_count,
+SELECT source_table, column_name, count(was_null) AS row_count,
+       count(*) FILTER (was_null) AS null_count,
        row_count - null_count - count(moment) - count(id) - count(amount) AS failed_count,
        count(DISTINCT moment) + count(DISTINCT id) + count(DISTINCT amount) AS distinct_count,
        min(moment) AS min_time, max(moment) AS max_time,
        coalesce(min(id), min(amount) FILTER (NOT isnan(amount))) AS min_number,
        coalesce(max(id), max(amount) FILTER (NOT isnan(amount))) AS max_number
-FROM cells
+FROM every_column LEFT JOIN cells USING (source_table, column_name)
 GROUP BY 1, 2

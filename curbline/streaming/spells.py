@@ -20,6 +20,7 @@ from curbline.streaming.runtime import BatchTable, latest_versions, start
 
 MAX_GAP_SECONDS = 15 * 60
 
+_MAX_GAP_MICROS = MAX_GAP_SECONDS * clock.MICROS_PER_SECOND
 _SPELL_SCHEMA = struct_of(
     {
         PICKUP_ZONE: T.LongType(),
@@ -67,8 +68,7 @@ def _current(versions: DataFrame) -> DataFrame:
 
 
 def _fragments(pickups: DataFrame) -> DataFrame:
-    micros = clock.epoch_micros(F.col(PICKUP_TIME))
-    quarter = floor_quotient(micros, MAX_GAP_SECONDS * clock.MICROS_PER_SECOND)
+    quarter = floor_quotient(clock.epoch_micros(F.col(PICKUP_TIME)), _MAX_GAP_MICROS)
     return totals_by(pickups, PICKUP_ZONE, quarter).select(*_SPELL_SCHEMA.names)
 
 
@@ -76,7 +76,7 @@ def _changes(pieces: DataFrame) -> DataFrame:
     """Join new fragments and stored spells into spells, and return the rows to write."""
     in_order = Window.partitionBy(PICKUP_ZONE).orderBy("first_pickup", F.desc("stored"))
     covered_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_pickup") - covered_until <= clock.seconds(MAX_GAP_SECONDS)
+    continues = clock.micros_between(covered_until, F.col("first_pickup")) <= _MAX_GAP_MICROS
     opened_at = F.max(F.when(F.col("opens"), F.col("first_pickup")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -1,10 +1,11 @@
 """Watch the traffic: speed in sliding windows, and alerts for trips that took unusually long."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.functions import clock
 from curbline.functions.trips import speed
 from curbline.operators.lookup import Lookup
 from curbline.operators.validation import plausible_trips, routed_trips
@@ -14,8 +15,8 @@ from curbline.sources.filesystem import join_path
 from curbline.sources.tables import read_stored
 from curbline.streaming.runtime import BatchTable, latest_versions, start
 
-WINDOW_LENGTH = "60 minutes"
-WINDOW_STEP = "15 minutes"
+WINDOW_MINUTES = 60
+STEP_MINUTES = 15
 
 MIN_HISTORY_TRIPS = 5
 SLOW_FACTOR = 2
@@ -53,18 +54,26 @@ def start_sliding_speed(
     boroughs = Lookup.of(labelled).renamed({ZONE_ID: PICKUP_ZONE})
     windows = (
         boroughs.join_to(plausible_trips(trips), [PICKUP_ZONE])
-        .groupBy("borough", F.window(PICKUP_TIME, WINDOW_LENGTH, WINDOW_STEP))
+        .withColumn("start", F.explode(_window_starts(F.col(PICKUP_TIME))))
+        .groupBy("borough", "start")
         .agg(
             F.count("*").alias("trip_count"),
             speed(F.sum(DISTANCE), F.sum(DURATION)).alias("avg_speed"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", clock.from_epoch_micros(F.col("start")))
     )
     table = _windows(trips.sparkSession, output_dir)
     writer = windows.writeStream.outputMode("update").foreachBatch(table.write)
     return start(writer, output_dir, every)
 
 
+def _window_starts(time: Column) -> Column:
+    """The windows that hold a time, as plain numbers, which group faster than ``F.window``."""
+    micros, step = clock.epoch_micros(time), STEP_MINUTES * clock.MICROS_PER_MINUTE
+    latest = micros - F.pmod(micros, F.lit(step))
+    return F.array(*(latest - back * step for back in range(WINDOW_MINUTES // STEP_MINUTES)))
+
+
 def read_sliding_speed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current figures of every window, those still open included."""
     return latest_versions(_windows(spark, output_dir).read(), ["borough", "window_start"])

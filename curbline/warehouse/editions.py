@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.trips import all_present
+from curbline.functions.trips import all_present, pickup_hour
 from curbline.operators.totals import (
     average_speed,
     merge_totals,
@@ -12,7 +12,7 @@ from curbline.operators.totals import (
     totals_by,
     trips_per_day,
 )
-from curbline.schema import FILE_MONTH, PICKUP_TIME, REQUIRED_COLUMNS
+from curbline.schema import FILE_MONTH, REQUIRED_COLUMNS
 from curbline.sources.filesystem import join_path
 from curbline.sources.tables import read_stored, replace_partitions, replace_table
 
@@ -26,11 +26,13 @@ def refresh_editions(trips: DataFrame, store: str) -> DataFrame:
     spark = trips.sparkSession
     totals_path = join_path(store, "file_totals")
     # Unusable trips gather under a null hour, which records even a file without a usable trip.
-    hour = F.when(all_present(*REQUIRED_COLUMNS), F.hour(PICKUP_TIME)).alias("hour")
+    hour = F.when(all_present(*REQUIRED_COLUMNS), pickup_hour()).alias("hour")
     offered = totals_by(trips, FILE_MONTH, hour)
 
-    stored_months = read_stored(spark, totals_path, offered.schema).select(FILE_MONTH).distinct()
-    is_new = ~F.col(FILE_MONTH).isin([month for (month,) in stored_months.collect()])
+    # Naming the new months, one value each, lets the scan skip all others; a negated list cannot.
+    stored_months = read_stored(spark, totals_path, offered.schema).select(FILE_MONTH)
+    new_months = trips.select(FILE_MONTH).distinct().join(stored_months, FILE_MONTH, "left_anti")
+    is_new = F.col(FILE_MONTH).isin([month for (month,) in new_months.collect()])
     replace_partitions(offered.where(is_new).repartition(FILE_MONTH), totals_path, [FILE_MONTH])
 
     editions = _editions(read_stored(spark, totals_path, offered.schema))

@@ -30,10 +30,10 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def physical_plan(df: DataFrame) -> str:
-    """The physical plan as text, with the columns and filters of each scan."""
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text, by default with the columns and filters of each scan."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.models import anomalies, forecast, jobs, tariff
+from curbline.models.additive import AdditiveModel
 from curbline.schema import (
     DISTANCE,
     DROPOFF_ZONE,
@@ -18,6 +19,7 @@ from curbline.schema import (
     FILE_MONTH,
     PICKUP_TIME,
     PICKUP_ZONE,
+    SURCHARGES,
     TIP,
     TOTAL,
 )
@@ -67,6 +69,26 @@ def test_tariff_is_null_when_miles_and_minutes_cannot_be_told_apart(spark):
     ]
 
 
+def test_additive_model_is_the_ridge_solution(spark):
+    rng = random.Random(1)
+    rows = [(rng.choice([1, 1, -5, None]), rng.randrange(3), rng.gauss(9, 2)) for _ in range(200)]
+    values = [(0, 1), (0, -5), (0, None), (1, 0), (1, 1), (1, 2)]
+    questions = [(-5, 0), (1, 2), (77, 1), (None, None)]
+    design, asked = (
+        np.array([[float(row[place] == value) for place, value in values] for row in table])
+        for table in (rows, questions)
+    )
+    targets = np.array([row[2] for row in rows])
+    centred = targets - targets.mean()
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(values)), design.T @ centred)
+
+    features = [F.col("a"), F.col("b")]
+    examples = spark.createDataFrame(rows, "a long, b int, y double")
+    estimate = AdditiveModel.fit(examples, features, F.col("y"), prior=5).predict(features)
+    found = rows_of(spark.createDataFrame(questions, "a long, b int").withColumn("y", estimate))
+    assert [row[2] for row in found] == pytest.approx(list(targets.mean() + asked @ effects))
+
+
 def test_durations_beat_a_constant_speed(spark, sample_dir):
     training, held_out = split(plausible(read_rows(sample_dir)), sample_dir)
     pace = sum(row["seconds"] for row in training) / sum(row[DISTANCE] for row in training)
@@ -181,6 +203,7 @@ def test_planted_faults_get_the_top_scores_and_their_cause(spark):
         seconds = 300 * miles * slowness * rng.uniform(0.9, 1.1)
         fare = (3 + 3 * miles) * markup
         amounts = {FARE: fare, TOTAL: fare * (1 + tip_share) + error}
+        amounts |= dict.fromkeys(SURCHARGES, 0.0)
         start = datetime(2024, 1, 10, 8)
         return trip(start, seconds, miles, tip=fare * tip_share, vendorid=name, **amounts)
 
@@ -191,7 +214,8 @@ def test_planted_faults_get_the_top_scores_and_their_cause(spark):
         "tip": ride(4, tip_share=5),
         "total": ride(5, error=20),
     }
-    trips = frame(spark, [ride(0) for _ in range(500)] + list(planted.values()))
+    unreported = [ride(0, error=2.5) | {"congestion_surcharge": None}, ride(0) | {FARE: None}]
+    trips = frame(spark, [ride(0) for _ in range(500)] + unreported + list(planted.values()))
     scored = anomalies.score_anomalies(anomalies.fit_anomaly_model(trips), trips)
     flagged = scored.where("is_anomaly").select("vendorid", "main_signal")
     assert rows_of(flagged) == list(enumerate(planted, start=1))

@@ -55,3 +55,12 @@ def test_no_report_of_a_suite_goes_back_to_the_trips(spark, sample_dir, optimize
     summary = summarize(usable_trips(read_trips(spark, sample_dir)))
     for report in build_suite(summary, read_zones(spark, sample_dir), optimized).values():
         assert not trip_scans(physical_plan(report))
+
+
+@pytest.mark.parametrize("name", ["score_trip_anomalies", "predict_dropoff_borough"])
+def test_code_for_each_trip_is_short_enough_for_the_jvm_to_compile(
+    spark, hostile_dir, configure, name
+):
+    configure("spark.sql.adaptive.enabled", False)
+    code = physical_plan(JOBS[name](spark, hostile_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
