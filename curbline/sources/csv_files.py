@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,31 +21,16 @@ _DIALECT = {
 _NULL_MARKER = "\ufdd0"
 
 
-class PublishError(OSError):
-    """A report was computed but could not be put in place. ``staging`` still holds it."""
-
-    def __init__(self, target: str, staging: str):
-        super().__init__(f"Could not publish {target}; the new data is kept in {staging}")
-        self.staging = staging
-
-
 def publish_csv(report: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
     """Write ``report`` as the single file ``path``, sorted with nulls last, replacing any old one.
 
-    The old file stays until the new one is complete. The staging folder beside it has a fixed
-    name, so a rerun takes over whatever a stopped run left.
-
     One file has one writer, so this is for finished reports, whose size depends on the hours and
     zones and not on the number of trips. The work that leads to them stays parallel.
     """
-    folder, slash, name = path.rpartition("/")
-    staging = f"{folder}{slash}_{name}.staging"
     rows = report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order_by))
-    rows.write.csv(staging, mode="overwrite", compression="none", **_DIALECT)
-    try:
-        Storage(report.sparkSession, path).promote(staging, "part-*.csv", path)
-    except (OSError, Py4JJavaError) as error:
-        raise PublishError(path, staging) from error
+    writer = rows.write.mode("overwrite").options(compression="none", **_DIALECT)
+    # A cluster-wide limit on the records per file would split the report.
+    Storage(report.sparkSession, path).replace_file(path, writer.option("maxRecordsPerFile", 0).csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -3,6 +3,9 @@
 This is the only module that calls Hadoop through the JVM gateway. No rows pass through it.
 """
 
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark ships with Hive's variant of the local file system, which refuses to rename over a file.
@@ -12,6 +15,14 @@ _PLAIN_LOCAL_DISK = {
 }
 
 
+class PublishError(OSError):
+    """A file was written but could not be put in place. ``staging`` still holds it."""
+
+    def __init__(self, target: str, staging: str):
+        super().__init__(f"Could not publish {target}; the new data is kept in {staging}")
+        self.staging = staging
+
+
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder or URI; an empty folder is the working directory."""
     parts = [folder.rstrip("/")] if folder else []
@@ -45,23 +56,32 @@ class Storage:
         children = self._fs.listStatus(self._path(folder), self._hadoop("GlobFilter")(pattern))
         return sorted(child.getPath().toString() for child in children)
 
-    def promote(self, staging: str, pattern: str, target: str) -> None:
-        """Rename the one matching file of ``staging`` to ``target``, then remove ``staging``.
+    def replace_file(self, target: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a staging folder with one part file, and rename that to ``target``.
 
-        ``staging`` must be a folder that the caller has just written. It stays if the rename
-        fails. An existing target is replaced, atomically except on object stores.
+        An old file stays until the new one is complete, and the swap is atomic except on object
+        stores. The staging folder lies beside the target under a fixed name, so stopped runs do
+        not pile such folders up. It is the only thing removed, and only after a successful swap.
         """
+        folder, slash, name = target.rpartition("/")
+        staging = f"{folder}{slash}_{name}.staging"
+        write(staging)
+        try:
+            (part,) = map(self._path, self.find(staging, "part-*"))
+            # Local disks keep a checksum beside each file, which would follow it to the target.
+            self._fs.delete(self._path(staging, f".{part.getName()}.crc"), False)
+            self._rename(part, target)
+        except (OSError, Py4JJavaError) as error:
+            raise PublishError(target, staging) from error
+        self._fs.delete(self._path(staging), True)
+
+    def _rename(self, source, target: str) -> None:
         if self.is_folder(target):
             raise IsADirectoryError(target)
-        (staged,) = self.find(staging, pattern)
-        source, destination = self._path(staged), self._path(target)
-        # Local disks keep a checksum beside each file, which would follow it to the target.
-        self._fs.delete(self._path(source.getParent(), f".{source.getName()}.crc"), False)
-        if self._fs.getScheme() != "file" and self._fs.exists(destination):
-            self._rename_over(source, destination)
-        elif not self._fs.rename(source, destination):
-            raise OSError(f"Could not rename {staged} to {target}")
-        self._fs.delete(source.getParent(), True)
+        if self._fs.getScheme() != "file" and self.exists(target):
+            self._rename_over(source, self._path(target))
+        elif not self._fs.rename(source, self._path(target)):
+            raise OSError(f"Could not rename {source.toString()} to {target}")
 
     def _rename_over(self, source, destination) -> None:
         option = self._hadoop("Options$Rename")

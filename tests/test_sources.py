@@ -9,7 +9,8 @@ from pyspark.errors import SparkRuntimeException
 
 from curbline import workspace
 from curbline.operators.conform import MissingColumnsError
-from curbline.sources.csv_files import PublishError, publish_csv, read_csv
+from curbline.sources.csv_files import publish_csv, read_csv
+from curbline.sources.filesystem import PublishError
 from curbline.sources.trip_files import read_drifted_trips, read_inferred_trips
 from curbline.sources.zone_files import publish_zone_csv, read_zone_csv
 from tests.assertions import physical_plan, rows_of
@@ -33,7 +34,8 @@ LABELS = [
 NUMBERS = [math.inf, -math.inf, math.nan, None, 0.1 + 0.2, 1e-300]
 
 
-def test_every_value_survives_a_csv_file(spark, tmp_path):
+def test_every_value_survives_a_csv_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 5)
     rows = [(n, label, NUMBERS[n % len(NUMBERS)]) for n, label in enumerate(LABELS)]
     report = spark.createDataFrame(rows[::-1], "n long, label string, value double").repartition(3)
     path = (tmp_path / "report.csv").as_uri()
