@@ -97,15 +97,17 @@ def clipped_speeds(trips: DataFrame, sigmas: float = 3.0, max_passes: int = 10)
         .where((miles > 0) & is_finite(miles) & (seconds >= 1))
         .select(pickup_hour(), miles, seconds, _trip_speed().alias("speed"))
     )
-    limits = sigma_clip(moving, "hour", "speed", clock.HOURS_PER_DAY, sigmas, max_passes)
-    kept = F.col("kept")
+
+    def kept(measure: str) -> Column:
+        return F.sum(F.when(F.isnull("removed_in"), F.col(measure)))
+
     return (
-        moving.withColumn("kept", limits.keeps(F.col("hour"), F.col("speed")))
+        sigma_clip(moving, "hour", "speed", [DISTANCE, DURATION], sigmas, max_passes)
         .groupBy("hour")
         .agg(
-            F.count("*").alias("start_count"),
-            F.count_if(kept).alias("kept_count"),
-            limits.passes_of(F.col("hour")).alias("rounds"),
-            speed(F.sum(F.when(kept, miles)), F.sum(F.when(kept, seconds))).alias("avg_speed"),
+            F.sum("row_count").alias("start_count"),
+            kept("row_count").alias("kept_count"),
+            F.count("removed_in").cast("int").alias("rounds"),
+            speed(kept(DISTANCE), kept(DURATION)).alias("avg_speed"),
         )
     )

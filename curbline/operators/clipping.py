@@ -1,62 +1,134 @@
-"""Sigma clipping: remove outliers pass after pass, judged by the values that remain."""
+"""Sigma clipping: remove outliers pass after pass, judged by the values that remain.
+
+A scan per pass would be ruinous on a large table. So the values are summarized in narrow *cells*,
+and all passes are played on those. The outcome is exact unless a limit cuts through a cell; in
+that case another scan splits the cells near the limits. Two or three scans are usually enough,
+and no row is cached or shuffled.
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.lookup import Lookup
+from curbline.workspace import checkpoint
+
+# At first a cell is 1/128 of its value wide. These numbers, and not that of the rows, bound a
+# group's cells: about a thousand in practice, and under 200,000 for the whole range of doubles, to
+# which a scan adds at most 5 * 4096 for each limit.
+_FIRST_RESOLUTION = 128.0
+_FULL_RESOLUTION = 2.0**53
+_PARTS_PER_SPLIT = 4096
+_CELLS_TO_EITHER_SIDE = 2
+
 # A value exactly on a limit stays; this margin keeps floating-point noise from deciding that.
 _LIMIT_MARGIN = 1e-12
 
+_CELL = ["_resolution", "_cell"]
+
+
+def sigma_clip(
+    df: DataFrame, group: str, value: str, sums: Sequence[str], sigmas: float, max_passes: int
+) -> DataFrame:
+    """Total each group's rows by the pass that removes them; ``removed_in`` is null for the rest.
+
+    A pass removes the values that lie more than ``sigmas`` population standard deviations from
+    the mean of their group. Values must be positive and groups not null. The result has ``group``,
+    ``removed_in``, ``row_count`` and the sum of each of the columns ``sums``.
+    """
+    cell = _cell_of(F.col(value))
+    rows = df.withColumn("_resolution", F.lit(_FIRST_RESOLUTION)).withColumn("_cell", cell)
+    cells = _summarize(rows, group, value, sums)
+    while True:
+        played = checkpoint(_play(cells, group, sigmas, max_passes))
+        if played.where("is_cut").isEmpty():
+            totals = [F.sum(name).alias(name) for name in ("row_count", *sums)]
+            return played.groupBy(group, "removed_in").agg(*totals)
+        rows = (
+            Lookup.of(played.where("is_near").select(group, *_CELL, _finer_resolution()))
+            .join_to(rows.drop("_finer"), [group, *_CELL], "left")
+            .withColumn("_resolution", F.coalesce("_finer", "_resolution"))
+            .withColumn("_cell", cell)
+        )
+        parts = _summarize(rows.where(F.isnotnull("_finer")), group, value, sums)
+        cells = played.where(~F.col("is_near")).select(*parts.columns).union(parts)
 
-@dataclass
-class ClipLimits:
-    """For each group, the range of values that survive and the passes that removed any."""
 
-    lowest: list[float]
-    highest: list[float]
-    passes: list[int]
+def _cell_of(value: Column) -> Column:
+    return F.rint(F.ln(value) * F.col("_resolution"))
 
-    def keeps(self, group: Column, value: Column) -> Column:
-        """Whether a value of a group has survived."""
-        return value.between(F.get(F.lit(self.lowest), group), F.get(F.lit(self.highest), group))
 
-    def passes_of(self, group: Column) -> Column:
-        """The number of passes that removed a value of the group."""
-        return F.get(F.lit(self.passes), group)
+def _finer_resolution() -> Column:
+    """A cell with no more rows than a split has parts falls apart into its single values."""
+    finer = F.col("_resolution") * _PARTS_PER_SPLIT
+    is_small = F.col("row_count") <= _PARTS_PER_SPLIT
+    return F.when(is_small, _FULL_RESOLUTION).otherwise(finer).alias("_finer")
 
 
-def sigma_clip(
-    df: DataFrame, group: str, value: str, groups: int, sigmas: float, max_passes: int
-) -> ClipLimits:
-    """Find what survives in each of a few groups, numbered from 0 to ``groups`` - 1.
+def _summarize(rows: DataFrame, group: str, value: str, sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(group, *_CELL).agg(
+        F.count("*").alias("row_count"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
 
-    A pass removes the values that lie more than ``sigmas`` population standard deviations from
-    their group's mean. What survives is always a range, so the rows are never rewritten: each
-    pass is one aggregate over two cached columns, and returns one row per unsettled group.
-    """
-    limits = ClipLimits([-math.inf] * groups, [math.inf] * groups, [0] * groups)
-    unsettled = list(range(groups))
-    values = df.select(group, value).persist()
-    try:
-        for _ in range(max_passes):
-            remaining = values.where(
-                F.col(group).isin(unsettled) & limits.keeps(F.col(group), F.col(value))
-            )
-            spread = remaining.groupBy(group).agg(
-                F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)
-            )
-            unsettled = []
-            for number, mean, deviation, least, greatest in spread.collect():
-                reach = sigmas * deviation + _LIMIT_MARGIN * abs(mean)
-                if least < greatest and (least < mean - reach or greatest > mean + reach):
-                    limits.lowest[number] = max(least, mean - reach)
-                    limits.highest[number] = min(greatest, mean + reach)
-                    limits.passes[number] += 1
-                    unsettled.append(number)
-            if not unsettled:
-                break
-    finally:
-        values.unpersist()
-    return limits
+
+def _play(cells: DataFrame, group: str, sigmas: float, max_passes: int) -> DataFrame:
+    """Play all passes, in which a cell stays or goes as a whole with its mean."""
+
+    def add_pass(ranges: Column, _number: Column) -> Column:
+        return F.array_append(ranges, _narrowed(F.element_at(ranges, -1), F.col("cells"), sigmas))
+
+    unlimited = F.array(F.lit([-math.inf, math.inf]))
+    ranges = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), unlimited, add_pass)
+
+    least, greatest = F.col("least"), F.col("greatest")
+    survived = F.size(F.filter("ranges", lambda kept: F.col("mean").between(kept[0], kept[1])))
+    divisible = greatest - least > _LIMIT_MARGIN / 2 * greatest
+    cut = F.exists("limits", lambda limit: limit.between(least, greatest))
+    near = F.exists(
+        "limits", lambda limit: F.abs(_cell_of(limit) - F.col("_cell")) <= _CELLS_TO_EITHER_SIDE
+    )
+    return (
+        cells.groupBy(group)
+        .agg(F.collect_list(F.struct(*cells.columns)).alias("cells"))
+        .withColumn("ranges", ranges)
+        .withColumn("limits", F.filter(F.array_distinct(F.flatten("ranges")), lambda at: at > 0))
+        .select(F.inline("cells"), "ranges", "limits")
+        .select(
+            *cells.columns,
+            F.when(survived <= max_passes, survived).alias("removed_in"),
+            (divisible & cut).alias("is_cut"),
+            (divisible & near).alias("is_near"),
+        )
+    )
+
+
+def _narrowed(kept: Column, cells: Column, sigmas: float) -> Column:
+    """The lowest and highest value that one more pass keeps, given those kept so far."""
+
+    def limits(pooled: Column) -> Column:
+        mean = pooled["mean"]
+        reach = sigmas * F.sqrt(pooled["variance"]) + _LIMIT_MARGIN * mean
+        narrower = F.array(F.greatest(kept[0], mean - reach), F.least(kept[1], mean + reach))
+        return F.when(F.isnan(reach), kept).otherwise(narrower)
+
+    remaining = F.filter(cells, lambda cell: cell["mean"].between(kept[0], kept[1]))
+    return F.aggregate(remaining, _moments(*[F.lit(0.0)] * 3), _pool, limits)
+
+
+def _pool(left: Column, right: Column) -> Column:
+    """The count, mean and variance of two sets of values together."""
+    count = left["row_count"] + right["row_count"]
+    share, gap = right["row_count"] / count, right["mean"] - left["mean"]
+    variance = (1 - share) * (left["variance"] + share * gap * gap) + share * right["variance"]
+    return _moments(count, left["mean"] + share * gap, variance)
+
+
+def _moments(count: Column, mean: Column, variance: Column) -> Column:
+    return F.struct(count.alias("row_count"), mean.alias("mean"), variance.alias("variance"))

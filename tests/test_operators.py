@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND
 from curbline.operators.as_of import match_next_target
+from curbline.operators.clipping import sigma_clip
 from curbline.operators.comparison import Comparison, SchemaMismatchError
 from curbline.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from curbline.operators.ordering import sort_and_number
@@ -62,6 +64,29 @@ def test_percentiles_are_values_at_exact_positions(spark, many_partitions, bande
     ]
 
 
+def test_clipping_on_cells_equals_clipping_value_by_value(spark, many_partitions):
+    rng = np.random.default_rng(9)
+    groups = {
+        "long tail": np.append(rng.lognormal(2, 1, 4000), [7.0] * 2000),
+        "within one cell": 10 + rng.standard_t(2, 2000) * 1e-5,
+        "all equal": np.full(50, 0.1),
+        "on the limit": np.array([1.0] * 9 + [11.0]),
+    }
+    expected = []
+    for name, values in sorted(groups.items()):
+        for number in range(1, 7):
+            outlying = abs(values - values.mean()) > 3 * values.std()
+            if outlying.any():
+                expected.append((name, number, outlying.sum(), values[outlying].sum()))
+            values = values[~outlying]
+        expected.append((name, None, len(values), values.sum()))
+
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    table = spark.createDataFrame(rows, "name string, value double")
+    found = rows_of(sigma_clip(table, "name", "value", ["value"], sigmas=3, max_passes=6))
+    assert found == [(*row[:3], pytest.approx(row[3])) for row in expected]
+
+
 def test_rows_are_numbered_and_delivered_in_key_order(spark, many_partitions):
     keys = [(a, b) for a in (-1, 2, 10, None) for b in (*range(40), None)]
     shuffled = spark.createDataFrame(random.Random(7).sample(keys, len(keys)), "a long, b long")
