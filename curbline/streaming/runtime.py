@@ -17,6 +17,10 @@ BATCH_ID = "batch_id"
 # A backlog is taken in steps of this size, so a stop costs at most one step.
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
+# By default Spark ignores a file whose modification time lies a week behind the newest, such as
+# a month that was held back and then moved into the folder.
+_ANY_FILE_AGE = "36500d"
+
 
 def trip_stream(
     spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -27,8 +31,8 @@ def trip_stream(
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(DECLARED_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(DECLARED_SCHEMA).parquet(path)
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:

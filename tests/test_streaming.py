@@ -1,5 +1,6 @@
 """Streams give the result of one pass over all rows, however the rows arrive and jobs stop."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -60,6 +61,16 @@ def test_late_pickup_joins_two_stored_spells(spark, tmp_path):
     ]
 
 
+def test_file_that_was_held_back_for_a_year_still_counts(spark, tmp_path):
+    arrivals, output = tmp_path / "trips.parquet", str(tmp_path / "out")
+    write_file(arrivals / "new.parquet", [trip()])
+    jobs.stream_hourly_report(spark, str(tmp_path), output)
+    held_back = write_file(arrivals / "old.parquet", [trip()])
+    a_year_ago = os.path.getmtime(held_back) - 365 * 86_400
+    os.utime(held_back, (a_year_ago, a_year_ago))
+    assert rows_of(jobs.stream_hourly_report(spark, str(tmp_path), output)) == [(8, 2, None, 12.0)]
+
+
 def test_backlog_is_ingested_in_steps_and_rejects_are_kept(spark, tmp_path):
     for number in range(2):
         write_file(tmp_path / "in" / f"{number}.parquet", [trip(), trip(miles=None)])
