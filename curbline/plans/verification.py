@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.concurrency import map_concurrently
 from curbline.operators.comparison import Comparison, same_columns
 from curbline.operators.conform import union_all
-from curbline.plans.runs import read_suite
-from curbline.plans.suites import HOURLY_DEMAND, HOURLY_FUSED, HOURLY_SPEED, Report, Suite
+from curbline.plans.suites import (
+    HOURLY_DEMAND,
+    HOURLY_FUSED,
+    HOURLY_SPEED,
+    OPTIMIZED_REPORTS,
+    STANDARD_REPORTS,
+    Report,
+    Suite,
+)
+from curbline.sources.csv_files import read_csv
+from curbline.sources.filesystem import join_path
 
 # Sums of doubles depend on the order of their terms; this is far above that noise.
 RELATIVE_TOLERANCE = 1e-9
@@ -14,16 +24,29 @@ RELATIVE_TOLERANCE = 1e-9
 
 def verify_runs(spark: SparkSession, standard_dir: str, optimized_dir: str) -> DataFrame:
     """Compare the files that two runs published. Differences are reported, never raised."""
-    standard = read_suite(spark, standard_dir)
-    optimized = read_suite(spark, optimized_dir, optimized=True)
+    standard = _read_as_found(spark, standard_dir, STANDARD_REPORTS)
+    optimized = _read_as_found(spark, optimized_dir, OPTIMIZED_REPORTS)
     return compare_suites(standard, split_fused_report(optimized))
 
 
+def _read_as_found(spark: SparkSession, folder: str, reports: list[Report]) -> Suite:
+    """Each file under its report's schema, or as text if its header is another."""
+
+    def read(report: Report) -> DataFrame:
+        path = join_path(folder, report.file_name)
+        texts = read_csv(spark, path, lenient=True)
+        if texts.columns != report.schema.names:
+            return texts
+        return read_csv(spark, path, report.schema, lenient=True)
+
+    return dict(zip(reports, map_concurrently(spark, read, reports)))
+
+
 def split_fused_report(optimized: Suite) -> Suite:
     """An optimized suite in the shape of the standard one."""
     split = {report: rows for report, rows in optimized.items() if report != HOURLY_FUSED}
-    for report in (HOURLY_DEMAND, HOURLY_SPEED):
-        split[report] = optimized[HOURLY_FUSED].select(*report.schema.names)
+    split[HOURLY_DEMAND] = optimized[HOURLY_FUSED].drop(HOURLY_SPEED.average)
+    split[HOURLY_SPEED] = optimized[HOURLY_FUSED].drop(HOURLY_DEMAND.rate)
     return split
 
 

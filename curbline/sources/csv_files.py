@@ -33,13 +33,18 @@ def publish_csv(report: DataFrame, path: str, order_by: Sequence[Column | str])
     Storage(report.sparkSession, path).replace_file(path, writer.option("maxRecordsPerFile", 0).csv)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header, as text columns or under a schema that it must fit."""
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, lenient: bool = False
+) -> DataFrame:
+    """Read a CSV file with a header, as text columns or under a schema with the same names.
+
+    A value that does not fit fails the job, or becomes null if the reading is ``lenient``.
+    """
     return spark.read.csv(
         path,
         schema=schema,
         enforceSchema=False,
-        mode="FAILFAST",
+        mode="PERMISSIVE" if lenient else "FAILFAST",
         multiLine=True,
         nullValue=_NULL_MARKER,
         **_DIALECT,

@@ -166,6 +166,23 @@ def test_verification_tells_noise_from_differences(spark, tmp_path):
     assert verdicts[BOROUGH_TIPS.name] == [4, 0, 0, 4, 50.0, False]
 
 
+def test_verification_reports_damaged_files_instead_of_failing(spark, tmp_path):
+    # The damage is made up for the test: a renamed column and a rate that is no whole number.
+    damaged = {
+        "1_trips_per_borough.csv": "borough,rides\nCentre,2\n",
+        "3_trips_per_month.csv": "month,trips\nJANUARY,731.5\nFEBRUARY,365\nJULY,1\n",
+    }
+    for plan, files in (("standard", STANDARD_FILES), ("optimized", OPTIMIZED_FILES | damaged)):
+        (tmp_path / plan).mkdir()
+        for name, text in files.items():
+            (tmp_path / plan / name).write_text(text)
+    verdicts = rows_of(verify_runs(spark, str(tmp_path / "standard"), str(tmp_path / "optimized")))
+    assert [verdict for verdict in verdicts if not verdict[-1]] == [
+        ("1_trips_per_borough", 0, 4, 1, 0, None, False),
+        ("3_trips_per_month", 3, 0, 0, 1, 0.0, False),
+    ]
+
+
 @pytest.fixture
 def command_line(spark, configure):
     """``main`` on the tests' session, whose time zone it would otherwise leave changed."""

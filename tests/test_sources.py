@@ -9,12 +9,13 @@ from pyspark.errors import SparkRuntimeException
 
 from curbline import workspace
 from curbline.operators.conform import MissingColumnsError
+from curbline.schema import PICKUP_TIME
 from curbline.sources.csv_files import publish_csv, read_csv
 from curbline.sources.filesystem import PublishError
-from curbline.sources.trip_files import read_drifted_trips, read_inferred_trips
+from curbline.sources.trip_files import read_declared_trips, read_drifted_trips, read_inferred_trips
 from curbline.sources.zone_files import publish_zone_csv, read_zone_csv
 from tests.assertions import physical_plan, rows_of
-from tests.datasets import frame, hostile_tables, trip, write_file
+from tests.datasets import frame, hostile_tables, in_new_layout, trip, write_file
 
 # Made-up labels with everything that CSV dialects disagree about.
 LABELS = [
@@ -102,6 +103,15 @@ def test_inferred_read_keeps_the_types_of_the_file(spark, tmp_path):
     assert not {"vendorid", "cbd_congestion_fee"} & set(trips.columns)
 
 
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS", "TIMESTAMP_MILLIS"])
+def test_instants_are_read_as_utc_in_any_encoding(spark, tmp_path, configure, encoding):
+    configure("spark.sql.parquet.outputTimestampType", encoding)
+    row, path = trip("2024-03-10 02:30"), str(tmp_path / "new.parquet")
+    frame(spark, [in_new_layout(row)], "trips_recent").write.parquet(path)
+    for trips in (read_declared_trips(spark, path), read_drifted_trips(spark, str(tmp_path))):
+        assert rows_of(trips.select(PICKUP_TIME)) == [(row[PICKUP_TIME],)]
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     (stored,) = workspace.materialize(spark.range(1).coalesce(1), "example").inputFiles()
