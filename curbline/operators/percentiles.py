@@ -27,7 +27,9 @@ def exact_percentiles(
     if band is None:
         ranked = _accumulate(counts, keys, value)
     else:
-        ranked = _rank_within_bands(counts.withColumn("_band", band), keys, value, percents)
+        # With a band that cannot be null, the join adds no filter and its sides share one scan.
+        banded = counts.withColumn("_band", F.coalesce(band, F.lit(0)))
+        ranked = _rank_within_bands(banded, keys, value, percents)
     return ranked.groupBy(*keys).agg(
         F.max("_total").alias("row_count"),
         *(

@@ -12,7 +12,9 @@ from curbline.functions.numeric import ceil_percent
 from curbline.operators.lookup import Lookup
 
 _LOT_BITS = 63
-_BUCKET_BITS = 12
+
+# A bucket of lots is this many times narrower than its distance from the end of the sample.
+_RESOLUTION = 64
 
 
 def _lot(rows: DataFrame, seed: int) -> Column:
@@ -31,25 +33,30 @@ def stratified_sample(rows: DataFrame, stratum: str, percent: int, seed: int) ->
     """Draw exactly ``ceil(n * percent / 100)`` of the n rows of each non-null stratum.
 
     These are the rows with the lowest lots. Instead of sorting a stratum, a first pass counts its
-    lots in 4096 buckets and gives each bucket a quota, so only the sample itself is shuffled.
+    lots in buckets and gives each bucket a quota, so only the sample itself is shuffled. Buckets
+    narrow toward the lot at which the sample should end: the one that is taken in part, and so
+    needs sorting, holds a few thousand rows even of a stratum with a trillion.
     """
+    from_the_end = F.col("_lot") - (2**_LOT_BITS - 1) * percent // 100
     lots = rows.select("*", _lot(rows, seed).alias("_lot")).withColumn(
-        "_bucket", F.shiftright("_lot", _LOT_BITS - _BUCKET_BITS)
+        "_bucket", F.floor(F.signum(from_the_end) * F.log1p(F.abs(from_the_end)) * _RESOLUTION)
     )
-    whole = Window.partitionBy(stratum)
-    wanted = ceil_percent(F.sum("count").over(whole), percent)
-    in_lower_buckets = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
+    whole, count, quota = Window.partitionBy(stratum), F.col("count"), F.col("_quota")
+    wanted = ceil_percent(F.sum(count).over(whole), percent)
+    in_lower_buckets = F.sum(count).over(whole.orderBy("_bucket")) - count
     quotas = (
         lots.groupBy(stratum, "_bucket")
         .count()
-        .select(stratum, "_bucket", (wanted - in_lower_buckets).alias("_quota"))
-        .where(F.col("_quota") > 0)
+        .withColumn("_quota", wanted - in_lower_buckets)
+        .where(quota > 0)
+        .select(stratum, "_bucket", quota, (quota >= count).alias("_takes_all"))
     )
-    place = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_lot"))
+    # In a bucket that is taken whole, a row competes with no other.
+    rivals = Window.partitionBy(stratum, F.when(F.col("_takes_all"), F.col("_lot")))
     return (
         Lookup.of(quotas)
         .join_to(lots, [stratum, "_bucket"])
-        .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_quota"))
+        .withColumn("_place", F.row_number().over(rivals.orderBy("_lot")))
+        .where(F.col("_place") <= quota)
         .select(*rows.columns)
     )
