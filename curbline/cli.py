@@ -47,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     bucket.add_argument(
         "-o", "--output-dir", default=runs.DEFAULT_OUTPUT_FOLDER, help="a folder under the root"
     )
+    bucket.add_argument(
+        "--incremental", action="store_true", help="keep totals per file and read only new files"
+    )
     bucket.set_defaults(action=_run_bucket)
 
     verify = commands.add_parser("verify", help="compare the reports of both plans")
@@ -70,8 +73,14 @@ def _run_local(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_bucket(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    paths = arguments.root, arguments.output_dir
-    runs.run_bucket(spark, *paths, optimized=arguments.optimized, nulls=arguments.nulls)
+    runs.run_bucket(
+        spark,
+        arguments.root,
+        arguments.output_dir,
+        optimized=arguments.optimized,
+        nulls=arguments.nulls,
+        incremental=arguments.incremental,
+    )
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -4,17 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.concurrency import map_concurrently
 from curbline.operators.conform import conform
+from curbline.operators.totals import merge_totals
 from curbline.operators.validation import NullPolicy, usable_trips
-from curbline.plans.suites import Report, Suite, both_plans, build_suite, reports_of, summarize
+from curbline.plans.file_totals import refresh_file_totals
+from curbline.plans.suites import (
+    DIMENSION_KEY,
+    Report,
+    Suite,
+    Summary,
+    both_plans,
+    build_suite,
+    reports_of,
+    summarize,
+    summary_of,
+)
 from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.csv_files import publish_csv, read_csv
 from curbline.sources.filesystem import join_path
-from curbline.sources.trip_files import read_declared_trips, read_drifted_trips, read_inferred_trips
+from curbline.sources.trip_files import (
+    find_trip_files,
+    read_declared_trips,
+    read_inferred_trips,
+    read_trip_files,
+)
 from curbline.sources.zone_files import read_zone_csv
 
 # The layout under a storage root.
 TRIP_FOLDER = "data"
 LOOKUP_FILE = "zones.csv"
+TOTALS_FOLDER = "file_totals"
 DEFAULT_OUTPUT_FOLDER = "out"
 
 
@@ -29,7 +47,8 @@ def run_local(
 ) -> Suite:
     """Publish a plan's reports on trips of the declared layout, and return them as written."""
     trips = usable_trips(read_declared_trips(spark, trip_path), nulls)
-    return _run(trips, read_zone_csv(spark, lookup_path), output_dir, optimized)
+    zones = read_zone_csv(spark, lookup_path)
+    return _run(summarize(trips), zones, output_dir, optimized)
 
 
 def run_bucket(
@@ -39,15 +58,22 @@ def run_bucket(
     *,
     optimized: bool = False,
     nulls: NullPolicy = "strict",
+    incremental: bool = False,
 ) -> Suite:
     """Publish a plan's reports on the full history under a root URI, and return them as written.
 
     The root holds ``zones.csv`` and ``data/*.parquet``, whose column types may differ from file to
-    file. The reports go to ``output_folder`` under the same root.
+    file. The reports go to ``output_folder`` under the same root. An ``incremental`` run keeps each
+    file's totals there too, and reads only the files that are new or changed since the last one.
     """
-    trips = usable_trips(read_drifted_trips(spark, join_path(root, TRIP_FOLDER)), nulls)
+    paths = find_trip_files(spark, join_path(root, TRIP_FOLDER))
     zones = read_zone_csv(spark, join_path(root, LOOKUP_FILE))
-    return _run(trips, zones, join_path(root, output_folder), optimized)
+    if incremental:
+        by_file = refresh_file_totals(spark, paths, join_path(root, TOTALS_FOLDER), nulls)
+        summary = summary_of(merge_totals(by_file, *DIMENSION_KEY))
+    else:
+        summary = summarize(usable_trips(read_trip_files(spark, paths), nulls))
+    return _run(summary, zones, join_path(root, output_folder), optimized)
 
 
 def explore(
@@ -58,9 +84,9 @@ def explore(
     return both_plans(summarize(usable_trips(trips, nulls)), zones)
 
 
-def _run(trips: DataFrame, zones: DataFrame, output_dir: str, optimized: bool) -> Suite:
-    spark = trips.sparkSession
-    publish_suite(spark, build_suite(summarize(trips), zones, optimized), output_dir)
+def _run(summary: Summary, zones: DataFrame, output_dir: str, optimized: bool) -> Suite:
+    spark = zones.sparkSession
+    publish_suite(spark, build_suite(summary, zones, optimized), output_dir)
     return read_suite(spark, output_dir, optimized)
 
 

@@ -59,6 +59,7 @@ OPTIMIZED_REPORTS = [BOROUGH_DEMAND, HOURLY_FUSED, MONTHLY_DEMAND, BOROUGH_TIPS]
 Suite = dict[Report, DataFrame]
 Summary = dict[str, DataFrame]
 
+DIMENSION_KEY = ["dimension", "key"]
 _DIMENSIONS = {"hour": "int", "month_number": "int", PICKUP_ZONE: "long", DROPOFF_ZONE: "long"}
 
 
@@ -68,14 +69,23 @@ def reports_of(optimized: bool) -> list[Report]:
 
 
 def summarize(trips: DataFrame) -> Summary:
-    """Scan usable trips once for their totals by hour, month, pickup zone and drop-off zone.
+    """Scan usable trips once for all that the reports need."""
+    return summary_of(dimension_totals(trips))
 
-    The few hundred rows of totals are checkpointed, so no report goes back to the trips. Grouping
-    sets would give the same, but their null keys bypass the fast path of Spark's aggregation.
+
+def dimension_totals(trips: DataFrame, *within: str) -> DataFrame:
+    """Usable trips' totals for each ``key`` of each ``dimension``: hour, month and both zones.
+
+    Grouping sets would give the same, but their null keys bypass Spark's fast aggregation.
     """
-    keys = F.array(pickup_hour(), pickup_month_number(), *ROUTE)
-    keyed = trips.select(F.posexplode(keys).alias("dimension", "key"), *trip_measures())
-    totals = checkpoint(merge_totals(keyed, "dimension", "key"))
+    keys = F.posexplode(F.array(pickup_hour(), pickup_month_number(), *ROUTE))
+    keyed = trips.select(*within, keys.alias(*DIMENSION_KEY), *trip_measures())
+    return merge_totals(keyed, *within, *DIMENSION_KEY)
+
+
+def summary_of(totals: DataFrame) -> Summary:
+    """Checkpoint the few hundred totals, so that no report goes back to the trips."""
+    totals = checkpoint(totals)
     return {
         name: totals.where(F.col("dimension") == number).select(
             F.col("key").cast(kind).alias(name), *MEASURES

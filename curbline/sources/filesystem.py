@@ -49,6 +49,11 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def fingerprint(self, path: str) -> str:
+        """A text that changes when a file, or a file directly in a folder, is written anew."""
+        size = self._fs.getContentSummary(self._path(path)).getLength()
+        return f"{size} {self._fs.getFileStatus(self._path(path)).getModificationTime()}"
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The full paths of the direct children of ``folder`` whose names match a glob, sorted."""
         if not self.is_folder(folder):

@@ -12,6 +12,7 @@ from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.filesystem import Storage
 
 SOURCE_TABLE = "source_table"
+SOURCED_SCHEMA = T.StructType([T.StructField(SOURCE_TABLE, T.StringType()), *DECLARED_SCHEMA])
 
 # Columns of the published layouts that no report uses: meter, booking and extra charges.
 UNUSED_COLUMNS = [
@@ -31,7 +32,7 @@ UNUSED_COLUMNS = [
     "cbd_congestion_fee",
 ]
 
-_SOURCED_SCHEMA = T.StructType([T.StructField(SOURCE_TABLE, T.StringType()), *DECLARED_SCHEMA])
+_EXTENSION = ".parquet"
 
 
 def read_declared_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -48,18 +49,31 @@ def read_inferred_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(*UNUSED_COLUMNS)
 
 
-def read_drifted_trips(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """Unite the trip files directly in ``folder`` under the declared schema, whatever their types.
+def read_drifted_trips(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Unite the trip files directly in ``folder`` under the declared schema."""
+    return read_trip_files(spark, find_trip_files(spark, folder, names))
 
-    ``source_table`` is the name of a row's file without ``.parquet``; a matching subfolder counts
-    as one file. Footers are read concurrently and files of equal layout share a scan, so the plan
-    grows with the number of layouts and not with the number of files.
-    """
-    paths = Storage(spark, folder).find(folder, pattern)
-    paths = [path for path in paths if not _is_hidden(path)]
+
+def find_trip_files(spark: SparkSession, folder: str, names: str = "*") -> list[str]:
+    """The files ``<names>.parquet`` directly in ``folder``. A subfolder so named counts as one."""
+    paths = Storage(spark, folder).find(folder, names + _EXTENSION)
+    paths = [path for path in paths if not source_name(path).startswith(("_", "."))]
     if not paths:
-        raise FileNotFoundError(f"No trip file matches {pattern} in {folder}")
+        raise FileNotFoundError(f"No trip file matches {names}{_EXTENSION} in {folder}")
+    return paths
+
+
+def source_name(path: str) -> str:
+    """A trip file's name without its folder and extension."""
+    return path.rpartition("/")[2].removesuffix(_EXTENSION)
+
 
+def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Unite files that ``find_trip_files`` found under the declared schema, whatever their types.
+
+    ``source_table`` is the name of a row's file. Footers are read concurrently and files of equal
+    layout share a scan, so the plan grows with the number of layouts and not with that of files.
+    """
     schemas = map_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
     layouts = defaultdict(list)
     for path, schema in zip(paths, schemas):
@@ -67,10 +81,6 @@ def read_drifted_trips(spark: SparkSession, folder: str, pattern: str = "*.parqu
     return union_all(_read_layout(spark, layout, files) for layout, files in layouts.items())
 
 
-def _is_hidden(path: str) -> bool:
-    return path.rpartition("/")[2].startswith(("_", "."))
-
-
 def _declared_part(schema: T.StructType) -> T.StructType:
     fields = [field for field in schema if field.name.lower() in DECLARED_SCHEMA.names]
     return T.StructType(sorted(fields, key=lambda field: field.name))
@@ -78,13 +88,16 @@ def _declared_part(schema: T.StructType) -> T.StructType:
 
 def _read_layout(spark: SparkSession, layout: T.StructType, paths: list[str]) -> DataFrame:
     files = spark.read.schema(layout).parquet(*paths, recursiveFileLookup=True)
-    sourced = files.withColumn(SOURCE_TABLE, _source_name(depth=paths[0].count("/") + 1))
-    return conform(sourced, _SOURCED_SCHEMA, origin=paths[0])
+    sourced = files.withColumn(SOURCE_TABLE, _source_of_row(paths))
+    return conform(sourced, SOURCED_SCHEMA, origin=paths[0])
 
 
-def _source_name(depth: int) -> Column:
-    """The part of a row's file URI at the given depth, unescaped and without its extension."""
+def _source_of_row(paths: list[str]) -> Column:
+    """The name of that one of the paths under which a row's file lies."""
+    if len(paths) == 1:
+        return F.lit(source_name(paths[0]))
+    depth = paths[0].count("/") + 1
     part = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-    name = F.substring_index(part, ".parquet", 1)
+    name = F.left(part, F.length(part) - len(_EXTENSION))
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), unescaped).otherwise(name)

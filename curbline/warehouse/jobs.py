@@ -23,7 +23,7 @@ from curbline.sources.zone_files import publish_zone_csv
 from curbline.warehouse import archive, curation, editions, loading, reissues
 from curbline.workspace import fresh_folder
 
-_TRIP_TABLE_PATTERN = "{trips_early,trips,trips_recent}.parquet"
+_ANY_TRIP_TABLE = "{" + ",".join(TRIP_LAYOUTS) + "}"
 
 
 def _history_and_latest_file(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,7 @@ def conform_drifted_trips(
 ) -> DataFrame:
     """Bring the trip files of all layouts to the declared schema and store them as one table."""
     folder = output_dir or fresh_folder(spark, "conformed-trips")
-    trips = read_drifted_trips(spark, data_dir, _TRIP_TABLE_PATTERN)
+    trips = read_drifted_trips(spark, data_dir, _ANY_TRIP_TABLE)
     return replace_table(trips, join_path(folder, "conformed_trips"))
 
 

@@ -1,6 +1,7 @@
 """The runs from trip files to CSV reports, on trips whose figures are worked out by hand."""
 
 import math
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -126,6 +127,33 @@ def test_bucket_run_unites_layouts_and_ignores_other_files(spark, root):
     assert files_in(root / "out") == STANDARD_FILES
 
 
+def test_incremental_run_reads_only_new_and_changed_files(spark, root):
+    data = root / "data"
+    unchanged = Path(write_file(data / "007.parquet", TRIPS[0::3]))
+    write_file(data / "b 100%.parquet", [trip("1999-01-01 00:00")])
+    withdrawn = Path(write_file(data / "c.parquet", [trip("2030-01-01 05:00")]))
+    run_bucket(spark, str(root), incremental=True)
+
+    # Zeros under the old size and time: the run would fail if it read this file again.
+    before = unchanged.stat()
+    unchanged.write_bytes(bytes(before.st_size))
+    os.utime(unchanged, ns=(before.st_atime_ns, before.st_mtime_ns))
+    withdrawn.unlink()
+    write_file(data / "b 100%.parquet", TRIPS[1::3])
+    write_file(data / "d.parquet", [in_text_layout(row) for row in TRIPS[2::3]], "trips_early")
+    run_bucket(spark, str(root), incremental=True)
+    assert files_in(root / "out") == STANDARD_FILES
+    run_bucket(spark, str(root), "again", optimized=True, incremental=True)
+    assert files_in(root / "again") == OPTIMIZED_FILES
+
+
+def test_strict_incremental_run_checks_files_that_a_lenient_one_has_read(spark, root):
+    write_file(root / "data" / "a.parquet", [trip(), trip(tip=None)])
+    run_bucket(spark, str(root), nulls="drop", incremental=True)
+    with pytest.raises(SparkRuntimeException, match=TIP):
+        run_bucket(spark, str(root), incremental=True)
+
+
 def test_bucket_run_names_what_is_missing(spark, root):
     with pytest.raises(FileNotFoundError, match="No trip file"):
         run_bucket(spark, str(root))
