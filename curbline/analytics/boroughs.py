@@ -14,7 +14,20 @@ from curbline.operators.totals import (
     totals_by,
 )
 from curbline.operators.zones import borough_periods, with_borough
-from curbline.schema import DROPOFF_ZONE, FARE, PICKUP_TIME, PICKUP_ZONE, ROUTE, TIP, ZONE_ID
+from curbline.schema import (
+    CARD_PAYMENT,
+    CASH_PAYMENT,
+    DROPOFF_ZONE,
+    FARE,
+    PICKUP_TIME,
+    PICKUP_ZONE,
+    ROUTE,
+    TIP,
+    ZONE_ID,
+)
+
+_FARE_BAND_WIDTH = 10
+_TOP_FARE_BAND = 10
 
 
 def _share_within(borough: str) -> Column:
@@ -53,11 +66,16 @@ def flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _priced(trips: DataFrame) -> DataFrame:
+    fare, tip = F.col(FARE), F.col(TIP)
+    return trips.where((fare > 0) & (tip >= 0) & is_finite(fare) & is_finite(tip))
+
+
 def tips_by_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Tips by destination borough and payment type, since the meter records no cash tips."""
     fare, tip = F.col(FARE), F.col(TIP)
     by_zone = (
-        trips.where((fare > 0) & (tip >= 0) & is_finite(fare) & is_finite(tip))
+        _priced(trips)
         .groupBy(DROPOFF_ZONE, "payment_type")
         .agg(
             F.count("*").alias("trip_count"),
@@ -82,6 +100,49 @@ def tips_by_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def tips_including_cash(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The mean tip by destination borough, as recorded and with the cash tips estimated.
+
+    A cash payer without a recorded tip is taken to tip the same share of the fare as the card
+    payers with that destination and a similar fare, or failing those with that destination.
+    """
+    fare, tip, payment = F.col(FARE), F.col(TIP), F.col("payment_type")
+    by_card, unrecorded = payment == CARD_PAYMENT, (payment == CASH_PAYMENT) & (tip == 0)
+    measures = {
+        "trip_count": F.lit(1),
+        "tips": tip,
+        "card_tips": F.when(by_card, tip),
+        "card_fares": F.when(by_card, fare),
+        "unrecorded_tips": F.when(unrecorded, 1).otherwise(0),
+        "cash_fares": F.when(unrecorded, fare),
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
+    band = F.least(F.floor(fare / _FARE_BAND_WIDTH), F.lit(_TOP_FARE_BAND)).alias("band")
+    by_zone = _priced(trips).withColumns(measures).groupBy(DROPOFF_ZONE, band).agg(*sums)
+
+    borough = Window.partitionBy("destination_borough")
+    card_rate = F.coalesce(
+        F.col("card_tips") / F.col("card_fares"),
+        F.sum("card_tips").over(borough) / F.sum("card_fares").over(borough),
+    )
+    estimate = (F.col("tips") + F.zeroifnull("cash_tips")) / F.col("trip_count")
+    return (
+        with_borough(by_zone, zones, DROPOFF_ZONE, "destination_borough")
+        .groupBy("destination_borough", "band")
+        .agg(*sums)
+        .withColumn("cash_tips", F.col("cash_fares") * card_rate)
+        .groupBy("destination_borough")
+        .agg(*sums, F.sum("cash_tips").alias("cash_tips"))
+        .select(
+            "destination_borough",
+            "trip_count",
+            "unrecorded_tips",
+            average_tip(),
+            estimate.alias("est_avg_tips"),
+        )
+    )
+
+
 def monthly_trips_as_of(trips: DataFrame, zones: DataFrame, updates: DataFrame) -> DataFrame:
     """Monthly trips and tips by the borough that the pickup zone belonged to at the pickup.
 

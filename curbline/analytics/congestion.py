@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE
 from curbline.functions.trips import pickup_hour, pickup_year
-from curbline.operators.totals import merged_measures, totals_by
+from curbline.operators.totals import average_speed, merge_totals, merged_measures, totals_by
 from curbline.operators.validation import plausible_trips, routed_trips
 from curbline.operators.zones import with_borough
-from curbline.schema import PICKUP_ZONE, ROUTE
+from curbline.schema import CONGESTION_FEE, FILE_MONTH, PICKUP_ZONE, ROUTE
 
 NIGHT_ENDS_AT = 6
 
@@ -78,3 +78,42 @@ def yearly_pace_change(trips: DataFrame, zones: DataFrame) -> DataFrame:
             (F.col("pace_change") - traffic_effect).alias("mix_effect"),
         )
     )
+
+
+def fee_effect(earlier: DataFrame, with_fee: DataFrame) -> DataFrame:
+    """What the congestion fee did to the number, length and speed of plausible trips.
+
+    The files ``with_fee`` are set against those of ``earlier`` a year before. A zone is *charged*
+    if most of its pickups pay the fee. ``effect_pct`` is the change in those zones beyond that in
+    all others, which is the fee's doing if both would otherwise have changed alike.
+    """
+    months = with_fee.select(FILE_MONTH).distinct().select(F.add_months(FILE_MONTH, -12)).collect()
+    year_before = earlier.where(F.col(FILE_MONTH).isin([month for (month,) in months]))
+
+    def by_zone(trips: DataFrame, period: str, paid: Column) -> DataFrame:
+        located = plausible_trips(trips).where(F.isnotnull(PICKUP_ZONE))
+        return totals_by(located, PICKUP_ZONE, paid.alias("paid"), F.lit(period).alias("period"))
+
+    votes = F.when(F.col("paid"), F.col("trip_count")).when(~F.col("paid"), -F.col("trip_count"))
+    is_charged = F.sum(votes).over(Window.partitionBy(PICKUP_ZONE)) > 0
+    cohort = F.concat_ws("_", F.when(is_charged, "charged").otherwise("other"), "period")
+    zones = by_zone(with_fee, "after", F.col(CONGESTION_FEE) != 0).unionByName(
+        by_zone(year_before, "before", F.lit(None).cast("boolean"))
+    )
+
+    figures = [
+        F.col("trip_count").cast("double").alias("trip_count"),
+        (F.col("miles") / F.col("trip_count")).alias("avg_miles"),
+        average_speed(),
+    ]
+    cohorts = ["charged_before", "charged_after", "other_before", "other_after"]
+    charged_before, charged_after, other_before, other_after = map(F.col, cohorts)
+    relative_change = charged_after / charged_before / (other_after / other_before)
+    return (
+        merge_totals(zones.withColumn("cohort", cohort), "cohort")
+        .unpivot("cohort", figures, "measure", "figure")
+        .groupBy("measure")
+        .pivot("cohort", cohorts)
+        .max("figure")
+        .withColumn("effect_pct", 100 * (relative_change - 1))
+    )

@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analytics import boroughs, congestion, fleet, previews, routes, speeds, trends
+from curbline.analytics import (
+    boroughs,
+    congestion,
+    disclosure,
+    fleet,
+    pooling,
+    previews,
+    routes,
+    speeds,
+    trends,
+)
+from curbline.operators.conform import conform
 from curbline.operators.sampling import stratified_sample
 from curbline.operators.validation import usable_trips
-from curbline.schema import DECLARED_COLUMNS, FILE_MONTH
+from curbline.schema import DECLARED_COLUMNS, FEE_SCHEMA, FILE_MONTH
 from curbline.sources.tables import read_table, read_trips, read_zones, replace_table, table_path
 from curbline.workspace import fresh_folder
 
@@ -29,6 +40,11 @@ def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return boroughs.tips_by_payment(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def tips_with_cash_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average tip by destination borough, with an estimate for the unrecorded cash tips."""
+    return boroughs.tips_including_cash(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def borough_trips_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips and tips by the borough that each pickup zone belonged to at the time."""
     trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
@@ -45,6 +61,11 @@ def daily_borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def seasonal_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per covered day in each month of the year, so that the months can be compared."""
+    return trends.seasonal_demand(read_trips(spark, data_dir))
+
+
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares, tips and takings per borough and month, against the same month a year before."""
     return trends.revenue_growth(read_trips(spark, data_dir), read_zones(spark, data_dir))
@@ -65,6 +86,11 @@ def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.waits_for_next_pickup(read_trips(spark, data_dir))
 
 
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that would be saved if small parties on the same route shared a taxi."""
+    return pooling.pooling_by_hour(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def speed_by_clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed by the clock hours in which the driving took place."""
     return speeds.speed_by_hour_driven(read_trips(spark, data_dir))
@@ -95,6 +121,12 @@ def pace_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.yearly_pace_change(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def congestion_fee_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trips changed in the zones that pay the new congestion fee, against all other zones."""
+    with_fee = conform(read_table(spark, data_dir, "trips_recent"), FEE_SCHEMA, "trips_recent")
+    return congestion.fee_effect(read_trips(spark, data_dir), with_fee)
+
+
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes out of each borough in each year."""
     return routes.busiest_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
@@ -110,6 +142,12 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.fare_outliers(read_trips(spark, data_dir))
 
 
+def publishable_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips per route for open data, with rare routes pooled so that no trip stands out."""
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return disclosure.protected_route_counts(trips, zones)
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different routes per day, per month and overall."""
     return routes.distinct_routes(read_trips(spark, data_dir))

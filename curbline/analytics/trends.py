@@ -8,7 +8,7 @@ from curbline.functions.numeric import is_finite, truncated_quotient
 from curbline.functions.trips import all_present, pickup_date, pickup_hour, pickup_month
 from curbline.operators.totals import count_trips
 from curbline.operators.zones import with_borough
-from curbline.schema import FARE, PICKUP_TIME, PICKUP_ZONE, TIP, TOTAL
+from curbline.schema import FARE, FILE_MONTH, PICKUP_TIME, PICKUP_ZONE, TIP, TOTAL
 from curbline.workspace import checkpoint
 
 USUAL_WEEKS = 4
@@ -87,6 +87,37 @@ def daily_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ).withColumn("demand_ratio", F.try_divide(count, "usual_count"))
 
 
+def seasonal_demand(trips: DataFrame) -> DataFrame:
+    """Pickups per day in each month of the year, and as a ``season_index`` around 1.
+
+    The monthly report divides by whole years, which inflates a month that the files cover once
+    more than the others. This divides by the days of the calendar months that have a file, and
+    leaves out stray pickups in any other.
+    """
+    roles = F.stack(
+        F.lit(2),
+        *(F.col("pickup_month"), F.col("trip_count"), F.lit(False)),
+        *(F.col(FILE_MONTH), F.lit(0).cast("long"), F.lit(True)),
+    )
+    rate = F.col("trips_per_day")
+    return (
+        count_trips(trips, pickup_month(), FILE_MONTH)
+        .select(roles.alias("first_day", "trip_count", "has_file"))
+        .groupBy("first_day")
+        .agg(F.sum("trip_count").alias("trip_count"), F.bool_or("has_file").alias("has_file"))
+        .where("has_file")
+        .groupBy(F.month("first_day").alias("month_number"))
+        .agg(
+            F.sum("trip_count").alias("trip_count"),
+            F.sum(F.dayofmonth(F.last_day("first_day"))).alias("covered_days"),
+        )
+        .withColumn("trips_per_day", F.col("trip_count") / F.col("covered_days"))
+        .withColumn("season_index", F.try_divide(rate, F.avg(rate).over(Window.partitionBy())))
+        .select(clock.month_name(F.col("month_number")).alias("month"), "*")
+        .orderBy("month_number")
+    )
+
+
 def revenue_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Fares, tips and takings by pickup borough and month, against the same month a year before."""
     amounts = {"fares": FARE, "tips": TIP, "takings": TOTAL}

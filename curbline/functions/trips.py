@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.numeric import ieee_divide
-from curbline.schema import DISTANCE, DROPOFF_TIME, PICKUP_TIME, REQUIRED_COLUMNS
+from curbline.schema import (
+    DISTANCE,
+    DROPOFF_TIME,
+    FARE,
+    PICKUP_TIME,
+    REQUIRED_COLUMNS,
+    SURCHARGES,
+    TOTAL,
+)
 
 MIN_PLAUSIBLE_SECONDS = 60
 MAX_PLAUSIBLE_SECONDS = 3 * clock.SECONDS_PER_HOUR
@@ -62,6 +70,11 @@ def sum_of_amounts(names: Sequence[str]) -> Column:
     return functools.reduce(operator.add, map(F.zeroifnull, names))
 
 
+def paid_beyond_charges() -> Column:
+    """The total less the fare and all surcharges, which should be the tip; null if any is null."""
+    return functools.reduce(operator.sub, map(F.col, [TOTAL, FARE, *SURCHARGES]))
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the named columns is null."""
     return functools.reduce(operator.and_, map(F.isnotnull, names))

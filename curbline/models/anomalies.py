@@ -11,10 +11,10 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.trips import duration_seconds, pickup_hour
+from curbline.functions.trips import duration_seconds, paid_beyond_charges, pickup_hour
 from curbline.models.backoff import BackoffModel, quantile
 from curbline.models.features import is_weekend, log_band, on_grid
-from curbline.schema import DISTANCE, FARE, PICKUP_ZONE, ROUTE, SURCHARGES, TIP, TOTAL
+from curbline.schema import DISTANCE, FARE, PICKUP_ZONE, ROUTE, TIP, TOTAL
 
 ANOMALY_THRESHOLD = 6.0
 
@@ -86,7 +86,7 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         "duration": seconds,
         "fare": fare * 10,
         "tip": F.try_divide(tip, F.col(TOTAL) - tip),
-        "total": functools.reduce(operator.sub, map(F.col, [TOTAL, FARE, *SURCHARGES, TIP])) * 10,
+        "total": (paid_beyond_charges() - tip) * 10,
     }
     return trips.withColumn("seconds", duration_seconds().cast("double")).withColumns(
         {

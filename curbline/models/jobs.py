@@ -6,7 +6,16 @@ The predicting jobs learn from all but the three latest monthly files and predic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.models import anomalies, destination, duration, forecast, tariff, tips, zone_profiles
+from curbline.models import (
+    anomalies,
+    destination,
+    duration,
+    forecast,
+    repairs,
+    tariff,
+    tips,
+    zone_profiles,
+)
 from curbline.models.holdout import held_out
 from curbline.operators.validation import plausible_trips
 from curbline.operators.zones import label_trips
@@ -56,6 +65,13 @@ def predict_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the trips that the reports reject for a missing time, distance or tip."""
+    trips = read_trips(spark, data_dir)
+    repaired = repairs.repair_trips(repairs.fit_repair_model(trips), trips)
+    return repaired.select(FILE_MONTH, *DECLARED_COLUMNS, "repaired_columns")
+
+
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each zone's daily pickups for the first four weeks of the latest monthly file."""
     trips = read_trips(spark, data_dir)

@@ -12,9 +12,8 @@ from curbline.functions.numeric import is_finite
 from curbline.functions.trips import sum_of_amounts
 from curbline.models.backoff import BackoffModel, quantile
 from curbline.models.features import log_band, on_grid
-from curbline.schema import DISTANCE, FARE, SURCHARGES, TIP
+from curbline.schema import CARD_PAYMENT, DISTANCE, FARE, SURCHARGES, TIP
 
-CARD_PAYMENT = 1
 MAX_AMOUNT = 500
 
 _CONTEXTS = [["bill_band", "price_band", "vendorid"], ["bill_band", "price_band"]]

@@ -55,6 +55,12 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_coverage.unmatched_ids(read_zones(spark, data_dir), read_trips(spark, data_dir))
 
 
+def lookup_amendment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the amendments move to another borough, and the trips that move with them."""
+    zones, updates = read_zones(spark, data_dir), read_table(spark, data_dir, "zone_updates")
+    return zone_coverage.amendment_impact(zones, updates, read_trips(spark, data_dir))
+
+
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip records that were delivered more than once."""
     return duplicates.repeated_records(read_trips(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.zones import amended_zones, unique_labels
 from curbline.schema import DROPOFF_ZONE, FILE_MONTH, PICKUP_ZONE, ZONE_ID
 
 
@@ -19,6 +20,21 @@ def lookup_usage(zones: DataFrame, trips: DataFrame) -> DataFrame:
         F.count("*").alias("lookup_rows"),
         F.count_distinct("borough").alias("label_count"),
     )
+    return _with_usage(ids, trips)
+
+
+def amendment_impact(zones: DataFrame, updates: DataFrame, trips: DataFrame) -> DataFrame:
+    """The ids whose borough the amendments change, with the trips that would move in the reports.
+
+    A null borough stands for an id that is unknown, unlabelled or retired.
+    """
+    old = unique_labels(zones).withColumnRenamed("borough", "old_borough")
+    new = amended_zones(zones, updates).select(ZONE_ID, F.col("borough").alias("new_borough"))
+    moved = old.join(new, ZONE_ID, "full").where(~F.equal_null("old_borough", "new_borough"))
+    return _with_usage(moved, trips)
+
+
+def _with_usage(ids: DataFrame, trips: DataFrame) -> DataFrame:
     usage = (
         trips.select(_trip_ends())
         .groupBy(ZONE_ID)

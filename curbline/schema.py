@@ -22,6 +22,13 @@ DURATION = "duration_seconds"
 ROUTE = [PICKUP_ZONE, DROPOFF_ZONE]
 AMOUNTS = [FARE, TIP, TOTAL]
 
+# Only the newest layout has this charge.
+CONGESTION_FEE = "cbd_congestion_fee"
+
+# Values of ``payment_type``.
+CARD_PAYMENT = 1
+CASH_PAYMENT = 2
+
 # The reports cannot use a trip in which one of these is null.
 REQUIRED_COLUMNS = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, PICKUP_ZONE, DROPOFF_ZONE, TIP]
 
@@ -68,6 +75,7 @@ _METER_FIELDS = {
 DECLARED_COLUMNS = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, *ROUTE, *AMOUNTS]
 DECLARED_SCHEMA = struct_of({name: _METER_FIELDS[name] for name in DECLARED_COLUMNS})
 FILED_SCHEMA = struct_of({name: _METER_FIELDS[name] for name in (FILE_MONTH, *DECLARED_COLUMNS)})
+FEE_SCHEMA = T.StructType([*FILED_SCHEMA, T.StructField(CONGESTION_FEE, T.DoubleType())])
 
 TRIP_SCHEMA = struct_of(_METER_FIELDS)
 REISSUE_SCHEMA = struct_of({**_METER_FIELDS, ISSUE: T.IntegerType()})

@@ -62,6 +62,7 @@ def trip(pickup="2024-01-10 08:00", seconds=600, miles=2.0, route=(1, 2), tip=1.
         FARE: 10.0,
         TIP: tip,
         TOTAL: 11.0,
+        "passenger_count": 1.0,
         FILE_MONTH: start.date().replace(day=1),
         **columns,
     }

@@ -10,15 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.models import anomalies, forecast, jobs, tariff
+from curbline.models import anomalies, forecast, jobs, repairs, tariff
 from curbline.models.additive import AdditiveModel
 from curbline.schema import (
     DISTANCE,
+    DROPOFF_TIME,
     DROPOFF_ZONE,
     FARE,
     FILE_MONTH,
     PICKUP_TIME,
     PICKUP_ZONE,
+    REQUIRED_COLUMNS,
     SURCHARGES,
     TIP,
     TOTAL,
@@ -146,6 +148,36 @@ def test_held_out_answers_do_not_shape_the_predictions(spark, tmp_path):
     assert predictions("a") == predictions("b", route=(1, 3), tip=90.0, **{TOTAL: 100.0})
 
 
+def test_repairs_come_close_to_values_that_were_blanked(spark, sample_dir):
+    training, held_out = split(plausible(read_rows(sample_dir)), sample_dir)
+    truths = complete(held_out, *REQUIRED_COLUMNS, *SURCHARGES, FARE, TOTAL)
+    blanks = [PICKUP_TIME, DROPOFF_TIME, DISTANCE, TIP, PICKUP_ZONE]
+    damaged = [row | {"vendorid": n, blanks[n % 5]: None} for n, row in enumerate(truths)]
+    model = repairs.fit_repair_model(frame(spark, training))
+    repaired = repairs.repair_trips(model, frame(spark, damaged + truths)).toArrow().to_pylist()
+    assert len(repaired) == len(complete(damaged, PICKUP_ZONE))
+
+    errors, guessing = defaultdict(list), defaultdict(list)
+    usual = {name: statistics.median(r[name] for r in training) for name in (DISTANCE, "seconds")}
+    for row in repaired:
+        name, truth = row["repaired_columns"], truths[row["vendorid"]]
+        assert all(row[other] == truth[other] for other in REQUIRED_COLUMNS if other != name)
+        error = abs(row[name] - truth[name])
+        measure = name if name in (DISTANCE, TIP) else "seconds"
+        errors[name].append(error.total_seconds() if measure == "seconds" else error)
+        guessing[name].append(abs(truth[measure] - usual.get(measure, 0)))
+    assert statistics.mean(error < 0.005 for error in errors[TIP]) > 0.98
+    for name in blanks[:3]:
+        assert sum(errors[name]) < 0.4 * sum(guessing[name])
+
+
+def test_repaired_trips_are_usable(spark, data_dir):
+    repaired = jobs.repair_incomplete_trips(spark, data_dir).toArrow()
+    assert not any(repaired[name].null_count for name in REQUIRED_COLUMNS)
+    assert all(repaired["repaired_columns"].to_pylist())
+    assert bool(repaired.num_rows) == bool(read_rows(data_dir))
+
+
 def test_forecast_beats_repeating_four_weeks_and_never_looks_ahead(spark, sample_dir):
     rows = complete(read_rows(sample_dir), PICKUP_TIME, PICKUP_ZONE)
     cutoff = max(row[FILE_MONTH] for row in rows)
