@@ -13,7 +13,7 @@ from curbline.workspace import checkpoint, materialize
 _STEPS_PER_CHECK = 10
 
 
-def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each zone's traffic and ``score``, its probability in the walk's stationary distribution.
 
     The walk follows a trip out of its zone with probability ``damping``. Otherwise, and always in

@@ -22,7 +22,6 @@ _MERGE_FUNCTIONS = {
     "first_pickup": F.min,
     "last_pickup": F.max,
 }
-MEASURES = list(_MERGE_FUNCTIONS)
 
 
 def trip_measures() -> list[Column]:
@@ -77,9 +76,10 @@ def trips_per_day(*within: str, count: str = "trip_count") -> Column:
     return truncated_quotient(F.col(count), clock.days_between(*_span(within))).alias("trips")
 
 
-def trips_per_year() -> Column:
+def trips_per_year(*within: str) -> Column:
     """The column ``trips``: the count over the whole years that the report spans, truncated."""
-    return truncated_quotient(F.col("trip_count"), clock.years_between(*_span(()))).alias("trips")
+    years = clock.years_between(*_span(within))
+    return truncated_quotient(F.col("trip_count"), years).alias("trips")
 
 
 def _span(within: tuple[str, ...]) -> tuple[Column, Column]:

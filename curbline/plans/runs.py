@@ -11,12 +11,10 @@ from curbline.plans.suites import (
     DIMENSION_KEY,
     Report,
     Suite,
-    Summary,
     both_plans,
     build_suite,
+    dimension_totals,
     reports_of,
-    summarize,
-    summary_of,
 )
 from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.csv_files import publish_csv, read_csv
@@ -47,8 +45,7 @@ def run_local(
 ) -> Suite:
     """Publish a plan's reports on trips of the declared layout, and return them as written."""
     trips = usable_trips(read_declared_trips(spark, trip_path), nulls)
-    zones = read_zone_csv(spark, lookup_path)
-    return _run(summarize(trips), zones, output_dir, optimized)
+    return _run(dimension_totals(trips), read_zone_csv(spark, lookup_path), output_dir, optimized)
 
 
 def run_bucket(
@@ -70,23 +67,23 @@ def run_bucket(
     zones = read_zone_csv(spark, join_path(root, LOOKUP_FILE))
     if incremental:
         by_file = refresh_file_totals(spark, paths, join_path(root, TOTALS_FOLDER), nulls)
-        summary = summary_of(merge_totals(by_file, *DIMENSION_KEY))
+        totals = merge_totals(by_file, *DIMENSION_KEY)
     else:
-        summary = summarize(usable_trips(read_trip_files(spark, paths), nulls))
-    return _run(summary, zones, join_path(root, output_folder), optimized)
+        totals = dimension_totals(usable_trips(read_trip_files(spark, paths), nulls))
+    return _run(totals, zones, join_path(root, output_folder), optimized)
 
 
 def explore(
     spark: SparkSession, trip_path: str, zones: DataFrame, *, nulls: NullPolicy = "strict"
 ) -> DataFrame:
-    """The figures of both plans for files of any one layout. Nothing is published."""
+    """The figures of both plans for files of any one layout. Nothing is written."""
     trips = conform(read_inferred_trips(spark, trip_path), DECLARED_SCHEMA, origin=trip_path)
-    return both_plans(summarize(usable_trips(trips, nulls)), zones)
+    return both_plans(dimension_totals(usable_trips(trips, nulls)), zones)
 
 
-def _run(summary: Summary, zones: DataFrame, output_dir: str, optimized: bool) -> Suite:
-    spark = zones.sparkSession
-    publish_suite(spark, build_suite(summary, zones, optimized), output_dir)
+def _run(totals: DataFrame, zones: DataFrame, output_dir: str, optimized: bool) -> Suite:
+    spark = totals.sparkSession
+    publish_suite(spark, build_suite(totals, zones, optimized), output_dir)
     return read_suite(spark, output_dir, optimized)
 
 

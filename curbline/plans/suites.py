@@ -14,10 +14,16 @@ from pyspark.sql import types as T
 from curbline.functions import clock
 from curbline.functions.trips import pickup_hour, pickup_month_number
 from curbline.operators.conform import union_all
-from curbline.operators.totals import MEASURES, merge_totals, trip_measures
+from curbline.operators.totals import (
+    average_speed,
+    average_tip,
+    merge_totals,
+    trip_measures,
+    trips_per_day,
+    trips_per_year,
+)
 from curbline.operators.zones import unique_labels
-from curbline.plans import reports
-from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE, struct_of
+from curbline.schema import ROUTE, ZONE_ID, struct_of
 from curbline.workspace import checkpoint
 
 
@@ -57,10 +63,11 @@ STANDARD_REPORTS = [BOROUGH_DEMAND, HOURLY_DEMAND, MONTHLY_DEMAND, HOURLY_SPEED,
 OPTIMIZED_REPORTS = [BOROUGH_DEMAND, HOURLY_FUSED, MONTHLY_DEMAND, BOROUGH_TIPS]
 
 Suite = dict[Report, DataFrame]
-Summary = dict[str, DataFrame]
 
 DIMENSION_KEY = ["dimension", "key"]
-_DIMENSIONS = {"hour": "int", "month_number": "int", PICKUP_ZONE: "long", DROPOFF_ZONE: "long"}
+
+# What the reports are keyed by. The column ``dimension`` holds a position in this list.
+_DIMENSIONS = ["hour", "month", "borough", "destination_borough"]
 
 
 def reports_of(optimized: bool) -> list[Report]:
@@ -68,48 +75,81 @@ def reports_of(optimized: bool) -> list[Report]:
     return OPTIMIZED_REPORTS if optimized else STANDARD_REPORTS
 
 
-def summarize(trips: DataFrame) -> Summary:
-    """Scan usable trips once for all that the reports need."""
-    return summary_of(dimension_totals(trips))
-
-
 def dimension_totals(trips: DataFrame, *within: str) -> DataFrame:
-    """Usable trips' totals for each ``key`` of each ``dimension``: hour, month and both zones.
+    """Usable trips' totals for each ``key`` of each ``dimension``: hour, month and both zone ids.
 
-    Grouping sets would give the same, but their null keys bypass Spark's fast aggregation.
+    These few hundred rows are all that the reports need. Grouping sets would give the same, but
+    their null keys bypass Spark's fast aggregation.
     """
     keys = F.posexplode(F.array(pickup_hour(), pickup_month_number(), *ROUTE))
     keyed = trips.select(*within, keys.alias(*DIMENSION_KEY), *trip_measures())
     return merge_totals(keyed, *within, *DIMENSION_KEY)
 
 
-def summary_of(totals: DataFrame) -> Summary:
-    """Checkpoint the few hundred totals, so that no report goes back to the trips."""
-    totals = checkpoint(totals)
-    return {
-        name: totals.where(F.col("dimension") == number).select(
-            F.col("key").cast(kind).alias(name), *MEASURES
-        )
-        for number, (name, kind) in enumerate(_DIMENSIONS.items())
-    }
+def build_suite(totals: DataFrame, zones: DataFrame, optimized: bool = False) -> Suite:
+    """The reports of one plan, computed together so that none goes back to the trips."""
+    figures = checkpoint(_figures(totals, _lookup(zones, optimized)))
+    return {report: _report_of(figures, report) for report in reports_of(optimized)}
+
+
+def both_plans(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The figures of both plans in one long table, for a look at the data. Nothing is written.
+
+    Here the standard plan numbers its months, and both plans fuse the hourly reports.
+    """
+    plans = {"standard": False, "optimized": True}
+    lookups = union_all(
+        _lookup(zones, optimized).withColumn("plan_name", F.lit(name))
+        for name, optimized in plans.items()
+    )
+    for_each_plan = totals.withColumn("plan_name", F.explode(F.lit(list(plans))))
+    key, is_numbered = F.col("group_key"), _is_by("month") & (F.col("plan_name") == "standard")
+    month_number = clock.month_number(key).cast("string")
+    return _figures(for_each_plan, lookups, "plan_name").select(
+        "plan_name",
+        F.get(F.lit(["hour", "month", "borough", "tips"]), F.col("dimension")).alias("report"),
+        F.when(is_numbered, month_number).otherwise(key).alias("group_key"),
+        "trips",
+        "average",
+    )
 
 
-def build_suite(summary: Summary, zones: DataFrame, optimized: bool = False) -> Suite:
-    """The reports of one plan."""
-    tables = _tables_by_key(summary, zones, optimized)
-    return {
-        report: tables[report.key].select(*report.schema.names) for report in reports_of(optimized)
-    }
+def _lookup(zones: DataFrame, optimized: bool) -> DataFrame:
+    return unique_labels(zones) if optimized else zones.select(ZONE_ID, "borough")
 
 
-def _tables_by_key(summary: Summary, zones: DataFrame, optimized: bool) -> dict[str, DataFrame]:
-    lookup = unique_labels(zones) if optimized else zones
-    return {
-        "borough": reports.borough_demand(summary[PICKUP_ZONE], lookup),
-        "hour": reports.hourly_report(summary["hour"]),
-        "month": reports.monthly_demand(summary["month_number"]),
-        "destination_borough": reports.borough_tips(summary[DROPOFF_ZONE], lookup),
-    }
+def _is_by(*dimensions: str) -> Column:
+    return F.col("dimension").isin([_DIMENSIONS.index(name) for name in dimensions])
+
+
+def _figures(totals: DataFrame, lookup: DataFrame, *within: str) -> DataFrame:
+    """The rows of all reports, as ``dimension``, ``group_key``, ``trips`` and ``average``."""
+    key, by_hour, by_month = F.col("key"), _is_by("hour"), _is_by("month")
+    by_time, by_destination = by_hour | by_month, _is_by("destination_borough")
+    labelled = totals.withColumn(ZONE_ID, F.when(~by_time, key)).join(
+        lookup.withColumn("known", F.lit(True)), [*within, ZONE_ID], "left"
+    )
+    group_key = (
+        F.when(by_hour, key.cast("string"))
+        .when(by_month, clock.month_name(key.cast("int")))
+        .otherwise(F.col("borough"))
+    )
+    report = [*within, "dimension"]
+    rate = F.when(by_month, trips_per_year(*report)).when(~by_destination, trips_per_day(*report))
+    average = F.when(by_hour, average_speed()).when(by_destination, average_tip())
+    # Trips from unknown zones belong to the span, so they leave only after the rate is taken.
+    return (
+        merge_totals(labelled, *report, group_key.alias("group_key"), "known")
+        .withColumns({"trips": rate, "average": average})
+        .where(by_time | F.col("known"))
+        .select(*report, "group_key", "trips", "average")
+    )
+
+
+def _report_of(figures: DataFrame, report: Report) -> DataFrame:
+    sources = {report.key: "group_key", report.rate: "trips", report.average: "average"}
+    columns = [F.col(sources[field.name]).cast(field.dataType) for field in report.schema]
+    return figures.where(_is_by(report.key)).select(*columns).toDF(*report.schema.names)
 
 
 def stack_reports(suite: Suite) -> DataFrame:
@@ -127,22 +167,3 @@ def stack_reports(suite: Suite) -> DataFrame:
         )
         for report, rows in suite.items()
     )
-
-
-def both_plans(summary: Summary, zones: DataFrame) -> DataFrame:
-    """The figures of both plans in one long table, for a look at the data without publishing.
-
-    Here the standard plan numbers its months, and both plans fuse the hourly reports.
-    """
-    plans = []
-    for plan_name, optimized in (("standard", False), ("optimized", True)):
-        tables = _tables_by_key(summary, zones, optimized)
-        views = {
-            "borough": Report("borough", "borough", rate="trips"),
-            "hour": Report("hour", "hour", rate="trips", average="avg_speed"),
-            "month": Report("month", "month" if optimized else "month_number", rate="trips"),
-            "destination_borough": Report("tips", "destination_borough", average="avg_tips"),
-        }
-        stacked = stack_reports({view: tables[key] for key, view in views.items()})
-        plans.append(stacked.select(F.lit(plan_name).alias("plan_name"), "*"))
-    return union_all(plans)

@@ -6,7 +6,7 @@ import pytest
 
 from curbline.catalog import JOBS
 from curbline.operators.validation import usable_trips
-from curbline.plans.suites import build_suite, summarize
+from curbline.plans.suites import build_suite, dimension_totals
 from curbline.schema import PICKUP_TIME
 from curbline.sources.tables import read_trips, read_zones
 from tests.assertions import physical_plan
@@ -26,6 +26,10 @@ SINGLE_SCAN_JOBS = [
     "monthly_file_drift",
     "congestion_delay_by_hour",
     "fit_fare_tariff",
+    "seasonal_daily_demand",
+    "tips_with_cash_estimate",
+    "shareable_trips",
+    "publishable_route_counts",
 ]
 
 
@@ -50,10 +54,16 @@ def test_scan_reads_only_the_needed_columns_and_skips_nulls(spark, sample_dir):
     assert f"IsNotNull({PICKUP_TIME})" in scan
 
 
+def test_exploring_both_plans_takes_one_scan_and_no_checkpoint(spark, sample_dir):
+    plan = physical_plan(JOBS["explore_both_plans"](spark, sample_dir))
+    assert plan.count("trips_recent.parquet") == 1
+    assert "ExistingRDD" not in plan
+
+
 @pytest.mark.parametrize("optimized", [False, True])
 def test_no_report_of_a_suite_goes_back_to_the_trips(spark, sample_dir, optimized):
-    summary = summarize(usable_trips(read_trips(spark, sample_dir)))
-    for report in build_suite(summary, read_zones(spark, sample_dir), optimized).values():
+    totals = dimension_totals(usable_trips(read_trips(spark, sample_dir)))
+    for report in build_suite(totals, read_zones(spark, sample_dir), optimized).values():
         assert not trip_scans(physical_plan(report))
 
 
