@@ -89,7 +89,7 @@ def _play(cells: DataFrame, group: str, sigmas: float, max_passes: int) -> DataF
 
     least, greatest = F.col("least"), F.col("greatest")
     survived = F.size(F.filter("ranges", lambda kept: F.col("mean").between(kept[0], kept[1])))
-    divisible = greatest - least > _LIMIT_MARGIN / 2 * greatest
+    divisible = least < greatest * (1 - _LIMIT_MARGIN / 2)
     cut = F.exists("limits", lambda limit: limit.between(least, greatest))
     near = F.exists(
         "limits", lambda limit: F.abs(_cell_of(limit) - F.col("_cell")) <= _CELLS_TO_EITHER_SIDE

@@ -55,6 +55,9 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch in place of whatever an earlier attempt at it left."""
+        if partition_by:
+            # Otherwise every task would leave a tiny file in each partition that it strays into.
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "static")
         folder = join_path(self.path, f"{BATCH_ID}={batch_id}")
         writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))

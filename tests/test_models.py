@@ -46,7 +46,7 @@ def card_trips(data_dir: str) -> list[dict]:
 
 def boroughs_of(data_dir: str) -> dict[int, str]:
     labelled = complete(read_rows(data_dir, "zones"), "borough")
-    return {row["locationid"]: row["borough"] for row in sorted(labelled, key=lambda r: r["borough"])}
+    return dict(sorted((row["locationid"], row["borough"]) for row in labelled))
 
 
 def test_tariff_is_the_least_squares_fit(spark, data_dir):
@@ -128,7 +128,7 @@ def test_odd_trips_get_usable_predictions(spark, hostile_dir):
     assert all(0 <= value < math.inf for value in tips)
     training, held_out = split(rows, hostile_dir)
     assert len(guesses) == len(held_out) + sum(r[DROPOFF_ZONE] not in boroughs for r in training)
-    assert set(guesses) <= {boroughs[r[DROPOFF_ZONE]] for r in training if r[DROPOFF_ZONE] in boroughs}
+    assert set(guesses) <= {boroughs.get(row[DROPOFF_ZONE]) for row in training} - {None}
 
 
 @pytest.mark.parametrize("job", PREDICTING_JOBS)

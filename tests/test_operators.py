@@ -36,7 +36,7 @@ def test_next_target_is_found_across_the_cuts(spark, many_partitions, max_events
     expected = Counter()
     for key, moment, _ in (event for event in events if not event[2]):
         horizon = (moment // MICROS_PER_DAY + 2) * MICROS_PER_DAY
-        ahead = [m for k, m, is_target in events if is_target and k == key and moment <= m < horizon]
+        ahead = [m for k, m, target in events if target and k == key and moment <= m < horizon]
         expected[key, moment, min(ahead, default=None)] += 1
 
     timeline = spark.createDataFrame(events, "zone long, moment long, is_target boolean")
@@ -87,6 +87,12 @@ def test_clipping_on_cells_equals_clipping_value_by_value(spark, many_partitions
     assert found == [(*row[:3], pytest.approx(row[3])) for row in expected]
 
 
+def test_clipping_leaves_a_group_with_an_infinite_value_alone(spark):
+    rows = [(1, value) for value in (1.0, 1.001, 900.0, math.inf, math.inf)]
+    table = spark.createDataFrame(rows, "key long, value double")
+    assert rows_of(sigma_clip(table, "key", "value", [], sigmas=3, max_passes=2)) == [(1, None, 5)]
+
+
 def test_rows_are_numbered_and_delivered_in_key_order(spark, many_partitions):
     keys = [(a, b) for a in (-1, 2, 10, None) for b in (*range(40), None)]
     shuffled = spark.createDataFrame(random.Random(7).sample(keys, len(keys)), "a long, b long")

@@ -41,7 +41,8 @@ def test_every_value_survives_a_csv_file(spark, tmp_path, configure):
     report = spark.createDataFrame(rows[::-1], "n long, label string, value double").repartition(3)
     path = (tmp_path / "report.csv").as_uri()
     publish_csv(report, path, order_by=["n"])
-    assert repr([tuple(row) for row in read_csv(spark, path, report.schema).collect()]) == repr(rows)
+    read_back = read_csv(spark, path, report.schema).collect()
+    assert repr([tuple(row) for row in read_back]) == repr(rows)
     assert [file.name for file in tmp_path.iterdir()] == ["report.csv"]
 
 
