@@ -17,11 +17,6 @@ class SchemaMismatchError(ValueError):
     """Two tables to be compared differ in their column names or types."""
 
 
-def same_columns(baseline: DataFrame, other: DataFrame) -> bool:
-    """Whether both tables have the same column names and types, in any order."""
-    return sorted(baseline.dtypes) == sorted(other.dtypes)
-
-
 class Comparison:
     """Two tables paired by key. Every column that is not a key is a measure.
 
@@ -33,7 +28,7 @@ class Comparison:
     """
 
     def __init__(self, baseline: DataFrame, other: DataFrame, keys: Sequence[str]):
-        if not same_columns(baseline, other):
+        if sorted(baseline.dtypes) != sorted(other.dtypes):
             raise SchemaMismatchError(f"Cannot compare {baseline.dtypes} with {other.dtypes}")
         fields = [field for field in baseline.schema if field.name not in keys]
         self.keys = list(keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.concurrency import map_concurrently
-from curbline.operators.comparison import Comparison, same_columns
+from curbline.operators.comparison import Comparison
 from curbline.operators.conform import union_all
 from curbline.plans.suites import (
     HOURLY_DEMAND,
@@ -14,6 +14,7 @@ from curbline.plans.suites import (
     STANDARD_REPORTS,
     Report,
     Suite,
+    stack_reports,
 )
 from curbline.sources.csv_files import read_csv
 from curbline.sources.filesystem import join_path
@@ -53,31 +54,46 @@ def split_fused_report(optimized: Suite) -> Suite:
 def compare_suites(baseline: Suite, other: Suite) -> DataFrame:
     """One verdict for each report of two suites in the standard shape.
 
-    ``differing`` overlooks floating-point noise, while ``exact_match`` does not. Reports whose
-    column names or types disagree have no pairs and are no match.
+    ``differing`` overlooks floating-point noise, while ``exact_match`` does not. A report that has
+    unexpected column names or types on either side has no pairs and is no match.
     """
-    verdicts = []
-    for report, rows in baseline.items():
-        if same_columns(rows, other[report]):
-            verdict = _compare(report, rows, other[report])
-        else:
-            verdict = _unpaired(rows, other[report])
-        verdicts.append(verdict.select(F.lit(report.name).alias("report"), "*"))
+    sides = baseline, other
+    sound = [report for report in baseline if all(_fits(side[report], report) for side in sides)]
+    verdicts = [
+        _unpaired(report, baseline[report], other[report])
+        for report in baseline
+        if report not in sound
+    ]
+    if sound:
+        verdicts.append(_compare(*({report: side[report] for report in sound} for side in sides)))
     return union_all(verdicts)
 
 
-def _compare(report: Report, baseline: DataFrame, other: DataFrame) -> DataFrame:
-    comparison = Comparison(baseline, other, [report.key])
-    (measure,) = comparison.measures
-    return comparison.pairs.agg(
+def _fits(rows: DataFrame, report: Report) -> bool:
+    return rows.schema.simpleString() == report.schema.simpleString()
+
+
+def _compare(baseline: Suite, other: Suite) -> DataFrame:
+    comparison = Comparison(stack_reports(baseline), stack_reports(other), ["report", "group_key"])
+    deviation = F.coalesce(*map(comparison.deviation, comparison.measures))
+    verdicts = comparison.pairs.groupBy("report").agg(
         *comparison.key_counts(RELATIVE_TOLERANCE),
-        F.round(F.avg(comparison.deviation(measure)), 6).alias("mean_pct_deviation"),
+        F.round(F.avg(deviation), 6).alias("mean_pct_deviation"),
         comparison.all_equal().alias("exact_match"),
     )
+    # A report that is empty on both sides has no pairs, and is a match.
+    names = verdicts.sparkSession.tvf.explode(F.lit([report.name for report in baseline]))
+    return (
+        names.toDF("report")
+        .join(verdicts, "report", "left")
+        .fillna(0, ["paired", "only_baseline", "only_other", "differing"])
+        .fillna(True, ["exact_match"])
+    )
 
 
-def _unpaired(baseline: DataFrame, other: DataFrame) -> DataFrame:
+def _unpaired(report: Report, baseline: DataFrame, other: DataFrame) -> DataFrame:
     return baseline.agg(
+        F.lit(report.name).alias("report"),
         F.lit(0).cast("long").alias("paired"),
         F.count("*").alias("only_baseline"),
         other.agg(F.count("*")).scalar().alias("only_other"),

@@ -1,22 +1,25 @@
 """What reissued monthly files change, in single records and in the daily zone figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.trips import duration_seconds, pickup_date
 from curbline.operators.comparison import Comparison
+from curbline.operators.conform import union_all
 from curbline.schema import (
     AMOUNTS,
     DECLARED_COLUMNS,
     DISTANCE,
     DROPOFF_TIME,
     DROPOFF_ZONE,
+    DURATION,
     FILE_MONTH,
     PICKUP_TIME,
     PICKUP_ZONE,
     TIP,
 )
 from curbline.warehouse.reissues import plan_replacement
+from curbline.workspace import checkpoint
 
 _DAILY_KEYS = ["pickup_date", PICKUP_ZONE]
 
@@ -79,27 +82,29 @@ def corrected_fields(changes: DataFrame) -> DataFrame:
 def compare_daily_figures(trips: DataFrame, reissues: DataFrame) -> Comparison:
     """The figures of each date and pickup zone before the reissues, against those after them.
 
-    Both sides share the figures of the untouched months, so those trips are aggregated once.
+    Both sides share the trips of the untouched months, so one aggregate yields the two reports.
     """
-    untouched, old, new = map(_daily_figures, plan_replacement(trips, reissues))
-    return Comparison(_merged(untouched, old), _merged(untouched, new), _DAILY_KEYS)
-
-
-def _daily_figures(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(pickup_date(), PICKUP_ZONE).agg(
-        F.count("*").alias("trip_count"),
-        F.sum(duration_seconds()).alias("total_seconds"),
-        F.max(TIP).alias("max_tip"),
+    untouched, old, new = plan_replacement(trips, reissues)
+    marked = union_all(
+        rows.withColumns({"before": F.lit(before), "after": F.lit(after)})
+        for rows, before, after in ((untouched, True, True), (old, True, False), (new, False, True))
     )
-
-
-def _merged(figures: DataFrame, more: DataFrame) -> DataFrame:
-    return (
-        figures.unionByName(more)
+    sides = ["before", "after"]
+    figures = checkpoint(
+        marked.select(pickup_date(), PICKUP_ZONE, duration_seconds().alias(DURATION), TIP, *sides)
         .groupBy(*_DAILY_KEYS)
-        .agg(
-            F.sum("trip_count").alias("trip_count"),
-            F.sum("total_seconds").alias("total_seconds"),
-            F.max("max_tip").alias("max_tip"),
-        )
+        .agg(*map(_daily_figures, sides))
+    )
+    before, after = (
+        figures.select(*_DAILY_KEYS, f"{side}.*").where(F.col("trip_count") > 0) for side in sides
     )
+    return Comparison(before, after, _DAILY_KEYS)
+
+
+def _daily_figures(side: str) -> Column:
+    """The figures of the trips for which the column ``side`` is true, as a struct of that name."""
+    return F.struct(
+        F.count_if(side).alias("trip_count"),
+        F.sum(F.when(F.col(side), F.col(DURATION))).alias("total_seconds"),
+        F.max(F.when(F.col(side), F.col(TIP))).alias("max_tip"),
+    ).alias(side)
