@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.numeric import ieee_divide
-from curbline.schema import (
-    DISTANCE,
-    DROPOFF_TIME,
-    FARE,
-    PICKUP_TIME,
-    REQUIRED_COLUMNS,
-    SURCHARGES,
-    TOTAL,
-)
+from curbline.schema import DROPOFF_TIME, FARE, PICKUP_TIME, REQUIRED_COLUMNS, SURCHARGES, TOTAL
 
 MIN_PLAUSIBLE_SECONDS = 60
 MAX_PLAUSIBLE_SECONDS = 3 * clock.SECONDS_PER_HOUR

@@ -16,7 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.curbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 32
 
-# The joins that judge each fact on its own, and so allow the lookup to be copied.
+# The joins that treat each fact on its own, and so allow the lookup to be copied.
 _JOIN_TYPES = ("inner", "left", "left_anti")
 
 _BYTES_PER_FIELD = 8

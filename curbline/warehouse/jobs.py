@@ -81,11 +81,10 @@ def apply_reissued_files(
 ) -> DataFrame:
     """Store the trips by month, then replace each reissued month with its highest issue."""
     table = join_path(output_dir or fresh_folder(spark, "reissued-trips"), "current_trips")
-    columns = [FILE_MONTH, ISSUE, *DECLARED_COLUMNS]
-    originals = reissues.as_first_issue(read_trips(spark, data_dir))
+    originals = read_trips(spark, data_dir).select(FILE_MONTH, *DECLARED_COLUMNS)
     corrections = read_table(spark, data_dir, "trip_reissues")
-    reissues.apply_issues(originals.select(*columns), table)
-    return reissues.apply_issues(corrections.select(*columns), table)
+    reissues.store_originals(originals, table)
+    return reissues.apply_issues(corrections.select(FILE_MONTH, ISSUE, *DECLARED_COLUMNS), table)
 
 
 def curate_trip_history(

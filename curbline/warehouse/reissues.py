@@ -15,11 +15,6 @@ from curbline.sources.tables import read_stored, replace_partitions
 FIRST_ISSUE = 1
 
 
-def as_first_issue(trips: DataFrame) -> DataFrame:
-    """Mark trips as the original publication of their months."""
-    return trips.withColumn(ISSUE, F.lit(FIRST_ISSUE))
-
-
 def highest_issues(issues: DataFrame) -> dict[date, int]:
     """The highest issue of each month.
 
@@ -57,6 +52,21 @@ def plan_replacement(trips: DataFrame, reissues: DataFrame) -> Replacement:
     return Replacement(trips.where(~replaced), trips.where(replaced), new_rows)
 
 
+def store_originals(trips: DataFrame, table_path: str) -> None:
+    """Add the first publication of each month that the table lacks or holds only in part.
+
+    A month is left alone if it was reissued or has all its rows, so a rerun rewrites nothing.
+    """
+    originals = trips.withColumn(ISSUE, F.lit(FIRST_ISSUE))
+    table = read_stored(trips.sparkSession, table_path, originals.schema)
+    stored = table.groupBy(FILE_MONTH, ISSUE).count().toDF("month", ISSUE, "stored_rows")
+    settled = (F.col(ISSUE) != FIRST_ISSUE) | (F.col("stored_rows") == F.col("count"))
+    offered = trips.groupBy(FILE_MONTH).count()
+    due = offered.join(stored, (F.col(FILE_MONTH) == F.col("month")) & settled, "left_anti")
+    is_due = F.col(FILE_MONTH).isin([month for month, _ in due.collect()])
+    replace_partitions(originals.where(is_due), table_path, [FILE_MONTH])
+
+
 def apply_issues(issues: DataFrame, table_path: str) -> DataFrame:
     """Upsert whole months into a table partitioned by month, and return the table.
 

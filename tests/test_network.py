@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from curbline.network import jobs
+from curbline.network import iteration, jobs
 from curbline.network.catchments import find_catchments
 from curbline.network.communities import find_communities
 from curbline.network.paths import fastest_paths
@@ -94,7 +94,9 @@ def test_catchment_spans_a_long_chain_into_a_loop(spark):
     assert found == dict.fromkeys(ids, (min(ids), 40)) | dict.fromkeys([1, 2], (1, 2))
 
 
-def test_communities_recover_planted_districts(spark):
+@pytest.mark.parametrize("edges_per_task", [iteration.EDGES_PER_TASK, 500])
+def test_communities_recover_planted_districts(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(iteration, "EDGES_PER_TASK", edges_per_task)
     rng = random.Random(4)
     routes = {
         (a, b): rng.randrange(20, 60) if a // 10 == b // 10 else rng.randrange(1, 4)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from curbline.sql_files import sql_for
-from curbline.streaming import ingest, jobs, spells
+from curbline.streaming import ingest, jobs, reports, spells
 from curbline.streaming.runtime import trip_stream
 from tests.assertions import assert_same_table, rows_of, run_sql
 from tests.datasets import hostile_tables, trip, write_data_dir, write_file
@@ -71,6 +71,20 @@ def test_file_that_was_held_back_for_a_year_still_counts(spark, tmp_path):
     assert rows_of(jobs.stream_hourly_report(spark, str(tmp_path), output)) == [(8, 2, None, 12.0)]
 
 
+def test_polling_stream_republishes_as_files_arrive(spark, tmp_path):
+    arrivals, output = tmp_path / "in", str(tmp_path / "out")
+    arrivals.mkdir()
+    query = reports.start_hourly_report(trip_stream(spark, str(arrivals)), output, "1 second")
+    try:
+        for count in (1, 2):
+            Path(write_file(tmp_path / "upload", [trip()])).rename(arrivals / f"{count}.parquet")
+            while sum(progress.numInputRows for progress in query.recentProgress) < count:
+                query.processAllAvailable()
+            assert rows_of(reports.read_hourly_report(spark, output)) == [(8, count, None, 12.0)]
+    finally:
+        query.stop()
+
+
 def test_backlog_is_ingested_in_steps_and_rejects_are_kept(spark, tmp_path):
     for number in range(2):
         write_file(tmp_path / "in" / f"{number}.parquet", [trip(), trip(miles=None)])

@@ -52,6 +52,23 @@ def test_stopped_replacement_keeps_the_old_month_until_a_rerun_completes_it(spar
     assert rows_of(apply_issues(reissue, table)) == [(JANUARY, 2, 2.0), (JANUARY, 2, 3.0)]
 
 
+def test_rerun_completes_a_partly_stored_month_and_keeps_whole_ones(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    data_dir = write_data_dir(
+        tmp_path / "data",
+        trips=[trip(file_month=month) for month in (JANUARY, FEBRUARY, MARCH)] * 2,
+        trip_reissues=[trip(tip=5.0, file_month=MARCH, issue_no=2)],
+    )
+    jobs.apply_reissued_files(spark, data_dir, str(tmp_path))
+    table = tmp_path / "current_trips"
+    january = data_files(table / f"{FILE_MONTH}={JANUARY}")
+    data_files(table / f"{FILE_MONTH}={FEBRUARY}").pop().unlink()
+
+    stored = jobs.apply_reissued_files(spark, data_dir, str(tmp_path))
+    assert_same_table(stored, run_sql(sql_for(jobs.apply_reissued_files), data_dir))
+    assert data_files(table / f"{FILE_MONTH}={JANUARY}") == january
+
+
 def test_late_rows_join_a_stored_month_once(spark, tmp_path):
     archive = tmp_path / "archive"
     add_to_archive(frame(spark, [trip("2024-01-31 08:00")] * 2), str(archive))
