@@ -4,6 +4,8 @@ The state is one row of totals per hour or zone. Every batch republishes the who
 a longer span changes the rate of every row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,13 @@ from curbline.schema import DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, TIP, ZONE_ID
 from curbline.sources.csv_files import publish_csv, read_csv
 from curbline.sources.filesystem import Storage, join_path
 from curbline.sources.tables import empty_table, read_stored, replace_table
-from curbline.streaming.runtime import start
+from curbline.streaming.runtime import start, state_partitions
 
 HOURLY_FILE = "hourly_report.csv"
 BOROUGH_TABLE = "borough_report"
 
+_STATE_PARTITIONS = 4
+
 _HOURLY_SCHEMA = struct_of(
     {
         "hour": T.IntegerType(),
@@ -42,6 +46,14 @@ _BOROUGH_SCHEMA = struct_of(
 )
 
 
+def _republish(
+    totals: DataFrame, publish: Callable[[DataFrame, int], None], output_dir: str, every: str | None
+) -> StreamingQuery:
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    with state_partitions(totals.sparkSession, _STATE_PARTITIONS):
+        return start(writer, output_dir, every)
+
+
 def start_hourly_report(
     trips: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -51,7 +63,7 @@ def start_hourly_report(
         publish_csv(hourly_report(by_hour), join_path(output_dir, HOURLY_FILE), order_by=["hour"])
 
     totals = totals_by(usable_trips(trips), pickup_hour())
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output_dir, every)
+    return _republish(totals, publish, output_dir, every)
 
 
 def read_hourly_report(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -82,7 +94,7 @@ def start_borough_report(
         pickup.alias("last_pickup"),
     )
     totals = _add_up(trip_ends, ZONE_ID)
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output_dir, every)
+    return _republish(totals, publish, output_dir, every)
 
 
 def _add_up(trip_ends: DataFrame, key: str) -> DataFrame:

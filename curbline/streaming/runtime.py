@@ -1,6 +1,7 @@
 """The source, the trigger and the replay-safe table that the streaming jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,22 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state stores of the queries that start within this block.
+
+    A query keeps one store for each shuffle partition that its session had at its first start, and
+    commits them all in every batch. A setting made for trips is far too high for totals.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one partition per batch. A replayed batch overwrites its own."""

@@ -13,7 +13,7 @@ from curbline.operators.zones import unique_labels
 from curbline.schema import DISTANCE, DURATION, PICKUP_TIME, PICKUP_ZONE, ROUTE, ZONE_ID, struct_of
 from curbline.sources.filesystem import join_path
 from curbline.sources.tables import read_stored
-from curbline.streaming.runtime import BatchTable, latest_versions, start
+from curbline.streaming.runtime import BatchTable, latest_versions, start, state_partitions
 
 WINDOW_MINUTES = 60
 STEP_MINUTES = 15
@@ -21,6 +21,9 @@ STEP_MINUTES = 15
 MIN_HISTORY_TRIPS = 5
 SLOW_FACTOR = 2
 
+# A decade of windows for a dozen boroughs is about 130,000 rows in each of this many stores.
+_STATE_PARTITIONS = 32
+
 _WINDOW_SCHEMA = struct_of(
     {
         "borough": T.StringType(),
@@ -64,7 +67,8 @@ def start_sliding_speed(
     )
     table = _windows(trips.sparkSession, output_dir)
     writer = windows.writeStream.outputMode("update").foreachBatch(table.write)
-    return start(writer, output_dir, every)
+    with state_partitions(trips.sparkSession, _STATE_PARTITIONS):
+        return start(writer, output_dir, every)
 
 
 def _window_starts(time: Column) -> Column:

@@ -85,6 +85,14 @@ def test_polling_stream_republishes_as_files_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_small_state_stays_in_few_stores_and_the_session_is_unchanged(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    data_dir = write_data_dir(tmp_path / "data", trips=[trip()])
+    jobs.stream_hourly_report(spark, data_dir, str(tmp_path))
+    assert len(list((tmp_path / "_checkpoint" / "state" / "0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_backlog_is_ingested_in_steps_and_rejects_are_kept(spark, tmp_path):
     for number in range(2):
         write_file(tmp_path / "in" / f"{number}.parquet", [trip(), trip(miles=None)])
