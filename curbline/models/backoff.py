@@ -70,7 +70,7 @@ class BackoffModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the columns ``<target>_<estimate>``. They are null if there was nothing to learn."""
-        answered, predictions = rows, []
+        answered, predictions = _end_generated_code(rows), []
         for target, levels in self.contexts.items():
             for level, key in enumerate(_keys(target, levels)):
                 names = {name: f"_{target}_{name}_{level}" for name in self.estimates}
@@ -81,7 +81,15 @@ class BackoffModel:
                 fallback = F.lit(self.overall.get(target, {}).get(name))
                 fallback = fallback.cast(self.table.rows.schema[name].dataType)
                 predictions.append(F.coalesce(*answers, fallback).alias(f"{target}_{name}"))
-        return answered.select(*rows.columns, *predictions)
+        return _end_generated_code(answered).select(*rows.columns, *predictions)
+
+
+def _end_generated_code(rows: DataFrame) -> DataFrame:
+    """Merge no partitions, but keep Spark from fusing the steps on either side into one method.
+
+    Features, lookups and scoring together are so long that the JVM compiles them late or never.
+    """
+    return rows.coalesce(2**31 - 1)
 
 
 def _count_values(examples: DataFrame, contexts: Contexts) -> DataFrame:

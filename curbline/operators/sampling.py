@@ -38,8 +38,10 @@ def stratified_sample(rows: DataFrame, stratum: str, percent: int, seed: int) ->
     needs sorting, holds a few thousand rows even of a stratum with a trillion.
     """
     from_the_end = F.col("_lot") - (2**_LOT_BITS - 1) * percent // 100
-    lots = rows.select("*", _lot(rows, seed).alias("_lot")).withColumn(
-        "_bucket", F.floor(F.signum(from_the_end) * F.log1p(F.abs(from_the_end)) * _RESOLUTION)
+    bucket = F.floor(F.signum(from_the_end) * F.ln(F.abs(from_the_end)) * _RESOLUTION)
+    # A key that could be null would make the join draw every lot again in a filter.
+    lots = rows.withColumn("_lot", _lot(rows, seed)).withColumn(
+        "_bucket", F.coalesce(bucket, F.lit(0))
     )
     whole, count, quota = Window.partitionBy(stratum), F.col("count"), F.col("_quota")
     wanted = ceil_percent(F.sum(count).over(whole), percent)

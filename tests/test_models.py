@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curbline.models import anomalies, forecast, jobs, repairs, tariff
 from curbline.models.additive import AdditiveModel
+from curbline.operators.lookup import BROADCAST_LIMIT_SETTING
 from curbline.schema import (
     DISTANCE,
     DROPOFF_TIME,
@@ -137,6 +138,13 @@ def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, job):
     assert rows_of(job(spark, data_dir)) == []
 
 
+def test_predictions_are_the_same_when_nothing_may_be_broadcast(spark, hostile_dir, configure):
+    broadcast = rows_of(jobs.predict_card_tip(spark, hostile_dir))
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert rows_of(jobs.predict_card_tip(spark, hostile_dir)) == broadcast
+
+
 def test_held_out_answers_do_not_shape_the_predictions(spark, tmp_path):
     def predictions(name: str, **answers) -> list[set]:
         history = [trip("2024-01-10 08:00", 60 * n, n / 2, payment_type=1) for n in range(1, 30)]
