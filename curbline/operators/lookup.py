@@ -6,7 +6,7 @@ Aggregating before a join is cheaper; this is for jobs whose result has a row pe
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,7 @@ class Lookup:
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute ``rows`` once and measure them. The columns must be numbers, times or texts."""
         stored = checkpoint(rows)
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return cls(stored, _size_in_bytes(stored) <= int(limit))
+        return cls(stored, size_in_bytes(stored) <= broadcast_limit(rows.sparkSession))
 
     def renamed(self, names: dict[str, str]) -> "Lookup":
         """The same rows under other column names."""
@@ -73,7 +72,13 @@ def _join(
     return facts.join(rows.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library may broadcast at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The memory that ``rows`` take as a broadcast. The columns must not be nested."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
