@@ -74,7 +74,7 @@ def drop_contaminated(
     """The rows of ``docs`` that are not contaminated, unchanged. Those without words all stay."""
     name = free_name(docs, "hits")
     n_hit = arrays.covered(arrays.spans_or_none(F.col(name)["spans"]))
-    marked = attach(docs, _hits(docs, benchmark, rule).drop("item_ids"), name)
+    marked = _with_spans(docs, benchmark, rule, name)
     return marked.where(~rule.contaminated(n_hit, _word_count())).drop(name)
 
 
@@ -91,9 +91,19 @@ def cut_overlap(
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     remaining = F.concat(lead, F.array_join(arrays.outside(words, spans), ""))
-    marked = attach(docs, _hits(docs, benchmark, rule).drop("item_ids"), name)
     text = F.when(spans.isNull(), F.col("text")).otherwise(remaining)
-    return marked.withColumn("text", text).drop(name)
+    return _with_spans(docs, benchmark, rule, name).withColumn("text", text).drop(name)
+
+
+def _with_spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, name: str) -> DataFrame:
+    """The rows with their hit ``spans`` in the struct ``name``.
+
+    Hits are rare in most corpora. If they fit under the broadcast limit, no text is shuffled.
+    """
+    hits = _hits(docs, benchmark, rule).drop("item_ids")
+    size = size_in_bytes(hits.select(F.to_json(F.struct("*")).alias("as_text")))
+    fits = size <= broadcast_limit(docs.sparkSession)
+    return attach(docs, hits.hint("broadcast" if fits else "shuffle_hash"), name)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
