@@ -9,6 +9,8 @@
 
 Comparisons run in tiles of two bounded blocks of documents. A tile checks signatures, confirms what
 passes on the full shingle sets, and returns only a spanning forest of its links.
+
+Aggregates are stored before they are joined, which lets Spark split the partition of a hot key.
 """
 
 import numpy as np
@@ -65,7 +67,7 @@ def _with_roots(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataF
     sketches = materialize(_sketch(docs, minhash), "sketches")
     nodes = _distinct_sets(sketches)
     members = _bucket_members(nodes, minhash)
-    candidates = _with_texts(docs, nodes.join(members.select("node").distinct(), "node"))
+    candidates = _candidates(docs, nodes, members)
 
     def links_within(groups: DataFrame) -> DataFrame:
         return _compare(_tiles(groups, candidates, block_shingles), minhash)
@@ -123,14 +125,14 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     entries = nodes.withColumn("band", band).select("node", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = materialize(buckets.where(F.col("n") > 1).drop("n"), "shared-buckets")
-    return materialize(entries.join(shared, "bucket"), "bucket-members")
+    return materialize(entries.join(shared.hint("shuffle_hash"), "bucket"), "bucket-members")
 
 
-def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The given nodes with their ``signature``, their ``weight`` in a block and one ``text``."""
-    nodes = materialize(nodes.select("doc", "node", "n_shingles", "signature"), "candidates")
+def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with ``signature``, ``weight`` in a block and one ``text``."""
+    nodes = nodes.join(members.select("node").distinct().hint("shuffle_hash"), "node")
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    found = texts.join(nodes, "doc").dropDuplicates(["node"])
+    found = texts.join(nodes.hint("shuffle_hash"), "doc").dropDuplicates(["node"])
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
     return materialize(found.select("node", weight, "signature", "text"), "candidate-texts")
 
@@ -189,7 +191,7 @@ def _tiles(groups: DataFrame, candidates: DataFrame, block_shingles: int) -> Dat
     )
     met = F.sequence(F.lit(0), F.when(F.col("probe"), probing + waiting).otherwise(probing) - 1)
     tiles = F.transform(met, lambda other: tile(F.least(block, other), F.greatest(block, other)))
-    return placed.join(candidates.drop("weight"), "node").select(
+    return placed.hint("shuffle_hash").join(candidates.drop("weight"), "node").select(
         "group", F.inline(tiles), "block", "component", "signature", "text"
     )
 
