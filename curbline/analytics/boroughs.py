@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.numeric import is_finite
+from curbline.functions.numeric import is_finite, open_band
 from curbline.functions.trips import pickup_hour, pickup_month, pickup_month_number
 from curbline.operators.lookup import Lookup
 from curbline.operators.totals import (
@@ -27,7 +27,7 @@ from curbline.schema import (
 )
 
 _FARE_BAND_WIDTH = 10
-_TOP_FARE_BAND = 10
+_EQUAL_FARE_BANDS = 10
 
 
 def _share_within(borough: str) -> Column:
@@ -117,7 +117,7 @@ def tips_including_cash(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "cash_fares": F.when(unrecorded, fare),
     }
     sums = [F.sum(name).alias(name) for name in measures]
-    band = F.least(F.floor(fare / _FARE_BAND_WIDTH), F.lit(_TOP_FARE_BAND)).alias("band")
+    band = open_band(fare, _FARE_BAND_WIDTH, _EQUAL_FARE_BANDS).alias("band")
     by_zone = _priced(trips).withColumns(measures).groupBy(DROPOFF_ZONE, band).agg(*sums)
 
     borough = Window.partitionBy("destination_borough")

@@ -14,7 +14,12 @@ rated AS (
     FROM trips JOIN boroughs ON locationid = dolocationid
     WHERE borough IS NOT NULL
       AND isfinite(fare_amount) AND fare_amount > 0 AND isfinite(tip_amount) AND tip_amount >= 0
-    WINDOW same_band AS (PARTITION BY borough, least(floor(fare_amount / 10), 10)),
+    WINDOW same_band AS (
+               PARTITION BY borough, floor(
+                   CASE WHEN fare_amount < 100 THEN fare_amount / 10
+                        ELSE 10 + 10 * ln(fare_amount / 100) END
+               )
+           ),
            same_borough AS (PARTITION BY borough)
 )
 SELECT borough AS destination_borough, count(*) AS trip_count,

@@ -40,3 +40,18 @@ def percent_difference(baseline: Column, other: Column) -> Column:
     baseline, other = baseline.cast("double"), other.cast("double")
     comparable = is_finite(baseline) & is_finite(other) & (baseline != 0)
     return F.when(comparable, 100 * F.abs(baseline - other) / F.abs(baseline))
+
+
+def open_band(value: Column, width: float, equal_bands: int) -> Column:
+    """A value's band: ``equal_bands`` of ``width`` from 0, then ever wider ones without an end.
+
+    Each of the wider bands is about a tenth as wide as its values are large. Negative values mirror
+    the others from -1 down. NaN and the infinities lie in a band beyond those of all numbers.
+    """
+    widths = F.abs(value) / width
+    band = F.floor(
+        F.when(widths < equal_bands, widths)
+        .when(is_finite(widths), equal_bands + 10 * F.ln(widths / equal_bands))
+        .when(widths.isNotNull(), 2**31)
+    )
+    return F.when(value < 0, -1 - band).otherwise(band)

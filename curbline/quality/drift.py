@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.numeric import open_band
 from curbline.functions.trips import duration_seconds, pickup_hour
 from curbline.schema import DISTANCE, FARE, FILE_MONTH, PICKUP_ZONE, TIP
 
-_TOP_BAND = 40
+_EQUAL_BANDS = 40
 
 
 def drift_between_files(trips: DataFrame) -> DataFrame:
@@ -21,10 +22,10 @@ def drift_between_files(trips: DataFrame) -> DataFrame:
     bands = {
         "pickup_hour": pickup_hour().cast("long"),
         "pickup_zone": F.col(PICKUP_ZONE),
-        "distance": _band(F.col(DISTANCE), width=0.5),
-        "duration": _band(F.col("seconds"), width=120),
-        "fare": _band(F.col(FARE), width=2),
-        "tip": _band(F.col(TIP), width=0.5),
+        "distance": open_band(F.col(DISTANCE), 0.5, _EQUAL_BANDS),
+        "duration": open_band(F.col("seconds"), 120, _EQUAL_BANDS),
+        "fare": open_band(F.col(FARE), 2, _EQUAL_BANDS),
+        "tip": open_band(F.col(TIP), 0.5, _EQUAL_BANDS),
     }
     counts = (
         trips.withColumn("seconds", duration_seconds())
@@ -53,12 +54,3 @@ def drift_between_files(trips: DataFrame) -> DataFrame:
             F.sum(F.sqrt(variance / (2 * math.pi))).alias("chance_share"),
         )
     )
-
-
-def _band(value: Column, width: float) -> Column:
-    """Equal bands from 0 up, with one for all negative values and one for all large ones."""
-    return (
-        F.when(value < 0, -1)
-        .when(value >= _TOP_BAND * width, _TOP_BAND)
-        .otherwise(F.floor(value / width))
-    )

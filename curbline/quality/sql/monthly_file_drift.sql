@@ -6,11 +6,15 @@ WITH measures AS (
                AS duration
     FROM trips
 ),
-bands AS (
-    SELECT file_month, measure,
-           (CASE WHEN widths < 0 THEN -1 WHEN widths >= 40 THEN 40 ELSE floor(widths) END)::BIGINT
-               AS band
+sizes AS (
+    SELECT file_month, measure, widths,
+           floor(CASE WHEN abs(widths) < 40 THEN abs(widths)
+                      WHEN isfinite(widths) THEN 40 + 10 * ln(abs(widths) / 40)
+                      WHEN widths IS NOT NULL THEN 1e9 END)::BIGINT AS size
     FROM measures UNPIVOT INCLUDE NULLS (widths FOR measure IN (distance, duration, fare, tip))
+),
+bands AS (
+    SELECT file_month, measure, CASE WHEN widths < 0 THEN -1 - size ELSE size END AS band FROM sizes
     UNION ALL
     SELECT file_month, 'pickup_hour', hour(tpep_pickup_datetime) FROM trips
     UNION ALL
