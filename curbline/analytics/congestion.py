@@ -7,9 +7,9 @@ route fixed separates slower traffic from a different mix of trips.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE
-from curbline.functions.trips import pickup_hour, pickup_year
-from curbline.operators.totals import average_speed, merge_totals, merged_measures, totals_by
+from curbline.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, month_start
+from curbline.functions.trips import pickup_hour, pickup_month
+from curbline.operators.totals import average_speed, merge_totals, totals_by
 from curbline.operators.validation import plausible_trips, routed_trips
 from curbline.operators.zones import with_borough
 from curbline.schema import CONGESTION_FEE, FILE_MONTH, PICKUP_ZONE, ROUTE
@@ -20,28 +20,42 @@ NIGHT_ENDS_AT = 6
 def delay_by_hour(trips: DataFrame, zones: DataFrame, min_night_trips: int = 5) -> DataFrame:
     """By pickup borough and hour, the time that trips took against their routes' pace at night.
 
-    A ``travel_time_index`` of 1.5 means half as long again. Routes with too few night trips to
-    show their free flow are left out.
+    A ``travel_time_index`` of 1.5 means half as long again. Every plausible trip with both zone ids
+    counts, under a null borough if its zone has none. A route with fewer than ``min_night_trips``
+    takes the night pace of its pair of boroughs, or failing that of the city, and the last two
+    columns count such trips. Without any night trip, the index and the delay are null.
     """
+    boroughs, measures = ["borough", "destination_borough"], ["trip_count", "miles", "seconds"]
 
-    def at_night(measure: str) -> Column:
-        nightly = F.when(F.col("hour") < NIGHT_ENDS_AT, F.col(measure))
-        return F.sum(nightly).over(Window.partitionBy(*ROUTE))
+    def at_night_pace(places: list[str], min_trips: int) -> Column:
+        nightly = (F.sum(F.when(F.col("hour") < NIGHT_ENDS_AT, F.col(name))) for name in measures)
+        count, miles, seconds = (total.over(Window.partitionBy(*places)) for total in nightly)
+        return F.when(count >= min_trips, F.col("miles") * seconds / miles)
 
-    free_seconds = F.col("miles") * at_night("seconds") / at_night("miles")
-    by_route = (
-        totals_by(plausible_trips(routed_trips(trips)), *ROUTE, pickup_hour())
-        .withColumns({"free_seconds": free_seconds, "night_trips": at_night("trip_count")})
-        .where(F.col("night_trips") >= min_night_trips)
-    )
-    seconds, free = F.sum("seconds"), F.sum("free_seconds")
+    by_route = totals_by(plausible_trips(routed_trips(trips)), *ROUTE, pickup_hour())
+    by_route = by_route.withColumn("by_route", at_night_pace(ROUTE, min_night_trips))
+    for zone, name in zip(ROUTE, boroughs):
+        by_route = with_borough(by_route, zones, zone, name, how="left")
+
+    no_route, no_pair = F.isnull("by_route"), F.isnull("by_pair")
+    seconds, free = F.sum("seconds"), F.sum(F.coalesce("by_route", "by_pair", "by_city"))
+
+    def trips_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("trip_count")).otherwise(0))
+
+    # The city's window holds at most two rows for each pair of boroughs and hour.
     return (
-        with_borough(by_route, zones, PICKUP_ZONE)
+        by_route.groupBy(*boroughs, "hour", no_route.alias("falls_back"))
+        .agg(*(F.sum(name).alias(name) for name in (*measures, "by_route")))
+        .withColumn("by_pair", at_night_pace(boroughs, min_night_trips))
+        .withColumn("by_city", at_night_pace([], min_trips=1))
         .groupBy("borough", "hour")
         .agg(
             F.sum("trip_count").alias("trip_count"),
             (seconds / free).alias("travel_time_index"),
             ((seconds - free) / SECONDS_PER_HOUR).alias("delay_hours"),
+            trips_where(no_route & ~no_pair).alias("borough_pace_trips"),
+            trips_where(no_route & no_pair).alias("city_pace_trips"),
         )
     )
 
@@ -49,33 +63,51 @@ def delay_by_hour(trips: DataFrame, zones: DataFrame, min_night_trips: int = 5)
 def yearly_pace_change(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """By pickup borough and year, the change in minutes per mile since the year before, by cause.
 
+    Like is compared with like: only the ``months`` of the year that have a monthly file in both
+    years, so neither the season nor a few stray dates pass for a change. ``trip_count`` and
+    ``trips_before`` are the trips of those months.
+
     ``traffic_effect`` is the part that the year's trips lost against the same routes a year
     before. ``mix_effect`` is the rest: routes gained, lost, or driven more or less often.
     """
+    files = trips.select(month_start(F.col(FILE_MONTH))).distinct()
+    filed = {month for (month,) in files.collect()}
+    compared = [month for month in filed if month.replace(year=month.year - 1) in filed]
+
+    # Each month's totals serve their own year and, as the earlier side, the next.
+    by_month = totals_by(plausible_trips(routed_trips(trips)), *ROUTE, pickup_month())
+    sides = by_month.withColumn("years_back", F.explode(F.lit([0, 1])))
+    sides = sides.withColumn("month", F.add_months("pickup_month", 12 * F.col("years_back")))
+    sums = {
+        measure + suffix: F.sum(F.when(F.col("years_back") == years_back, F.col(measure)))
+        for years_back, suffix in enumerate(["", "_before"])
+        for measure in ("trip_count", "miles", "seconds")
+    }
     pace = F.col("seconds") / SECONDS_PER_MINUTE / F.col("miles")
-
-    def change_within(*keys: str) -> Column:
-        year_before = Window.partitionBy(*keys).orderBy("pickup_year").rangeBetween(-1, -1)
-        return pace - F.max(pace).over(year_before)
-
-    by_route = totals_by(plausible_trips(routed_trips(trips)), *ROUTE, pickup_year()).withColumn(
-        "minutes_lost", F.zeroifnull(F.col("miles") * change_within(*ROUTE))
+    change = pace - F.col("seconds_before") / SECONDS_PER_MINUTE / F.col("miles_before")
+    by_route = (
+        sides.where(F.col("month").isin(compared))
+        .groupBy(*ROUTE, F.year("month").alias("pickup_year"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("minutes_lost", F.zeroifnull(F.col("miles") * change))
     )
+    years = F.lit([month.year for month in compared]).cast("array<int>")
     traffic_effect = F.col("minutes_lost") / F.col("miles")
     return (
         with_borough(by_route, zones, PICKUP_ZONE)
         .groupBy("borough", "pickup_year")
-        .agg(*merged_measures(), F.sum("minutes_lost").alias("minutes_lost"))
-        .withColumn("pace_change", change_within("borough"))
-        .where(F.isnotnull("pace_change"))
+        .agg(*(F.sum(name).alias(name) for name in (*sums, "minutes_lost")))
+        .where(change.isNotNull())
         .select(
             "borough",
             "pickup_year",
+            F.size(F.filter(years, lambda year: year == F.col("pickup_year"))).alias("months"),
             "trip_count",
+            F.col("trip_count_before").alias("trips_before"),
             pace.alias("minutes_per_mile"),
-            "pace_change",
+            change.alias("pace_change"),
             traffic_effect.alias("traffic_effect"),
-            (F.col("pace_change") - traffic_effect).alias("mix_effect"),
+            (change - traffic_effect).alias("mix_effect"),
         )
     )
 
