@@ -15,7 +15,8 @@ from curbline.workspace import materialize
 
 # If all nodes moved at once, neighbours would swap places forever; so some sit out each sweep.
 _PERCENT_MOVING = 75
-_MAX_SWEEPS = 48
+# Only a safeguard: graphs settle in tens of sweeps, and running out of them is an error.
+_MAX_SWEEPS = 1000
 _SWEEPS_PER_CHECK = 4
 
 

@@ -24,7 +24,8 @@ def rank_zones(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     moves = materialize(_moves(routes, zones, damping), "walk")
 
     # Each step shrinks the movement at least by the damping, which bounds the steps needed.
-    loop = GraphLoop(moves.count(), _STEPS_PER_CHECK, math.ceil(math.log(tolerance / 2, damping)))
+    steps_needed = math.ceil(math.log(tolerance / 2, damping))
+    loop = GraphLoop(moves.count(), _STEPS_PER_CHECK, steps_needed + _STEPS_PER_CHECK)
     by_source = loop.partition(moves, "source")
 
     # The walk starts in the hub. ``earlier`` runs one step behind, so the check needs no join.

@@ -11,6 +11,10 @@ from curbline.workspace import checkpoint
 EDGES_PER_TASK = 200_000
 
 
+class NotSettledError(RuntimeError):
+    """A loop ran out of steps before its state had settled."""
+
+
 @dataclass(frozen=True)
 class GraphLoop:
     """Repeats a step over a graph of ``edge_count`` edges, with as many tasks as that size needs.
@@ -34,12 +38,17 @@ class GraphLoop:
         step: Callable[[DataFrame, int], DataFrame],
         has_settled: Callable[[DataFrame], bool] | None = None,
     ) -> DataFrame:
-        """Apply ``step`` to the state and its own number until it settles or the steps run out."""
+        """Apply ``step`` to the state and its own number, ``max_steps`` times or until it settles.
+
+        With a test for having settled, running out of steps is an error.
+        """
         for first in range(0, self.max_steps, self.steps_per_plan):
             state = self.partition(state, key)
             for number in range(first, min(first + self.steps_per_plan, self.max_steps)):
                 state = step(state, number)
             state = checkpoint(state)
             if has_settled and has_settled(state):
-                break
+                return state
+        if has_settled:
+            raise NotSettledError(f"The state has not settled after {self.max_steps} steps")
         return state

@@ -118,3 +118,9 @@ def test_every_zone_is_in_one_community(spark, data_dir):
     for _, community, size, *_ in found:
         members = [row[0] for row in found if row[1] == community]
         assert (community, size) == (min(members), len(members))
+
+
+def test_loop_that_does_not_settle_fails(spark):
+    loop = iteration.GraphLoop(edge_count=1, steps_per_plan=2, max_steps=4)
+    with pytest.raises(iteration.NotSettledError):
+        loop.run(spark.range(3), "id", lambda state, _: state, has_settled=lambda _: False)
