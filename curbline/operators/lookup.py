@@ -14,10 +14,10 @@ from curbline.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.curbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 32
+MIN_SALTS = 32
 
 # The joins that treat each fact on its own, and so allow the lookup to be copied.
-_JOIN_TYPES = ("inner", "left", "left_anti")
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
@@ -56,9 +56,12 @@ class Lookup:
             raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), on, how, where)
+        # Enough salts that a key with a third of the facts fills a third of the partitions.
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(MIN_SALTS, partitions // 3)
         # The partition number also separates identical rows, and a retried task repeats it.
-        dealt = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return _join(dealt, copies.hint("merge"), [*on, "_salt"], how, where).drop("_salt")
 
 
