@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from curbline.session import local_session
+from tests.assertions import rows_of
 from tests.datasets import hostile_tables, write_data_dir
 
 
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 50,000 realistic trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -46,6 +49,14 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Run a job on a data folder with the given rows, and return the result's rows in order."""
+    return lambda job, **tables: rows_of(
+        job(spark, write_data_dir(tmp_path_factory.mktemp("tables"), **tables))
+    )
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
