@@ -1,78 +1,109 @@
 """A ridge regression on categories: an intercept plus one effect for each feature's value.
 
 With categories alone, the normal equations are just counts of how often two values occur together.
-Spark gathers them in one aggregate, which builds no vector per row and needs no second pass.
+Spark gathers them in one pass over the examples. They are then solved by backfitting: each feature
+in turn is fitted to what the others leave unexplained. Counts and effects stay tables keyed by the
+true values, so a feature may have any number of them.
 """
 
 import itertools
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A feature's whole numbers are folded into this many slots, the last of which stands for null.
-# That bounds the equations, whatever the data holds, to about a million per pair of features.
-_SLOTS = 1024
+from curbline.network.iteration import GraphLoop
+from curbline.operators.lookup import Lookup
+from curbline.workspace import materialize
+
+# A null is a value like any other, kept as 0 with ``is_null`` set, because null keys do not join.
+_KEY = ["feature", "is_null", "value"]
+
+_SWEEPS_PER_CHECK = 2
+_MAX_SWEEPS = 1000
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """``effects`` holds the slots of all features in turn. An unseen value has no effect."""
+    """``effects`` has the ``effect`` of each value seen in training. An unseen one has none."""
 
     intercept: float
-    effects: Sequence[float]
+    effects: Lookup
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[Column], target: Column, prior: float
+        cls,
+        examples: DataFrame,
+        features: Sequence[Column],
+        target: Column,
+        prior: float,
+        tolerance: float = 1e-3,
     ) -> "AdditiveModel | None":
-        """Fit by least squares; ``None`` without examples.
+        """Fit whole-number features by least squares; ``None`` without examples.
 
-        Each effect is pulled toward zero as if ``prior`` more examples had shown none.
+        Each effect is pulled toward zero as if ``prior`` more examples had shown none. Sweeps end
+        when the last one has moved an example's effects by less than ``tolerance`` on average.
         """
-        sums = _pair_sums(examples, features, target).toArrow()
-        if not sums.num_rows:
+        pairs = materialize(_pair_sums(examples, features, target), "feature-pairs")
+        is_own = F.col("node") == F.col("neighbour")
+        n_pairs, intercept = pairs.agg(F.count("*"), F.sum("total") / F.sum("examples")).first()
+        if not n_pairs:
             return None
-        left, right, counts, totals = (column.to_numpy() for column in sums.columns)
-        seen, (left, right) = np.unique([left, right], return_inverse=True)
-        alone = left == right
-        intercept = totals[alone].sum() / counts[alone].sum()
-
-        together, excess = np.zeros((seen.size, seen.size)), np.zeros(seen.size)
-        together[left, right] = together[right, left] = counts
-        excess[left[alone]] = (totals - intercept * counts)[alone]
-        effects = np.zeros(len(features) * _SLOTS)
-        effects[seen] = np.linalg.solve(together + prior * np.eye(seen.size), excess)
-        return cls(float(intercept), effects.tolist())
-
-    def predict(self, features: Sequence[Column]) -> Column:
-        """The estimate of the target, from the same features that the model was fitted on."""
-        # As one text, the effects reach Spark in a single call and fold into a constant.
-        effects = F.from_json(F.lit(json.dumps(self.effects)), "array<double>")
-        return sum((F.get(effects, slot) for slot in _slots(features)), F.lit(self.intercept))
-
-
-def _slots(features: Sequence[Column]) -> list[Column]:
-    last = F.lit(_SLOTS - 1)
-    return [
-        number * _SLOTS + F.coalesce(F.pmod(feature, last), last).cast("int")
-        for number, feature in enumerate(features)
-    ]
+        loop = GraphLoop(n_pairs, _SWEEPS_PER_CHECK * len(features), _MAX_SWEEPS * len(features))
+        by_neighbour = loop.partition(pairs, "neighbour")
+        own = [
+            F.max(F.when(is_own, F.col(name))).alias(name)
+            for name in ("examples", "total", "effect", "move")
+        ]
+        explained = F.sum(F.when(~is_own, F.col("examples") * F.col("effect")).otherwise(0))
+        unexplained = F.col("total") - intercept * F.col("examples") - F.col("explained")
+
+        def refit(effects: DataFrame, step: int) -> DataFrame:
+            has_turn = F.col("node.feature") == step % len(features)
+            move = F.when(has_turn, unexplained / (F.col("examples") + prior) - F.col("effect"))
+            effect = F.col("effect") + F.zeroifnull(move)
+            updates = {"effect": effect, "move": F.coalesce(move, "move")}
+            offered = effects.select(F.col("node").alias("neighbour"), "effect", "move")
+            sums = offered.join(by_neighbour, "neighbour").groupBy("node")
+            return sums.agg(*own, explained.alias("explained")).withColumns(updates)
+
+        def has_settled(effects: DataFrame) -> bool:
+            mean_move = F.sum(F.col("examples") * F.abs("move")) / F.sum("examples")
+            return effects.agg(mean_move).first()[0] < tolerance
+
+        start = pairs.where(is_own).withColumns(dict.fromkeys(["effect", "move"], F.lit(0.0)))
+        effects = loop.run(start, "node", refit, has_settled)
+        return cls(intercept, Lookup.of(effects.select("node.*", "effect")))
+
+    def predict(self, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+        """Add the ``estimate`` of the target, from the features that the model was fitted on."""
+        estimated = rows.withColumn("estimate", F.lit(self.intercept))
+        for number, feature in enumerate(features):
+            keyed = estimated.withColumns(dict(zip(_KEY, _key(number, feature))))
+            estimate = (F.col("estimate") + F.zeroifnull("effect")).alias("estimate")
+            estimated = self.effects.join_to(keyed, _KEY, "left").select(*rows.columns, estimate)
+        return estimated
+
+
+def _key(number: int, value: Column) -> list[Column]:
+    return [F.lit(number), value.isNull(), F.zeroifnull(value.cast("long"))]
 
 
 def _pair_sums(examples: DataFrame, features: Sequence[Column], target: Column) -> DataFrame:
-    """For two slots, or one slot twice, the examples that have both and their total target."""
-    slots = {f"slot_{number}": slot for number, slot in enumerate(_slots(features))}
-    pairs = list(itertools.combinations_with_replacement(slots, 2))
-    both = F.stack(F.lit(len(pairs)), *itertools.chain(*pairs)).alias("left", "right")
+    """For two values, or one twice, the ``examples`` that have both and their ``total`` target."""
+    values = {f"value_{number}": feature for number, feature in enumerate(features)}
+    nodes = [
+        F.struct(*(part.alias(field) for field, part in zip(_KEY, _key(number, F.col(name)))))
+        for number, name in enumerate(values)
+    ]
+    pairs = list(itertools.product(nodes, repeat=2))
+    both = F.stack(F.lit(len(pairs)), *itertools.chain(*pairs)).alias("node", "neighbour")
     return (
-        examples.withColumns(slots)
-        .groupBy(*slots)
+        examples.withColumns(values)
+        .groupBy(*values)
         .agg(F.count("*").alias("examples"), F.sum(target).alias("total"))
         .select(both, "examples", "total")
-        .groupBy("left", "right")
-        .sum("examples", "total")
+        .groupBy("node", "neighbour")
+        .agg(F.sum("examples").alias("examples"), F.sum("total").alias("total"))
     )

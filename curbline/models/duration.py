@@ -27,9 +27,9 @@ def predict_durations(model: AdditiveModel | None, trips: DataFrame) -> DataFram
     """Add ``predicted_seconds`` to trips with a positive distance. No model gives no rows."""
     if model is None:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double")).where(F.lit(False))
-    seconds = F.exp(model.predict(_features())) * F.col(DISTANCE)
-    seconds = F.greatest(seconds, F.lit(MIN_PLAUSIBLE_SECONDS))
-    return trips.withColumn("predicted_seconds", F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS)))
+    seconds = F.greatest(F.exp("estimate") * F.col(DISTANCE), F.lit(MIN_PLAUSIBLE_SECONDS))
+    seconds = F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS)).alias("predicted_seconds")
+    return model.predict(trips, _features()).select(*trips.columns, seconds)
 
 
 def _features() -> list[Column]:

@@ -69,7 +69,8 @@ def repair_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the trips that the reports reject for a missing time, distance or tip."""
     trips = read_trips(spark, data_dir)
     repaired = repairs.repair_trips(repairs.fit_repair_model(trips), trips)
-    return repaired.select(FILE_MONTH, *DECLARED_COLUMNS, "repaired_columns")
+    outcome = ["status", "repaired_columns", "missing_columns"]
+    return repaired.select(FILE_MONTH, *DECLARED_COLUMNS, *outcome)
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,65 +1,100 @@
 """Complete the trips that the reports reject, from what the rest of each record says.
 
-A missing tip follows exactly from the total and the other charges. A missing distance is the usual
-one for the route or the fare, and a missing time follows from the usual duration. A missing zone
-cannot be told well enough, so such trips stay rejected.
+A missing tip follows exactly from the total and the other charges. Where some of those are not
+reported, it is what the route's usual charges leave of the total, and without a total it is the
+usual tip. A missing distance is the usual one for the route or the fare, and a missing time follows
+from the usual duration. A missing zone cannot be told well enough, so such trips stay rejected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.numeric import is_finite
-from curbline.functions.trips import paid_beyond_charges
+from curbline.functions.trips import all_present, paid_beyond_charges, sum_of_amounts
 from curbline.models.backoff import BackoffModel, quantile
-from curbline.models.features import log_band, on_grid
-from curbline.operators.validation import plausible_trips, rejected_trips, usable_trips
+from curbline.models.features import log_band
+from curbline.operators.validation import plausible_trips, rejected_trips
 from curbline.schema import (
     DISTANCE,
     DROPOFF_TIME,
     DURATION,
     FARE,
     PICKUP_TIME,
+    PICKUP_ZONE,
     REQUIRED_COLUMNS,
     ROUTE,
+    SURCHARGES,
     TIP,
+    TOTAL,
 )
 
 _CONTEXTS = {
     "log_miles": [ROUTE, ["fare_band"]],
     "log_seconds": [["distance_band", "fare_band"], ["fare_band"], ["distance_band"]],
+    "log_tip": [["payment_type", "fare_band"], ["payment_type"]],
+    "local_charges": [ROUTE, [PICKUP_ZONE]],
 }
 _MIN_EXAMPLES = 5
 
+# The charges that depend on where a trip goes, and that some meters do not report.
+_LOCAL_CHARGES = ["congestion_surcharge", "airport_fee"]
+
 
 def fit_repair_model(trips: DataFrame) -> BackoffModel:
-    """Learn the usual distances and durations from the plausible trips, in one scan."""
-    targets = {
-        target: on_grid(F.ln(source), step=0.02, limit=10.0)
-        for target, source in zip(_CONTEXTS, (DISTANCE, DURATION))
+    """Learn usual distances, durations, charges and tips from the plausible trips, in one scan."""
+    logs = {
+        "log_miles": F.ln(DISTANCE),
+        "log_seconds": F.ln(DURATION),
+        "log_tip": F.log1p(F.abs(TIP)),
     }
+    targets = {name: F.when(is_finite(log), F.rint(log * 50) / 50) for name, log in logs.items()}
+    local_charges = F.abs(sum_of_amounts(_LOCAL_CHARGES))
+    reported = all_present(*_LOCAL_CHARGES) & is_finite(local_charges)
+    targets["local_charges"] = F.when(reported, F.round(local_charges, 2))
     examples = _with_features(plausible_trips(trips)).withColumns(targets)
     return BackoffModel.fit(examples, _CONTEXTS, {"median": quantile(0.5)}, _MIN_EXAMPLES)
 
 
 def repair_trips(model: BackoffModel, trips: DataFrame) -> DataFrame:
-    """The rejected trips that can be made usable, with the names of their ``repaired_columns``."""
+    """Every rejected trip, with whatever could be filled in.
+
+    ``status`` is ``repaired`` if the trip is now usable and ``rejected`` if it is not.
+    ``repaired_columns`` names what was filled in, and ``missing_columns`` what is still null.
+    """
+    missing = F.array_compact(F.array(*(F.when(F.isnull(n), n) for n in REQUIRED_COLUMNS)))
     pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
     duration = F.rint(F.exp("log_seconds_median")) * clock.seconds(1)
-    unbilled = paid_beyond_charges()
     estimates = {
         PICKUP_TIME: dropoff - duration,
         DROPOFF_TIME: pickup + duration,
         DISTANCE: F.round(F.exp("log_miles_median"), 2),
-        TIP: F.when(is_finite(unbilled), F.round(unbilled, 2)),
+        TIP: F.round(_estimated_tip(), 2),
     }
-    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS))
     completed = (
         model.predict(_with_features(rejected_trips(trips)))
-        .withColumn("repaired_columns", missing)
+        .withColumn("gaps", missing)
         .withColumns({name: F.coalesce(name, estimate) for name, estimate in estimates.items()})
     )
-    return usable_trips(completed).select(*trips.columns, "repaired_columns")
+    return completed.select(
+        *trips.columns,
+        F.when(F.size(missing) == 0, "repaired").otherwise("rejected").alias("status"),
+        F.array_join(F.array_except("gaps", missing), ",").alias("repaired_columns"),
+        F.array_join(missing, ",").alias("missing_columns"),
+    )
+
+
+def _estimated_tip() -> Column:
+    sign = F.when(F.coalesce(TOTAL, FARE) < 0, -1).otherwise(1)
+    exact = paid_beyond_charges()
+    unreported = F.col("local_charges_median") - F.abs(sum_of_amounts(_LOCAL_CHARGES))
+    unreported = F.greatest(F.when(~all_present(*_LOCAL_CHARGES), unreported), F.lit(0))
+    remainder = sign * (F.col(TOTAL) - F.col(FARE) - sum_of_amounts(SURCHARGES)) - unreported
+    return (
+        F.when(is_finite(exact), exact)
+        .when(is_finite(remainder), sign * F.greatest(remainder, F.lit(0)))
+        .otherwise(sign * F.expm1("log_tip_median"))
+    )
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

@@ -87,11 +87,22 @@ def test_additive_model_is_the_ridge_solution(spark):
 
     features = [F.col("a"), F.col("b")]
     examples = spark.createDataFrame(rows, "a long, b int, y double")
-    estimate = AdditiveModel.fit(examples, features, F.col("y"), prior=5).predict(features)
-    found = rows_of(spark.createDataFrame(questions, "a long, b int").withColumn("y", estimate))
+    model = AdditiveModel.fit(examples, features, F.col("y"), prior=5, tolerance=1e-7)
+    found = rows_of(model.predict(spark.createDataFrame(questions, "a long, b int"), features))
     assert [row[2] for row in found] == pytest.approx(list(targets.mean() + asked @ effects))
 
 
+def test_zones_with_any_ids_get_their_own_durations(run_job):
+    seconds = {1: 300, 1024: 1800, 2**40 + 1: 900}
+    trips = [
+        trip(f"2024-0{month}-10 08:00", duration, route=(zone_id, 7))
+        for zone_id, duration in seconds.items()
+        for month in [1] * 200 + [2, 3, 4]
+    ]
+    found = {row[1]: row[-1] for row in run_job(jobs.predict_trip_duration, trips=trips)}
+    assert found == pytest.approx(seconds, rel=0.03)
+
+
 def test_durations_beat_a_constant_speed(spark, sample_dir):
     training, held_out = split(plausible(read_rows(sample_dir)), sample_dir)
     pace = sum(row["seconds"] for row in training) / sum(row[DISTANCE] for row in training)
@@ -151,9 +162,11 @@ def test_held_out_answers_do_not_shape_the_predictions(spark, tmp_path):
         newest = [trip(f"2024-0{n}-10 08:00", payment_type=1, **answers) for n in (2, 3, 4)] * 30
         zones = [zone(2, "Centre"), zone(3, "East")]
         data_dir = write_data_dir(tmp_path / name, trips=history + newest, zones=zones)
-        return [{row[-1] for row in rows_of(job(spark, data_dir))} for job in PREDICTING_JOBS[1:]]
+        return [{row[-1] for row in rows_of(job(spark, data_dir))} for job in PREDICTING_JOBS]
 
-    assert predictions("a") == predictions("b", route=(1, 3), tip=90.0, **{TOTAL: 100.0})
+    unchanged = predictions("a")
+    assert predictions("b", route=(1, 3), tip=90.0, **{TOTAL: 100.0})[1:] == unchanged[1:]
+    assert predictions("c", seconds=9000)[0] == unchanged[0]
 
 
 def test_repairs_come_close_to_values_that_were_blanked(spark, sample_dir):
@@ -163,11 +176,14 @@ def test_repairs_come_close_to_values_that_were_blanked(spark, sample_dir):
     damaged = [row | {"vendorid": n, blanks[n % 5]: None} for n, row in enumerate(truths)]
     model = repairs.fit_repair_model(frame(spark, training))
     repaired = repairs.repair_trips(model, frame(spark, damaged + truths)).toArrow().to_pylist()
-    assert len(repaired) == len(complete(damaged, PICKUP_ZONE))
+    assert Counter((row["status"], row["missing_columns"]) for row in repaired) == {
+        ("repaired", ""): len(complete(damaged, PICKUP_ZONE)),
+        ("rejected", PICKUP_ZONE): len(damaged[4::5]),
+    }
 
     errors, guessing = defaultdict(list), defaultdict(list)
     usual = {name: statistics.median(r[name] for r in training) for name in (DISTANCE, "seconds")}
-    for row in repaired:
+    for row in complete(repaired, PICKUP_ZONE):
         name, truth = row["repaired_columns"], truths[row["vendorid"]]
         assert all(row[other] == truth[other] for other in REQUIRED_COLUMNS if other != name)
         error = abs(row[name] - truth[name])
@@ -179,11 +195,26 @@ def test_repairs_come_close_to_values_that_were_blanked(spark, sample_dir):
         assert sum(errors[name]) < 0.4 * sum(guessing[name])
 
 
-def test_repaired_trips_are_usable(spark, data_dir):
-    repaired = jobs.repair_incomplete_trips(spark, data_dir).toArrow()
-    assert not any(repaired[name].null_count for name in REQUIRED_COLUMNS)
-    assert all(repaired["repaired_columns"].to_pylist())
-    assert bool(repaired.num_rows) == bool(read_rows(data_dir))
+def test_every_reject_is_either_made_usable_or_says_what_it_lacks(spark, data_dir):
+    rows = read_rows(data_dir)
+    outcomes = jobs.repair_incomplete_trips(spark, data_dir).toArrow().to_pylist()
+    assert len(outcomes) == len(rows) - len(complete(rows, *REQUIRED_COLUMNS))
+    for row in outcomes:
+        missing = [name for name in REQUIRED_COLUMNS if row[name] is None]
+        assert row["missing_columns"] == ",".join(missing) and TIP not in missing
+        assert row["status"] == ("rejected" if missing else "repaired")
+
+
+def test_tip_is_estimated_where_a_surcharge_or_the_total_is_not_reported(run_job):
+    charges = dict.fromkeys(SURCHARGES, 0.0) | {"congestion_surcharge": 2.5}
+    unreported = trip(tip=None, **charges) | {"congestion_surcharge": None, TOTAL: 16.5}
+    without_total = trip(tip=None, **charges) | {TOTAL: None}
+    trips = [*[trip(**charges)] * 5, unreported, without_total]
+    found = run_job(jobs.repair_incomplete_trips, trips=trips)
+    assert [row[-5:] for row in found] == [
+        (pytest.approx(1.0, abs=0.02), None, "repaired", TIP, ""),
+        (4.0, 16.5, "repaired", TIP, ""),
+    ]
 
 
 def test_forecast_beats_repeating_four_weeks_and_never_looks_ahead(spark, sample_dir):
