@@ -5,6 +5,8 @@ a row's lot is a hash of its place in its file, which also gives identical rows
 The input must therefore be a Parquet scan, filtered or not.
 """
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,16 @@ _RESOLUTION = 64
 
 
 def _lot(rows: DataFrame, seed: int) -> Column:
-    """A uniform integer from 0 to 2**63 - 1."""
+    """A uniform integer from 0 to 2**63 - 1.
+
+    A file counts by its path below the folder that all files share. So files of one name in
+    different folders draw different lots, and a table that is moved draws the same.
+    """
+    folders = [path.split("/")[:-1] for path in rows.inputFiles()]
+    depth = max(map(len, folders), default=0) - len(commonprefix(folders)) + 1
     file = rows.metadataColumn("_metadata")
-    mixed = F.xxhash64(F.lit(seed), file["file_name"], file["file_size"], file["row_index"])
+    path = F.substring_index(file["file_path"], "/", -depth)
+    mixed = F.xxhash64(F.lit(seed), path, file["file_size"], file["row_index"])
     return F.shiftrightunsigned(mixed, 64 - _LOT_BITS)
 
 

@@ -10,7 +10,7 @@ from curbline.analytics import jobs, routes
 from curbline.schema import DECLARED_COLUMNS, FILE_MONTH, PICKUP_TIME, PICKUP_ZONE, ROUTE
 from curbline.sources.trip_files import read_declared_trips
 from tests.assertions import rows_of
-from tests.datasets import trip, write_data_dir
+from tests.datasets import trip, write_data_dir, write_file
 from tests.plain import complete, plausible, read_rows
 
 
@@ -90,3 +90,18 @@ def test_sample_depends_on_the_seed_and_not_on_the_splits(spark, tmp_path, confi
     configure("spark.sql.files.maxPartitionBytes", 8 * 1024)
     assert rows_of(job(spark, data_dir, seed=1)) == first
     assert rows_of(job(spark, data_dir, seed=2)) != first
+
+
+def test_equal_files_in_different_folders_draw_different_lots_wherever_they_lie(spark, tmp_path):
+    day = [trip(f"2024-01-10 {hour:02}:00") for hour in range(24)]
+    for folder in range(400):
+        write_file(tmp_path / "a" / "trips.parquet" / f"folder={folder}" / "part-0.parquet", day)
+    counts = rows_of(jobs.sampled_hourly_counts(spark, str(tmp_path / "a")))
+    assert all(abs(estimate - 400) <= 15 * math.sqrt(400) + 30 for _, _, estimate, _ in counts)
+    sample = rows_of(jobs.draw_trip_sample(spark, str(tmp_path / "a")))
+    hours = Counter(pickup.hour for _, pickup, *_ in sample)
+    assert len(sample) == 96 and max(hours.values()) / 96 - 1 / 24 <= 2.5 / math.sqrt(96)
+
+    (tmp_path / "b").mkdir()
+    moved = (tmp_path / "a").rename(tmp_path / "b" / "moved")
+    assert rows_of(jobs.sampled_hourly_counts(spark, str(moved))) == counts
