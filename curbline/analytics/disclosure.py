@@ -1,34 +1,49 @@
 """Route counts that can be published without singling out anyone's trip."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.trips import all_present, pickup_date
-from curbline.operators.totals import count_trips
 from curbline.operators.zones import with_borough
-from curbline.schema import PICKUP_TIME, ROUTE
+from curbline.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 
 _BOROUGHS = ["pickup_borough", "destination_borough"]
+_KEYS = ["pickup_date", "period", *_BOROUGHS, *ROUTE]
 
 
-def protected_route_counts(trips: DataFrame, zones: DataFrame, min_trips: int = 5) -> DataFrame:
-    """Daily trips by route, in which no row names a place for fewer than ``min_trips`` trips.
+def protected_route_counts(trips: DataFrame, zones: DataFrame, min_rides: int = 5) -> DataFrame:
+    """Daily rides by route, in which no row rests on fewer than ``min_rides`` rides.
+
+    Records with the same times and route are one ride, so that repeats and reversals cannot fill
+    the threshold. A record without a drop-off time counts only if no other shares its pickup.
 
     Rarer routes are pooled by their boroughs, and pools that are still too small, or lack a
-    borough, into one row for the city; ``detail`` tells which. Nothing is suppressed, so each date
-    adds up to its trips with both zone ids.
+    borough, into one row for the city; ``detail`` tells which. City rows that are too small are
+    pooled by month, then by year and then over all dates; ``period`` tells which, and
+    ``pickup_date`` is its start. So the counts add up to all rides with both zone ids, unless even
+    the last pool is too small and has to be withheld.
     """
-    counts = count_trips(trips.where(all_present(PICKUP_TIME, *ROUTE)), pickup_date(), *ROUTE)
+
+    def pool(counts: DataFrame, is_safe: Column, coarser: dict[str, Column | None]) -> DataFrame:
+        keys = {key: F.when(is_safe, F.col(key)).otherwise(value) for key, value in coarser.items()}
+        return counts.withColumns(keys).groupBy(*_KEYS).agg(F.sum("trip_count").alias("trip_count"))
+
+    rides = trips.where(all_present(PICKUP_TIME, *ROUTE)).select(PICKUP_TIME, DROPOFF_TIME, *ROUTE)
+    pickups = rides.distinct().groupBy(PICKUP_TIME, *ROUTE).agg(F.count(DROPOFF_TIME).alias("n"))
+    counts = pickups.groupBy(pickup_date(), F.lit("day").alias("period"), *ROUTE).agg(
+        F.sum(F.greatest("n", F.lit(1))).alias("trip_count")
+    )
     for zone, name in zip(ROUTE, _BOROUGHS):
         counts = with_borough(counts, zones, zone, name, how="left")
-    keys = ["pickup_date", *_BOROUGHS, *ROUTE]
+
+    is_large = F.col("trip_count") >= min_rides
     for places in (ROUTE, _BOROUGHS):
         named = all_present(*ROUTE) | all_present(*places)
-        is_safe = named & (F.col("trip_count") >= min_trips)
-        counts = (
-            counts.withColumns({name: F.when(is_safe, F.col(name)) for name in places})
-            .groupBy(*keys)
-            .agg(F.sum("trip_count").alias("trip_count"))
-        )
+        counts = pool(counts, named & is_large, dict.fromkeys(places))
+    for period in ("month", "year", "all"):
+        start = None if period == "all" else F.trunc("pickup_date", period)
+        counts = pool(counts, is_large, {"pickup_date": start, "period": F.lit(period)})
+
     detail = F.when(all_present(*ROUTE), "zone").when(all_present(*_BOROUGHS), "borough")
-    return counts.select(*keys, detail.otherwise("city").alias("detail"), "trip_count")
+    detail = detail.otherwise("city").alias("detail")
+    return counts.where(is_large).select(*_KEYS, detail, "trip_count")

@@ -2,13 +2,13 @@
 
 import functools
 import random
-from collections import Counter
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from curbline.analytics import jobs
-from curbline.schema import CONGESTION_FEE, FARE, PICKUP_TIME, ROUTE
+from curbline.schema import CONGESTION_FEE, DROPOFF_TIME, FARE, PICKUP_TIME, ROUTE
 from tests.assertions import rows_of
 from tests.datasets import in_new_layout, trip, write_data_dir, zone
 from tests.plain import complete, read_rows
@@ -41,15 +41,14 @@ def test_pooling_finds_the_largest_matching(spark, tmp_path):
     assert sum(row[3] for row in found) == sum(map(most_pairs, pickups.values()))
 
 
-def test_published_counts_hide_rare_routes_and_lose_no_trip(spark, hostile_dir):
-    routed = complete(read_rows(hostile_dir), PICKUP_TIME, *ROUTE)
-    totals, details = Counter(), set()
-    for day, *places, detail, count in rows_of(jobs.publishable_route_counts(spark, hostile_dir)):
-        assert count >= 5 or places == [None] * 4
-        totals[day] += count
-        details.add(detail)
-    assert totals == Counter(row[PICKUP_TIME].date() for row in routed)
-    assert {"zone", "city"} <= details
+def test_published_counts_hide_rare_routes_and_lose_at_most_four_rides(spark, hostile_dir):
+    dropoffs = defaultdict(set)
+    for row in complete(read_rows(hostile_dir), PICKUP_TIME, *ROUTE):
+        dropoffs[tuple(row[name] for name in (PICKUP_TIME, *ROUTE))].add(row[DROPOFF_TIME])
+    rides = sum(len(times - {None}) or 1 for times in dropoffs.values())
+    *_, details, counts = zip(*rows_of(jobs.publishable_route_counts(spark, hostile_dir)))
+    assert min(counts) >= 5 and 0 <= rides - sum(counts) < 5
+    assert {"zone", "city"} <= set(details)
 
 
 def test_fee_effect_is_the_change_beyond_that_of_the_other_zones(spark, tmp_path):
