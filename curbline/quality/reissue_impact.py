@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from curbline.functions.trips import duration_seconds, pickup_date
 from curbline.operators.comparison import Comparison
-from curbline.operators.conform import union_all
 from curbline.schema import (
     AMOUNTS,
     DECLARED_COLUMNS,
@@ -18,7 +17,7 @@ from curbline.schema import (
     PICKUP_ZONE,
     TIP,
 )
-from curbline.warehouse.reissues import plan_replacement
+from curbline.warehouse.reissues import highest_issues, plan_replacement, rows_of_issues
 from curbline.workspace import checkpoint
 
 _DAILY_KEYS = ["pickup_date", PICKUP_ZONE]
@@ -84,10 +83,11 @@ def compare_daily_figures(trips: DataFrame, reissues: DataFrame) -> Comparison:
 
     Both sides share the trips of the untouched months, so one aggregate yields the two reports.
     """
-    untouched, old, new = plan_replacement(trips, reissues)
-    marked = union_all(
-        rows.withColumns({"before": F.lit(before), "after": F.lit(after)})
-        for rows, before, after in ((untouched, True, True), (old, True, False), (new, False, True))
+    current = highest_issues(reissues)
+    stays = ~F.col(FILE_MONTH).isin(list(current))
+    reissued = rows_of_issues(reissues, current).select(*trips.columns)
+    marked = trips.withColumns({"before": F.lit(True), "after": stays}).unionByName(
+        reissued.withColumns({"before": F.lit(False), "after": F.lit(True)})
     )
     sides = ["before", "after"]
     figures = checkpoint(
