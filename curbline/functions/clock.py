@@ -36,7 +36,8 @@ MONTH_NAMES = [
 ]
 
 # Given a format, ``to_timestamp_ltz`` and ``to_timestamp_ntz`` relabel a timestamp of the other
-# kind and keep its microseconds. Without one they would shift it by the session's zone.
+# kind and keep its microseconds. Without one they would shift it by the session's zone. Spark
+# does not document this, so the package is pinned to the release line on which it is tested.
 _FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
