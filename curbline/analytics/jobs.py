@@ -11,6 +11,7 @@ from curbline.analytics import (
     previews,
     routes,
     speeds,
+    tours,
     trends,
 )
 from curbline.operators.conform import conform
@@ -86,6 +87,11 @@ def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.waits_for_next_pickup(read_trips(spark, data_dir))
 
 
+def chain_taxi_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rides chained into tours that one taxi could drive, with their idle time."""
+    return tours.chain_tours(read_trips(spark, data_dir))
+
+
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that would be saved if small parties on the same route shared a taxi."""
     return pooling.pooling_by_hour(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The command line: publish the reports, verify two runs, or run any job on a data folder."""
+"""The command line: check and conform trip files, publish and verify reports, or run any job."""
 
 import argparse
 import inspect
@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 from curbline.catalog import JOBS, writes_output
 from curbline.plans import runs
 from curbline.plans.verification import verify_runs
+from curbline.quality.deliveries import check_delivery
 from curbline.session import build_session
 from curbline.sources.tables import replace_table, table_path
+from curbline.warehouse.loading import conform_trip_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,6 +59,15 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("optimized_dir")
     verify.set_defaults(action=_verify)
 
+    check = commands.add_parser("check", help="list the faults of a folder of trip files")
+    check.add_argument("folder")
+    check.set_defaults(action=_check)
+
+    conform = commands.add_parser("conform", help="unite a folder of trip files in one table")
+    conform.add_argument("folder")
+    conform.add_argument("table")
+    conform.set_defaults(action=_conform)
+
     job = commands.add_parser("job", help="run one job on a data folder")
     job.add_argument("name", choices=JOBS, metavar="name", help="see the list command")
     job.add_argument("data_dir")
@@ -87,6 +98,15 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     verify_runs(spark, arguments.standard_dir, arguments.optimized_dir).show(truncate=False)
 
 
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files = check_delivery(spark, arguments.folder)
+    files.show(files.count(), truncate=False)
+
+
+def _conform(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    conform_trip_files(spark, arguments.folder, arguments.table)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, data_dir, output_dir = JOBS[arguments.name], arguments.data_dir, arguments.output_dir
     if not output_dir:

@@ -1,31 +1,36 @@
 """The totals of each trip file, kept so that a later run reads only new and changed files."""
 
+import hashlib
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.concurrency import map_concurrently
 from curbline.operators.validation import NullPolicy, usable_trips
 from curbline.plans.suites import dimension_totals
-from curbline.sources.filesystem import Storage
 from curbline.sources.tables import empty_table, read_stored, replace_partitions
-from curbline.sources.trip_files import SOURCE_TABLE, SOURCED_SCHEMA, read_trip_files, source_name
+from curbline.sources.trip_files import SOURCE_TABLE, SOURCED_SCHEMA, TripFile, read_trip_files
 
 _VERSION = [SOURCE_TABLE, "fingerprint"]
 
 
 def refresh_file_totals(
-    spark: SparkSession, paths: list[str], store: str, nulls: NullPolicy
+    spark: SparkSession, files: list[TripFile], store: str, nulls: NullPolicy
 ) -> DataFrame:
     """Bring the table ``store`` up to date, and return its totals of exactly the given files.
 
     Totals count only while their file is listed and has the fingerprint under which it was read,
     so a file that was withdrawn or published again leaves no trace in the reports. Each file's
     totals are one Parquet file, which a stopped run has either stored whole or not at all.
+
+    A subfolder counts as one file, whose fingerprint covers the name, size and time of every part.
     """
-    fingerprints = map_concurrently(spark, Storage(spark, paths[0]).fingerprint, paths)
+    fingerprints = defaultdict(hashlib.sha256)
+    for file in files:
+        fingerprints[file.source].update(f"{file.name} {file.size} {file.modified}\n".encode())
     # A strict run must not trust totals from which a lenient one has dropped trips.
-    versions = [[source_name(path) for path in paths], [f"{mark} {nulls}" for mark in fingerprints]]
-    listed = spark.createDataFrame(pa.table(versions, names=_VERSION))
+    marks = [f"{fingerprint.hexdigest()} {nulls}" for fingerprint in fingerprints.values()]
+    listed = spark.createDataFrame(pa.table([list(fingerprints), marks], names=_VERSION))
 
     def totals_of(trips: DataFrame) -> DataFrame:
         return dimension_totals(usable_trips(trips, nulls), SOURCE_TABLE).join(listed, SOURCE_TABLE)
@@ -36,7 +41,7 @@ def refresh_file_totals(
         return read_stored(spark, store, columns).join(listed, _VERSION, "left_semi")
 
     known = {name for (name,) in current().select(SOURCE_TABLE).distinct().collect()}
-    if due := [path for path in paths if source_name(path) not in known]:
+    if due := [file for file in files if file.source not in known]:
         new_totals = totals_of(read_trip_files(spark, due))
         replace_partitions(new_totals.repartition(SOURCE_TABLE), store, [SOURCE_TABLE])
     return current()

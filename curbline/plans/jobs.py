@@ -1,6 +1,7 @@
 """The core reports, each run alone on the tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.functions.trips import pickup_date, pickup_hour, pickup_month_number
 from curbline.operators.ordering import sort_and_number
@@ -9,10 +10,12 @@ from curbline.operators.validation import usable_trips
 from curbline.operators.zones import unique_labels
 from curbline.plans import reports
 from curbline.plans.runs import explore
+from curbline.plans.sync import sync_csv_folder
 from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
-from curbline.sources.csv_files import publish_csv, read_csv
-from curbline.sources.filesystem import join_path
-from curbline.sources.tables import read_trips, read_zones, table_path
+from curbline.sources.csv_files import FILE_NAME, publish_csv, read_csv
+from curbline.sources.filesystem import Storage, join_path
+from curbline.sources.tables import empty_table, read_table, read_trips, read_zones, table_path
+from curbline.warehouse.reissues import plan_replacement
 from curbline.workspace import fresh_folder
 
 
@@ -92,6 +95,29 @@ def publish_zone_report_csv(
     return read_csv(spark, path, report.schema)
 
 
+def sync_reports_to_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish daily zone demand as monthly CSV files, then renew those that the reissues change.
+
+    Returns the lines that the store then holds, each with the ``edition`` that wrote its file.
+    """
+    folder = output_dir or fresh_folder(spark, "zone-demand")
+    trips = read_trips(spark, data_dir)
+    untouched, _, reissued = plan_replacement(trips, read_table(spark, data_dir, "trip_reissues"))
+    file_name = F.concat(F.date_format("pickup_date", "yyyy-MM"), F.lit(".csv")).alias(FILE_NAME)
+    for edition in (trips, untouched.union(reissued)):
+        lines = count_trips(usable_trips(edition), pickup_date(), PICKUP_ZONE)
+        filed = lines.select(file_name, "*")
+        changes = sync_csv_folder(filed, folder, order_by=["pickup_date", PICKUP_ZONE])
+
+    if files := Storage(spark, folder).find(folder, "*.csv"):
+        stored = read_csv(spark, files, lines.schema).select("_metadata.file_name", "*")
+    else:
+        stored = empty_table(spark, filed.schema)
+    return stored.withColumn("edition", F.col(FILE_NAME).isin(changes.written).cast("int") + 1)
+
+
 def sort_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips per route in key order, with numbered rows."""
     daily = count_trips(read_trips(spark, data_dir), pickup_date(), *ROUTE)

@@ -63,13 +63,13 @@ def run_bucket(
     file. The reports go to ``output_folder`` under the same root. An ``incremental`` run keeps each
     file's totals there too, and reads only the files that are new or changed since the last one.
     """
-    paths = find_trip_files(spark, join_path(root, TRIP_FOLDER))
+    files = find_trip_files(spark, join_path(root, TRIP_FOLDER))
     zones = read_zone_csv(spark, join_path(root, LOOKUP_FILE))
     if incremental:
-        by_file = refresh_file_totals(spark, paths, join_path(root, TOTALS_FOLDER), nulls)
+        by_file = refresh_file_totals(spark, files, join_path(root, TOTALS_FOLDER), nulls)
         totals = merge_totals(by_file, *DIMENSION_KEY)
     else:
-        totals = dimension_totals(usable_trips(read_trip_files(spark, paths), nulls))
+        totals = dimension_totals(usable_trips(read_trip_files(spark, files), nulls))
     return _run(totals, zones, join_path(root, output_folder), optimized)
 
 

@@ -154,16 +154,18 @@ def _report_of(figures: DataFrame, report: Report) -> DataFrame:
 
 def stack_reports(suite: Suite) -> DataFrame:
     """A suite as one long table of ``report``, ``group_key``, ``trips`` and ``average``."""
+    return union_all(rows.select(*stacked_columns(report)) for report, rows in suite.items())
+
+
+def stacked_columns(report: Report) -> list[Column]:
+    """The columns of ``stack_reports`` for the rows of one report."""
 
     def optional(name: str | None) -> Column:
         return F.col(name) if name else F.lit(None)
 
-    return union_all(
-        rows.select(
-            F.lit(report.name).alias("report"),
-            F.col(report.key).cast("string").alias("group_key"),
-            optional(report.rate).cast("long").alias("trips"),
-            optional(report.average).cast("double").alias("average"),
-        )
-        for report, rows in suite.items()
-    )
+    return [
+        F.lit(report.name).alias("report"),
+        F.col(report.key).cast("string").alias("group_key"),
+        optional(report.rate).cast("long").alias("trips"),
+        optional(report.average).cast("double").alias("average"),
+    ]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbline.concurrency import map_concurrently
 from curbline.operators.comparison import Comparison
@@ -14,14 +15,18 @@ from curbline.plans.suites import (
     STANDARD_REPORTS,
     Report,
     Suite,
-    stack_reports,
+    stacked_columns,
 )
-from curbline.sources.csv_files import read_csv
-from curbline.sources.filesystem import join_path
+from curbline.schema import struct_of
+from curbline.sources.csv_files import MALFORMED_LINE, read_csv
+from curbline.sources.filesystem import Storage, join_path
+from curbline.sources.tables import empty_table
 
 # Sums of doubles depend on the order of their terms; this is far above that noise.
 RELATIVE_TOLERANCE = 1e-9
 
+_UNPARSED = "unparsed"
+
 
 def verify_runs(spark: SparkSession, standard_dir: str, optimized_dir: str) -> DataFrame:
     """Compare the files that two runs published. Differences are reported, never raised."""
@@ -31,18 +36,35 @@ def verify_runs(spark: SparkSession, standard_dir: str, optimized_dir: str) -> D
 
 
 def _read_as_found(spark: SparkSession, folder: str, reports: list[Report]) -> Suite:
-    """Each file under its report's schema, or as text if its header is another."""
+    """Each file under its report's schema, or as text if its header is another.
+
+    A missing file has no rows and no columns.
+    """
 
     def read(report: Report) -> DataFrame:
         path = join_path(folder, report.file_name)
+        if not Storage(spark, path).exists(path):
+            return empty_table(spark, T.StructType())
         texts = read_csv(spark, path, lenient=True)
         if texts.columns != report.schema.names:
             return texts
-        return read_csv(spark, path, report.schema, lenient=True)
+        as_text = struct_of(dict.fromkeys([*texts.columns, MALFORMED_LINE], T.StringType()))
+        return _parse(read_csv(spark, path, as_text, lenient=True), report.schema)
 
     return dict(zip(reports, map_concurrently(spark, read, reports)))
 
 
+def _parse(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The typed rows, with the names of the columns in which each is ``unparsed``."""
+    values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    failures = [
+        F.when(F.isnotnull(MALFORMED_LINE) | (F.isnotnull(name) & value.isNull()), name)
+        for name, value in values.items()
+    ]
+    unparsed = F.array_compact(F.array(*failures))
+    return texts.withColumns({**values, _UNPARSED: unparsed}).drop(MALFORMED_LINE)
+
+
 def split_fused_report(optimized: Suite) -> Suite:
     """An optimized suite in the shape of the standard one."""
     split = {report: rows for report, rows in optimized.items() if report != HOURLY_FUSED}
@@ -55,7 +77,8 @@ def compare_suites(baseline: Suite, other: Suite) -> DataFrame:
     """One verdict for each report of two suites in the standard shape.
 
     ``differing`` overlooks floating-point noise, while ``exact_match`` does not. A report that has
-    unexpected column names or types on either side has no pairs and is no match.
+    unexpected column names or types on either side has no pairs and is no match. A row whose key or
+    value could not be parsed matches nothing, not even the same text on the other side.
     """
     sides = baseline, other
     sound = [report for report in baseline if all(_fits(side[report], report) for side in sides)]
@@ -70,12 +93,24 @@ def compare_suites(baseline: Suite, other: Suite) -> DataFrame:
 
 
 def _fits(rows: DataFrame, report: Report) -> bool:
-    return rows.schema.simpleString() == report.schema.simpleString()
+    return rows.drop(_UNPARSED).schema.simpleString() == report.schema.simpleString()
+
+
+def _stack(suite: Suite, side: str) -> DataFrame:
+    """One long table, in which a row that was not parsed has its side's name as a further value."""
+
+    def stack(report: Report, rows: DataFrame) -> DataFrame:
+        unparsed = F.col(_UNPARSED) if _UNPARSED in rows.columns else F.array()
+        is_damaged = F.arrays_overlap(unparsed, F.lit(report.schema.names))
+        return rows.select(*stacked_columns(report), F.when(is_damaged, side).alias("damaged_in"))
+
+    return union_all(stack(report, rows) for report, rows in suite.items())
 
 
 def _compare(baseline: Suite, other: Suite) -> DataFrame:
-    comparison = Comparison(stack_reports(baseline), stack_reports(other), ["report", "group_key"])
-    deviation = F.coalesce(*map(comparison.deviation, comparison.measures))
+    sides = _stack(baseline, "baseline"), _stack(other, "other")
+    comparison = Comparison(*sides, ["report", "group_key"])
+    deviation = F.coalesce(*map(comparison.deviation, comparison.numeric_measures))
     verdicts = comparison.pairs.groupBy("report").agg(
         *comparison.key_counts(RELATIVE_TOLERANCE),
         F.round(F.avg(deviation), 6).alias("mean_pct_deviation"),

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, which then runs many times slower than plain plans.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes to a few partitions then does so without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

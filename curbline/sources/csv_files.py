@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.sources.filesystem import Storage
 
+FILE_NAME = "file_name"
+MALFORMED_LINE = "malformed_line"
+
 # RFC 4180 with a header: quotes are doubled, and backslashes and outer spaces are plain text.
 _DIALECT = {
     "header": True,
@@ -28,23 +31,44 @@ def publish_csv(report: DataFrame, path: str, order_by: Sequence[Column | str])
     zones and not on the number of trips. The work that leads to them stays parallel.
     """
     rows = report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order_by))
-    writer = rows.write.mode("overwrite").options(compression="none", **_DIALECT)
+    Storage(report.sparkSession, path).replace_file(path, _writer(rows).csv)
+
+
+def publish_csv_files(report: DataFrame, folder: str, order_by: Sequence[Column | str]) -> None:
+    """As ``publish_csv``, in one job, for the rows of each value of the column ``file_name``."""
+    rows = report.repartition(FILE_NAME)
+    rows = rows.sortWithinPartitions(FILE_NAME, *map(F.asc_nulls_last, order_by))
+    writer = _writer(rows).partitionBy(FILE_NAME).option("partitionOverwriteMode", "static")
+    Storage(report.sparkSession, folder).replace_files(folder, writer.csv)
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """The line that a published file has for a row."""
+    return F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
     # A cluster-wide limit on the records per file would split the report.
-    Storage(report.sparkSession, path).replace_file(path, writer.option("maxRecordsPerFile", 0).csv)
+    return rows.write.mode("overwrite").options(compression="none", maxRecordsPerFile=0, **_DIALECT)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, lenient: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType | None = None,
+    lenient: bool = False,
 ) -> DataFrame:
-    """Read a CSV file with a header, as text columns or under a schema with the same names.
+    """Read CSV files with a header, as text columns or under a schema with the same names.
 
-    A value that does not fit fails the job, or becomes null if the reading is ``lenient``.
+    A value that does not fit fails the job, or becomes null if the reading is ``lenient``. A text
+    column ``malformed_line`` at the end of the schema then gets each line that did not fit.
     """
     return spark.read.csv(
         path,
         schema=schema,
         enforceSchema=False,
         mode="PERMISSIVE" if lenient else "FAILFAST",
+        columnNameOfCorruptRecord=MALFORMED_LINE,
         multiLine=True,
         nullValue=_NULL_MARKER,
         **_DIALECT,

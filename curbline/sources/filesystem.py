@@ -3,9 +3,13 @@
 This is the only module that calls Hadoop through the JVM gateway. No rows pass through it.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Spark ships with Hive's variant of the local file system, which refuses to rename over a file.
@@ -15,6 +19,23 @@ _PLAIN_LOCAL_DISK = {
 }
 
 
+# Spark stores its own schema in the footer under this key, and prefers it to the Parquet types.
+_SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
+
+class FileStatus(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+class Footer(NamedTuple):
+    """What a Parquet file says of itself. Files with an equal ``layout`` have the same schema."""
+
+    rows: int
+    layout: str
+
+
 class PublishError(OSError):
     """A file was written but could not be put in place. ``staging`` still holds it."""
 
@@ -49,10 +70,29 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
-    def fingerprint(self, path: str) -> str:
-        """A text that changes when a file, or a file directly in a folder, is written anew."""
-        size = self._fs.getContentSummary(self._path(path)).getLength()
-        return f"{size} {self._fs.getFileStatus(self._path(path)).getModificationTime()}"
+    def leaf_files(self, path: str, extension: str) -> Iterator[FileStatus]:
+        """The file ``path``, or the files at any depth below it, unless Spark would hide them."""
+        for child in self._fs.listStatus(self._path(path), self._hadoop("GlobFilter")("[!_.]*")):
+            name = child.getPath().toString()
+            if child.isDirectory():
+                yield from self.leaf_files(name, extension)
+            elif name.endswith(extension):
+                yield FileStatus(name, child.getLen(), child.getModificationTime())
+
+    def parquet_footer(self, path: str) -> Footer | None:
+        """The footer of a Parquet file, read without a Spark job; ``None`` if it is unreadable."""
+        parquet = self._gateway.jvm.org.apache.parquet.hadoop
+        try:
+            file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._settings)
+            reader = parquet.ParquetFileReader.open(file)
+        except (Py4JJavaError, PySparkException):
+            return None
+        try:
+            about = reader.getFileMetaData()
+            spark_schema = about.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)
+            return Footer(reader.getRecordCount(), f"{about.getSchema()}{spark_schema}")
+        finally:
+            reader.close()
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The full paths of the direct children of ``folder`` whose names match a glob, sorted."""
@@ -71,26 +111,59 @@ class Storage:
         folder, slash, name = target.rpartition("/")
         staging = f"{folder}{slash}_{name}.staging"
         write(staging)
+        self._put_in_place(staging, target)
+        self._fs.delete(self._path(staging), True)
+
+    def replace_files(self, folder: str, write: Callable[[str], None]) -> None:
+        """As ``replace_file``, where ``write`` fills a subfolder ``<column>=<name>`` per file."""
+        staging = join_path(folder, "_staging")
+        write(staging)
+        for subfolder in self.find(staging, "*=*"):
+            self._put_in_place(subfolder, join_path(folder, unquote(subfolder.rpartition("=")[2])))
+        self._fs.delete(self._path(staging), True)
+
+    def retire(self, folder: str, names: Iterable[str]) -> None:
+        """Take files out of a published folder, into a new subfolder of ``_retired``.
+
+        Readers skip that folder. The files are kept there, so a wrong edition can be undone.
+        """
+        archive = join_path(folder, "_retired", uuid.uuid4().hex)
+        for name in names:
+            self.move(join_path(folder, name), join_path(archive, name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file, creating the folder of its new name."""
+        self._fs.mkdirs(self._fs.makeQualified(self._path(target)).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def _put_in_place(self, staging: str, target: str) -> None:
         try:
-            (part,) = map(self._path, self.find(staging, "part-*"))
+            (part,) = self.find(staging, "part-*")
             # Local disks keep a checksum beside each file, which would follow it to the target.
-            self._fs.delete(self._path(staging, f".{part.getName()}.crc"), False)
-            self._rename(part, target)
+            self._fs.delete(self._path(staging, f".{part.rpartition('/')[2]}.crc"), False)
+            if self.is_folder(target):
+                raise IsADirectoryError(target)
+            if self._fs.getScheme() != "file" and self.exists(target):
+                self._swap(part, target, backup=join_path(staging, "previous"))
+            else:
+                self.move(part, target)
         except (OSError, Py4JJavaError) as error:
             raise PublishError(target, staging) from error
-        self._fs.delete(self._path(staging), True)
 
-    def _rename(self, source, target: str) -> None:
-        if self.is_folder(target):
-            raise IsADirectoryError(target)
-        if self._fs.getScheme() != "file" and self.exists(target):
-            self._rename_over(source, self._path(target))
-        elif not self._fs.rename(source, self._path(target)):
-            raise OSError(f"Could not rename {source.toString()} to {target}")
+    def _swap(self, source: str, target: str, backup: str) -> None:
+        """Rename over a file. Some stores delete it first, so a copy stands by to restore it."""
+        ends = self._fs, self._path(target), self._fs, self._path(backup)
+        self._hadoop("FileUtil").copy(*ends, False, self._settings)
+        try:
+            self._rename_over(source, target)
+        finally:
+            if not self.exists(target):
+                self.move(backup, target)
 
-    def _rename_over(self, source, destination) -> None:
+    def _rename_over(self, source: str, target: str) -> None:
         option = self._hadoop("Options$Rename")
         options = self._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._settings)
-        context.rename(source, destination, options)
+        context.rename(self._path(source), self._path(target), options)

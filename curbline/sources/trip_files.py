@@ -1,13 +1,18 @@
 """Read Parquet trip files: under the declared schema, under their own, or with drifting types."""
 
 from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.concurrency import map_concurrently
-from curbline.operators.conform import conform, union_all
+from curbline.operators.conform import conform, conversions, union_all
 from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.filesystem import Storage
 
@@ -35,13 +40,34 @@ UNUSED_COLUMNS = [
 _EXTENSION = ".parquet"
 
 
+class UnreadableFileError(OSError):
+    """A trip file is empty, cut short or no Parquet file."""
+
+
+@dataclass(frozen=True)
+class TripFile:
+    """A Parquet file, whose ``name`` is its ``path`` below the folder in which it was found."""
+
+    name: str
+    path: str
+    size: int = 0
+    modified: int = 0
+
+    @property
+    def source(self) -> str:
+        """The name, without extension, of the file or of the subfolder that it is a part of."""
+        return self.name.partition("/")[0].removesuffix(_EXTENSION)
+
+
 def read_declared_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read the eight declared columns by name, without looking at any footer first.
+    """Read the eight declared columns by name, after checking that every file has them.
 
     The Parquet reader widens 32-bit numbers and takes instants as UTC. Files with text times or
     floating ids need ``read_drifted_trips``.
     """
-    return spark.read.schema(DECLARED_SCHEMA).parquet(path)
+    trips = spark.read.schema(DECLARED_SCHEMA).parquet(path)
+    _complete_layouts(spark, [TripFile(uri, unquote(uri)) for uri in trips.inputFiles()])
+    return trips
 
 
 def read_inferred_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -49,54 +75,94 @@ def read_inferred_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(*UNUSED_COLUMNS)
 
 
-def read_drifted_trips(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+def read_drifted_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Unite the trip files directly in ``folder`` under the declared schema."""
-    return read_trip_files(spark, find_trip_files(spark, folder, names))
+    return read_trip_files(spark, find_trip_files(spark, folder))
+
+
+def list_trip_files(spark: SparkSession, folder: str) -> list[TripFile]:
+    """The files ``*.parquet`` directly in ``folder``, and those below a subfolder so named."""
+    storage = Storage(spark, folder)
 
+    def parts_of(entry: str) -> list[TripFile]:
+        start = entry.rindex("/") + 1
+        return [TripFile(f.path[start:], *f) for f in sorted(storage.leaf_files(entry, _EXTENSION))]
 
-def find_trip_files(spark: SparkSession, folder: str, names: str = "*") -> list[str]:
-    """The files ``<names>.parquet`` directly in ``folder``. A subfolder so named counts as one."""
-    paths = Storage(spark, folder).find(folder, names + _EXTENSION)
-    paths = [path for path in paths if not source_name(path).startswith(("_", "."))]
-    if not paths:
-        raise FileNotFoundError(f"No trip file matches {names}{_EXTENSION} in {folder}")
-    return paths
+    entries = storage.find(folder, f"[!_.]*{_EXTENSION}")
+    return [file for parts in map_concurrently(spark, parts_of, entries) for file in parts]
 
 
-def source_name(path: str) -> str:
-    """A trip file's name without its folder and extension."""
-    return path.rpartition("/")[2].removesuffix(_EXTENSION)
+def find_trip_files(spark: SparkSession, folder: str) -> list[TripFile]:
+    """As ``list_trip_files``, but finding none is an error."""
+    if files := list_trip_files(spark, folder):
+        return files
+    raise FileNotFoundError(f"No trip file matches *{_EXTENSION} in {folder}")
 
 
-def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Unite files that ``find_trip_files`` found under the declared schema, whatever their types.
+def read_trip_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+    """Unite files of one folder under the declared schema, whatever their types.
 
-    ``source_table`` is the name of a row's file. Footers are read concurrently and files of equal
-    layout share a scan, so the plan grows with the number of layouts and not with that of files.
+    ``source_table`` is the ``source`` of a row's file. Files of equal layout share a scan, so the
+    plan grows with the number of layouts and not with that of files.
     """
-    schemas = map_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
-    layouts = defaultdict(list)
-    for path, schema in zip(paths, schemas):
-        layouts[_declared_part(schema)].append(path)
-    return union_all(_read_layout(spark, layout, files) for layout, files in layouts.items())
+    layouts = _complete_layouts(spark, files)
+    return union_all(_read_layout(spark, layout, members) for layout, members in layouts.items())
 
 
-def _declared_part(schema: T.StructType) -> T.StructType:
+def sort_by_layout(
+    spark: SparkSession, files: Sequence[TripFile]
+) -> dict[T.StructType | None, dict[TripFile, int]]:
+    """The files, with their row counts, by the declared columns that they have and their types.
+
+    Unreadable files are listed under ``None``. Every footer is read, concurrently and without a
+    Spark job; Spark is asked for the schema of just one file of each kind.
+    """
+    if not files:
+        return {}
+    paths = [file.path for file in files]
+    footers = map_concurrently(spark, Storage(spark, paths[0]).parquet_footer, paths)
+    examples = {footer.layout: path for path, footer in zip(paths, footers) if footer}
+    parts = map_concurrently(spark, lambda path: _declared_part(spark, path), examples.values())
+    schemas, layouts = dict(zip(examples, parts)), defaultdict(dict)
+    for file, footer in zip(files, footers):
+        layouts[footer and schemas[footer.layout]][file] = footer.rows if footer else 0
+    return layouts
+
+
+def _complete_layouts(
+    spark: SparkSession, files: Sequence[TripFile]
+) -> dict[T.StructType, dict[TripFile, int]]:
+    """``sort_by_layout``, with an error that names a file that is unreadable or lacks a column."""
+    layouts = sort_by_layout(spark, files)
+    for layout, (example, *_) in layouts.items():
+        if layout is None:
+            raise UnreadableFileError(f"{example.path} is not a readable Parquet file")
+        conversions(layout, DECLARED_SCHEMA, origin=example.path)
+    return layouts
+
+
+def _declared_part(spark: SparkSession, path: str) -> T.StructType | None:
+    try:
+        schema = spark.read.parquet(path).schema
+    except (Py4JJavaError, PySparkException):
+        return None
     fields = [field for field in schema if field.name.lower() in DECLARED_SCHEMA.names]
     return T.StructType(sorted(fields, key=lambda field: field.name))
 
 
-def _read_layout(spark: SparkSession, layout: T.StructType, paths: list[str]) -> DataFrame:
-    files = spark.read.schema(layout).parquet(*paths, recursiveFileLookup=True)
-    sourced = files.withColumn(SOURCE_TABLE, _source_of_row(paths))
-    return conform(sourced, SOURCED_SCHEMA, origin=paths[0])
+def _read_layout(
+    spark: SparkSession, layout: T.StructType, files: Collection[TripFile]
+) -> DataFrame:
+    rows = spark.read.schema(layout).parquet(*(f.path for f in files), recursiveFileLookup=True)
+    return conform(rows.withColumn(SOURCE_TABLE, _source_of_row(files)), SOURCED_SCHEMA)
 
 
-def _source_of_row(paths: list[str]) -> Column:
-    """The name of that one of the paths under which a row's file lies."""
-    if len(paths) == 1:
-        return F.lit(source_name(paths[0]))
-    depth = paths[0].count("/") + 1
+def _source_of_row(files: Collection[TripFile]) -> Column:
+    """The ``source`` of that one of the files which holds a row."""
+    example, *_ = files
+    if all(file.source == example.source for file in files):
+        return F.lit(example.source)
+    depth = example.path.count("/") - example.name.count("/") + 1
     part = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
     name = F.left(part, F.length(part) - len(_EXTENSION))
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

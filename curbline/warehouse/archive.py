@@ -1,6 +1,6 @@
 """An archive of trips filed by the month of their pickup instead of the month of delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.functions.trips import pickup_month
@@ -13,14 +13,23 @@ _FOLDERS = ["pickup_month", FILE_MONTH]
 
 
 def add_to_archive(trips: DataFrame, archive_path: str) -> DataFrame:
-    """Add whole monthly files to the archive, and return the archive."""
+    """Add whole monthly files to the archive in one scan, and return the archive.
+
+    Rows are written from where they are read. Each task then leaves a tiny file in every month that
+    it strays into, so those few rows are read back and their subfolders replaced by larger files.
+    """
     rows = trips.select("*", pickup_month())
-    # Nearly all rows lie in their file's month and are written from where they are read. Only the
-    # others are shuffled, or every task would leave a tiny file in each month that it strays into.
-    on_time = F.col("pickup_month").eqNullSafe(F.col(FILE_MONTH))
-    strays = rows.where(~on_time).hint("rebalance", *_FOLDERS)
-    replace_partitions(rows.where(on_time).union(strays), archive_path, _FOLDERS)
-    return read_stored(trips.sparkSession, archive_path, rows.schema)
+    delivered = Observation()
+    months = F.collect_set(F.unix_date(FILE_MONTH)).alias("days")
+    replace_partitions(rows.observe(delivered, months), archive_path, _FOLDERS)
+
+    def stored() -> DataFrame:
+        return read_stored(trips.sparkSession, archive_path, rows.schema)
+
+    is_new = F.unix_date(FILE_MONTH).isin(delivered.get["days"])
+    strays = stored().where(is_new & ~F.col("pickup_month").eqNullSafe(F.col(FILE_MONTH)))
+    replace_partitions(strays.hint("rebalance", *_FOLDERS), archive_path, _FOLDERS)
+    return stored()
 
 
 def describe_archive(archive: DataFrame) -> DataFrame:

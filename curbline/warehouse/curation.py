@@ -1,29 +1,56 @@
 """The clean trip table: what was really driven and charged, after all corrections."""
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.lookup import Lookup
 from curbline.operators.validation import usable_trips
-from curbline.schema import AMOUNTS, DECLARED_COLUMNS, FILE_MONTH, TOTAL
+from curbline.schema import (
+    AMOUNTS,
+    DECLARED_COLUMNS,
+    DROPOFF_TIME,
+    FARE,
+    FILE_MONTH,
+    PICKUP_TIME,
+    TOTAL,
+)
+from curbline.workspace import materialize
 
 
 def standing_trips(trips: DataFrame) -> DataFrame:
     """Each usable record once, with its first file and its ``copies``, unless it was reversed.
 
-    A reversal is its charge with all amounts negated. Turning those back gives both the same key,
-    so one aggregate drops the repeats, the reversals and the charges that they cancel.
+    A reversal is its charge with all amounts negated, and is known by its total or, without one, by
+    its fare. Turning the amounts back gives both the same key, so one aggregate pairs nearly all of
+    them. A reversal that is left over may have lost a value, or its charge may have. It cancels the
+    charges that share one of its times and agree with it wherever both have a value.
     """
-    is_reversal = F.zeroifnull(TOTAL) < 0
+    is_reversal = F.coalesce(TOTAL, FARE, F.lit(0)) < 0
     sign = F.when(is_reversal, -1).otherwise(1)
-    return (
-        usable_trips(trips)
-        .withColumns({"reversed": is_reversal, **{name: sign * F.col(name) for name in AMOUNTS}})
+    as_charged = {name: sign * F.col(name) for name in AMOUNTS}
+    records = materialize(
+        trips.withColumns({"reversal": is_reversal, **as_charged})
         .groupBy(*DECLARED_COLUMNS)
         .agg(
             F.min(FILE_MONTH).alias(FILE_MONTH),
-            F.count("*").alias("copies"),
-            F.bool_or("reversed").alias("reversed"),
-        )
-        .where(~F.col("reversed"))
-        .select(FILE_MONTH, *DECLARED_COLUMNS, "copies")
+            F.count_if(~F.col("reversal")).alias("copies"),
+            F.count_if("reversal").alias("reversals"),
+        ),
+        "paired-records",
     )
+    standing = usable_trips(records.where(F.col("reversals") == 0))
+    left_over = records.where(F.col("copies") == 0).select(*DECLARED_COLUMNS)
+    standing = _without_matches(standing, left_over, PICKUP_TIME)
+    standing = _without_matches(standing, left_over.where(F.isnull(PICKUP_TIME)), DROPOFF_TIME)
+    return standing.select(FILE_MONTH, *DECLARED_COLUMNS, "copies")
+
+
+def _without_matches(charges: DataFrame, reversals: DataFrame, time: str) -> DataFrame:
+    """The charges that no reversal with the same ``time`` agrees with."""
+    others = {name: f"reversed_{name}" for name in DECLARED_COLUMNS if name != time}
+    agree = (~(F.col(name) == F.col(other)).eqNullSafe(False) for name, other in others.items())
+    lookup = Lookup.of(reversals).renamed(others)
+    return lookup.join_to(charges, [time], "left_anti", functools.reduce(operator.and_, agree))

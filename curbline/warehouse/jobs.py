@@ -18,13 +18,11 @@ from curbline.sources.tables import (
     replace_table,
     table_path,
 )
-from curbline.sources.trip_files import read_declared_trips, read_drifted_trips
+from curbline.sources.trip_files import read_declared_trips
 from curbline.sources.zone_files import publish_zone_csv
 from curbline.warehouse import archive, curation, editions, loading, reissues
 from curbline.workspace import fresh_folder
 
-_ANY_TRIP_TABLE = "{" + ",".join(TRIP_LAYOUTS) + "}"
-
 
 def _history_and_latest_file(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = F.lit(trips.agg(F.max(FILE_MONTH)).first()[0])
@@ -37,16 +35,7 @@ def load_declared_trips(
     """Load trips under the declared schema and quarantine the rows that the reports cannot use."""
     folder = output_dir or fresh_folder(spark, "declared-trips")
     trips = read_declared_trips(spark, table_path(data_dir, "trips"))
-    return loading.load_trips(trips, join_path(folder, "accepted"), join_path(folder, "quarantine"))
-
-
-def conform_drifted_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the trip files of all layouts to the declared schema and store them as one table."""
-    folder = output_dir or fresh_folder(spark, "conformed-trips")
-    trips = read_drifted_trips(spark, data_dir, _ANY_TRIP_TABLE)
-    return replace_table(trips, join_path(folder, "conformed_trips"))
+    return loading.load_trips(trips, join_path(folder, "declared_trips"))
 
 
 def trips_with_boroughs(

@@ -1,25 +1,30 @@
 """Load trips and lookup lines, setting aside what cannot be used instead of losing it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.concurrency import map_concurrently
-from curbline.operators.validation import rejected_trips, usable_trips
+from curbline.functions.trips import first_missing_column
 from curbline.schema import ZONE_ID, ZONE_TEXTS
-from curbline.sources.tables import replace_table
+from curbline.sources.tables import read_stored, replace_table
+from curbline.sources.trip_files import read_drifted_trips
 from curbline.sources.zone_files import parse_zone_lines
 
 
-def load_trips(trips: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Store usable trips as a table and the rest in quarantine, replacing both.
+def load_trips(trips: DataFrame, folder: str) -> DataFrame:
+    """In one scan, replace the tables ``status=accepted`` and ``status=quarantine`` in ``folder``.
 
     Returns all stored rows; ``missing_column`` is the reason for a rejection and null otherwise.
     """
-    outputs = {table_path: usable_trips(trips), quarantine_path: rejected_trips(trips)}
-    accepted, rejected = map_concurrently(
-        trips.sparkSession, lambda path: replace_table(outputs[path], path), outputs
-    )
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    judged = trips.withColumn("missing_column", first_missing_column())
+    status = F.when(F.isnull("missing_column"), "accepted").otherwise("quarantine")
+    writer = judged.withColumn("status", status).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy="status")
+    return read_stored(trips.sparkSession, folder, judged.schema)
+
+
+def conform_trip_files(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Bring all trip files in ``folder`` to the declared schema and store them as one table."""
+    return replace_table(read_drifted_trips(spark, folder), table_path)
 
 
 def load_zone_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:

@@ -32,22 +32,39 @@ current_rows AS (
     FROM trip_reissues
     QUALIFY issue_no = max(issue_no) OVER (PARTITION BY file_month)
 ),
-records AS (
+charges AS (
     SELECT min(file_month) AS file_month, * EXCLUDE (file_month), count(*) AS copies
     FROM current_rows
-    WHERE COLUMNS(* EXCLUDE (fare_amount, total_amount)) IS NOT NULL
+    WHERE coalesce(total_amount, fare_amount, 0) >= 0
     GROUP BY ALL
+),
+reversed AS (
+    SELECT * EXCLUDE (file_month) REPLACE (
+        -fare_amount AS fare_amount, -tip_amount AS tip_amount, -total_amount AS total_amount
+    )
+    FROM current_rows
+    WHERE coalesce(total_amount, fare_amount) < 0
+),
+reversals AS (
+    SELECT *, false AS left_over FROM reversed
+    UNION ALL
+    SELECT *, true FROM (FROM reversed EXCEPT SELECT * EXCLUDE (file_month, copies) FROM charges)
+),
+cancelled AS (
+    SELECT c.*
+    FROM charges AS c, unnest([c.tpep_pickup_datetime, c.tpep_dropoff_datetime]) AS times(moment)
+    JOIN reversals AS r ON moment = coalesce(r.tpep_pickup_datetime, r.tpep_dropoff_datetime)
+    WHERE coalesce(r.tpep_pickup_datetime = c.tpep_pickup_datetime, left_over)
+      AND coalesce(r.tpep_dropoff_datetime = c.tpep_dropoff_datetime, left_over)
+      AND coalesce(r.trip_distance = c.trip_distance, left_over)
+      AND coalesce(r.pulocationid = c.pulocationid, left_over)
+      AND coalesce(r.dolocationid = c.dolocationid, left_over)
+      AND coalesce(r.tip_amount = c.tip_amount, left_over)
+      AND coalesce(r.fare_amount = c.fare_amount,
+                   left_over OR r.fare_amount IS NOT DISTINCT FROM c.fare_amount)
+      AND coalesce(r.total_amount = c.total_amount,
+                   left_over OR r.total_amount IS NOT DISTINCT FROM c.total_amount)
 )
-SELECT charge.*
-FROM records AS charge
-ANTI JOIN records AS reversal
-  ON reversal.total_amount < 0
- AND reversal.total_amount = -charge.total_amount
- AND reversal.tip_amount = -charge.tip_amount
- AND reversal.fare_amount IS NOT DISTINCT FROM -charge.fare_amount
- AND reversal.tpep_pickup_datetime = charge.tpep_pickup_datetime
- AND reversal.tpep_dropoff_datetime = charge.tpep_dropoff_datetime
- AND reversal.trip_distance = charge.trip_distance
- AND reversal.pulocationid = charge.pulocationid
- AND reversal.dolocationid = charge.dolocationid
-WHERE coalesce(charge.total_amount, 0) >= 0
+FROM charges WHERE COLUMNS(* EXCLUDE (fare_amount, total_amount)) IS NOT NULL
+EXCEPT
+FROM cancelled

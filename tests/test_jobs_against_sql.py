@@ -26,6 +26,7 @@ def test_job_matches_its_statement(spark, data_dir, name):
         "trips_with_boroughs",
         "borough_trips_as_of",
         "route_fare_outliers",
+        "curate_trip_history",
         "stream_sliding_speed",
         "stream_slow_trip_alerts",
         "zone_catchments",
@@ -38,7 +39,7 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, hostile_dir, co
 
 
 @pytest.mark.parametrize(
-    "name", ["trips_and_speed_per_hour", "trip_time_features", "conform_drifted_trips"]
+    "name", ["trips_and_speed_per_hour", "trip_time_features", "curate_trip_history"]
 )
 def test_result_is_the_same_without_ansi_mode(spark, hostile_dir, configure, name):
     configure("spark.sql.ansi.enabled", False)

@@ -13,7 +13,8 @@ from curbline.operators.conform import MissingColumnsError
 from curbline.plans.runs import read_suite, run_bucket, run_local
 from curbline.plans.suites import BOROUGH_TIPS, HOURLY_SPEED, STANDARD_REPORTS
 from curbline.plans.verification import compare_suites, verify_runs
-from curbline.schema import FARE, PICKUP_TIME, TIP
+from curbline.schema import DECLARED_COLUMNS, FARE, PICKUP_TIME, TIP
+from curbline.sources.trip_files import UnreadableFileError
 from tests.assertions import rows_of
 from tests.datasets import (
     arrow_table,
@@ -163,6 +164,33 @@ def test_bucket_run_names_what_is_missing(spark, root):
         run_bucket(spark, str(root))
 
 
+def test_every_part_of_a_folder_is_conformed_and_checked(spark, root):
+    month = root / "data" / "m.parquet"
+    write_file(month / "part-0.parquet", TRIPS[0::2])
+    write_file(month / "part-1.parquet", list(map(in_text_layout, TRIPS[1::2])), "trips_early")
+    run_bucket(spark, str(root))
+    assert files_in(root / "out") == STANDARD_FILES
+
+    pq.write_table(arrow_table(TRIPS).drop_columns(TIP), month / "part-1.parquet")
+    with pytest.raises(MissingColumnsError, match=f"part-1.parquet lacks the columns {TIP}"):
+        run_bucket(spark, str(root), nulls="drop")
+    with pytest.raises(MissingColumnsError, match="part-1.parquet"):
+        run_local(spark, str(month), str(root / "zones.csv"), str(root / "out"), nulls="drop")
+    (month / "part-1.parquet").write_bytes(b"")
+    with pytest.raises(UnreadableFileError, match="part-1.parquet"):
+        run_bucket(spark, str(root), nulls="drop")
+    assert files_in(root / "out") == STANDARD_FILES
+
+
+def test_incremental_run_notices_a_part_that_was_rewritten_at_equal_size(spark, root):
+    part, sizes = root / "data" / "m.parquet" / "part-0.parquet", set()
+    for day, tip in enumerate([1.0, 9.0]):
+        os.utime(write_file(part, [trip(tip=tip)]), (0, 86_400 * day))
+        sizes.add(part.stat().st_size)
+        suite = run_bucket(spark, str(root), incremental=True)
+    assert len(sizes) == 1 and rows_of(suite[BOROUGH_TIPS]) == [("East", 9.0)]
+
+
 def test_plans_differ_only_where_the_lookup_repeats_an_id(spark, root):
     (root / "zones.csv").write_bytes(f"{LOOKUP}4,East,Market,Core\r\n".encode())
     run(spark, root, TRIPS, "standard")
@@ -211,6 +239,27 @@ def test_verification_reports_damaged_files_instead_of_failing(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("other", ["JANUARY,", "JANUARY,12.5", "JANUARY,731.5"])
+def test_value_that_does_not_parse_matches_nothing_and_a_missing_file_is_reported(
+    spark, tmp_path, other
+):
+    # The damage is made up for the test.
+    months = "3_trips_per_month.csv"
+    runs = [("a", STANDARD_FILES, "JANUARY,731.5"), ("b", OPTIMIZED_FILES, other)]
+    for plan, files, line in runs:
+        (tmp_path / plan).mkdir()
+        for name, text in (files | {months: f"month,trips\n{line}\nJULY,1\n"}).items():
+            (tmp_path / plan / name).write_text(text.replace("1,0,-4.0", "1,0,fast"))
+    (tmp_path / "b" / "1_trips_per_borough.csv").unlink()
+    assert rows_of(verify_runs(spark, str(tmp_path / "a"), str(tmp_path / "b"))) == [
+        ("1_trips_per_borough", 0, 4, 0, 0, None, False),
+        ("2_trips_per_hour", 5, 0, 0, 0, 0.0, True),
+        ("3_trips_per_month", 2, 0, 0, 1, 0.0, False),
+        ("4_average_speed", 5, 0, 0, 1, 0.0, False),
+        ("5_average_tips_by_borough", 4, 0, 0, 0, 0.0, True),
+    ]
+
+
 @pytest.fixture
 def command_line(spark, configure):
     """``main`` on the tests' session, whose time zone it would otherwise leave changed."""
@@ -228,6 +277,17 @@ def test_commands_publish_and_verify_both_plans(command_line, root, capsys):
     assert capsys.readouterr().out.count("true") == len(STANDARD_FILES)
 
 
+def test_commands_check_and_conform_any_folder_of_trip_files(command_line, tmp_path, capsys):
+    write_file(tmp_path / "in" / "2024-05.parquet", [in_text_layout(trip())], "trips_early")
+    write_file(tmp_path / "in" / "2024-06.parquet", [trip()])
+    command_line("check", tmp_path / "in")
+    assert "2024-05.parquet|drifted" in capsys.readouterr().out
+    command_line("conform", tmp_path / "in", tmp_path / "table")
+    declared = {name: trip()[name] for name in DECLARED_COLUMNS}
+    stored = pq.read_table(tmp_path / "table").sort_by("source_table").to_pylist()
+    assert stored == [{"source_table": name, **declared} for name in ("2024-05", "2024-06")]
+
+
 def test_any_job_can_be_listed_and_stored(command_line, tmp_path, capsys):
     command_line("list")
     assert "Average trips per day by pickup hour." in capsys.readouterr().out

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from curbline.schema import FILE_MONTH, ISSUE, TIP
+from curbline.schema import AMOUNTS, DECLARED_COLUMNS, FILE_MONTH, ISSUE, TIP
 from curbline.sources.tables import read_trips
 from curbline.sources.zone_files import read_zone_csv
 from curbline.sql_files import sql_for
 from curbline.warehouse import jobs
 from curbline.warehouse.archive import add_to_archive
 from curbline.warehouse.editions import refresh_editions
+from curbline.warehouse.loading import load_trips
 from curbline.warehouse.reissues import apply_issues
 from tests.assertions import assert_same_table, rows_of, run_sql
 from tests.datasets import frame, trip, write_data_dir
@@ -107,8 +108,35 @@ def test_rerun_replaces_the_accepted_rows_and_the_quarantine(spark, tmp_path):
     for run, copies in enumerate((3, 1)):
         data_dir = write_data_dir(tmp_path / str(run), trips=[trip(), trip(tip=None)] * copies)
         jobs.load_declared_trips(spark, data_dir, str(output))
-    assert pq.read_table(output / "accepted")[TIP].to_pylist() == [1.0]
-    assert pq.read_table(output / "quarantine")["missing_column"].to_pylist() == [TIP]
+    accepted, quarantine = sorted((output / "declared_trips").glob("status=*"))
+    assert pq.read_table(accepted)[TIP].to_pylist() == [1.0]
+    assert pq.read_table(quarantine)["missing_column"].to_pylist() == [TIP]
+
+
+@pytest.mark.parametrize("load", [add_to_archive, load_trips])
+def test_load_reads_each_row_of_its_source_once(spark, tmp_path, load):
+    rows_read = spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    rows = [trip(), trip(tip=None), trip(file_month=FEBRUARY)]
+    trips = read_trips(spark, write_data_dir(tmp_path / "data", trips=rows))
+    assert load(trips.where(count_row()), str(tmp_path / "table")).count() == 3
+    assert rows_read.value == 3
+
+
+def test_late_rows_of_many_tasks_end_in_one_file(spark, tmp_path):
+    add_to_archive(frame(spark, [trip(file_month=MARCH)] * 40).repartition(4), str(tmp_path))
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_reversal_with_a_missing_value_still_cancels_its_charge(run_job):
+    def charge_and_reversal(hour: int, lost: str) -> list[dict]:
+        charge = trip(f"2024-01-10 {hour:02}:00")
+        return [charge, charge | {name: -charge[name] for name in AMOUNTS} | {lost: None}]
+
+    pairs = [charge_and_reversal(hour, lost) for hour, lost in enumerate(DECLARED_COLUMNS)]
+    bystander = trip("2024-01-10 03:00", miles=7.0)
+    curated = run_job(jobs.curate_trip_history, trips=[*sum(pairs, []), bystander, bystander])
+    assert curated == [(JANUARY, *(bystander[name] for name in DECLARED_COLUMNS), 2)]
 
 
 def test_every_lookup_line_is_either_parsed_or_quarantined(spark, hostile_dir, tmp_path):
