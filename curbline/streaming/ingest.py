@@ -2,7 +2,8 @@
 
 A repeat can come at any time, so deduplication in the state store would have to keep a copy of
 every record. The table itself is the memory instead: it is filed by pickup month, and a batch is
-checked only against the months that it touches.
+checked only against the months that it touches. Those that it touches only with late trips are
+filtered in their scan, so a batch never shuffles many more stored records than it has itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions.trips import pickup_month
+from curbline.operators.bloom import probably_among
 from curbline.operators.validation import rejected_trips, usable_trips
 from curbline.schema import DECLARED_COLUMNS, DECLARED_SCHEMA
 from curbline.sources.filesystem import join_path
@@ -19,7 +21,7 @@ from curbline.streaming.runtime import BatchTable, start
 
 def _accepted(spark: SparkSession, output_dir: str) -> BatchTable:
     schema = T.StructType([*DECLARED_SCHEMA, T.StructField("pickup_month", T.DateType())])
-    return BatchTable(spark, join_path(output_dir, "accepted"), schema)
+    return BatchTable(spark, join_path(output_dir, "accepted"), schema, ["pickup_month"])
 
 
 def _quarantine(spark: SparkSession, output_dir: str) -> BatchTable:
@@ -32,9 +34,10 @@ def start_ingest(trips: DataFrame, output_dir: str, every: str | None = None) ->
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         accepted = _accepted(batch.sparkSession, output_dir)
+        accepted.compact(before=batch_id)
         arrived = usable_trips(batch).select("*", pickup_month())
         new = _unseen(arrived, accepted.read(before=batch_id)) if batch_id else arrived.distinct()
-        accepted.write(new, batch_id, partition_by=["pickup_month"])
+        accepted.write(new, batch_id)
         _quarantine(batch.sparkSession, output_dir).write(rejected_trips(batch), batch_id)
 
     return start(trips.writeStream.foreachBatch(ingest), output_dir, every)
@@ -42,17 +45,27 @@ def start_ingest(trips: DataFrame, output_dir: str, every: str | None = None) ->
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct records of a batch that the table does not hold yet."""
-    months = [month for (month,) in arrived.select("pickup_month").distinct().collect()]
-    records = arrived.distinct()
-    # Late trips make a batch touch many months. Looking for the repeats first lets Spark filter
-    # those months in their scan whenever the batch is small enough to broadcast.
-    repeats = _match(stored.where(F.col("pickup_month").isin(months)), records, "left_semi")
-    return _match(records, repeats, "left_anti")
-
-
-def _match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    same_record = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in DECLARED_COLUMNS]
-    return left.alias("l").join(right.alias("r"), same_record, how)
+    rivals = possible_repeats(arrived, stored).select(*arrived.columns, F.lit(True).alias("stored"))
+    records = arrived.withColumn("stored", F.lit(False)).unionByName(rivals)
+    once = records.groupBy(*arrived.columns).agg(F.bool_or("stored").alias("stored"))
+    return once.where(~F.col("stored"))
+
+
+def possible_repeats(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored records that a batch has to be compared with.
+
+    These are all records of the months in which the batch has at least as many, and of its other
+    months only those that pass a Bloom filter of its late trips.
+    """
+    month = F.col("pickup_month")
+    arriving = dict(arrived.groupBy(month).count().collect())
+    touched = stored.where(month.isin(list(arriving)))
+    late = [m for m, held in touched.groupBy(month).count().collect() if held > arriving[m]]
+    if not late:
+        return touched
+    is_late, count = month.isin(late), sum(map(arriving.get, late))
+    passed = probably_among(touched.where(is_late), arrived.where(is_late), DECLARED_COLUMNS, count)
+    return touched.where(~is_late).union(passed)
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from curbline.plans.reports import hourly_report
 from curbline.schema import DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, TIP, ZONE_ID, struct_of
 from curbline.sources.csv_files import publish_csv, read_csv
 from curbline.sources.filesystem import Storage, join_path
-from curbline.sources.tables import empty_table, read_stored, replace_table
-from curbline.streaming.runtime import start, state_partitions
+from curbline.sources.tables import empty_table
+from curbline.streaming.runtime import BatchTable, start, with_few_stores
 
 HOURLY_FILE = "hourly_report.csv"
 BOROUGH_TABLE = "borough_report"
@@ -49,9 +49,8 @@ _BOROUGH_SCHEMA = struct_of(
 def _republish(
     totals: DataFrame, publish: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    with state_partitions(totals.sparkSession, _STATE_PARTITIONS):
-        return start(writer, output_dir, every)
+    writer = with_few_stores(totals, _STATE_PARTITIONS).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(publish), output_dir, every)
 
 
 def start_hourly_report(
@@ -77,10 +76,13 @@ def read_hourly_report(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_borough_report(
     trips: DataFrame, zones: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily pickups and average destination tips per borough in ``borough_report``."""
+    """Keep daily pickups and average destination tips per borough in ``borough_report``.
 
-    def publish(by_zone: DataFrame, _batch_id: int) -> None:
-        replace_table(_borough_report(by_zone, zones), join_path(output_dir, BOROUGH_TABLE))
+    Each batch writes a version of its own, so the last one stays whole until the next is.
+    """
+
+    def publish(by_zone: DataFrame, batch_id: int) -> None:
+        _versions(by_zone.sparkSession, output_dir).write(_borough_report(by_zone, zones), batch_id)
 
     pickup = F.col(PICKUP_TIME)
     ends = F.stack(
@@ -97,6 +99,10 @@ def start_borough_report(
     return _republish(totals, publish, output_dir, every)
 
 
+def _versions(spark: SparkSession, output_dir: str) -> BatchTable:
+    return BatchTable(spark, join_path(output_dir, BOROUGH_TABLE), _BOROUGH_SCHEMA)
+
+
 def _add_up(trip_ends: DataFrame, key: str) -> DataFrame:
     return trip_ends.groupBy(key).agg(
         *(F.sum(name).alias(name) for name in ("pickups", "dropoffs", "tips")),
@@ -119,4 +125,4 @@ def _borough_report(by_zone: DataFrame, zones: DataFrame) -> DataFrame:
 
 def read_borough_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current borough report; empty until the first file has arrived."""
-    return read_stored(spark, join_path(output_dir, BOROUGH_TABLE), _BOROUGH_SCHEMA)
+    return _versions(spark, output_dir).read_newest()

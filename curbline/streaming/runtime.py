@@ -1,17 +1,21 @@
 """The source, the trigger and the replay-safe table that the streaming jobs share."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import itertools
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbline.operators.conform import union_all
 from curbline.schema import DECLARED_SCHEMA
 from curbline.sources.filesystem import Storage, join_path
-from curbline.sources.tables import read_stored
+from curbline.sources.tables import empty_table
 
 BATCH_ID = "batch_id"
 
@@ -22,6 +26,10 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 # a month that was held back and then moved into the folder.
 _ANY_FILE_AGE = "36500d"
 
+# Compaction merges this many batches, then this many of those merges, and so on.
+_FAN_IN = 8
+_SMALL_FILE_BYTES = 32 * 1024**2
+
 
 def trip_stream(
     spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -46,44 +54,151 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state stores of the queries that start within this block.
+def with_few_stores(stream: DataFrame, at_most: int) -> DataFrame:
+    """The same stream in a session of its own, which limits the state stores of its query.
 
     A query keeps one store for each shuffle partition that its session had at its first start, and
     commits them all in every batch. A setting made for trips is far too high for totals.
     """
+    spark, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), at_most))
+    own.conf.set(setting, min(int(own.conf.get(setting)), at_most))
+
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with one partition per batch. A replayed batch overwrites its own."""
+    """A Parquet table with one folder per batch, which counts only once it is complete.
+
+    With ``keys``, a row supersedes those with the same keys from earlier batches.
+
+    Runs of 8, 64, 512 and more batches are merged into a folder each under ``_merged_<level>``, so
+    a read opens a few folders however old the stream is. Nothing is deleted: readers at work are
+    not disturbed, and ``superseded`` lists the folders that may be expired.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Store the rows of a batch in place of whatever an earlier attempt at it left."""
-        if partition_by:
-            # Otherwise every task would leave a tiny file in each partition that it strays into.
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "static")
-        folder = join_path(self.path, f"{BATCH_ID}={batch_id}")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch in place of whatever an unfinished attempt at it left."""
+        if self._is_complete(0, batch_id):
+            # A replayed batch has the same rows, but must be computed for its state to be kept.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
+            self._store(rows, self._folder(0, batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, with their ``batch_id``."""
+        """The rows of all batches, or of those before the given one, with their ``batch_id``.
+
+        Rows that were merged carry the last id of their merge.
+        """
+        return self._scan(self._cover(0, self._next_batch() if before is None else before))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last complete batch."""
+        complete = (n for n in reversed(range(self._next_batch())) if self._is_complete(0, n))
+        newest = [self._folder(0, batch_id) for batch_id in itertools.islice(complete, 1)]
+        return self._scan({0: newest} if newest else {}).drop(BATCH_ID)
+
+    def compact(self, before: int) -> None:
+        """Merge the batches that lead up to the given one, if it ends a run and that is worthwhile.
+
+        They are committed and are never replayed, so a merge can be repeated or left unfinished.
+        """
+        level = _top_level(before, before)
+        if not level or self._is_complete(level, before - 1):
+            return
+        folders = self._cover(before - _FAN_IN**level, before)
+        if self.keys:
+            merged = latest_versions(self._scan(folders), self.keys)
+            self._store(merged, self._folder(level, before - 1))
+        elif self._has_small_files(folders):
+            self._store(self._scan(folders), self._folder(level, before - 1))
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows a merge now holds."""
+        found = []
+        for base in self._storage.find(self.path, "_merged_*"):
+            level = int(base.rpartition("_")[2])
+            width = _FAN_IN**level
+            for lower in range(level):
+                found += [
+                    self._folder(lower, batch_id)
+                    for batch_id in self._batch_ids(lower)
+                    if self._is_complete(level, batch_id - batch_id % width + width - 1)
+                ]
+        return sorted(set(found))
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.path)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        # Unless rebalanced, every task would leave a tiny file in each partition it strays into.
+        writer = rows.select(*self.schema.names).hint("rebalance", *self.partition_by).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
+
+    def _cover(self, first: int, stop: int) -> dict[int, list[str]]:
+        """By level, the fewest complete folders with the batches from ``first`` to ``stop``."""
+        folders = defaultdict(list)
+        while stop > first:
+            for level in range(_top_level(stop, stop - first), -1, -1):
+                if self._is_complete(level, stop - 1):
+                    folders[level].append(self._folder(level, stop - 1))
+                    break
+            stop -= _FAN_IN**level
+        return folders
+
+    def _scan(self, folders: dict[int, list[str]]) -> DataFrame:
         columns = T.StructType([*self.schema, T.StructField(BATCH_ID, T.LongType())])
-        rows = read_stored(self.spark, self.path, columns)
-        return rows if before is None else rows.where(F.col(BATCH_ID) < before)
+        scans = [
+            self.spark.read.schema(columns).option("basePath", self._base(level)).parquet(*paths)
+            for level, paths in folders.items()
+        ]
+        return union_all([empty_table(self.spark, columns), *scans])
+
+    def _has_small_files(self, folders: dict[int, list[str]]) -> bool:
+        paths = itertools.chain(*folders.values())
+        sizes = [f.size for path in paths for f in self._storage.leaf_files(path, ".parquet")]
+        return sum(sizes) <= _SMALL_FILE_BYTES * len(sizes)
+
+    def _next_batch(self) -> int:
+        return max(self._batch_ids(0), default=-1) + 1
+
+    def _batch_ids(self, level: int) -> list[int]:
+        folders = self._storage.find(self._base(level), f"{BATCH_ID}=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def _is_complete(self, level: int, batch_id: int) -> bool:
+        return self._storage.exists(join_path(self._folder(level, batch_id), "_SUCCESS"))
+
+    def _base(self, level: int) -> str:
+        return join_path(self.path, f"_merged_{level}" if level else "")
+
+    def _folder(self, level: int, last_batch: int) -> str:
+        return join_path(self._base(level), f"{BATCH_ID}={last_batch}")
+
+
+def _top_level(stop: int, at_most: int) -> int:
+    """The level of the largest merge that ends at ``stop`` and spans ``at_most`` batches."""
+    level = 0
+    while _FAN_IN ** (level + 1) <= at_most and stop % _FAN_IN ** (level + 1) == 0:
+        level += 1
+    return level
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

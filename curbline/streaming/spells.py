@@ -5,7 +5,7 @@ an hour always share a spell, so each batch is first reduced to one fragment per
 and only those are put in order, however busy the zone.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.functions import clock
 from curbline.functions.numeric import floor_quotient
 from curbline.functions.trips import all_present
+from curbline.operators.lookup import Lookup
 from curbline.operators.totals import totals_by
 from curbline.schema import PICKUP_TIME, PICKUP_ZONE, struct_of
 from curbline.sources.filesystem import join_path
 from curbline.streaming.runtime import BatchTable, latest_versions, start
+from curbline.workspace import materialize
 
 MAX_GAP_SECONDS = 15 * 60
 
@@ -29,10 +31,15 @@ _SPELL_SCHEMA = struct_of(
         "trip_count": T.LongType(),
     }
 )
+_KEYS = [PICKUP_ZONE, "first_pickup"]
+
+# Spells are filed by the months of both their ends.
+_MONTHS = {"first_month": "first_pickup", "last_month": "last_pickup"}
 
 
 def _spells(spark: SparkSession, output_dir: str) -> BatchTable:
-    return BatchTable(spark, join_path(output_dir, "spells"), _SPELL_SCHEMA)
+    schema = T.StructType([*_SPELL_SCHEMA, *struct_of(dict.fromkeys(_MONTHS, T.DateType()))])
+    return BatchTable(spark, join_path(output_dir, "spells"), schema, list(_MONTHS), _KEYS)
 
 
 def start_busy_spells(
@@ -46,25 +53,47 @@ def start_busy_spells(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         table = _spells(batch.sparkSession, output_dir)
-        pickups = batch.where(all_present(PICKUP_TIME, PICKUP_ZONE))
-        pieces = _fragments(pickups).withColumn("stored", F.lit(False))
+        table.compact(before=batch_id)
+        fragments = _fragments(batch.where(all_present(PICKUP_TIME, PICKUP_ZONE)))
+        pieces = fragments.withColumn("stored", F.lit(False))
         if batch_id > 0:
-            # Spells only grow, so no version of a spell in reach is hidden by this filter.
-            reach = pickups.agg(F.min(PICKUP_TIME) - clock.seconds(MAX_GAP_SECONDS)).scalar()
-            nearby = _current(table.read(before=batch_id).where(F.col("last_pickup") >= reach))
+            pieces = materialize(pieces, "spell-fragments")
+            nearby = _current(versions_in_reach(pieces, table.read(before=batch_id)))
             pieces = pieces.unionByName(nearby.withColumn("stored", F.lit(True)))
-        table.write(_changes(pieces), batch_id)
+        months = {name: _month_of(F.col(time)) for name, time in _MONTHS.items()}
+        table.write(_changes(pieces).withColumns(months), batch_id)
 
     return start(trips.writeStream.foreachBatch(extend), output_dir, every)
 
 
+def versions_in_reach(fragments: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored versions of the spells that come within a gap of a zone's new pickups of a date.
+
+    Other months are not read, and other spells do not leave their scan. Spells only grow, so if one
+    version of a spell is in reach, all later ones are.
+    """
+    gap = clock.seconds(MAX_GAP_SECONDS)
+    since, until = F.min("first_pickup") - gap, F.max("last_pickup") + gap
+    dates = fragments.groupBy(PICKUP_ZONE, clock.date_of(F.col("first_pickup")).alias("date"))
+    reach = Lookup.of(dates.agg(since.alias("since"), until.alias("until")))
+    ends = F.explode(F.array(_month_of(F.col("since")), _month_of(F.col("until"))))
+    months = F.lit([month for (month,) in reach.rows.select(ends).distinct().collect()])
+    in_months = F.exists(months.cast("array<date>"), lambda m: m.between(*map(F.col, _MONTHS)))
+    overlaps = (F.col("first_pickup") <= F.col("until")) & (F.col("last_pickup") >= F.col("since"))
+    return reach.join_to(versions.where(in_months), [PICKUP_ZONE], "left_semi", overlaps)
+
+
+def _month_of(time: Column) -> Column:
+    return clock.month_start(clock.date_of(time))
+
+
 def read_busy_spells(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current spells, single pickups and spells that are still open included."""
     return _current(_spells(spark, output_dir).read())
 
 
 def _current(versions: DataFrame) -> DataFrame:
-    return latest_versions(versions, [PICKUP_ZONE, "first_pickup"]).where(F.col("trip_count") > 0)
+    return latest_versions(versions.drop(*_MONTHS), _KEYS).where(F.col("trip_count") > 0)
 
 
 def _fragments(pickups: DataFrame) -> DataFrame:

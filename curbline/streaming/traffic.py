@@ -1,19 +1,21 @@
 """Watch the traffic: speed in sliding windows, and alerts for trips that took unusually long."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions import clock
-from curbline.functions.trips import speed
+from curbline.functions.numeric import floor_quotient
 from curbline.operators.lookup import Lookup
+from curbline.operators.totals import average_speed, totals_by
 from curbline.operators.validation import plausible_trips, routed_trips
-from curbline.operators.zones import unique_labels
-from curbline.schema import DISTANCE, DURATION, PICKUP_TIME, PICKUP_ZONE, ROUTE, ZONE_ID, struct_of
+from curbline.operators.zones import with_borough
+from curbline.schema import DURATION, PICKUP_TIME, PICKUP_ZONE, ROUTE, struct_of
 from curbline.sources.filesystem import join_path
 from curbline.sources.tables import read_stored
-from curbline.streaming.runtime import BatchTable, latest_versions, start, state_partitions
+from curbline.streaming.runtime import BatchTable, latest_versions, start
+from curbline.workspace import materialize
 
 WINDOW_MINUTES = 60
 STEP_MINUTES = 15
@@ -21,15 +23,15 @@ STEP_MINUTES = 15
 MIN_HISTORY_TRIPS = 5
 SLOW_FACTOR = 2
 
-# A decade of windows for a dozen boroughs is about 130,000 rows in each of this many stores.
-_STATE_PARTITIONS = 32
-
+_WINDOW_KEYS = ["month", "borough", "window_start"]
 _WINDOW_SCHEMA = struct_of(
     {
         "borough": T.StringType(),
         "window_start": T.TimestampNTZType(),
         "trip_count": T.LongType(),
-        "avg_speed": T.DoubleType(),
+        "miles": T.DoubleType(),
+        "seconds": T.LongType(),
+        "month": T.DateType(),
     }
 )
 _ALERT_SCHEMA = struct_of(
@@ -42,7 +44,8 @@ _ALERT_SCHEMA = struct_of(
 
 
 def _windows(spark: SparkSession, output_dir: str) -> BatchTable:
-    return BatchTable(spark, join_path(output_dir, "speed_windows"), _WINDOW_SCHEMA)
+    path = join_path(output_dir, "speed_windows")
+    return BatchTable(spark, path, _WINDOW_SCHEMA, ["month"], _WINDOW_KEYS)
 
 
 def start_sliding_speed(
@@ -50,37 +53,54 @@ def start_sliding_speed(
 ) -> StreamingQuery:
     """Keep the speed of plausible trips per pickup borough in sliding one-hour windows.
 
-    A batch writes only the windows that it changed; a late trip thus supersedes the four windows
-    written for its time. The state grows with the calendar, by 96 rows per borough and day.
+    A batch is reduced to totals per quarter of an hour, and only those fan out to their windows.
+    It adds them to the stored totals of these windows and writes the sums as new versions, so a
+    late trip supersedes the four windows written for its time. The table is the only state.
     """
-    labelled = unique_labels(zones).where(F.isnotnull("borough"))
-    boroughs = Lookup.of(labelled).renamed({ZONE_ID: PICKUP_ZONE})
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table = _windows(batch.sparkSession, output_dir)
+        table.compact(before=batch_id)
+        totals = _window_totals(batch, zones)
+        if batch_id > 0:
+            totals = materialize(totals, "window-totals")
+            stored = latest_versions(versions_of(totals, table.read(before=batch_id)), _WINDOW_KEYS)
+            totals = _add_up(totals.unionByName(stored), *_WINDOW_KEYS)
+        table.write(totals, batch_id)
+
+    return start(trips.writeStream.foreachBatch(update), output_dir, every)
+
+
+def versions_of(windows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored versions of the given windows. Other months are not read."""
+    months = [month for (month,) in windows.select("month").distinct().collect()]
+    keys = Lookup.of(windows.select(*_WINDOW_KEYS))
+    return keys.join_to(versions.where(F.col("month").isin(months)), _WINDOW_KEYS, "left_semi")
+
+
+def _window_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    step = STEP_MINUTES * clock.MICROS_PER_MINUTE
+    quarter = floor_quotient(clock.epoch_micros(F.col(PICKUP_TIME)), step).alias("quarter")
+    by_zone = totals_by(plausible_trips(trips), PICKUP_ZONE, quarter)
+    quarters = _add_up(with_borough(by_zone, zones, PICKUP_ZONE), "borough", "quarter")
+    window_start = clock.from_epoch_micros((F.col("quarter") - F.col("back")) * step)
     windows = (
-        boroughs.join_to(plausible_trips(trips), [PICKUP_ZONE])
-        .withColumn("start", F.explode(_window_starts(F.col(PICKUP_TIME))))
-        .groupBy("borough", "start")
-        .agg(
-            F.count("*").alias("trip_count"),
-            speed(F.sum(DISTANCE), F.sum(DURATION)).alias("avg_speed"),
-        )
-        .withColumn("window_start", clock.from_epoch_micros(F.col("start")))
+        quarters.withColumn("back", F.explode(F.lit(list(range(WINDOW_MINUTES // STEP_MINUTES)))))
+        .withColumn("window_start", window_start)
+        .withColumn("month", clock.month_start(clock.date_of(F.col("window_start"))))
     )
-    table = _windows(trips.sparkSession, output_dir)
-    writer = windows.writeStream.outputMode("update").foreachBatch(table.write)
-    with state_partitions(trips.sparkSession, _STATE_PARTITIONS):
-        return start(writer, output_dir, every)
+    return _add_up(windows, *_WINDOW_KEYS)
 
 
-def _window_starts(time: Column) -> Column:
-    """The windows that hold a time, as plain numbers, which group faster than ``F.window``."""
-    micros, step = clock.epoch_micros(time), STEP_MINUTES * clock.MICROS_PER_MINUTE
-    latest = micros - F.pmod(micros, F.lit(step))
-    return F.array(*(latest - back * step for back in range(WINDOW_MINUTES // STEP_MINUTES)))
+def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("trip_count", "miles", "seconds")]
+    return totals.groupBy(*keys).agg(*sums)
 
 
 def read_sliding_speed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current figures of every window, those still open included."""
-    return latest_versions(_windows(spark, output_dir).read(), ["borough", "window_start"])
+    windows = latest_versions(_windows(spark, output_dir).read(), _WINDOW_KEYS)
+    return windows.select("borough", "window_start", "trip_count", average_speed())
 
 
 def start_slow_trip_alerts(

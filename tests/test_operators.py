@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND
 from curbline.operators.as_of import match_next_target
+from curbline.operators.bloom import probably_among
 from curbline.operators.clipping import sigma_clip
 from curbline.operators.comparison import Comparison, SchemaMismatchError
 from curbline.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
@@ -158,3 +159,10 @@ def test_repeated_key_counts_once_and_as_changed(spark):
 def test_tables_of_different_types_are_not_compared(spark):
     with pytest.raises(SchemaMismatchError):
         Comparison(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
+def test_bloom_filter_passes_every_member_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id", "nullif(id % 7, 0) AS other")
+    passed = probably_among(rows, rows.where("id < 2000"), ["id", "other"], count=2000)
+    assert passed.where("id < 2000").count() == 2000
+    assert passed.count() < 2000 + 200

@@ -1,16 +1,17 @@
 """Streams give the result of one pass over all rows, however the rows arrive and jobs stop."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from curbline.sql_files import sql_for
-from curbline.streaming import ingest, jobs, reports, spells
-from curbline.streaming.runtime import trip_stream
+from curbline.streaming import ingest, jobs, reports, spells, traffic
+from curbline.streaming.runtime import BatchTable, latest_versions, trip_stream
 from tests.assertions import assert_same_table, rows_of, run_sql
-from tests.datasets import hostile_tables, trip, write_data_dir, write_file
+from tests.datasets import hostile_tables, trip, write_data_dir, write_file, zone
 
 DELIVERIES = 3
 
@@ -102,3 +103,73 @@ def test_backlog_is_ingested_in_steps_and_rejects_are_kept(spark, tmp_path):
     assert ingest.read_ingested(spark, output).count() == 1
     rejected = ingest.read_quarantined(spark, output).select("batch_id", "missing_column")
     assert rows_of(rejected) == [(0, "trip_distance"), (1, "trip_distance")]
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "selection"),
+    [
+        (jobs.stream_ingest_trips, ingest, "possible_repeats"),
+        (jobs.stream_zone_busy_spells, spells, "versions_in_reach"),
+        (jobs.stream_sliding_speed, traffic, "versions_of"),
+    ],
+)
+def test_late_rows_do_not_make_a_batch_shuffle_the_history(
+    spark, tmp_path, monkeypatch, job, module, selection
+):
+    select, selected = getattr(module, selection), []
+
+    def count_selected(*tables):
+        rows = select(*tables)
+        selected.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, selection, count_selected)
+    data_dir = write_data_dir(tmp_path / "data", zones=[zone(1, "Centre")])
+    arrivals, output = Path(data_dir) / "trips.parquet", tmp_path / "out"
+    arrivals.unlink()
+    for month in range(1, 13):
+        on_time = [trip(datetime(2024, month, 2) + timedelta(hours=2 * n)) for n in range(200)]
+        late = [trip("2024-01-02 00:00"), trip(datetime(2024, 1, 2 + month, 0, 5))]
+        write_file(arrivals / f"{month}.parquet", on_time + late)
+        # The ninth batch compacts the table, and is then replayed.
+        if month == 10:
+            forget_last_commit(output)
+        result = job(spark, data_dir, str(output))
+    assert_same_table(result, run_sql(sql_for(job), data_dir))
+    assert len(selected) == 12 and max(selected) <= 40
+    assert len({file.split("batch_id=")[1].split("/")[0] for file in result.inputFiles()}) == 5
+
+
+def test_unfinished_batches_and_merges_are_invisible(spark, tmp_path):
+    def version(batch_id: int):
+        return spark.range(1).selectExpr("id", f"{batch_id}L AS value")
+
+    table = BatchTable(spark, str(tmp_path), version(0).schema, keys=["id"])
+    for batch_id in range(9):
+        table.write(version(batch_id), batch_id)
+    table.compact(before=8)
+    for unfinished in ("batch_id=8", "_merged_1/batch_id=7"):
+        (tmp_path / unfinished / "_SUCCESS").unlink()
+    assert rows_of(table.read_newest()) == [(0, 7)]
+    assert table.read().count() == 8 and table.superseded() == []
+
+    table.compact(before=8)
+    table.write(version(8), 8)
+    assert table.read().count() == 2 and len(table.superseded()) == 8
+    assert rows_of(latest_versions(table.read(), ["id"])) == [(0, 8)]
+
+
+def test_borough_report_stays_whole_when_a_publish_is_stopped(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path / "data", zones=[zone(1, "Centre")])
+    arrivals, output = Path(data_dir) / "trips.parquet", tmp_path / "out"
+    arrivals.unlink()
+    write_file(arrivals / "a.parquet", [trip()])
+    before = rows_of(jobs.stream_borough_reports(spark, data_dir, str(output)))
+
+    write_file(arrivals / "b.parquet", [trip()])
+    failing = spark.range(2).selectExpr("id locationid", "string(raise_error('stopped')) borough")
+    query = reports.start_borough_report(trip_stream(spark, str(arrivals)), failing, str(output))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        query.awaitTermination()
+    assert rows_of(reports.read_borough_report(spark, str(output))) == before != []
+    assert rows_of(jobs.stream_borough_reports(spark, data_dir, str(output)))[0][1] == 2
