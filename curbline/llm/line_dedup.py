@@ -9,6 +9,9 @@ two copies of such a run are certain to share a fingerprint. The steps, all in b
 3. Extend each of these matches backwards and forwards, and find the earliest of equal extensions.
    Occurrences are never paired, so a line that a third of all documents share costs one row each.
 4. Merge the later extensions into runs and cut them from the texts.
+
+Every joined table grows with the corpus, so none is broadcast and the plan is the same at any size.
+Aggregates are stored before they are joined, which lets Spark split the partition of a hot key.
 """
 
 from dataclasses import dataclass
@@ -70,7 +73,7 @@ def _cut(docs: DataFrame, minimum: RunLength, name: str) -> DataFrame:
     """The rows with their new texts, and the struct ``name`` with the ``runs`` that were cut."""
     runs = F.col(name)["runs"]
     remaining = F.array_join(arrays.outside(F.split("text", "\n"), runs), "\n")
-    marked = attach(docs, _later_runs(docs, minimum), name)
+    marked = attach(docs, _later_runs(docs, minimum).hint("shuffle_hash"), name)
     return marked.withColumn("text", F.when(runs.isNull(), F.col("text")).otherwise(remaining))
 
 
@@ -83,14 +86,14 @@ def _later_runs(docs: DataFrame, minimum: RunLength) -> DataFrame:
     outlines = docs.select(document_key().alias("doc"), F.inline(F.array(outline)))
     outlines = materialize(outlines.dropDuplicates(["doc"]), "line-hashes")
 
-    matched = outlines.join(_matched_positions(outlines), "doc")
+    matched = outlines.join(_matched_positions(outlines).hint("merge"), "doc")
     extensions = matched.select("doc", F.inline(_extend(F.col("lines"), F.col("matches"), minimum)))
     extensions = materialize(extensions, "line-matches")
 
     place = F.struct("doc", "first")
     earliest = extensions.groupBy("digest").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
     earliest = materialize(earliest.where(F.col("n") > 1), "earliest-runs")
-    later = extensions.join(earliest, "digest").where(place != F.col("origin"))
+    later = extensions.join(earliest.hint("merge"), "digest").where(place != F.col("origin"))
     runs = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     return materialize(runs.withColumn("runs", arrays.merge_spans(F.col("runs"))), "repeated-runs")
 
@@ -134,7 +137,7 @@ def _matched_positions(outlines: DataFrame) -> DataFrame:
     """For each ``doc``, the positions of the fingerprints that also occur elsewhere."""
     prints = outlines.select("doc", F.inline("prints"))
     shared = prints.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    matches = prints.join(materialize(shared, "shared-fingerprints"), "hash")
+    matches = prints.join(materialize(shared, "shared-fingerprints").hint("merge"), "hash")
     return matches.groupBy("doc").agg(F.collect_list("at").alias("matches"))
 
 
