@@ -20,7 +20,8 @@ from curbline.operators.conform import union_all
 from curbline.operators.lookup import broadcast_limit, size_in_bytes
 from curbline.workspace import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in a table, which is several times faster than testing ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # Documents are scanned in overlapping stretches, so that no row per word holds a whole text.
@@ -176,9 +177,12 @@ def _scan(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
 
 
 def _words() -> Column:
-    folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return _split(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _word_count() -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    return F.size(_split(text_or_empty())).cast("long")
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]"), "")
