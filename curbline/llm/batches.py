@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,9 +42,27 @@ def bounded(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.Record
 
 def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts one at a time, as bytes."""
-    return (text.as_py() for text in texts.cast(pa.large_binary()))
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        data, offsets = flat_bytes(chunk)
+        yield from (data[start:stop].tobytes() for start, stop in pairwise(offsets.tolist()))
 
 
 def strings(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     """The texts one at a time. Bytes that are not UTF-8 become replacement characters."""
     return (text.decode(errors="replace") for text in utf8_bytes(texts))
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, and the offset of each and of their end."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``flat_bytes``, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

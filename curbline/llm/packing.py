@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbline.llm.batches import share_library, strings
+from curbline.llm.batches import share_library
 from curbline.llm.documents import document_key, text_or_empty
 from curbline.llm.tokenizer import ID_BYTES, Tokenizer, pack_ids
 from curbline.operators.lookup import Lookup
@@ -85,9 +85,9 @@ def pack_documents(
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by("lot")
-        pieces = []
-        for doc_id, text in zip(group["doc_id"].to_pylist(), strings(group["text"])):
-            pieces += _cut(doc_id, shared.value.encode(text) + end, sequence_length)
+        encoded, pieces = shared.value.encode(group["text"].combine_chunks()), []
+        for doc_id, ids in zip(group["doc_id"].to_pylist(), encoded.to_pylist()):
+            pieces += _cut(doc_id, ids + end, sequence_length)
         places = first_fit_decreasing([piece["length"] for piece in pieces], sequence_length)
         first_sequence = key[0].as_py() << 32
         for piece, (sequence, offset) in zip(pieces, places):

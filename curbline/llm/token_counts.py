@@ -8,11 +8,12 @@ the texts again only to encode one copy of each miss.
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbline.llm.batches import Batches, map_batches, strings
+from curbline.llm.batches import Batches, bounded, map_batches
 from curbline.llm.documents import document_key, id_of, one_row_each, text_or_empty
 from curbline.llm.tokenizer import ID_BYTES, Tokenizer
 from curbline.sources.filesystem import join_path
@@ -20,6 +21,7 @@ from curbline.sources.tables import read_stored
 from curbline.workspace import materialize
 
 _CACHE_SCHEMA = T.StructType().add("digest", T.BinaryType()).add("n_tokens", T.LongType())
+_TEXT_BYTES_PER_BATCH = 2 * 1024 * 1024
 
 
 def count_tokens(
@@ -71,9 +73,8 @@ def _encode(contents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = contents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = map(shared.value.encode, strings(batch["content"]))
-            counts = pa.array([len(packed) // ID_BYTES for packed in ids], pa.int64())
+        for batch in bounded(batches, "content", _TEXT_BYTES_PER_BATCH):
+            counts = pc.divide(pc.binary_length(shared.value.encode(batch["content"])), ID_BYTES)
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
     return map_batches(contents, count, _CACHE_SCHEMA.toDDL())

@@ -3,21 +3,30 @@
 import hashlib
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from functools import cached_property
 from importlib import metadata
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from curbline.llm.batches import flat_bytes, from_flat_bytes, strings
+
 ID_BYTES = 4
 
-# A space that follows a visible character. Written this way round, the search jumps to each space.
-_WORD_GAP = re.compile(r" (?<=\S )")
-_MAX_REMEMBERED_WORDS = 690_000
-_MAX_REMEMBERED_LENGTH = 24
+Encoder = Callable[[str], bytes]
+
+# The letters of Latin-1 that have two cases. No Unicode normalisation changes them.
+_LETTERS = string.ascii_lowercase + "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_SPACE_AND_LETTERS = re.compile(f" [{_LETTERS}{_LETTERS.upper()}ß]+")
+
+_MEMO_BYTES = 32 * 1024 * 1024
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -32,8 +41,8 @@ class Tokenizer:
 
     With ``by_word``, each worker encodes a word once and remembers it, in a memo of bounded size.
     That is several times faster, and gives the same ids if no token reaches from a word into the
-    space after it. This holds for tokenizers that first split at white space or by the GPT-2
-    pattern, and not for SentencePiece models.
+    punctuation or the white space after it. This holds for tokenizers that first split by a pattern
+    like that of GPT-2, and not for SentencePiece models.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -54,39 +63,98 @@ class Tokenizer:
         library = f"{self._library} {metadata.version(self._library)}\n"
         return hashlib.sha256(library.encode() + self._definition).hexdigest()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed by ``pack_ids``."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of the texts, none of them null, packed as by ``pack_ids``."""
         if not self._by_word:
-            return self._encode_whole(text)
-        first, *others = _WORD_GAP.split(text)
-        return self._encode_whole(first) + b"".join(map(self._memo.__getitem__, others))
+            return pa.array(map(self._encoder, strings(texts)), pa.large_binary())
+        data, text_starts = flat_bytes(texts)
+        is_start = _word_starts(data)
+        is_start[text_starts] = True
+        word_starts = np.flatnonzero(is_start)
+
+        words = from_flat_bytes(data, word_starts).dictionary_encode()
+        distinct = self._memo.ids_of(words.dictionary).combine_chunks()
+        ids, id_starts = flat_bytes(distinct.take(words.indices))
+        return from_flat_bytes(ids, id_starts[np.searchsorted(word_starts, text_starts)])
 
     @cached_property
-    def _encode_whole(self) -> Callable[[str], bytes]:
+    def _encoder(self) -> Encoder:
         if self._library == "sentencepiece":
-            model = sentencepiece.SentencePieceProcessor(model_proto=self._definition)
-            return lambda text: pack_ids(model.encode(text))
-        model = tokenizers.Tokenizer.from_buffer(self._definition)
-        model.no_truncation()
-        model.no_padding()
-        return lambda text: pack_ids(model.encode(text, add_special_tokens=False).ids)
+            processor = sentencepiece.SentencePieceProcessor(model_proto=self._definition)
+            return lambda text: pack_ids(processor.encode(text))
+        pipeline = tokenizers.Tokenizer.from_buffer(self._definition)
+        pipeline.no_truncation()
+        pipeline.no_padding()
+
+        def encode(text: str) -> bytes:
+            return pack_ids(pipeline.encode(text, add_special_tokens=False).ids)
+
+        return _with_shortcut(pipeline, encode) if self._by_word else encode
 
     @cached_property
     def _memo(self) -> "_WordMemo":
-        return _WordMemo(self._encode_whole)
+        return _WordMemo(self._encoder)
 
     def __getstate__(self) -> dict:
         return {name: vars(self)[name] for name in ("_library", "_definition", "_by_word")}
 
 
-class _WordMemo(dict):
-    """The ids of words that follow a space. It fills once, since frequent words come early."""
+class _WordMemo:
+    """The ids of words. It fills once and evicts nothing, since frequent words come early."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Encoder):
         self._encode = encode
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
+
+    def ids_of(self, words: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct words. The memo is scanned against them, so it needs no index."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = pa.array(map(self._encode, strings(new_words)), pa.large_binary())
+        ids = pa.chunked_array([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        new = pa.table({"word": new_words, "ids": new_ids})
+        if len(new) and self._known.nbytes + new.nbytes <= _MEMO_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 bytes, and their end, whether it is safe to cut there.
+
+    That is so at a space or line feed after a visible character of one or two bytes, and at a comma
+    or full stop after an ASCII letter.
+    """
+    earlier, previous, current = data[:-2], data[1:-1], data[2:]
+    after_visible = (previous > 0x20) & (previous < 0x7F) | (earlier >= 0xC3) & (earlier < 0xE0)
+    after_letter = (previous | 0x20 >= ord("a")) & (previous | 0x20 <= ord("z"))
+    at_gap = (current == ord(" ")) | (current == ord("\n"))
+    at_stop = (current == ord(",")) | (current == ord("."))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[2:-1] = at_gap & after_visible | at_stop & after_letter
+    return starts
+
+
+def _with_shortcut(pipeline: tokenizers.Tokenizer, encode: Encoder) -> Encoder:
+    """``encode``, with a space and plain letters sent straight to the tokenizer's model.
+
+    Normalising and splitting cost several times as much as the model itself, and all they do to
+    such a word is to respell each character. The shortcut is taken only if a probe confirms that.
+    """
+
+    def prepared(text: str) -> str:
+        text = pipeline.normalizer.normalize_str(text) if pipeline.normalizer else text
+        splitter = pipeline.pre_tokenizer
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    probe, tokenize = f" {_LETTERS}{_LETTERS.upper()}ß", pipeline.model.tokenize
+    spelling = [prepared(chr(code)) for code in range(256)]
+
+    def shortcut(word: str) -> bytes:
+        if _SPACE_AND_LETTERS.fullmatch(word):
+            return pack_ids([token.id for token in tokenize(word.translate(spelling))])
+        return encode(word)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+    return shortcut if shortcut(probe) == encode(probe) else encode
