@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures, and the comparison of two blocks of documents."""
+"""Shingle sets, their MinHash signatures, and the comparison of a few documents in memory."""
 
 import math
 from collections.abc import Sequence
@@ -36,7 +36,8 @@ class MinHash:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.shingle_words, self.bands, self.band_rows) < 1 or not 0 < self.min_percent <= 100:
+        sizes = self.shingle_words, self.bands, self.band_rows, self.min_percent
+        if min(sizes) < 1 or self.min_percent > 100:
             raise ValueError("Sizes must be positive, and min_percent between 1 and 100")
 
     @property
@@ -80,46 +81,38 @@ class MinHash:
             np.minimum(minima, hashed.min(axis=0), out=minima)
         return (minima >> _HALF).astype(SIGNATURE_TYPE).tobytes()
 
-    def spanning_links(
-        self,
-        texts: Sequence[bytes],
-        signatures: Sequence[bytes],
-        labels: np.ndarray,
-        probes: np.ndarray,
-        partners: np.ndarray,
-    ) -> list[tuple[int, int]]:
-        """Pairs of labels that connect whatever the links between probes and partners connect.
-
-        ``probes`` and ``partners`` are positions in the other arguments. Documents with the same
-        label are known to be connected and are not compared, and each link found merges two
-        labels. So n similar documents give n - 1 pairs.
+    def merge_labels(
+        self, labels: np.ndarray, texts: Sequence[bytes], signatures: Sequence[bytes]
+    ) -> np.ndarray:
+        """For each of a few documents, the least label that it reaches through links among them.
+
+        Documents with the same label are known to be connected, and are not compared. Other pairs
+        must first agree in enough of their signatures, and are then compared on their full sets.
         """
         minima = np.frombuffer(b"".join(signatures), SIGNATURE_TYPE).reshape(-1, self.size)
         plausible = {}
-        for probe in probes:
-            partners = partners[partners != probe]
-            others = partners[labels[partners] != labels[probe]]
+        for probe in range(len(labels) - 1):
+            others = probe + np.flatnonzero(labels[probe:] != labels[probe])
             agreement = np.count_nonzero(minima[others] == minima[probe], axis=1)
             if len(others := others[agreement >= self.min_agreement]):
                 plausible[probe] = others
         if not plausible:
-            return []
+            return labels
 
         involved = np.unique(np.concatenate([list(plausible), *plausible.values()]))
         sets = _NumberedSets({row: self.shingles(texts[row]) for row in involved})
-        labels, links = labels.copy(), []
+        labels = labels.copy()
         for probe, others in plausible.items():
-            others = others[labels[others] != labels[probe]]
-            for other in sets.similar(probe, others, self.min_percent):
-                low, high = sorted((int(labels[probe]), int(labels[other])))
-                if low != high:
-                    links.append((low, high))
-                    labels[labels == high] = low
-        return links
+            linked = sets.similar(probe, others[labels[others] != labels[probe]], self.min_percent)
+            if len(linked):
+                joined = labels[np.append(linked, probe)]
+                labels[np.isin(labels, joined)] = joined.min()
+        return labels
 
     @cached_property
     def _coefficients(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(2**64, size=(2, self.size), dtype=np.uint64)
+        random = np.random.default_rng(self.seed)
+        return random.integers(2**64, size=(2, self.size), dtype=np.uint64)
 
 
 class _NumberedSets:

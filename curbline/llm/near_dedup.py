@@ -2,10 +2,11 @@
 
 1. Sketch every text, and merge equal shingle sets into one *node*.
 2. Cut the signatures into bands, and keep the buckets that several nodes share.
-3. Compare every member of a bucket with the bucket's least node, and find the components. A family
-   of n near copies is connected here with about n comparisons.
+3. Compare every member of a bucket with the bucket's least node and with one block of its fellows,
+   and find the components. A family of near copies is connected here in linear time.
 4. In the buckets that still span several components, compare all members of different components.
-   So no link within any bucket is lost, however large the bucket is.
+   So no link within any bucket is lost, however large the bucket is. Documents that merely share a
+   passage are ruled out beforehand, exactly, by how many of their shingles are theirs alone.
 
 Comparisons run in tiles of two bounded blocks of documents. A tile checks signatures, confirms what
 passes on the full shingle sets, and returns only a spanning forest of its links.
@@ -13,13 +14,16 @@ passes on the full shingle sets, and returns only a spanning forest of its links
 Aggregates are stored before they are joined, which lets Spark split the partition of a hot key.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import Batches, map_batches, utf8_bytes
+from curbline.llm.batches import Batches, bounded, map_batches, utf8_bytes
 from curbline.llm.components import connected_components
 from curbline.llm.documents import document_key, id_of, one_row_each, text_or_empty
 from curbline.llm.minhash import SIGNATURE_TYPE, MinHash
@@ -27,9 +31,15 @@ from curbline.workspace import materialize
 
 DEFAULT_BLOCK_SHINGLES = 200_000
 
+_TEXT_BYTES_PER_BATCH = 2 * 1024 * 1024
+
 # What a document weighs in a block besides its shingles, which bounds a block of short documents.
 _ROW_WEIGHT = 1500
 
+# The kinds of member of a group. A probe meets every member, and the others only members of other
+# kinds: settled ones need no link to one another, and distant ones cannot have one.
+_PROBE, _SETTLED, _DISTANT = _KINDS = range(3)
+
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = DEFAULT_BLOCK_SHINGLES
@@ -63,7 +73,7 @@ def drop_near_duplicates(
 
 
 def _with_roots(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """For each row, its ``doc`` key, ``n_shingles`` and the first document, ``root``, it reaches."""
+    """Each row's ``doc`` key and ``n_shingles``, and the first document it reaches as ``root``."""
     sketches = materialize(_sketch(docs, minhash), "sketches")
     nodes = _distinct_sets(sketches)
     members = _bucket_members(nodes, minhash)
@@ -73,8 +83,8 @@ def _with_roots(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataF
         return _compare(_tiles(groups, candidates, block_shingles), minhash)
 
     stars = connected_components(links_within(_around_leaders(members)))
-    remaining = links_within(_across_components(members, stars))
-    components = connected_components(stars.toDF("a", "b").union(remaining))
+    unsettled = _within_reach(_across_components(members, stars), candidates, minhash)
+    components = connected_components(stars.toDF("a", "b").union(links_within(unsettled)))
 
     labelled = materialize(_label(nodes.select("node", "digest", "doc"), components), "components")
     roots = materialize(labelled.groupBy("component").agg(F.min("doc").alias("root")), "roots")
@@ -145,14 +155,15 @@ def _label(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _around_leaders(members: DataFrame) -> DataFrame:
     """One group per leader, with the members of all its buckets. The leader is the only probe."""
     groups = members.select(F.col("leader").alias("group"), "node").distinct()
-    return groups.withColumns({"component": F.col("node"), "probe": F.col("node") == F.col("group")})
+    kind = F.when(F.col("node") == F.col("group"), _PROBE).otherwise(_SETTLED)
+    return groups.withColumns({"component": F.col("node"), "kind": kind})
 
 
 def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
     """The buckets that span components, grouped by the component that has most of their members.
 
-    Members of any other component are probes. Leaders have been compared and are left out. A family
-    that fills a bucket in every band makes one group, so its members are compared only once.
+    Leaders have been compared and are left out. A family that fills a bucket in every band makes
+    one group, so its members are compared only once.
     """
     followers = members.where(F.col("node") != F.col("leader")).drop("leader")
     followers = materialize(_label(followers, components), "bucket-components")
@@ -162,55 +173,91 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     unsettled = materialize(buckets.where(F.col("n") > 1).drop("n"), "unsettled-buckets")
     groups = followers.join(unsettled, "bucket").select("group", "node", "component").distinct()
-    return groups.withColumn("probe", F.col("component") != F.col("group"))
+    return materialize(groups, "unsettled-groups")
+
+
+def _within_reach(groups: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that can still gain a link, with their ``kind``.
+
+    A member from outside its group's component has n shingles, of which s also occur in another
+    component. Its similarity to any member of one is at most s / n. And two members cannot reach
+    the threshold if s / (2n - s) is below it for both.
+    """
+    is_outsider = F.col("component") != F.col("group")
+    nodes = groups.groupBy("node", "component").agg(F.bool_or(is_outsider).alias("is_outsider"))
+    texts = nodes.hint("shuffle_hash").join(candidates.select("node", "text"), "node")
+    held = materialize(_held_shingles(texts, minhash), "held-shingles")
+    spans_components = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = held.groupBy("shingle").agg(spans_components).where("is_shared").select("shingle")
+    shared = materialize(shared, "shared-shingles").hint("shuffle_hash")
+    overlaps = held.where(F.isnotnull("node")).join(shared, "shingle").groupBy("node", "n").count()
+
+    def reaches(union: Column) -> Column:
+        return 100 * F.col("count") >= minhash.min_percent * union
+
+    kind = (
+        F.when(~is_outsider, _SETTLED)
+        .when(reaches(2 * F.col("n") - F.col("count")), _PROBE)
+        .when(reaches(F.col("n")), _DISTANT)
+    )
+    judged = groups.join(overlaps, "node", "left").select(*groups.columns, kind.alias("kind"))
+    return judged.where(F.isnotnull("kind"))
+
+
+def _held_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``shingle`` with a ``component`` that holds it, and for outsiders the ``node`` too.
+
+    The shingles of all other members are merged by component before they leave their task.
+    """
+    fields = pa.schema(dict.fromkeys(["shingle", "component", "node", "n"], pa.int64()))
+
+    def explode(batches: Batches) -> Batches:
+        for batch in bounded(batches, "text", _TEXT_BYTES_PER_BATCH):
+            sets = [minhash.shingles(text).view(np.int64) for text in utf8_bytes(batch["text"])]
+            sizes = np.fromiter(map(len, sets), np.int64)
+            named = (pc.if_else(batch["is_outsider"], own, None) for own in (batch["node"], sizes))
+            owners = np.repeat(np.arange(len(sets)), sizes)
+            columns = (column.take(owners) for column in (batch["component"], *named))
+            held = pa.table([np.concatenate(sets), *columns], schema=fields)
+            yield from held.group_by(fields.names, use_threads=False).aggregate([]).to_batches()
+
+    return map_batches(texts, explode, "shingle long, component long, node long, n long")
 
 
 def _tiles(groups: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
     """Copy each member to the tiles (``group``, ``left``, ``right``) of its ``block``.
 
-    A group's probes fill its first blocks and its other members the rest. There is a tile for each
-    block of probes with itself and with every later block, so every probe meets every member once.
+    The members of each kind are dealt into blocks, which a group numbers kind after kind. There is
+    one tile for any two blocks whose members have to meet.
     """
     members = materialize(groups.join(candidates.select("node", "weight"), "node"), "groups")
+    weight = F.least("weight", F.lit(block_shingles))
+    weights = (F.sum(F.when(F.col("kind") == kind, weight).otherwise(0)) for kind in _KINDS)
+    counts = (F.ceil(total / block_shingles) for total in weights)
+    bounds = F.array(*accumulate(counts, initial=F.lit(0))).alias("bounds")
+    layouts = materialize(members.groupBy("group").agg(bounds), "group-layouts")
 
-    def blocks_for(kind: Column) -> Column:
-        weight = F.when(kind, F.least("weight", F.lit(block_shingles))).otherwise(0)
-        return F.ceil(F.sum(weight) / block_shingles)
+    first, total = F.get("bounds", F.col("kind")), F.array_max("bounds")
+    own = F.get("bounds", F.col("kind") + 1) - first
+    skipped = F.when(F.col("kind") == _PROBE, 0).otherwise(own)
+    placed = members.join(layouts, "group").where(skipped < total)
+    placed = placed.withColumn("block", first + F.pmod(F.xxhash64("node"), own))
 
-    def tile(left: Column, right: Column) -> Column:
-        return F.struct(left.alias("left"), right.alias("right"))
+    def tile(step: Column) -> Column:
+        pair = F.col("block"), (first + step) % total
+        return F.struct(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
 
-    layouts = members.groupBy("group").agg(
-        blocks_for(F.col("probe")).alias("probing"), blocks_for(~F.col("probe")).alias("waiting")
-    )
-    probing, waiting, block = F.col("probing"), F.col("waiting"), F.col("block")
-    lot = F.xxhash64("node")
-    placed = members.join(materialize(layouts, "group-layouts"), "group").withColumn(
-        "block",
-        F.when(F.col("probe"), F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, waiting)),
-    )
-    met = F.sequence(F.lit(0), F.when(F.col("probe"), probing + waiting).otherwise(probing) - 1)
-    tiles = F.transform(met, lambda other: tile(F.least(block, other), F.greatest(block, other)))
-    return placed.hint("shuffle_hash").join(candidates.drop("weight"), "node").select(
-        "group", F.inline(tiles), "block", "component", "signature", "text"
-    )
+    tiles = F.inline(F.transform(F.sequence(skipped, total - 1), tile))
+    with_texts = placed.hint("shuffle_hash").join(candidates.drop("weight"), "node")
+    return with_texts.select("group", tiles, "component", "signature", "text")
 
 
 def _compare(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Edges (``a``, ``b``) between components that span the confirmed links of each tile."""
 
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, left, right = (part.as_py() for part in key)
-        tile = tile.sort_by("component")
-        blocks = tile["block"].to_numpy()
-        links = minhash.spanning_links(
-            texts=list(utf8_bytes(tile["text"])),
-            signatures=tile["signature"].to_pylist(),
-            labels=tile["component"].to_numpy(),
-            probes=np.flatnonzero(blocks == left),
-            partners=np.flatnonzero(blocks == right),
-        )
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+    def compare(tile: pa.Table) -> pa.Table:
+        labels, texts = tile["component"].to_numpy(), list(utf8_bytes(tile["text"]))
+        merged = minhash.merge_labels(labels, texts, tile["signature"].to_pylist())
+        return pa.table({"a": labels[labels != merged], "b": merged[labels != merged]})
 
     return tiles.groupBy("group", "left", "right").applyInArrow(compare, "a long, b long")

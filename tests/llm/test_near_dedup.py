@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from curbline.llm import jobs
+from curbline.llm import jobs, near_dedup
 from curbline.llm.components import connected_components
 from curbline.llm.minhash import SIGNATURE_TYPE, MinHash
 from curbline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -29,7 +29,8 @@ def shingle_set(text):
 
 
 def brute_force(rows):
-    sets, holders, links = {doc_id: shingle_set(text) for doc_id, text in rows}, defaultdict(list), []
+    sets = {doc_id: shingle_set(text) for doc_id, text in rows}
+    holders, links = defaultdict(list), []
     for a, shingles in sets.items():
         overlaps = Counter(b for shingle in shingles for b in holders[shingle])
         links += [(a, b) for b, n in overlaps.items() if 4 * n >= 3 * len(shingles | sets[b])]
@@ -51,7 +52,8 @@ def test_families_around_the_threshold_match_brute_force(spark, configure, block
     configure("spark.sql.autoBroadcastJoinThreshold", -1 if block_shingles < 100_000 else 2**20)
     rng = random.Random(7)
     texts = [edited(rng, corpus.prose(0, 200), rng.randrange(2, 6)) for _ in range(120)]
-    texts += [f"{corpus.prose(1, 100)} {corpus.prose(n, rng.randrange(12, 40))}" for n in range(2, 60)]
+    endings = [corpus.prose(n, rng.randrange(12, 40)) for n in range(2, 60)]
+    texts += [f"{corpus.prose(1, 100)} {ending}" for ending in endings]
     chain = [corpus.prose(99, 150)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 3))
@@ -61,6 +63,23 @@ def test_families_around_the_threshold_match_brute_force(spark, configure, block
     assert rows_of(groups) == brute_force(rows)
 
 
+@pytest.mark.parametrize("own_words", [20, 50])
+def test_shared_passage_does_not_make_all_its_documents_meet(spark, monkeypatch, own_words):
+    compare, copies = near_dedup._compare, []
+
+    def count_copies(tiles, minhash):
+        copies.append(tiles.count())
+        return compare(tiles, minhash)
+
+    monkeypatch.setattr(near_dedup, "_compare", count_copies)
+    rows = [(n, f"{corpus.prose(0, 100)} {corpus.prose(n, own_words)}") for n in range(1, 3001)]
+    rows += [(n + 5000, f"{text} more") for n, text in rows[::10]]
+    groups = near_duplicate_groups(corpus.documents(spark, rows)).select("doc_id", "component_id")
+    assert rows_of(groups) == [(n, n % 5000) for n, _ in rows]
+    # The first pass copies a member once per bucket; tiling all pairs takes several times that.
+    assert copies[0] <= MinHash().bands * len(rows) and copies[1] < 2 * copies[0]
+
+
 def test_job_matches_brute_force(spark, sample_dir):
     groups = jobs.group_near_duplicates(spark, sample_dir)
     assert rows_of(groups) == brute_force(corpus.stored_rows(sample_dir))
