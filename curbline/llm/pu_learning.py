@@ -44,8 +44,8 @@ class LinearClassifier:
 
     def negative_risk(self, positive: SparseRows, unlabelled: SparseRows, prior: float) -> float:
         """The prior-corrected estimate of the logistic loss on the negative class."""
-        as_negative = [np.logaddexp(0, self.margins(rows)).mean() for rows in (unlabelled, positive)]
-        return as_negative[0] - prior * as_negative[1]
+        losses = [np.logaddexp(0, self.margins(rows)).mean() for rows in (unlabelled, positive)]
+        return losses[0] - prior * losses[1]
 
 
 def fit_non_negative_pu(
@@ -77,6 +77,7 @@ def fit_non_negative_pu(
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SECOND_MOMENTUM) * (gradient**2 - square)
         spread = np.sqrt(square / (1 - _SECOND_MOMENTUM**step)) + 1e-9
-        theta = theta - _STEP_SIZE * (1 - step / (steps + 1)) * mean / (1 - _MOMENTUM**step) / spread
+        step_size = _STEP_SIZE * (1 - step / (steps + 1))
+        theta = theta - step_size * mean / (1 - _MOMENTUM**step) / spread
         theta[:-1], theta[-1] = np.maximum(theta[:-1], 0), min(theta[-1], prior_odds)
     return LinearClassifier(theta[:-1], theta[-1])

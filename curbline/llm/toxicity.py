@@ -6,9 +6,11 @@ the corpus that is toxic too; see ``pu_learning``.
 
 Features are *terms*: lower-cased words, and their first six letters, which unite inflected forms.
 Document frequencies over the whole corpus pick the terms that are clearly more common in toxic
-documents. Only the fit itself uses samples, whose sizes ``Fitting`` bounds.
+documents. The corpus is then dealt into random bags. Each bag trains a classifier on an executor,
+against the same confirmed documents, and their weights are averaged. So all unlabelled text counts.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -34,21 +36,20 @@ _MIN_LIFT = 2
 _MIN_G_STATISTIC = 10.83
 
 _SMALLEST_PRIOR = 1e-6
-_LOTS = 2**62
-_TEXT_BYTES_PER_BATCH = 8 * 1024 * 1024
+_TEXT_BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Fitting:
-    """The fit uses about ``max_toxic`` confirmed and ``max_unlabelled`` other documents at most.
+    """At most ``max_toxic`` confirmed documents are used, drawn at random, and broadcast.
 
-    They are drawn at random and collected as sparse rows of at most ``max_terms`` numbers.
-    ``penalty`` is the strength of the L1 regularisation.
+    ``max_terms`` is the size of the model, ``bag_size`` the mean number of unlabelled documents
+    that one classifier sees, and ``penalty`` the strength of the L1 regularisation.
     """
 
     max_toxic: int = 20_000
-    max_unlabelled: int = 50_000
-    max_terms: int = 2048
+    max_terms: int = 65_536
+    bag_size: int = 50_000
     penalty: float = 1e-4
     seed: int = 0
 
@@ -71,7 +72,7 @@ def fit_toxicity(
     without a term that sets them apart, every text gets ``prior`` as its score.
     """
     prior = min(max(prior, _SMALLEST_PRIOR), 1 - _SMALLEST_PRIOR)
-    lot = F.pmod(F.xxhash64(F.lit(fitting.seed), document_key()), F.lit(_LOTS))
+    lot = F.xxhash64(F.lit(fitting.seed), document_key())
     corpus = corpus.select("doc_id", text_or_empty().alias("text"), lot.alias("lot"))
     ids = confirmed.select("doc_id").distinct()
     ids = ids.orderBy(F.xxhash64(F.lit(fitting.seed), "doc_id")).limit(fitting.max_toxic)
@@ -79,13 +80,21 @@ def fit_toxicity(
 
     n_toxic, n_corpus = toxic.count(), corpus.count()
     terms = _telling_terms(toxic, corpus, n_toxic / n_corpus, fitting.max_terms) if n_toxic else {}
-    if terms:
-        positive = _sample_features(toxic, fitting.max_toxic / n_toxic, terms)
-        unlabelled = _sample_features(corpus, fitting.max_unlabelled / n_corpus, terms)
-        if positive.shape[0] and unlabelled.shape[0]:
-            classifier = fit_non_negative_pu(positive, unlabelled, prior, fitting.penalty)
-            return ToxicityModel(terms, classifier)
-    return ToxicityModel({}, LinearClassifier(np.zeros(0), np.log(prior / (1 - prior))))
+    if not terms:
+        return ToxicityModel({}, LinearClassifier(np.zeros(0), np.log(prior / (1 - prior))))
+    positive = _examples(toxic, terms).orderBy("lot").limit(fitting.max_toxic).toArrow()
+    shared = corpus.sparkSession.sparkContext.broadcast(_matrix(positive, len(terms)))
+
+    def fit_bag(bag: pa.Table) -> pa.Table:
+        fitted = fit_non_negative_pu(shared.value, _matrix(bag, len(terms)), prior, fitting.penalty)
+        values = np.append(fitted.weights, fitted.bias)
+        return pa.table({"position": np.arange(len(values)), "value": values})
+
+    bags = math.ceil(n_corpus / fitting.bag_size)
+    unlabelled = _examples(corpus, terms).withColumn("bag", F.pmod("lot", F.lit(bags)))
+    fits = unlabelled.groupBy("bag").applyInArrow(fit_bag, "position long, value double")
+    *weights, bias = (mean for _, mean in sorted(fits.groupBy("position").avg("value").collect()))
+    return ToxicityModel(terms, LinearClassifier(np.array(weights), bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,8 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            examples = _sparse_rows(_features(strings(batch["text"]), model.terms), len(model.terms))
-            scores = model.classifier.probabilities(examples)
+            features = _features(strings(batch["text"]), model.terms)
+            scores = model.classifier.probabilities(_sparse_rows(features, len(model.terms)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -131,18 +140,20 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("n").alias("documents"))
 
 
-def _sample_features(texts: DataFrame, fraction: float, terms: dict[str, int]) -> SparseRows:
-    """The features of a random ``fraction`` of the documents, each once however often it repeats."""
+def _examples(texts: DataFrame, terms: dict[str, int]) -> DataFrame:
+    """The ``lot`` and ``features`` of each document, once however often its row repeats."""
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
             features = _features(strings(batch["text"]), terms)
             yield pa.record_batch({"lot": batch["lot"], "features": features})
 
-    sample = texts.where(F.col("lot") < int(min(fraction, 1) * _LOTS)).select("lot", "text")
-    rows = map_batches(sample, describe, "lot long, features array<struct<term:int,value:double>>")
-    features = rows.distinct().toArrow().sort_by("lot")["features"].combine_chunks()
-    return _sparse_rows(features, len(terms))
+    schema = "lot long, features array<struct<term:int,value:double>>"
+    return map_batches(texts.select("lot", "text"), describe, schema).distinct()
+
+
+def _matrix(examples: pa.Table, width: int) -> SparseRows:
+    return _sparse_rows(examples.sort_by("lot")["features"].combine_chunks(), width)
 
 
 def _features(texts: Iterable[str], terms: dict[str, int]) -> pa.Array:

@@ -1,6 +1,7 @@
 """Learning from confirmed and unlabelled texts. The insults are made up for the tests."""
 
 import random
+import shutil
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,15 @@ def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id long")
 
 
-@pytest.mark.parametrize("fitting", [Fitting(), Fitting(max_toxic=40, max_unlabelled=500)])
+@pytest.mark.parametrize("fitting", [Fitting(), Fitting(max_toxic=40, bag_size=400)])
 def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, fitting):
     training = corpus.documents(spark, [*map(message, range(100, 1100)), *corpus.odd_rows()])
     confirmed = ids(spark, [*range(100, 1100, 20), 100, None, 99_999])
     model = fit_toxicity(training, confirmed, prior=0.2, fitting=fitting)
 
     inflected = (2000, "what utter SNOTGOBLINS, such mudbrained talk")
-    scores = score_toxicity(corpus.documents(spark, [*map(message, range(900, 1400)), inflected]), model)
+    unseen = corpus.documents(spark, [*map(message, range(900, 1400)), inflected])
+    scores = score_toxicity(unseen, model)
     assert np.mean([(score >= 0.5) == (n % 5 == 0) for n, score in rows_of(scores)]) > 0.98
     assert rows_of(scores)[-1][1] > 0.5
 
@@ -65,8 +67,9 @@ def test_estimated_risk_stays_near_zero_where_the_positives_can_be_memorised():
 
 def test_without_examples_every_text_gets_the_prior(spark):
     docs, nothing = corpus.documents(spark, [(1, "text"), (2, None)]), corpus.documents(spark, [])
-    for model in (fit_toxicity(docs, ids(spark, []), 0.1), fit_toxicity(nothing, ids(spark, [1]), 0.1)):
-        assert [score for _, score in rows_of(score_toxicity(docs, model))] == pytest.approx([0.1] * 2)
+    for training, confirmed in ((docs, []), (nothing, [1])):
+        model = fit_toxicity(training, ids(spark, confirmed), prior=0.1)
+        assert dict(rows_of(score_toxicity(docs, model))) == pytest.approx({1: 0.1, 2: 0.1})
     assert score_toxicity(nothing, model).count() == 0
 
 
@@ -75,10 +78,10 @@ def test_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample_d
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pydict()
     toxic = dict(zip(labels["doc_id"], labels["toxic"]))
     held_out = {n: predicted for n, out, _, predicted in scores if out and n in toxic}
-    rates = [np.mean([p == label for n, p in held_out.items() if toxic[n] == label]) for label in (0, 1)]
-    assert rates[0] > 0.95 and rates[1] >= 0.5
+    assert np.mean([flagged for n, flagged in held_out.items() if not toxic[n]]) < 0.05
+    assert np.mean([flagged for n, flagged in held_out.items() if toxic[n]]) >= 0.5
 
     flipped = [label ^ (n in held_out) for n, label in toxic.items()]
     pq.write_table(pa.table({"doc_id": list(toxic), "toxic": flipped}), tmp_path / "labels.parquet")
-    pq.write_table(corpus.arrow_documents(corpus.stored_rows(sample_dir)), tmp_path / "documents.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     assert rows_of(jobs.flag_toxic_documents(spark, str(tmp_path))) == scores
