@@ -92,13 +92,9 @@ def expand_replies(
     # A stated number of partitions is not coalesced by the small size of the unexpanded blocks.
     tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = _blocks(conversations.where(is_long)).repartition(tasks, "conv_id", "targets")
-
-    def example(target: Column) -> Column:
-        prefix = F.left("formatted", target["chars"])
-        return target.withField("formatted", prefix).dropFields("chars")
-
     pending = conversations.where(~is_long).unionByName(blocks)
-    return pending.select("conv_id", F.inline(F.transform("targets", example)))
+    examples = pending.select("conv_id", F.inline("targets"), "formatted")
+    return examples.withColumn("formatted", F.left("formatted", F.col("chars"))).drop("chars")
 
 
 def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -115,8 +111,9 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()
     ``formatted_chars`` is the size of all examples. Without a complete example, the first two
     are null.
     """
-    read = examples.withColumn("turns", F.when(F.col("complete"), template.parse(F.col("formatted"))))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    turns = F.when(F.col("complete"), template.parse(F.col("formatted")))
+    read = examples.withColumn("turns", turns)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     replies = F.collect_list(F.struct("n_turns", trainable_text(template).alias("text")))
     conversations = read.groupBy("conv_id").agg(
         F.max(F.array_size("turns")).cast("long").alias("n_turns"),

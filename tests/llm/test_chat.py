@@ -34,7 +34,8 @@ def expected_digests(rows):
 
 
 def test_each_reply_is_one_example_with_all_that_came_before(spark):
-    turns = [("user", "Hi 😀"), ("assistant", "a</turn>"), ("user", "\\"), ("assistant", "b"), ("user", "?")]
+    turns = [("user", "Hi 😀"), ("assistant", "a</turn>"), ("user", "\\"), ("assistant", "b")]
+    turns.append(("user", "never answered"))
     examples = expand_replies(conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)]))
     first = "<turn>user<text>Hi 😀</turn>\n<turn>assistant<text>a<\\/turn></turn>\n"
     second = first + "<turn>user<text>\\\\</turn>\n<turn>assistant<text>b</turn>\n"
