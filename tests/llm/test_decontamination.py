@@ -4,11 +4,14 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 
+from curbline.llm import jobs
 from curbline.llm.decontamination import cut_overlap, drop_contaminated, find_overlap
 from curbline.operators.lookup import BROADCAST_LIMIT_SETTING
-from tests.assertions import rows_of
+from curbline.sql_files import sql_for
+from tests.assertions import assert_same_table, rows_of
 from tests.llm import corpus
 
 
@@ -54,6 +57,15 @@ def test_planted_passages_and_odd_rows_match_brute_force(spark, configure, broad
     assert overlap(spark, rows, items) == brute_force(rows, items)
 
 
+def test_job_matches_its_statement(spark, sample_dir):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+        expected = connection.sql(sql_for(jobs.find_benchmark_overlap)).to_arrow_table()
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_table(jobs.find_benchmark_overlap(spark, sample_dir), expected)
+
+
 def test_a_twentieth_of_the_words_decides(spark):
     passage = corpus.prose(1, 13)
     rows = [(n, f"{corpus.prose(n, n - 13)} {passage}") for n in (260, 261)] + [(1, None), (2, "")]
@@ -63,10 +75,10 @@ def test_a_twentieth_of_the_words_decides(spark):
 
 
 def test_cutting_keeps_the_rest_of_the_text_as_it_was(spark):
-    rows = [(1, "  Ask: What IS two\nplus two? Fine, thanks."), (2, "what is two plus two"), (3, None)]
+    rows = [(1, "  Ask: What IS two\nplus two? Oh, fine."), (2, "what is two plus two"), (3, None)]
     items = corpus.benchmark(spark, [(1, "What is two plus two?")])
     cut = cut_overlap(corpus.documents(spark, rows), items)
-    assert rows_of(cut.select("doc_id", "text")) == [(1, "  Ask: Fine, thanks."), (2, ""), (3, None)]
+    assert rows_of(cut.select("doc_id", "text")) == [(1, "  Ask: Oh, fine."), (2, ""), (3, None)]
     corpus.assert_extra_columns_intact(cut)
 
 
