@@ -122,10 +122,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
         scans = (_scan(docs, windows.where(share == n), rule.window_words) for n in range(shares))
         found = union_all(materialize(scan, "benchmark-scan") for scan in scans)
     hits = found.groupBy("doc").agg(
-        F.collect_set("span").alias("spans"),
+        arrays.merge_spans(F.collect_set("span")).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return materialize(hits.withColumn("spans", arrays.merge_spans(F.col("spans"))), "benchmark-hits")
+    return materialize(hits, "benchmark-hits")
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:

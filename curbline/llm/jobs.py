@@ -57,7 +57,9 @@ def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     return pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
@@ -72,7 +74,7 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages that repeat an earlier one, and where they stood."""
+    """Each text without the passages that repeat an earlier one, and where they stood."""
     docs = read_table(spark, data_dir, "documents")
     before = docs.select("doc_id", "text", F.length(text_or_empty()).alias("chars"))
     removed = (F.col("chars") - F.length(text_or_empty())).cast("long")
@@ -82,7 +84,10 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_document_tokens(
-    spark: SparkSession, data_dir: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cache_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Each document's bytes and tokens. Runs that share a ``cache_dir`` encode only new texts."""
     tokenizer = Tokenizer.named(COUNTING_TOKENIZER, tokenizer_dir, by_word=True)
@@ -97,7 +102,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def reshard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reshard_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the table's files into 24 shards of equal bytes, and tell where each document went.
 
     The rewritten files and the new manifest are stored under ``output_dir``.

@@ -11,6 +11,7 @@ The word counts stay a distributed table. A bounded number of the most frequent
 and only the rarer words of each text are joined to the rest, so no hot word is ever shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import Batches, bounded, map_batches
+from curbline.llm.batches import Batches, bounded, flat_bytes, map_batches
 from curbline.llm.documents import text_or_empty
 from curbline.llm.hidden_markov import HiddenMarkovModel
 from curbline.workspace import materialize
@@ -153,7 +154,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", _TEXT_BYTES_PER_BATCH):
             words, counts = pc.value_counts(_split(batch["text"])[0]).flatten()
-            yield pa.record_batch({"word": words.cast("binary"), "shape": _shapes(words), "n": counts})
+            columns = {"word": words.cast("binary"), "shape": _shapes(words), "n": counts}
+            yield pa.record_batch(columns)
 
     partial = map_batches(texts.select("text"), count, "word binary, shape int, n long")
     return partial.groupBy("word", "shape").agg(F.sum("n").alias("count"))
@@ -175,8 +177,10 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     )
 
 
-def _baum_welch_step(encoded: DataFrame, model: HiddenMarkovModel, segment: int) -> HiddenMarkovModel:
-    """Sum the expected counts within each partition and then by row across them, and re-estimate."""
+def _baum_welch_step(
+    encoded: DataFrame, model: HiddenMarkovModel, segment: int
+) -> HiddenMarkovModel:
+    """Sum the expected counts within each partition and then across them, and re-estimate."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     states = [f"state_{n}" for n in range(len(model.start))]
     shape = 1 + len(states) + len(model.emission), len(states)
@@ -207,7 +211,8 @@ def _likelihoods(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
             likelihoods = pa.array(shared.value.log10_likelihoods(*_sequences(batch)))
             yield batch.drop_columns(["symbols"]).append_column("likelihood", likelihoods)
 
-    return map_batches(encoded, score, f"{encoded.drop('symbols').schema.toDDL()}, likelihood double")
+    passed_on = encoded.drop("symbols").schema.toDDL()
+    return map_batches(encoded, score, f"{passed_on}, likelihood double")
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -220,13 +225,10 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    """A hash of each word's first two bytes and its last, which hint at language and punctuation."""
-    if not len(words):
-        return np.empty(0, np.int32)
-    _, offsets, data = words.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    """A hash of each word's first two bytes and its last: a hint at language and punctuation."""
+    data, offsets = flat_bytes(words)
     first, last = offsets[:-1], offsets[1:] - 1
-    ends = np.frombuffer(data, np.uint8)[[first, np.minimum(first + 1, last), last]]
+    ends = data[np.stack([first, np.minimum(first + 1, last), last])]
     return np.array([1 << 16, 1 << 8, 1], np.int32) @ ends % _SHAPES
 
 
@@ -236,7 +238,9 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), _SYMBOL_TYPE).astype(np.intp), lengths
 
 
-def _segments(symbols: np.ndarray, lengths: np.ndarray, segment: int):
+def _segments(
+    symbols: np.ndarray, lengths: np.ndarray, segment: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same tokens as sequences of at most ``segment`` tokens, in batches of a bounded size."""
     ends = np.cumsum(lengths)
     starts = np.concatenate([np.arange(a, b, segment) for a, b in zip(ends - lengths, ends)])

@@ -91,7 +91,9 @@ def _later_runs(docs: DataFrame, minimum: RunLength) -> DataFrame:
     extensions = materialize(extensions, "line-matches")
 
     place = F.struct("doc", "first")
-    earliest = extensions.groupBy("digest").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+    earliest = extensions.groupBy("digest").agg(
+        F.min(place).alias("origin"), F.count("*").alias("n")
+    )
     earliest = materialize(earliest.where(F.col("n") > 1), "earliest-runs")
     later = extensions.join(earliest.hint("merge"), "digest").where(place != F.col("origin"))
     runs = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))

@@ -44,7 +44,8 @@ class FlowNetwork:
                 continue
             for arc in self._arcs[node]:
                 via = cost + arc.cost, arcs + 1
-                if arc.flow < arc.capacity and (arc.head not in distances or via < distances[arc.head]):
+                is_shorter = arc.head not in distances or via < distances[arc.head]
+                if arc.flow < arc.capacity and is_shorter:
                     distances[arc.head] = via
                     queue.append((arc.head, via))
         return distances

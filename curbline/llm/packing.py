@@ -105,7 +105,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     padded = F.rpad(ids, sequence_length * ID_BYTES, F.lit(pack_ids([pad_id])))
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))
+    lengths = F.col("parts.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
 def _cut(doc_id: int | None, ids: bytes, sequence_length: int) -> list[dict]:

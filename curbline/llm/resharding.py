@@ -70,7 +70,7 @@ def plan_transfers(
         raise ValueError(f"{total} bytes do not fit into a capacity of {sum(capacities)}")
     site = {shard: (sites or {}).get(shard, "") for shard in {*sizes, *range(len(capacities))}}
 
-    # Moves pass through one hub per site, which needs arcs in proportion to the shards, not to pairs.
+    # Moves pass through one hub per site, so there are arcs for each shard and not for each pair.
     network = FlowNetwork("supply", "demand")
     for shard, size in sorted(sizes.items()):
         network.add_arc("supply", ("old", shard), size)

@@ -97,8 +97,8 @@ def test_word_order_counts_but_partitions_and_the_broadcast_size_do_not(spark):
 
     def scores(partitions, broadcast_words):
         training = Training(4, 4, word_symbols=10, broadcast_words=broadcast_words)
-        scored = score_texts(corpus.documents(spark, rows, partitions), F.col("doc_id") < 0, training)
-        return [row[-1] for row in rows_of(scored)]
+        docs = corpus.documents(spark, rows, partitions)
+        return [row[-1] for row in rows_of(score_texts(docs, F.col("doc_id") < 0, training))]
 
     interleaved, coherent, *_ = whole = scores(1, 1000)
     assert coherent > interleaved + 5

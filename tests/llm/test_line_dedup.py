@@ -67,8 +67,8 @@ def test_passage_in_most_documents_survives_once_without_any_broadcast(spark, co
 
 def test_odd_rows_stay_and_emptied_copies_go(spark):
     *untouched, (last_id, _) = rows = corpus.odd_rows()
-    long_copy = (20, dict(rows)[10])
-    kept = drop_repeated_runs(corpus.documents(spark, [*rows, long_copy, (None, corpus.prose(4, 80))]))
+    copies = [(20, dict(rows)[10]), (None, corpus.prose(4, 80))]
+    kept = drop_repeated_runs(corpus.documents(spark, rows + copies))
     expected = [*untouched, (last_id, corpus.prose(11, 55) + "\r\n\r")]
     assert rows_of(kept.select("doc_id", "text")) == corpus.in_order(expected)
     corpus.assert_extra_columns_intact(kept)

@@ -18,12 +18,11 @@ pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 def write_tables(folder, rows, items):
     docs = corpus.arrow_documents(rows)
     docs = docs.append_column("n_chars", pa.array([t and len(t) for _, t in rows], pa.int64()))
-    numbers, texts = pa.array([], pa.int64()), pa.array([], pa.string())
+    numbers = pa.array([], pa.int64())
     tables = {
         "documents": docs.append_column("doc", docs["text"]),
         "benchmark": corpus.arrow_documents(items).rename_columns(["item_id", "text"]),
         "labels": pa.table({"doc_id": numbers, "toxic": numbers}),
-        "conversations": pa.table({"conv_id": numbers, "turn": numbers, "role": texts, "text": texts}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -26,7 +26,8 @@ def test_flow_solves_assignments_as_enumeration_does(costs):
         for task in range(5):
             network.add_arc(("worker", n), ("task", task), 1, costs[n][task])
     paths = network.cheapest_flow()
-    totals = (sum(map(list.__getitem__, costs, order)) for order in itertools.permutations(range(5)))
+    orders = itertools.permutations(range(5))
+    totals = (sum(costs[worker][task] for worker, task in enumerate(order)) for order in orders)
     assert len(paths) == 5
     assert sum(costs[path[1][1]][path[2][1]] for path, _ in paths) == min(totals)
 
@@ -92,7 +93,8 @@ def test_odd_rows_all_arrive_with_their_columns(spark, tmp_path):
     docs = corpus.documents(spark, corpus.odd_rows())
     docs.withColumns({"shard": docs.doc_id, "slot": docs.text}).write.parquet(str(tmp_path / "old"))
     old = resharding.describe_files(spark, str(tmp_path / "old"), shards=2)
-    placed = resharding.read_shards(spark, resharding.reshard(spark, old, [1] * 24, f"{tmp_path}/new"))
+    new = resharding.reshard(spark, old, [1] * 24, str(tmp_path / "new"))
+    placed = resharding.read_shards(spark, new)
     assert set(shards_of(placed)) <= set(range(24))
     assert rows_of(placed.select("doc_id", "text")) == corpus.in_order(corpus.odd_rows())
     corpus.assert_extra_columns_intact(placed)
