@@ -16,6 +16,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def stretch(items: Column, start: Column, length: Column | int) -> Column:
+    """Up to ``length`` items, none of them null, from the position ``start``.
+
+    Inside a lambda, Spark's own ``slice`` copies the whole array each time that it is called.
+    """
+    positions = F.sequence(start, start + length - 1)
+    return F.array_compact(F.transform(positions, lambda at: F.get(items, at)))
+
+
 def span(first: Column, last: Column) -> Column:
     return F.struct(first.alias("first"), last.alias("last"))
 

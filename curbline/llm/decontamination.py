@@ -132,8 +132,8 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct windows of each item, with their ``hash``, ``length`` and ``head`` word."""
 
     def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.slice(words, start, width))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(starts, lambda start: arrays.stretch(words, start, width))
 
     windows = benchmark.select(
         F.col("item_id").cast("string"), F.explode(arrays.bind(_words(), windows_of)).alias("words")
@@ -153,7 +153,7 @@ def _scan(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
 
     def stretches_of(words: Column) -> Column:
         def stretch(offset: Column) -> Column:
-            part = F.slice(words, offset + 1, _STRETCH_WORDS + width - 1)
+            part = arrays.stretch(words, offset, _STRETCH_WORDS + width - 1)
             return F.struct(offset.alias("offset"), part.alias("words"))
 
         return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS)), stretch)

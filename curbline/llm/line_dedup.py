@@ -119,8 +119,8 @@ def _winnow(lines: Column, minimum: RunLength) -> Column:
 
     def window_minimum(_: Column, start: Column) -> Column:
         lengths = F.sequence(F.lit(1), F.lit(minimum.lines))
-        enough = F.filter(lengths, lambda n: minimum.reached_by(F.slice(lines, start + 1, n)))
-        window = F.slice(lines, start + 1, F.get(enough, 0))
+        enough = F.filter(lengths, lambda n: minimum.reached_by(arrays.stretch(lines, start, n)))
+        window = arrays.stretch(lines, start, F.get(enough, 0))
         return F.array_min(
             F.transform(
                 window,
@@ -156,7 +156,7 @@ def _extend(lines: Column, matches: Column, minimum: RunLength) -> Column:
 
         starts = F.array_distinct(F.flatten(F.transform(matches, starts_around)))
         starts = F.filter(starts, lambda start: start + length <= F.size(lines))
-        return F.transform(starts, lambda start: F.slice(lines, start + 1, length))
+        return F.transform(starts, lambda start: arrays.stretch(lines, start, length))
 
     def describe(run: Column) -> Column:
         return F.struct(
