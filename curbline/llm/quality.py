@@ -7,6 +7,7 @@ the most documents per second, and goes on with the best rule for the documents
 Words are runs of anything but ASCII white space, and a null text has none.
 """
 
+import copy
 import re
 import string
 import time
@@ -192,9 +193,9 @@ def _verdict(docs: DataFrame, cascade: Sequence[Rule], measures: Sequence[str])
 
 def _try_all(rules: Sequence[Rule], text: bytes) -> dict[str, list]:
     """Each rule's verdict and time. Splitting into words is not timed, as any order needs it."""
-    rejected, seconds = [], []
+    unmeasured, rejected, seconds = TextMeasures(text), [], []
     for rule in rules:
-        measures = TextMeasures(text)
+        measures = copy.copy(unmeasured)
         began = time.perf_counter()
         rejected.append(bool(rule.rejects(measures)))
         seconds.append(time.perf_counter() - began)
