@@ -136,7 +136,7 @@ def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
     wait = (F.col("next_target") - F.col("moment")) / clock.MICROS_PER_SECOND
     served = F.when(wait <= MAX_WAIT_SECONDS, F.col("copies"))
     return (
-        match_next_target(events, ZONE_ID)
+        match_next_target(events, ZONE_ID, days_ahead=1)
         .groupBy(ZONE_ID, clock.hour_of_day(F.col("moment")).alias("hour"))
         .agg(
             F.sum("copies").alias("dropoffs"),

@@ -19,18 +19,22 @@ _AFTER_LAST_SECOND = MICROS_PER_DAY // MICROS_PER_SECOND
 
 
 def match_next_target(
-    events: DataFrame, key: str, max_events_per_piece: int = MAX_EVENTS_PER_PIECE
+    events: DataFrame, key: str, days_ahead: int, max_events_per_piece: int = MAX_EVENTS_PER_PIECE
 ) -> DataFrame:
     """For each event that is no target, find the first target of its key at or after it.
 
     ``events`` has ``key``, ``moment`` in epoch microseconds, and ``is_target``, none of them null.
     The result has ``key``, ``moment``, ``next_target`` and the ``copies`` that the row stands for.
-    The search ends with the following day; ``next_target`` is null if it finds nothing.
+    The search covers the event's own day and ``days_ahead`` more; ``next_target`` is null if it
+    finds nothing.
     """
     day = floor_quotient(F.col("moment"), MICROS_PER_DAY)
     events = events.withColumns({"_day": day, "_second": F.lit(0), "copies": F.lit(1)})
     days = checkpoint(_pieces(events, key))
-    handovers = days.withColumn("_day", F.col("_day") - 1).drop("copies")
+    days_back = F.explode(F.lit(list(range(1, days_ahead + 1))).cast("array<int>"))
+    handovers = days.withColumn("_back", days_back).select(
+        key, (F.col("_day") - F.col("_back")).alias("_day"), "_second", "moment"
+    )
 
     crowded = days.where(F.col("copies") > max_events_per_piece).select(key, "_day")
     if not crowded.isEmpty():

@@ -25,8 +25,8 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
-@pytest.mark.parametrize("max_events_per_piece", [10_000, 40, 0])
-def test_next_target_is_found_across_the_cuts(spark, many_partitions, max_events_per_piece):
+@pytest.mark.parametrize(("days_ahead", "piece_size"), [(1, 10_000), (1, 40), (1, 0), (3, 40)])
+def test_next_target_is_found_across_the_cuts(spark, many_partitions, days_ahead, piece_size):
     rng = random.Random(5)
     events = [(1, -2, False)] * 300
     for _ in range(600):
@@ -36,13 +36,13 @@ def test_next_target_is_found_across_the_cuts(spark, many_partitions, max_events
 
     expected = Counter()
     for key, moment, _ in (event for event in events if not event[2]):
-        horizon = (moment // MICROS_PER_DAY + 2) * MICROS_PER_DAY
+        horizon = (moment // MICROS_PER_DAY + 1 + days_ahead) * MICROS_PER_DAY
         ahead = [m for k, m, target in events if target and k == key and moment <= m < horizon]
         expected[key, moment, min(ahead, default=None)] += 1
 
     timeline = spark.createDataFrame(events, "zone long, moment long, is_target boolean")
     found = Counter()
-    for *match, copies in rows_of(match_next_target(timeline, "zone", max_events_per_piece)):
+    for *match, copies in rows_of(match_next_target(timeline, "zone", days_ahead, piece_size)):
         found[tuple(match)] += copies
     assert found == expected
 
