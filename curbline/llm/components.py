@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Only nodes that are not their own component have a row. Loops, repeated edges and edges with a
     null end are ignored. The steps repeat until every component is a star, which provably takes
-    O(log² n) rounds, so there is no limit to run into.
+    O(log² n) passes, so there is no limit to run into.
     """
     links = links.where(F.col("a") != F.col("b"))
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))

@@ -17,11 +17,17 @@ windows AS (
     FROM texts
     WHERE is_item AND len(words) > 0
 ),
+words AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts WHERE NOT is_item
+),
 stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts, (SELECT DISTINCT width FROM windows)
-    WHERE NOT is_item
+    SELECT doc_id, start, ahead[:size] AS phrase
+    FROM (
+        SELECT doc_id, start, list(word) OVER (
+                   PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+               ) AS ahead
+        FROM words
+    ), (SELECT DISTINCT width AS size FROM windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
