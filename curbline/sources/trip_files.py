@@ -38,6 +38,7 @@ UNUSED_COLUMNS = [
 ]
 
 _EXTENSION = ".parquet"
+_ENTRIES = f"[!_.]*{_EXTENSION}"
 
 
 class UnreadableFileError(OSError):
@@ -88,15 +89,19 @@ def list_trip_files(spark: SparkSession, folder: str) -> list[TripFile]:
         start = entry.rindex("/") + 1
         return [TripFile(f.path[start:], *f) for f in sorted(storage.leaf_files(entry, _EXTENSION))]
 
-    entries = storage.find(folder, f"[!_.]*{_EXTENSION}")
+    entries = storage.find(folder, _ENTRIES)
     return [file for parts in map_concurrently(spark, parts_of, entries) for file in parts]
 
 
 def find_trip_files(spark: SparkSession, folder: str) -> list[TripFile]:
-    """As ``list_trip_files``, but finding none is an error."""
-    if files := list_trip_files(spark, folder):
-        return files
-    raise FileNotFoundError(f"No trip file matches *{_EXTENSION} in {folder}")
+    """As ``list_trip_files``, but finding none, in all or in one subfolder, is an error."""
+    files = list_trip_files(spark, folder)
+    filled = {file.name.partition("/")[0] for file in files}
+    entries = Storage(spark, folder).find(folder, _ENTRIES)
+    hollow = [entry for entry in entries if entry.rpartition("/")[2] not in filled]
+    if hollow or not files:
+        raise FileNotFoundError(f"No trip file matches *{_EXTENSION} in {[*hollow, folder][0]}")
+    return files
 
 
 def read_trip_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:

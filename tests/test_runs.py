@@ -162,6 +162,9 @@ def test_bucket_run_names_what_is_missing(spark, root):
     pq.write_table(arrow_table(TRIPS).drop_columns(PICKUP_TIME), root / "data" / "short.parquet")
     with pytest.raises(MissingColumnsError, match=f"short.parquet lacks the columns {PICKUP_TIME}"):
         run_bucket(spark, str(root))
+    write_file(root / "data" / "month.parquet" / "part_without_extension", TRIPS)
+    with pytest.raises(FileNotFoundError, match="No trip file .* in .*month.parquet"):
+        run_bucket(spark, str(root))
 
 
 def test_every_part_of_a_folder_is_conformed_and_checked(spark, root):
