@@ -74,7 +74,8 @@ def score_texts(docs: DataFrame, held_out: Column, training: Training = Training
     counts = materialize(_count_words(texts.where(~F.col("held_out"))), "word-counts")
     vocabulary = _Vocabulary(counts, texts.where(~F.col("held_out")).count(), training)
     encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
-    encoded = materialize(encoded, "encoded-texts")
+    # A batch takes as many steps as its longest text has tokens, so like lengths are kept together.
+    encoded = materialize(encoded.sortWithinPartitions("n_tokens"), "encoded-texts")
 
     model = HiddenMarkovModel.perturbed(vocabulary.frequencies, training.states, training.seed)
     for _ in range(training.iterations):
