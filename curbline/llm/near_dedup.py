@@ -225,7 +225,7 @@ def _held_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _tiles(groups: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Copy each member to the tiles (``group``, ``left``, ``right``) of its ``block``.
+    """Copy each member to every ``tile`` of its ``group`` that its block takes part in.
 
     The members of each kind are dealt into blocks, which a group numbers kind after kind. There is
     one tile for any two blocks whose members have to meet.
@@ -243,13 +243,18 @@ def _tiles(groups: DataFrame, candidates: DataFrame, block_shingles: int) -> Dat
     placed = members.join(layouts, "group").where(skipped < total)
     placed = placed.withColumn("block", first + F.pmod(F.xxhash64("node"), own))
 
+    # A group's tiles are dealt to the tasks in turn. Hashing would pile some of them up.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def tile(step: Column) -> Column:
         pair = F.col("block"), (first + step) % total
-        return F.struct(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
+        return F.least(*pair) * total + F.greatest(*pair)
 
-    tiles = F.inline(F.transform(F.sequence(skipped, total - 1), tile))
+    tiles = F.explode(F.transform(F.sequence(skipped, total - 1), tile)).alias("tile")
+    task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
     with_texts = placed.hint("shuffle_hash").join(candidates.drop("weight"), "node")
-    return with_texts.select("group", tiles, "component", "signature", "text")
+    copies = with_texts.select("group", tiles, "component", "signature", "text")
+    return copies.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def _compare(tiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -260,4 +265,4 @@ def _compare(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         merged = minhash.merge_labels(labels, texts, tile["signature"].to_pylist())
         return pa.table({"a": labels[labels != merged], "b": merged[labels != merged]})
 
-    return tiles.groupBy("group", "left", "right").applyInArrow(compare, "a long, b long")
+    return tiles.groupBy("task", "group", "tile").applyInArrow(compare, "a long, b long")
