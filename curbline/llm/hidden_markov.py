@@ -13,6 +13,8 @@ _PSEUDO_COUNT = 1e-3
 # The share of each state's emissions that is taken from the emissions of all states together.
 _BACK_OFF = 0.02
 
+_TOKENS_IN_CACHE = 16_384
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -63,30 +65,37 @@ class HiddenMarkovModel:
         Counts of different sequences add up. Single precision is ample for them and twice as fast.
         """
         layout = _TimeMajor(lengths)
-        symbols, transition = symbols[layout.source], self.transition.astype(np.float32)
-        ones = np.ones(len(self.start), np.float32)
-
-        # ``weighted`` starts as the emission probabilities. The forward pass divides them by the
-        # scales, and the backward pass multiplies them by the backward probabilities.
-        weighted = self.emission.astype(np.float32).take(symbols, axis=0)
-        posterior = np.empty_like(weighted)
-        belief = np.tile(self.start.astype(np.float32), (len(lengths), 1))
+        symbols, states = symbols[layout.source], len(self.start)
+        start, transition, emission = map(np.float32, (self.start, self.transition, self.emission))
+        row_sums, reverse = np.ones((states, states), np.float32), transition.T.copy()
+
+        # Only one row per token is kept: the forward probabilities, which the backward pass
+        # turns into posteriors.
+        posterior, scales = np.empty((len(symbols), states), np.float32), []
+        belief = np.tile(start, (len(lengths), 1))
         for step in layout.steps:
-            belief, here = belief[: step.stop - step.start], weighted[step]
-            here /= ((belief * here) @ ones)[:, None]
-            belief = np.multiply(belief, here, out=posterior[step]) @ transition
-
-        flow = np.zeros_like(self.transition)
-        for step, earlier in zip(layout.steps[:0:-1], layout.steps[-2::-1]):
-            going_on = slice(earlier.start, earlier.start + step.stop - step.start)
-            flow += posterior[going_on].T @ weighted[step]
-            backward = weighted[step] @ transition.T
-            weighted[going_on] *= backward
-            posterior[going_on] *= backward
-
-        emitted = [np.bincount(symbols, state, len(self.emission)) for state in posterior.T]
+            joint = emission.take(symbols[step], axis=0)
+            joint *= belief[: len(joint)]
+            scale = joint @ row_sums
+            scales.append(scale[:, :1].copy())
+            belief = np.divide(joint, scale, out=posterior[step]) @ transition
+
+        flow, backward = np.zeros((states, states)), np.ones((len(lengths), states), np.float32)
+        for step, earlier, scale in zip(layout.steps[:0:-1], layout.steps[-2::-1], scales[:0:-1]):
+            weighted = emission.take(symbols[step], axis=0)
+            weighted *= backward[: len(weighted)]
+            weighted /= scale
+            going_on = posterior[earlier][: len(weighted)]
+            flow += going_on.T @ weighted
+            going_on *= np.matmul(weighted, reverse, out=backward[: len(weighted)])
+
+        emitted = np.zeros((states, len(emission)))
+        for first in range(0, len(symbols), _TOKENS_IN_CACHE):
+            part = slice(first, first + _TOKENS_IN_CACHE)
+            for counts, shares in zip(emitted, posterior[part].T):
+                counts += np.bincount(symbols[part], shares, len(emission))
         started = posterior[layout.steps[0]].sum(axis=0, dtype=np.float64)
-        return np.vstack([started, flow * self.transition, np.transpose(emitted)])
+        return np.vstack([started, flow * self.transition, emitted.T])
 
 
 class _TimeMajor:
