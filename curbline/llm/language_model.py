@@ -56,6 +56,30 @@ class Training:
             raise ValueError("word_symbols must fit into broadcast_words and into 16 bits")
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored ``counts`` of all training words, the frequent ones, and the chain of states."""
+
+    counts: DataFrame
+    vocabulary: "_Vocabulary"
+    chain: HiddenMarkovModel
+
+    @classmethod
+    def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
+        """Train on all rows of ``docs``, such as a trusted corpus by which to judge a crawl."""
+        return _train(_texts(docs, held_out=F.lit(False)), training)[0]
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Score each row of any table of documents, as ``score_texts`` scores a held-out row.
+
+        In place of ``held_out`` the result has ``perplexity`` per token, which compares texts of
+        different lengths: the lower it is, the more a text is like the training corpus.
+        """
+        scores = _scores(_encode(_texts(docs, held_out=F.lit(True)), self.vocabulary), self)
+        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+        return scores.drop("held_out").withColumn("perplexity", perplexity)
+
+
 def score_texts(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
     """Train on the rows of ``docs`` that are not ``held_out``, and score every row.
 
@@ -66,28 +90,40 @@ def score_texts(docs: DataFrame, held_out: Column, training: Training = Training
     A null or empty text is the end token alone. Repeated rows each count and are each scored, ids
     play no part, and without training rows all tokens are unknown but scores are still finite.
     """
-    texts = docs.select(
+    model, encoded = _train(_texts(docs, held_out), training)
+    return _scores(encoded, model)
+
+
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    return docs.select(
         F.col("doc_id").cast("long"),
         held_out.eqNullSafe(True).alias("held_out"),
         text_or_empty().alias("text"),
     )
-    counts = materialize(_count_words(texts.where(~F.col("held_out"))), "word-counts")
-    vocabulary = _Vocabulary(counts, texts.where(~F.col("held_out")).count(), training)
-    encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
-    # A batch takes as many steps as its longest text has tokens, so like lengths are kept together.
-    encoded = materialize(encoded.sortWithinPartitions("n_tokens"), "encoded-texts")
 
-    model = HiddenMarkovModel.perturbed(vocabulary.frequencies, training.states, training.seed)
+
+def _train(texts: DataFrame, training: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the texts that are not held out, and all texts encoded for it."""
+    is_training = ~F.col("held_out")
+    counts = materialize(_count_words(texts.where(is_training)), "word-counts")
+    vocabulary = _Vocabulary(counts, texts.where(is_training).count(), training)
+    encoded = _encode(texts, vocabulary)
+    chain = HiddenMarkovModel.perturbed(vocabulary.frequencies, training.states, training.seed)
     for _ in range(training.iterations):
-        model = _baum_welch_step(encoded.where(~F.col("held_out")), model, training.segment_tokens)
+        chain = _baum_welch_step(encoded.where(is_training), chain, training.segment_tokens)
+    return LanguageModel(counts, vocabulary, chain), encoded
 
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add up what the chain, the frequent words and the stored rare words say about each text."""
+    counts, vocabulary = model.counts, model.vocabulary
     rare = encoded.select("row", F.explode("rare_words").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_evidence")
     )
     rare_evidence = F.zeroifnull("rare_evidence")
     base_share = F.col("n_tokens") * float(np.log10(vocabulary.tokens + vocabulary.types + 1))
-    scored = _likelihoods(encoded.drop("rare_words"), model).join(rare, "row", "left")
+    scored = _likelihoods(encoded.drop("rare_words"), model.chain).join(rare, "row", "left")
     return scored.select(
         "doc_id",
         "held_out",
@@ -163,6 +199,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """A stored table of the encoded texts, each with a ``row`` number of its own."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Batches) -> Batches:
@@ -170,12 +207,14 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
             passed = {name: batch[name] for name in ("doc_id", "held_out")}
             yield pa.record_batch(passed | shared.value.encode(batch["text"]))
 
-    return map_batches(
+    encoded = map_batches(
         texts,
         encode,
         "doc_id long, held_out boolean, symbols binary, rare_words array<binary>, n_tokens long, "
         "known long, evidence double, spelling double",
-    )
+    ).withColumn("row", F.monotonically_increasing_id())
+    # A batch takes as many steps as its longest text has tokens, so like lengths are kept together.
+    return materialize(encoded.sortWithinPartitions("n_tokens"), "encoded-texts")
 
 
 def _baum_welch_step(

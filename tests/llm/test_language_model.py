@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm import jobs
 from curbline.llm.hidden_markov import HiddenMarkovModel
-from curbline.llm.language_model import Training, score_texts
+from curbline.llm.language_model import LanguageModel, Training, score_texts
 from tests.assertions import rows_of
 from tests.llm import corpus
 
@@ -105,6 +105,22 @@ def test_word_order_counts_but_partitions_and_the_broadcast_size_do_not(spark):
     assert scores(5, 12) == pytest.approx(whole, rel=1e-5)
 
 
+def test_a_fitted_model_scores_other_tables_like_held_out_rows(spark):
+    trusted = [(100 + n, corpus.prose(100 + n % 2, 30)) for n in range(20)]
+    crawl = [(20, trusted[0][1]), (21, corpus.prose(21, 30)), (22, None), (None, ""), (None, "")]
+    model = LanguageModel.fit(corpus.documents(spark, trusted), QUICK)
+    scores = rows_of(model.score(corpus.documents(spark, crawl)))
+
+    held_out = F.isnull("doc_id") | (F.col("doc_id") < 100)
+    together = score_texts(corpus.documents(spark, trusted + crawl), held_out, QUICK)
+    expected = rows_of(together.where("held_out").drop("held_out"))
+    assert [row[:4] for row in scores] == [row[:4] for row in expected]
+    assert [row[4:6] for row in scores] == [pytest.approx(row[4:], rel=1e-5) for row in expected]
+    familiar, strange, *_ = (perplexity for *_, perplexity in scores)
+    assert 1 < familiar < 100 < strange
+    assert model.score(corpus.documents(spark, [])).count() == 0
+
+
 def test_no_training_rows_and_no_rows(spark):
     rows = [(1, "never seen"), (2, None)]
     scores = rows_of(score_texts(corpus.documents(spark, rows), F.lit(True), QUICK))
