@@ -1,8 +1,8 @@
 """Find benchmark passages in training documents, and remove the passages or the documents.
 
-The benchmark's word windows are broadcast as a hash set. Every window of every document is looked
-up by its hash where the document is read, and a hit is verified word for word, so only verified
-hits are shuffled. Everything is written in built-in functions.
+The hashes of the benchmark's word windows are broadcast as a hash set, at about ten bytes each.
+Every window of every document is looked up where the document is read. Only the matches leave that
+scan, and they are then verified word for word. Everything is written in built-in functions.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbline.llm import arrays
 from curbline.llm.documents import attach, document_key, free_name, text_or_empty
 from curbline.operators.conform import union_all
-from curbline.operators.lookup import broadcast_limit, size_in_bytes
+from curbline.operators.lookup import Lookup, broadcast_limit, size_in_bytes
 from curbline.workspace import materialize
 
 # Java looks listed characters up in a table, which is several times faster than testing ranges.
@@ -27,6 +27,13 @@ _WORD = f"[^{_SEPARATORS}]+"
 # Documents are scanned in overlapping stretches, so that no row per word holds a whole text.
 _STRETCH_WORDS = 256
 
+# A row of the hash set is a bucket of hashes, which share the row's overhead.
+_HASHES_PER_BUCKET = 32
+_BYTES_PER_HASH = 10
+
+# First words are folded into this many slots. Words that share a slot cost a lookup, never a hit.
+_HEAD_SLOTS = 2**18
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -100,27 +107,21 @@ def _with_spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, name:
     """The rows with their hit ``spans`` in the struct ``name``.
 
     Hits are rare in most corpora. If they fit under the broadcast limit, no text is shuffled.
+    Items lose their ids, so a window that many of them share is matched only once.
     """
-    hits = _hits(docs, benchmark, rule).drop("item_ids")
+    items = benchmark.select(F.lit(None).alias("item_id"), "text")
+    hits = _hits(docs, items, rule).drop("item_ids")
     size = size_in_bytes(hits.select(F.to_json(F.struct("*")).alias("as_text")))
     fits = size <= broadcast_limit(docs.sparkSession)
     return attach(docs, hits.hint("broadcast" if fits else "shuffle_hash"), name)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The ``spans`` and ``item_ids`` of each ``doc`` with a hit.
-
-    The windows are measured first. If they exceed the broadcast limit, they are dealt into shares
-    that fit, and the documents are scanned once for each share.
-    """
+    """The ``spans`` and ``item_ids`` of each ``doc`` with a verified hit."""
     windows = materialize(_item_windows(benchmark, rule.window_words), "benchmark-windows")
-    shares = math.ceil(size_in_bytes(windows) / max(broadcast_limit(docs.sparkSession), 1024))
-    if shares <= 1:
-        found = _scan(docs, windows, rule.window_words)
-    else:
-        share = F.pmod(F.xxhash64("hash", "item_id"), F.lit(shares))
-        scans = (_scan(docs, windows.where(share == n), rule.window_words) for n in range(shares))
-        found = union_all(materialize(scan, "benchmark-scan") for scan in scans)
+    matches = _hash_matches(docs, windows, rule.window_words)
+    occurring = windows.join(matches.select("phrase").distinct(), "phrase", "left_semi")
+    found = Lookup.of(occurring.select("phrase", "item_id")).join_to(matches, ["phrase"])
     hits = found.groupBy("doc").agg(
         arrays.merge_spans(F.collect_set("span")).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -129,7 +130,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct windows of each item, with their ``hash``, ``length`` and ``head`` word."""
+    """Each distinct window of each item as a ``phrase``, with ``hash``, ``length`` and ``head``."""
 
     def windows_of(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
@@ -140,16 +141,30 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     )
     described = windows.where(F.size("words") > 0).select(
         "item_id",
-        F.xxhash64("words").alias("hash"),
+        _window_hash(F.col("words")).alias("hash"),
         F.size("words").alias("length"),
-        F.get("words", 0).alias("head"),
+        _head_slot(F.get("words", 0)).alias("head"),
         F.array_join("words", " ").alias("phrase"),
     )
     return described.distinct()
 
 
-def _scan(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """Each verified occurrence of one of ``windows``, as ``doc``, ``span`` and ``item_id``."""
+def _hash_matches(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    """The ``doc``, ``span`` and ``phrase`` of each run of words with the hash of a window.
+
+    The hashes are counted first. If they exceed the broadcast limit, they are dealt into shares
+    that fit, and the documents are scanned once for each share.
+    """
+    n_hashes = max(windows.select("hash").distinct().count(), 1)
+    shares = math.ceil(n_hashes * _BYTES_PER_HASH / max(broadcast_limit(docs.sparkSession), 1024))
+    buckets = math.ceil(n_hashes / shares / _HASHES_PER_BUCKET)
+    share = F.pmod(F.xxhash64("hash"), F.lit(shares))
+    scans = (_scan(docs, windows.where(share == n), width, buckets) for n in range(shares))
+    return union_all(materialize(scan, "benchmark-matches") for scan in scans)
+
+
+def _scan(docs: DataFrame, windows: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The matches with one share of the windows, found without a shuffle of the documents."""
 
     def stretches_of(words: Column) -> Column:
         def stretch(offset: Column) -> Column:
@@ -160,22 +175,37 @@ def _scan(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
 
     keyed = docs.select(document_key().alias("doc"), "text")
     stretches = keyed.select("doc", F.inline(arrays.bind(_words(), stretches_of)))
-    starts = stretches.select("*", F.posexplode("words").alias("at", "head"))
+    starts = stretches.select("*", F.posexplode("words").alias("at", "word"))
     starts = starts.where(F.col("at") < _STRETCH_WORDS)
 
-    # A word's entry tells which window lengths can start there, for most words none.
-    starts = starts.join(F.broadcast(windows.select("head", "length").distinct()), "head")
+    # A word's slot tells which window lengths can start there, for most words none.
+    heads = windows.groupBy("head").agg(F.collect_set("length").alias("lengths"))
+    starts = starts.join(F.broadcast(heads), _head_slot(F.col("word")) == F.col("head"))
     window = F.slice("words", F.col("at") + 1, F.col("length"))
-    hashed = starts.withColumn("hash", F.xxhash64(window))
-    hits = hashed.join(F.broadcast(windows.select("hash", "phrase", "item_id")), "hash")
+    runs = starts.withColumn("length", F.explode("lengths"))
+    runs = runs.withColumn("hash", _window_hash(window))
+
+    bucket = F.pmod("hash", F.lit(buckets))
+    hash_set = windows.groupBy(bucket.alias("bucket")).agg(F.collect_set("hash").alias("hashes"))
+    is_member = (bucket == F.col("bucket")) & F.array_contains("hashes", F.col("hash"))
+    is_whole = F.col("at") + F.col("length") <= F.size("words")
     first = F.col("offset") + F.col("at")
-    # Equality would become part of the join key and so be computed for every window, not every hit.
-    verified = F.array_contains(F.array("phrase"), F.array_join(window, " "))
-    return hits.where(verified & (F.size(window) == F.col("length"))).select(
-        "doc", arrays.span(first, first + F.col("length") - 1).alias("span"), "item_id"
+    matches = runs.where(is_whole).join(F.broadcast(hash_set), is_member)
+    return matches.select(
+        "doc",
+        arrays.span(first, first + F.col("length") - 1).alias("span"),
+        F.array_join(window, " ").alias("phrase"),
     )
 
 
+def _window_hash(words: Column) -> Column:
+    return F.xxhash64(words)
+
+
+def _head_slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_HEAD_SLOTS))
+
+
 def _words() -> Column:
     return _split(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase))
 

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import defaultdict
+from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from curbline.llm import jobs
+from curbline.llm import decontamination, jobs
 from curbline.llm.decontamination import cut_overlap, drop_contaminated, find_overlap
 from curbline.operators.lookup import BROADCAST_LIMIT_SETTING
 from curbline.sql_files import sql_for
@@ -57,6 +59,30 @@ def test_planted_passages_and_odd_rows_match_brute_force(spark, configure, broad
     assert overlap(spark, rows, items) == brute_force(rows, items)
 
 
+@pytest.mark.parametrize("broadcast_bytes, scans", [(4096, 1), (1024, 3)])
+def test_documents_are_scanned_once_for_each_share_of_the_hashes(
+    spark, configure, broadcast_bytes, scans
+):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    items = [(n, corpus.prose(n % 3, 112)) for n in range(6)]
+    rows = [(n, f"{corpus.prose(50 + n, 250)} {corpus.prose(n, 40 * n)}") for n in range(4)]
+    with mock.patch.object(decontamination, "_scan", wraps=decontamination._scan) as scan:
+        assert overlap(spark, rows, items) == brute_force(rows, items)
+    assert scan.call_count == scans
+
+
+def test_equal_hashes_of_different_words_are_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_window_hash", lambda words: F.xxhash64(words) % 2)
+    monkeypatch.setattr(decontamination, "_HEAD_SLOTS", 2)
+    items = [(1, corpus.prose(1, 30)), (2, "two words")]
+    rows = [(1, corpus.prose(1, 15)), (2, corpus.prose(2, 300)), (3, "words two words two")]
+    assert overlap(spark, rows, items) == [
+        (1, 15, 15, True, ["1"]),
+        (2, 300, 0, False, []),
+        (3, 4, 2, True, ["2"]),
+    ]
+
+
 def test_job_matches_its_statement(spark, sample_dir):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
