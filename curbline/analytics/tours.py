@@ -1,31 +1,32 @@
 """Chain rides into tours that one taxi could drive by waiting where it drops off.
 
 On each date, every zone is a taxi rank: a ride that ends there joins the queue, leaves it after an
-hour, and a pickup takes whoever has waited longest. The ranks do not depend on one another, and no
-rank is played through in one task. Arrivals draw numbered tickets, so the state of a rank is just
-the last ticket that is gone, and a five-minute slot's effect on it is summed up in three numbers.
-Only those summaries are put in order. The links are then followed by pointer doubling.
+hour, and a pickup takes whoever has waited longest. No tour leaves its pickup date, so the dates
+are dealt to the tasks and each is played through in one pass over its sorted rides. What is
+shuffled therefore depends on the number of rides alone, however long the tours get.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import chain, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbline.functions import clock
 from curbline.functions.numeric import floor_quotient
 from curbline.functions.trips import is_plausible_duration, start_and_end
 from curbline.operators.validation import routed_trips
-from curbline.schema import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
-from curbline.workspace import materialize
+from curbline.schema import DROPOFF_ZONE, ROUTE
 
 _MAX_WAIT_MICROS = clock.MICROS_PER_HOUR
-_SLOT_MICROS = 5 * clock.MICROS_PER_MINUTE
-
-# What happens at a rank, in the order that holds within one moment.
-_ARRIVAL, _PICKUP, _EXPIRY = range(3)
-_TALLIES = {"arrived": _ARRIVAL, "pickups": _PICKUP, "expired": _EXPIRY}
+_TOURS_PER_BATCH = 10_000
 
-_RANK = ["day", "zone"]
-_SLOT = [*_RANK, "slot"]
+_RIDE = ["start", "end", *ROUTE]
+_QUEUE_ORDER = ["end", "start", *ROUTE]
 
 
 def chain_tours(trips: DataFrame) -> DataFrame:
@@ -38,104 +39,63 @@ def chain_tours(trips: DataFrame) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     rides = routed_trips(trips).select(*start_and_end(), *ROUTE)
     rides = rides.where(is_plausible_duration((end - start) / clock.MICROS_PER_SECOND)).distinct()
-    events = materialize(_tallied_events(materialize(rides, "rides")), "rank-events")
+    dated = rides.select(floor_quotient(start, clock.MICROS_PER_DAY).alias("day"), *_RIDE)
+    tours = _play_ranks(dated.repartition("day").sortWithinPartitions(*_RIDE))
 
-    arrivals = events.where(F.col("kind") == _ARRIVAL).select(
-        *_RANK, F.col("arrived").alias("ticket"), F.col("ride").alias("previous")
-    )
-    pickups = _with_tickets(events.where(F.col("kind") == _PICKUP))
-    links = pickups.join(arrivals, [*_RANK, "ticket"], "left").select("ride", "previous")
-
-    tours = _with_first_rides(links).groupBy("first").agg(
-        F.max("ride").alias("last"),
-        F.count("*").alias("rides"),
-        F.sum(F.col("ride.end") - F.col("ride.start")).alias("busy"),
-    )
-    idle = F.col("last.end") - F.col("first.start") - F.col("busy")
+    idle = F.col("last_end") - start - F.col("busy")
     return tours.select(
-        clock.from_epoch_micros(F.col("first.start")).alias("first_pickup"),
-        clock.from_epoch_micros(F.col("first.end")).alias("first_dropoff"),
-        *(f"first.{zone}" for zone in ROUTE),
-        clock.from_epoch_micros(F.col("last.end")).alias("last_dropoff"),
-        F.col(f"last.{DROPOFF_ZONE}").alias("end_locationid"),
+        clock.from_epoch_micros(start).alias("first_pickup"),
+        clock.from_epoch_micros(end).alias("first_dropoff"),
+        *ROUTE,
+        clock.from_epoch_micros(F.col("last_end")).alias("last_dropoff"),
+        F.col(f"last_{DROPOFF_ZONE}").alias("end_locationid"),
         "rides",
         (F.col("busy") / clock.MICROS_PER_SECOND).alias("busy_seconds"),
         (idle / clock.MICROS_PER_SECOND).alias("idle_seconds"),
     )
 
 
-def _tallied_events(rides: DataFrame) -> DataFrame:
-    """Each arrival and pickup with its rank's tallies up to and including itself."""
-    events = F.stack(
-        F.lit(3),
-        *(F.lit(_ARRIVAL), DROPOFF_ZONE, "end"),
-        *(F.lit(_PICKUP), PICKUP_ZONE, "start"),
-        *(F.lit(_EXPIRY), DROPOFF_ZONE, F.col("end") + _MAX_WAIT_MICROS),
-    )
-    events = rides.select(
-        F.struct("start", "end", *ROUTE).alias("ride"),
-        floor_quotient(F.col("start"), clock.MICROS_PER_DAY).alias("day"),
-        events.alias("kind", "zone", "moment"),
-    ).withColumn("slot", floor_quotient(F.col("moment"), _SLOT_MICROS))
-
-    counts = {name: F.count_if(F.col("kind") == kind) for name, kind in _TALLIES.items()}
-    slots_so_far = Window.partitionBy(*_RANK).orderBy("slot")
-    slots = events.groupBy(*_SLOT).agg(*(count.alias(name) for name, count in counts.items()))
-    before = [(F.sum(name).over(slots_so_far) - F.col(name)).alias(name) for name in counts]
-    so_far = Window.partitionBy(*_SLOT).orderBy("moment", "kind", "ride")
-    return (
-        events.join(slots.select(*_SLOT, *before), _SLOT)
-        .withColumns({name: F.col(name) + count.over(so_far) for name, count in counts.items()})
-        .where(F.col("kind") != _EXPIRY)
-        .drop("moment")
-    )
-
-
-def _with_tickets(pickups: DataFrame) -> DataFrame:
-    """Each pickup with the ``ticket`` of the arrival that it takes; one below 1 if nobody waits.
-
-    A pickup moves the last gone ticket t to min(max(t, expired) + 1, arrived). So t less the number
-    of pickups, the *lead*, is only ever clamped between a floor and a ceiling. Within a slot, which
-    is shorter than the wait, no floor exceeds an earlier ceiling, and so the slot's clamps amount
-    to one with the highest floor and the lowest ceiling.
-    """
-
-    def clamp(lead: Column, bounds: Column) -> Column:
-        return F.least(F.greatest(lead, bounds["floor"]), bounds["ceiling"])
-
-    floor = F.max(F.col("expired") + 1 - F.col("pickups"))
-    ceiling = F.min(F.col("arrived") - F.col("pickups"))
-    earlier_slots, earlier_pickups = (
-        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for keys, order in ((_RANK, "slot"), (_SLOT, "pickups"))
-    )
-    slots = pickups.groupBy(*_SLOT).agg(floor.alias("floor"), ceiling.alias("ceiling"))
-    history = F.collect_list(F.struct("floor", "ceiling")).over(earlier_slots)
-    opening = F.aggregate(history, F.lit(0).cast("long"), clamp)
-    openings = slots.select(*_SLOT, opening.alias("lead"))
-
-    bounds = F.struct(
-        floor.over(earlier_pickups).alias("floor"), ceiling.over(earlier_pickups).alias("ceiling")
-    )
-    in_turn = F.greatest(clamp(F.col("lead"), bounds) + F.col("pickups"), F.col("expired") + 1)
-    # Tickets that match nobody are still distinct, or a busy rank's would meet in one task.
-    ticket = F.when(in_turn <= F.col("arrived"), in_turn).otherwise(-F.col("pickups"))
-    return pickups.join(openings, _SLOT).select(*_RANK, "ride", ticket.alias("ticket"))
-
-
-def _with_first_rides(links: DataFrame) -> DataFrame:
-    """Each ``ride`` with the ``first`` of its tour.
+def _play_ranks(sorted_rides: DataFrame) -> DataFrame:
+    """Each tour as its last ride, its first ride, its number of ``rides`` and its ``busy`` time.
 
-    Every pass doubles how far back the unfinished rides point. A tour has at most one ride for each
-    minute of its date, so eleven passes finish any.
+    The ranks are cleared every hour, so a task holds only the tours with a pickup in the last five
+    hours. The functions are nested so that they travel with the task, and executors do not need
+    this library.
     """
-    first, found = F.coalesce("previous", "ride").alias("first"), F.col("found")
-    pointers = links.select("ride", first, F.isnull("previous").alias("found"))
-    pointers = materialize(pointers, "tours")
-    finished, unfinished = pointers.where(found), pointers.where(~found)
-    while not unfinished.isEmpty():
-        targets = finished.union(unfinished).toDF("target", "first", "found")
-        followed = unfinished.select("ride", F.col("first").alias("target")).join(targets, "target")
-        pointers = materialize(followed.drop("target"), "tours")
-        finished, unfinished = finished.union(pointers.where(found)), pointers.where(~found)
-    return finished
+    columns = sorted_rides.select(
+        *(F.col(name).alias(f"last_{name}") for name in _QUEUE_ORDER),
+        *_RIDE,
+        *(F.lit(0).cast("long").alias(name) for name in ("rides", "busy")),
+    ).schema
+    tour_type = pa.struct(to_arrow_schema(columns))
+
+    def expire(rank: list[tuple], now: int) -> Iterator[tuple]:
+        while rank and rank[0][0] < now - _MAX_WAIT_MICROS:
+            yield heappop(rank)
+
+    def finished_tours(rides: Iterable[tuple]) -> Iterator[tuple]:
+        ranks, cleared = defaultdict(list), None
+        for day, start, end, origin, destination in rides:
+            if cleared is None or start - cleared >= _MAX_WAIT_MICROS:
+                cleared = start
+                for key, rank in list(ranks.items()):
+                    yield from expire(rank, start)
+                    if not rank:
+                        del ranks[key]
+            rank = ranks[day, origin]
+            yield from expire(rank, start)
+            if rank and rank[0][0] <= start:
+                *first, count, busy = heappop(rank)[len(_QUEUE_ORDER) :]
+            else:
+                first, count, busy = (start, end, origin, destination), 0, 0
+            tour = (end, start, origin, destination, *first, count + 1, busy + end - start)
+            heappush(ranks[day, destination], tour)
+        yield from chain.from_iterable(ranks.values())
+
+    def play(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (zip(*(c.to_numpy(False).tolist() for c in batch.columns)) for batch in batches)
+        tours = finished_tours(chain.from_iterable(rows))
+        while finished := list(islice(tours, _TOURS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(finished, tour_type))
+
+    return sorted_rides.mapInArrow(play, columns)

@@ -1,6 +1,7 @@
 """Tours against a version that plays all rides through one after another."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -8,8 +9,9 @@ import pytest
 
 from curbline.analytics.jobs import chain_taxi_tours
 from curbline.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
-from tests.assertions import rows_of
-from tests.datasets import trip
+from curbline.sources.tables import read_trips
+from tests.assertions import physical_plan, rows_of
+from tests.datasets import trip, write_data_dir
 from tests.plain import complete, read_rows
 
 RIDE = [PICKUP_TIME, DROPOFF_TIME, *ROUTE]
@@ -48,3 +50,28 @@ def test_ranks_that_overflow_and_run_dry_with_many_ties(run_job):
         start = datetime(2024, 1, 10, 14) + timedelta(minutes=minute)
         trips.append(trip(start, 60 * rng.randrange(1, 12), route=route))
     assert_sequential_tours(run_job(chain_taxi_tours, trips=trips), trips)
+
+
+def test_longest_tour_takes_two_shuffles_and_no_stored_table(spark, tmp_path):
+    midnight = datetime(2024, 1, 10)
+    trips = [trip(midnight + timedelta(minutes=minute), 60, route=(1, 1)) for minute in range(1440)]
+    data_dir = write_data_dir(tmp_path, trips=trips)
+    tours = chain_taxi_tours(spark, data_dir)
+    assert tours.inputFiles() == read_trips(spark, data_dir).inputFiles()
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(tours), re.MULTILINE)) == 2
+    assert [row[6:] for row in rows_of(tours)] == [(1440, 86_400.0, 0.0)]
+
+
+@pytest.mark.parametrize("midnight", [datetime(1970, 1, 1), datetime(2024, 3, 10)])
+def test_waits_are_inclusive_end_at_midnight_and_span_batches(run_job, configure, midnight):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    tick, hour = timedelta(microseconds=1), timedelta(hours=1)
+    arrival = midnight - 5 * hour
+    waits = [(arrival, wait) for wait in (-tick, timedelta(), hour, hour + tick)]
+    trips = []
+    for zone, (end, wait) in enumerate([*waits, (midnight - tick, tick)]):
+        trips.append(trip(end - timedelta(seconds=600), 600, route=(9, zone)))
+        trips.append(trip(end + wait, 600, route=(zone, 8)))
+    found = run_job(chain_taxi_tours, trips=trips * 2)
+    assert [row[6] for row in found if row[2] == 9] == [1, 2, 2, 1, 1]
+    assert_sequential_tours(found, trips)
