@@ -1,6 +1,6 @@
 """An archive of trips filed by the month of their pickup instead of the month of delivery."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.trips import pickup_month
@@ -11,25 +11,23 @@ from curbline.sources.tables import read_stored, replace_partitions
 # stored month without rewriting it, and a repeated load replaces only its own subfolders.
 _FOLDERS = ["pickup_month", FILE_MONTH]
 
+# Spark never splits what one task sends under one key, and a whole input split may be of one month.
+_SLICES_PER_MONTH = 8
+
 
 def add_to_archive(trips: DataFrame, archive_path: str) -> DataFrame:
     """Add whole monthly files to the archive in one scan, and return the archive.
 
-    Rows are written from where they are read. Each task then leaves a tiny file in every month that
-    it strays into, so those few rows are read back and their subfolders replaced by larger files.
+    A task sorts its rows by folder before it writes them, so they are first rebalanced into tasks
+    of Spark's advisory size, however large the input's splits are. The few rows that stray from
+    their file's month are not sliced, or they would leave many tiny files.
     """
     rows = trips.select("*", pickup_month())
-    delivered = Observation()
-    months = F.collect_set(F.unix_date(FILE_MONTH)).alias("days")
-    replace_partitions(rows.observe(delivered, months), archive_path, _FOLDERS)
-
-    def stored() -> DataFrame:
-        return read_stored(trips.sparkSession, archive_path, rows.schema)
-
-    is_new = F.unix_date(FILE_MONTH).isin(delivered.get["days"])
-    strays = stored().where(is_new & ~F.col("pickup_month").eqNullSafe(F.col(FILE_MONTH)))
-    replace_partitions(strays.hint("rebalance", *_FOLDERS), archive_path, _FOLDERS)
-    return stored()
+    on_time = F.col("pickup_month") == F.col(FILE_MONTH)
+    month_slice = F.when(on_time, F.pmod(F.xxhash64(PICKUP_TIME), F.lit(_SLICES_PER_MONTH)))
+    balanced = rows.withColumn("_slice", month_slice).hint("rebalance", *_FOLDERS, "_slice")
+    replace_partitions(balanced.drop("_slice"), archive_path, _FOLDERS)
+    return read_stored(trips.sparkSession, archive_path, rows.schema)
 
 
 def describe_archive(archive: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored tables stay right when loads are repeated, reordered or stopped halfway."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -128,6 +128,19 @@ def test_late_rows_of_many_tasks_end_in_one_file(spark, tmp_path):
     assert len(data_files(tmp_path)) == 1
 
 
+def test_large_month_of_one_input_split_is_archived_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 200)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [trip(datetime(2024, 1, 10) + timedelta(seconds=second)) for second in range(4000)]
+    trips = frame(spark, rows).coalesce(1)
+    stored = add_to_archive(trips, str(tmp_path))
+    assert rows_of(stored.drop("pickup_month")) == rows_of(trips)
+    files = [pq.read_metadata(path) for path in data_files(tmp_path)]
+    assert max(file.num_rows for file in files) < len(rows) / 3
+    assert all({*file.schema.names, FILE_MONTH} == set(trips.columns) for file in files)
+
+
 def test_reversal_with_a_missing_value_still_cancels_its_charge(run_job):
     def charge_and_reversal(hour: int, lost: str) -> list[dict]:
         charge = trip(f"2024-01-10 {hour:02}:00")
